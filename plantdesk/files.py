@@ -68,8 +68,17 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
 
+    def publish_as(self, path: str) -> None:
+        """Give the folder its final name, which must be free."""
+        _, target = _locate(self._spark, path)
+        if self._file_system.exists(target):
+            raise FileExistsError(path)
+        if not self._file_system.rename(self._location, target):
+            raise OSError(f"could not rename {self.path} to {path}")
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.ranking import cumulative_histogram, exact_percentile
-from plantdesk.operators.sensors.readings import READING_IDENTITY, attributed
+from plantdesk.operators.sensors.readings import READING_IDENTITY, SERIES, attributed
+from plantdesk.workspace import staged
 
-SERIES = ("sensor_id", "metric")
 MIN_HISTORY = 20
 ANOMALY_SPREADS = 6
 
@@ -22,20 +22,25 @@ def learn_baselines(history: DataFrame, min_readings: int = MIN_HISTORY) -> Data
         .groupBy(*SERIES, "reading_value")
         .agg(F.count_distinct("measured_at").alias("rows"))
     )
-    ranked = cumulative_histogram(values, SERIES, "reading_value")
-    levels = (
-        ranked.where(F.col("group_rows") >= min_readings)
+    deviation = F.abs(F.col("reading_value") - F.col("baseline")).alias("deviation")
+    with (
+        staged(values, "values") as values,
+        staged(_median_levels(values, min_readings), "levels") as levels,
+    ):
+        levelled = lookup(values, levels, SERIES, "inner")
+        deviations = levelled.select(*SERIES, "baseline", deviation, "rows")
+        ranked = cumulative_histogram(deviations, SERIES, "deviation")
+    spread = exact_percentile("deviation", 50).alias("spread")
+    return ranked.groupBy(*SERIES, "baseline").agg(spread)
+
+
+def _median_levels(values: DataFrame, min_readings: int) -> DataFrame:
+    return (
+        cumulative_histogram(values, SERIES, "reading_value")
+        .where(F.col("group_rows") >= min_readings)
         .groupBy(*SERIES)
         .agg(exact_percentile("reading_value", 50).alias("baseline"))
     )
-    deviations = lookup(values, levels, SERIES, "inner").select(
-        *SERIES, "baseline", F.abs(F.col("reading_value") - F.col("baseline")).alias("deviation"), "rows"
-    )
-    return (
-        cumulative_histogram(deviations, SERIES, "deviation")
-        .groupBy(*SERIES, "baseline")
-        .agg(exact_percentile("deviation", 50).alias("spread"))
-    )
 
 
 def anomalies(readings: DataFrame, baselines: DataFrame, spreads: int = ANOMALY_SPREADS) -> DataFrame:

@@ -1,12 +1,14 @@
 """Graph walks whose number of passes grows with the logarithm of the longest path."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plantdesk.operators.generic.joins import lookup
-from plantdesk.workspace import materialise, store, work_folder
+from plantdesk.workspace import materialise, staged, store, work_folder
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -17,14 +19,18 @@ def find_roots(parents: DataFrame) -> DataFrame:
     ``ancestor`` and tracks the ``lowest`` node passed on the way. The root is read off the stretch
     that starts at the ancestor, and it is final once a pass changes it for no node.
     """
-    start = parents.select(
-        "node",
-        F.col("parent").alias("ancestor"),
-        F.col("node").alias("lowest"),
-        F.col("node").alias("root"),
-        F.lit(True).alias("changed"),
-    )
-    return _repeat(start, _double_stride, unsettled=F.col("changed")).select("node", "root")
+    spark = parents.sparkSession
+    start = parents.select("node", "parent", "node", "node")
+    folder = work_folder(spark, "paths")
+    paths = store(start.toDF("node", "ancestor", "lowest", "root"), folder.path)
+    while True:
+        progress = Observation()
+        doubled = _double_stride(paths).observe(progress, F.count_if("changed").alias("changed"))
+        earlier, folder = folder, work_folder(spark, "paths")
+        paths = store(doubled, folder.path)
+        earlier.remove()
+        if not progress.get["changed"]:
+            return paths.select("node", "root")
 
 
 def _double_stride(paths: DataFrame) -> DataFrame:
@@ -43,38 +49,44 @@ def _double_stride(paths: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label both ends of each ``(node, other)`` link with the smallest node connected to them.
+    """Label the ends of ``(node, other)`` links with the smallest node connected to them.
 
-    Returns ``(node, component)``. Every node points at the smallest node in sight, the trees so
-    formed shrink to their roots, and the same is done with the links left between the roots.
+    Returns ``(node, component)`` for the nodes that are linked to another. Every node points at
+    the smallest in sight, the trees so formed shrink to their roots, and the same is done with
+    the links left between the roots. Two such steps at least halve the number of nodes.
     """
-    links = materialise(links.where(F.col("node") != F.col("other")), "links")
-    if links.isEmpty():
-        return links.select("node", F.col("other").alias("component"))
-
-    ends = links.select(F.explode(F.array("node", "other")).alias("end"), "node", "other")
-    parents = ends.groupBy("end").agg(F.min(F.least("node", "other")).alias("parent"))
-    roots = find_roots(parents.withColumnRenamed("end", "node"))
-
-    for end in ("node", "other"):
-        links = lookup(links, roots.toDF(end, f"{end}_root"), end, "inner")
-    merged = connected_components(links.select("node_root", "other_root").toDF("node", "other"))
-    return lookup(roots, merged.toDF("root", "component"), "root").select(
+    crossing = links.where(F.col("node") != F.col("other")).distinct()
+    with staged(_shortcut(crossing), "links") as links:
+        if links.isEmpty():
+            return links.toDF("node", "component").limit(0)
+        ends = links.select(F.explode(F.array("node", "other")), F.least("node", "other"))
+        smallest = F.min("parent").alias("parent")
+        roots = find_roots(ends.toDF("node", "parent").groupBy("node").agg(smallest))
+
+        for end in ("node", "other"):
+            links = lookup(links, roots.toDF(end, f"{end}_root"), end, "inner")
+        merged = connected_components(links.select("node_root", "other_root").toDF("node", "other"))
+    labels = lookup(roots, merged.toDF("root", "component"), "root").select(
         "node", F.coalesce("component", "root").alias("component")
     )
+    return materialise(labels, "components")
 
 
-def _repeat(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column
-) -> DataFrame:
-    """Apply ``step`` until no row is ``unsettled``, keeping one state in the shared folder."""
-    folder = work_folder(start.sparkSession, "graph")
-    state = store(start, folder.path)
-    while True:
-        progress = Observation()
-        advanced = step(state).observe(progress, F.count_if(unsettled).alias("unsettled"))
-        earlier, folder = folder, work_folder(start.sparkSession, "graph")
-        state = store(advanced, folder.path)
-        earlier.remove()
-        if not progress.get["unsettled"]:
-            return state
+def _shortcut(links: DataFrame) -> DataFrame:
+    """Replace each batch of links by links straight to the smallest node that the batch reaches.
+
+    What is connected stays the same, but chains within a batch need no pass of their own.
+    """
+
+    def shortcut_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            numbers, nodes = pd.factorize(pd.concat([batch["node"], batch["other"]]), sort=True)
+            ends = numbers.reshape(2, -1)
+            label = np.arange(len(nodes))
+            while (label[ends[0]] != label[ends[1]]).any():
+                np.minimum.at(label, label[ends].max(axis=0), label[ends].min(axis=0))
+                while (label != label[label]).any():
+                    label = label[label]
+            yield pd.DataFrame({"node": nodes, "other": nodes[label]}).query("node != other")
+
+    return links.mapInPandas(shortcut_batches, links.schema)

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows on, so there are at most 500 hot keys.
-HOT_KEY_SHARE = 0.002
+# Only this many of the most frequent keys are salted. Any other has under 0.2% of the rows.
+MAX_HOT_KEYS = 500
+# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -34,11 +36,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     key = F.col(keys[0])
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = facts.where(key.isNotNull()).stat.freqItems(keys[:1], HOT_KEY_SHARE).first()[0]
+    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    worth_salting = facts.groupBy(key).count().where(F.col("count") >= 4 * salts)
+    hot_keys = [row[0] for row in worth_salting.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    if not hot_keys:
+        return facts.join(table, keys, how)
+
     is_hot = key.isNull() | key.isin(hot_keys)
-    # The task number spreads even identical rows, and a retried task draws the same salt.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Hot rows take the salts in turn. Ordering them first makes a retried task deal out the same.
+    in_fixed_order = facts.sortWithinPartitions(F.when(is_hot, F.xxhash64(*facts.columns)))
+    turn = F.monotonically_increasing_id() + F.xxhash64(F.spark_partition_id()) % salts
+    salted = in_fixed_order.withColumn("_salt", F.when(is_hot, F.pmod(turn, salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -2,6 +2,7 @@
 
 A window function sorts each group in one task. The operators here cut the sort order into slices
 of similar size instead, work inside each slice, and carry only one total per slice across a group.
+Finding the cuts runs the input's last stage an extra time, so cache an input whose last is costly.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantdesk.operators.generic.joins import join_groups
-from plantdesk.workspace import cached, materialise
+from plantdesk.workspace import materialise
 
 Order = Sequence[Column | str]
 
@@ -33,9 +34,8 @@ def last_per_key(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``. Without ``keys`` all rows are one group."""
     # Ids rise by one within a task, so they give the order inside a slice without a second sort.
-    with cached(rows):
-        in_order = _slices(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
-        sliced = materialise(in_order.withColumn("_id", F.monotonically_increasing_id()), name)
+    in_order = _slices(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
+    sliced = materialise(in_order.withColumn("_id", F.monotonically_increasing_id()), name)
 
     slice_keys = [*keys, "_slice"]
     sizes = sliced.groupBy(*slice_keys).agg(F.count("*").alias("_size"), F.min("_id").alias("_id"))
@@ -49,9 +49,7 @@ def cumulative_histogram(histogram: DataFrame, keys: Sequence[str], value: str)
 
     Aggregate the result by ``keys`` with ``exact_percentile``.
     """
-    with cached(histogram):
-        sliced = materialise(_slices(histogram, [*keys, value]), "histogram")
-
+    sliced = materialise(_slices(histogram, [*keys, value]), "histogram")
     slice_keys = [*keys, "_slice"]
     sizes = sliced.groupBy(*slice_keys).agg(F.sum("rows").alias("_size"))
     carried = sizes.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantdesk.functions.times import micros_between, whole_seconds
+from plantdesk.functions.times import HOUR, micros_between, whole_seconds
 from plantdesk.operators.generic.neighbours import with_neighbour
 from plantdesk.operators.generic.ranking import last_per_key
 from plantdesk.schemas import BOOLEAN, ORDER, schema
@@ -14,6 +14,9 @@ ORDER_STATE = ("client_id", "order_date", "order_status")
 # A deleted order stays as a marked row, or a late, older change would bring it back.
 ORDER_VERSION = schema(ORDER, is_deleted=BOOLEAN, from_delta=BOOLEAN)
 
+# All orders draw on one version counter, so an order's own versions lie far apart on it.
+_VERSION_BITS = 20
+
 
 def initial_versions(orders: DataFrame) -> DataFrame:
     return orders.select(
@@ -50,10 +53,13 @@ def current_orders(orders: DataFrame, deltas: DataFrame) -> DataFrame:
 
 def version_history(orders: DataFrame, deltas: DataFrame) -> DataFrame:
     """Every state an order has had, and from when to when. A delete only ends the state before."""
-    versions = last_per_key(all_versions(orders, deltas), ["order_id", "row_version"], ["from_delta"])
-    # All orders draw on one version counter, so an order's own versions lie far apart.
     chained = with_neighbour(
-        versions, ["order_id"], "row_version", ["modified_at"], following=True, block_bits=20
+        _distinct_versions(orders, deltas),
+        ["order_id"],
+        "row_version",
+        ["modified_at"],
+        following=True,
+        block_bits=_VERSION_BITS,
     )
     return chained.where(~F.col("is_deleted")).select(
         "order_id",
@@ -83,3 +89,26 @@ def delivery_summary(landed: DataFrame) -> DataFrame:
         F.max("modified_at").alias("last_modified_at"),
         whole_seconds(F.max("delay")).alias("max_lag_seconds"),
     )
+
+
+def status_transitions(orders: DataFrame, deltas: DataFrame) -> DataFrame:
+    """How often an order's next version has another status, and how long after the one before."""
+    status = F.when(F.col("is_deleted"), "(deleted)").otherwise(F.col("order_status"))
+    versions = _distinct_versions(orders, deltas).withColumn("status", status)
+    steps = with_neighbour(
+        versions, ["order_id"], "row_version", ["status", "modified_at"], block_bits=_VERSION_BITS
+    )
+    before = F.col("neighbour")
+    return (
+        steps.where(before.isNotNull() & ~before["status"].eqNullSafe(F.col("status")))
+        .groupBy(before["status"].alias("from_status"), F.col("status").alias("to_status"))
+        .agg(
+            F.count("*").alias("change_count"),
+            (F.avg(micros_between(before["modified_at"], "modified_at")) / HOUR).alias("mean_hours"),
+        )
+    )
+
+
+def _distinct_versions(orders: DataFrame, deltas: DataFrame) -> DataFrame:
+    """One row per order and ``row_version``; the delta where the initial load has it too."""
+    return last_per_key(all_versions(orders, deltas), ["order_id", "row_version"], ["from_delta"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from plantdesk.functions import payloads
-from plantdesk.functions.columns import mean, once
+from plantdesk.functions.columns import first_label, mean, once
 from plantdesk.functions.times import MINUTE, parse_time, shifted, utc_date, window_start
 from plantdesk.schemas import DOUBLE, LONG, READING, READING_SUM, STRING, TIMESTAMP, schema
 
@@ -16,10 +16,12 @@ FACT_WINDOW = 5 * MINUTE
 # A measurement needs three columns. With its sensor they identify it, however often it was sent.
 MEASUREMENT = ("metric", "measured_at", "reading_value")
 READING_IDENTITY = ("sensor_id", *MEASUREMENT)
+SERIES = ("sensor_id", "metric")
 
 WINDOW = schema(window_start=TIMESTAMP, window_end=TIMESTAMP)
 FIGURES = schema(reading_count=LONG, value_sum=READING_SUM, value_avg=DOUBLE)
 METRIC_WINDOW = schema(WINDOW, schema(metric=STRING), FIGURES)
+IOT_FACT = schema(METRIC_WINDOW, data_is_fresh_as_of=TIMESTAMP, data_loaded_at=TIMESTAMP)
 
 # Variants keep the JSON type, which tells the number 7 from the text "7".
 _PAYLOAD = schema(metric=VariantType(), ts=STRING, value=VariantType())
@@ -91,3 +93,26 @@ def window_figures(
         .withColumn("window_end", shifted("window_start", length))
         .withColumn("reading_date", utc_date("window_start"))
     )
+
+
+def iot_fact(messages: DataFrame, loaded_at: Column) -> DataFrame:
+    """The rows of ``IOT_FACT`` for these sensor messages, with their ``reading_date``."""
+    fresh_as_of = F.max("measured_at").alias("data_is_fresh_as_of")
+    windows = window_figures(decode_measurements(messages), more=[fresh_as_of])
+    return windows.withColumn("data_loaded_at", loaded_at).select(*IOT_FACT.names, "reading_date")
+
+
+def daily_message_outcomes(messages: DataFrame) -> DataFrame:
+    """Messages per day sent and ``outcome``: ``reading``, or the first reason why they are none."""
+    reasons = {
+        "undecodable": ~F.col("is_decodable"),
+        "no_metric": F.col("metric").isNull(),
+        "no_time": F.col("measured_at").isNull(),
+        "no_value": F.col("reading_value").isNull(),
+        "reading": F.lit(True),
+    }
+    return (
+        decode_measurements(messages)
+        .groupBy(utc_date("msg_timestamp").alias("message_date"), first_label(reasons).alias("outcome"))
+        .agg(F.count("*").alias("message_count"))
+    )

@@ -7,6 +7,7 @@ from plantdesk.functions.tickets import assigned_team, created_time, is_urgent
 from plantdesk.operators.generic.ranking import number_rows
 from plantdesk.operators.tickets.messages import decode_tickets
 from plantdesk.schemas import POSITION_FIELDS, ROUTED_MESSAGE
+from plantdesk.workspace import cached
 
 
 def route(tickets: DataFrame) -> DataFrame:
@@ -30,5 +31,6 @@ def urgent_queues(messages: DataFrame) -> DataFrame:
     shown = [*POSITION_FIELDS, "ticket_id", "created_at", "priority"]
     waiting = route(urgent(tickets)).select("assigned_team", *shown, created_time().alias("created"))
     order = [F.col("priority") != "critical", F.asc_nulls_last("created"), *POSITION_FIELDS]
-    queues = number_rows(waiting, ["assigned_team"], order, "queue_position")
+    with cached(waiting):
+        queues = number_rows(waiting, ["assigned_team"], order, "queue_position")
     return queues.select("assigned_team", "queue_position", *shown)

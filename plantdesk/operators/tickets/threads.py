@@ -7,7 +7,7 @@ from plantdesk.functions.columns import matches_whole
 from plantdesk.operators.generic.graphs import connected_components
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.vocabulary import UUID_PATTERN
-from plantdesk.workspace import materialise, staged
+from plantdesk.workspace import staged
 
 
 def threads(tickets: DataFrame) -> DataFrame:
@@ -21,11 +21,10 @@ def threads(tickets: DataFrame) -> DataFrame:
 
     quoted = F.explode(F.regexp_extract_all("request", F.lit(UUID_PATTERN), 0))
     quotes = identified.select(ticket_id, quoted.alias("quoted"))
-    with staged(quotes.withColumn("quoted", F.lower("quoted")).distinct(), "quotes") as quotes:
-        links = lookup(quotes, ids.toDF("quoted"), "quoted", "inner")
-        components = connected_components(links.toDF("node", "other"))
+    with staged(quotes.withColumn("quoted", F.lower("quoted")), "quotes") as quotes:
+        links = lookup(quotes, ids.toDF("quoted"), "quoted", "inner").toDF("node", "other")
+        members = connected_components(links).toDF("ticket_id", "thread_id")
 
-    members = materialise(components.toDF("ticket_id", "thread_id"), "thread-members")
     linked = lookup(members, members.groupBy("thread_id").count(), "thread_id", "inner")
     return ids.join(linked, "ticket_id", "left").select(
         "ticket_id",

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plantdesk.operators.sales import comparisons, facts
-from plantdesk.operators.sales.orders import current_orders
+from plantdesk.operators.sales.orders import current_orders, status_transitions
 from plantdesk.plans.runs import NIGHTLY_RUN
 from plantdesk.sources.tables import read_tables
 
@@ -17,6 +17,11 @@ def sales_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.dashboard_totals(orders, *others)
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses and how long that takes, cancellations included."""
+    return status_transitions(*read_tables(spark, data_dir, "erp_orders", "erp_order_deltas"))
+
+
 def fact_freshness(
     spark: SparkSession, data_dir: str, *, clock: datetime = NIGHTLY_RUN
 ) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from plantdesk.jobs import sensor_fact
 from plantdesk.learning import baselines
-from plantdesk.plans.runs import draining, output_folder
+from plantdesk.operators.sensors.readings import IOT_FACT, iot_fact
+from plantdesk.plans.runs import NIGHTLY_RUN, draining, output_folder
 from plantdesk.schemas import POSITION_FIELDS
 from plantdesk.sinks.daily_table import on_dates
-from plantdesk.sources.tables import read_output, read_table, stream_table
+from plantdesk.sources.tables import read_table, stream_table
 from plantdesk.streaming import sensors
 from plantdesk.streaming.archive import archive_topic, read_archive
 from plantdesk.workspace import store
@@ -27,7 +28,15 @@ def sensor_stream_fan_out(
     with draining(output) as runner:
         messages = stream_table(spark, data_dir, "sensor_messages")
         sensors.archive_and_aggregate(runner, messages, f"{output}/archive", fact)
-    return fact.read().select(*sensors.IOT_FACT.names)
+    return fact.read().select(*IOT_FACT.names)
+
+
+def rebuild_iot_fact(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: datetime = NIGHTLY_RUN
+) -> DataFrame:
+    """Recover the near-real-time fact from the raw sensor messages alone, in one batch."""
+    fact = iot_fact(read_table(spark, data_dir, "sensor_messages"), F.lit(clock))
+    return store(fact.select(*IOT_FACT.names), f"{output_folder(spark, output)}/fact_iot_metrics")
 
 
 def sensor_raw_archive(

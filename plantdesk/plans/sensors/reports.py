@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantdesk.operators.sensors import monitoring
+from plantdesk.operators.sensors import faults, monitoring
+from plantdesk.operators.sensors.readings import daily_message_outcomes
 from plantdesk.sources.tables import read_table, read_tables
 
 
@@ -27,3 +28,18 @@ def sensor_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, site and protocol, how many readings met the 60-second target."""
     readings, registry = read_tables(spark, data_dir, "sensor_readings", "sensor_registry")
     return monitoring.arrival_latency(readings, registry)
+
+
+def sensor_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many sensor messages reach the fact, and why the others do not."""
+    return daily_message_outcomes(read_table(spark, data_dir, "sensor_messages"))
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a sensor reported one and the same value."""
+    return faults.stuck_spells(read_table(spark, data_dir, "sensor_readings"))
+
+
+def drifting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose level moves steadily one way, and so need calibrating."""
+    return faults.drifts(read_table(spark, data_dir, "sensor_readings"))

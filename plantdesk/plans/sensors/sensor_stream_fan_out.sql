@@ -1,24 +1,2 @@
 -- data_loaded_at is the time of writing, which no statement can give: it is left out.
-WITH payloads AS (
-    SELECT CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS payload
-    FROM (SELECT try(decode(msg_value)) AS text FROM sensor_messages)
-), readings AS (
-    SELECT payload ->> '$.metric' AS metric,
-           try_cast(rtrim(payload ->> '$.ts', 'Z') AS TIMESTAMP) AS measured,
-           try_cast(payload ->> '$.value' AS DECIMAL(18, 2)) AS reading_value
-    FROM payloads
-    WHERE json_type(payload, '$.metric') = 'VARCHAR'
-      AND json_type(payload, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-      AND regexp_full_match(
-          payload ->> '$.ts', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?')
-)
-SELECT time_bucket(INTERVAL 5 MINUTES, measured) AS window_start,
-       window_start + INTERVAL 5 MINUTES AS window_end,
-       metric,
-       count(*) AS reading_count,
-       sum(reading_value)::DECIMAL(28, 2) AS value_sum,
-       sum(reading_value)::DOUBLE / count(*) AS value_avg,
-       max(measured) AS data_is_fresh_as_of
-FROM readings
-WHERE measured IS NOT NULL AND reading_value IS NOT NULL
-GROUP BY window_start, metric
+SELECT * FROM iot_fact

@@ -79,6 +79,35 @@ latest_commits AS (
     QUALIFY row_number() OVER (
         PARTITION BY consumer_group, msg_partition ORDER BY committed_at DESC, next_offset DESC) = 1
 ),
+decoded_measurements AS (
+    SELECT make_timestamp(epoch_us(msg_timestamp))::DATE AS message_date, payload,
+           CASE WHEN json_type(payload, '$.metric') = 'VARCHAR'
+               THEN payload ->> '$.metric'
+           END AS metric,
+           CASE WHEN regexp_full_match(payload ->> '$.ts',
+                    '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?')
+               THEN try_cast(rtrim(payload ->> '$.ts', 'Z') AS TIMESTAMP)
+           END AS measured,
+           CASE WHEN json_type(payload, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+               THEN try_cast(payload ->> '$.value' AS DECIMAL(18, 2))
+           END AS reading_value
+    FROM (
+        SELECT *, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS payload
+        FROM (SELECT *, try(decode(msg_value)) AS text FROM sensor_messages)
+    )
+),
+iot_fact AS (
+    SELECT time_bucket(INTERVAL 5 MINUTES, measured) AS window_start,
+           window_start + INTERVAL 5 MINUTES AS window_end,
+           metric,
+           count(*) AS reading_count,
+           sum(reading_value)::DECIMAL(28, 2) AS value_sum,
+           sum(reading_value)::DOUBLE / count(*) AS value_avg,
+           max(measured) AS data_is_fresh_as_of
+    FROM decoded_measurements
+    WHERE metric IS NOT NULL AND measured IS NOT NULL AND reading_value IS NOT NULL
+    GROUP BY window_start, metric
+),
 measurements AS (
     SELECT *, make_timestamp(epoch_us(measured_at)) AS measured, measured::DATE AS reading_date
     FROM sensor_readings

@@ -1,9 +1,11 @@
 """The five ticket results, each in the folder of its name."""
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +45,17 @@ class ResultFolders:
         return f"{self.path}/{name}"
 
     def export(self, results: Mapping[str, DataFrame]) -> None:
-        """Overwrite the folder of each given result, and leave the others as they are."""
-        for name, rows in results.items():
-            if name in REPORTS or self.single_file:
-                rows = rows.repartition(1)
-            if name in BREAKDOWN_KEYS:
-                rows = rows.sortWithinPartitions(*most_frequent_first(BREAKDOWN_KEYS[name]))
-            rows.write.mode("overwrite").format(self.file_format).save(self.folder(name))
+        """Overwrite the folder of each given result, and leave the others as they are.
+
+        The writes run side by side, since a report alone would leave the cluster idle.
+        """
+        with ThreadPoolExecutor(len(RESULT_SCHEMAS)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self._write), name, rows)
+                for name, rows in results.items()
+            ]
+        for write in writes:
+            write.result()
 
     def read(self, name: str) -> DataFrame:
         return read_output(self.spark, self.folder(name), RESULT_SCHEMAS[name], self.file_format)
@@ -67,6 +73,13 @@ class ResultFolders:
         parts = (self._amounts(name).select(F.lit(name).alias("folder"), "*") for name in names)
         return reduce(DataFrame.unionByName, parts)
 
+    def _write(self, name: str, rows: DataFrame) -> None:
+        if name in REPORTS or self.single_file:
+            rows = rows.repartition(1)
+        if name in BREAKDOWN_KEYS:
+            rows = rows.sortWithinPartitions(*most_frequent_first(BREAKDOWN_KEYS[name]))
+        rows.write.mode("overwrite").format(self.file_format).save(self.folder(name))
+
     def _amounts(self, name: str) -> DataFrame:
         rows = self.read(name)
         if name == METRICS:

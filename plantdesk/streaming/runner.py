@@ -22,6 +22,9 @@ _STATE_STORE = {
 }
 _POLL_SECONDS = 0.2
 
+# A query copies the session's settings as it starts, so only one may be starting at a time.
+_STARTING = threading.Lock()
+
 
 class StreamRunner:
     """Runs a job's queries, saving their progress in ``progress_path`` for the next start.
@@ -113,7 +116,7 @@ class StreamRunner:
             used = [path for path in outputs if files.children(spark, path)]
             if used:
                 raise FileExistsError(f"{checkpoint} is new, but there is output in {used}")
-        with settings(spark, _STATE_STORE):
+        with _STARTING, settings(spark, _STATE_STORE):
             return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
 
     def _has_ended(self, query: StreamingQuery) -> bool:

@@ -10,12 +10,13 @@ from plantdesk.operators.sensors.monitoring import latest_readings, with_limit_s
 from plantdesk.operators.sensors.readings import (
     FACT_WINDOW,
     FIGURES,
+    IOT_FACT,
     METRIC_WINDOW,
     READING_IDENTITY,
     WINDOW,
     attributed,
-    decode_measurements,
     figures,
+    iot_fact,
     merged_figures,
     window_figures,
 )
@@ -28,7 +29,6 @@ from plantdesk.streaming.runner import StreamRunner
 from plantdesk.streaming.totals import RunningTotals
 from plantdesk.workspace import cached
 
-IOT_FACT = schema(METRIC_WINDOW, data_is_fresh_as_of=TIMESTAMP, data_loaded_at=TIMESTAMP)
 SITE_WINDOW = schema(WINDOW, schema(site=STRING, metric=STRING), FIGURES)
 SENSOR_STATUS = schema(
     sensor_id=LONG, metric=STRING, measured_at=TIMESTAMP, reading_value=READING, limit_status=STRING
@@ -64,10 +64,7 @@ def archive_and_aggregate(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             append_batch(with_archive_date(batch), archive_path, batch_id, ["archive_date"])
-            windows = window_figures(
-                decode_measurements(batch), more=[F.max("measured_at").alias("data_is_fresh_as_of")]
-            )
-            dates = fact.add(windows.withColumn("data_loaded_at", F.current_timestamp()), batch_id)
+            dates = fact.add(iot_fact(batch, F.current_timestamp()), batch_id)
         if warehouse and dates:
             warehouse.upsert(fact.changed_by(batch_id, dates), ["window_start", "metric"])
 

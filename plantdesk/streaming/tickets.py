@@ -56,7 +56,8 @@ def keep_results_current(runner: StreamRunner, messages: DataFrame, folders: Res
                 earlier = read_files(batch.sparkSession, tally_path(batch_id - 1), reports.TALLY)
                 counts = reports.add_tallies(counts, earlier)
             counts = store(counts, tally_path(batch_id))
-        folders.export(reports.reports(counts))
+        if not counts.isEmpty():
+            folders.export(reports.reports(counts))
 
     lists = [folders.folder(reports.ALL_TICKETS), folders.folder(reports.URGENT_TICKETS)]
     runner.for_each_batch(messages, "results", handle, lists)
