@@ -26,7 +26,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same(
-    actual: DataFrame, expected: DataFrame | pa.Table, ignoring: Collection[str] = ()
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignoring: Collection[str] = ()
 ) -> None:
     """Row order is free and doubles may differ in their last digits. All else must be equal."""
     got, wanted = (_comparable(result, ignoring) for result in (actual, expected))
