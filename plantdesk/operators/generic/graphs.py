@@ -20,9 +20,12 @@ def find_roots(parents: DataFrame) -> DataFrame:
     that starts at the ancestor, and it is final once a pass changes it for no node.
     """
     spark = parents.sparkSession
-    start = parents.select("node", "parent", "node", "node")
+    lowest = F.least("node", "parent")
+    start = parents.select(
+        "node", F.col("parent").alias("ancestor"), lowest.alias("lowest"), lowest.alias("root")
+    )
     folder = work_folder(spark, "paths")
-    paths = store(start.toDF("node", "ancestor", "lowest", "root"), folder.path)
+    paths = store(start, folder.path)
     while True:
         progress = Observation()
         doubled = _double_stride(paths).observe(progress, F.count_if("changed").alias("changed"))

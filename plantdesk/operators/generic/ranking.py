@@ -39,8 +39,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
 
     slice_keys = [*keys, "_slice"]
     sizes = sliced.groupBy(*slice_keys).agg(F.count("*").alias("_size"), F.min("_id").alias("_id"))
-    shifts = sizes.select(*slice_keys, (_in_earlier_slices(keys) + 1 - F.col("_id")).alias("_shift"))
-    numbered = join_groups(sliced, shifts, slice_keys, "inner")
+    shift = (_in_earlier_slices(keys) + 1 - F.col("_id")).alias("_shift")
+    numbered = join_groups(sliced, sizes.select(*slice_keys, shift), slice_keys, "inner")
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
@@ -52,16 +52,19 @@ def cumulative_histogram(histogram: DataFrame, keys: Sequence[str], value: str)
     sliced = materialise(_slices(histogram, [*keys, value]), "histogram")
     slice_keys = [*keys, "_slice"]
     sizes = sliced.groupBy(*slice_keys).agg(F.sum("rows").alias("_size"))
+    elsewhere = F.sum("_size").over(Window.partitionBy(*keys)) - F.col("_size")
+    # Only the first and last group of a slice can go on in another: two rows per slice at most.
     carried = sizes.select(
-        *slice_keys,
-        _in_earlier_slices(keys).alias("_earlier"),
-        F.sum("_size").over(Window.partitionBy(*keys)).alias("group_rows"),
-    )
-    so_far = Window.partitionBy(*slice_keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return join_groups(sliced, carried, slice_keys, "inner").select(
+        *slice_keys, _in_earlier_slices(keys).alias("_earlier"), elsewhere.alias("_elsewhere")
+    ).where(F.col("_elsewhere") > 0)
+
+    in_slice = Window.partitionBy(*slice_keys).orderBy(value)
+    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return join_groups(sliced, F.broadcast(carried), slice_keys, "left").select(
         *histogram.columns,
-        (F.col("_earlier") + F.sum("rows").over(so_far)).alias("rows_up_to"),
-        "group_rows",
+        (F.zeroifnull("_earlier") + F.sum("rows").over(up_to_here)).alias("rows_up_to"),
+        (F.zeroifnull("_elsewhere") + F.sum("rows").over(throughout)).alias("group_rows"),
     )
 
 

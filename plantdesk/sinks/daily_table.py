@@ -104,10 +104,9 @@ class DailyTable:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> set[date | None]:
         """Write one file per date, and return the dates written."""
         seen = Observation()
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             rows.select(*self.schema.names)
-            .repartition(writers, self.date_column)
+            .repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
             .observe(seen, F.collect_set(F.array(self.date_column)).alias("dates"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)

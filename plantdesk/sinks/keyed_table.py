@@ -59,7 +59,7 @@ class KeyedTable:
             self._write_snapshot(self._resolved(rows), 0)
             return
         snapshot, changes = self._parts(current)
-        self._resolved(rows).write.mode("append").parquet(changes)
+        rows.select(*self.schema.names).write.mode("append").parquet(changes)
         stored, pending = files.size(self.spark, snapshot), files.size(self.spark, changes)
         if (
             pending.bytes >= stored.bytes * REWRITE_SHARE

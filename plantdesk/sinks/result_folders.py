@@ -74,7 +74,9 @@ class ResultFolders:
         return reduce(DataFrame.unionByName, parts)
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        if name in REPORTS or self.single_file:
+        if name in REPORTS:
+            rows = rows.coalesce(1)
+        elif self.single_file:
             rows = rows.repartition(1)
         if name in BREAKDOWN_KEYS:
             rows = rows.sortWithinPartitions(*most_frequent_first(BREAKDOWN_KEYS[name]))

@@ -27,5 +27,6 @@ def write_split(rows: DataFrame, status: Column, path: str) -> DataFrame:
     The tables are the folders ``status=<value>``. One pass fills them, so they always add up to
     the input, even if that is a topic that grows meanwhile.
     """
-    rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    writer = rows.withColumn("status", status).write.option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").partitionBy("status").parquet(path)
     return read_files(rows.sparkSession, path, rows.schema)
