@@ -82,6 +82,10 @@ class OwnFolder:
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
+    def remove_on_exit(self) -> None:
+        """Keep the folder, which must exist by now, for as long as the application runs."""
+        self._file_system.deleteOnExit(self._location)
+
     def __enter__(self) -> Self:
         return self
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from plantdesk.files import OwnFolder
+from plantdesk.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="plantdesk-"))
     return context.getCheckpointDir()
@@ -40,9 +41,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, cutting their lineage and giving the optimizer their true size.
 
-    The files stay, since the result reads them lazily. Prefer ``staged`` where its use ends.
+    The result reads its files lazily, so they stay until the application ends. Prefer ``staged``
+    where its use ends sooner.
     """
-    return store(rows, work_folder(rows.sparkSession, purpose).path)
+    folder = work_folder(rows.sparkSession, purpose)
+    stored = store(rows, folder.path)
+    folder.remove_on_exit()
+    return stored
 
 
 @contextmanager

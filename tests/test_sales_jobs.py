@@ -4,6 +4,7 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.jobs import order_archive, sales_fact
@@ -26,7 +27,7 @@ def business_database(spark, odd_dir) -> Database:
     return database
 
 
-def test_an_extract_keeps_every_value_and_is_never_overwritten(spark, out, odd_dir, business_database):
+def test_an_extract_is_exact_and_never_overwritten(spark, out, odd_dir, business_database):
     order_archive.extract_tables(business_database, out)
     extracted = data_files(out)
     with pytest.raises(FileExistsError):
@@ -54,6 +55,16 @@ def test_a_divided_read_returns_each_row_once(spark, business_database, keys):
     assert_same(business_database.read_in_ranges(name, "key"), rows)
 
 
+def test_a_divided_read_is_even_although_the_keys_are_not(spark, business_database):
+    keys = [-(2**62), *range(600), *range(10**9, 10**9 + 198), 2**62]
+    business_database.create("uneven", frame(spark, schema(key=LONG), [(key,) for key in keys]))
+
+    read = business_database.read_in_ranges("uneven", "key")
+    per_task = [count for _, count in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) <= business_database.connections
+    assert sum(per_task) == 800 and max(per_task) <= 200
+
+
 def test_a_delivery_lands_once_and_a_partial_one_is_completed(spark, out):
     first = [delta("I", 1, 1)] * 2
     second = [delta("U", 1, version, "2025-11-19T00:00") for version in (2, 3)]
@@ -105,7 +116,8 @@ def test_an_update_rewrites_only_changed_dates_and_equals_a_full_rebuild(spark,
 
     with crashing(DailyTable, "replace_dates"):
         update(archive)
-    assert update(archive) == [(None, 0, "delete"), (november(1), 0, "delete"), (november(5), 3, "insert")]
+    changes = update(archive)
+    assert changes == [(None, 0, "delete"), (november(1), 0, "delete"), (november(5), 3, "insert")]
     assert update(archive) == []
 
     moved_again = delta("U", 1, 20, "2025-11-19T01:00", day=november(6))

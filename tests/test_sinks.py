@@ -132,3 +132,9 @@ def test_an_upsert_replaces_only_rows_with_the_same_key(spark, warehouse):
     warehouse.upsert(frame(spark, FACT, [("a", Decimal(1)), ("b", Decimal(2))]), ["region"])
     warehouse.upsert(frame(spark, FACT, [("b", Decimal(5)), ("c", Decimal(6))]), ["region"])
     assert stored(warehouse) == [("a", 1), ("b", 5), ("c", 6)]
+
+
+def test_rows_that_the_database_takes_for_equal_stay_apart(spark, warehouse):
+    rows = [("north", Decimal(1)), ("north ", Decimal(1))]
+    warehouse.overwrite(frame(spark, FACT, rows))
+    assert stored(warehouse) == rows
