@@ -1,6 +1,8 @@
 """Small expressions that belong to no one subject."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,11 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this test reaches a Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def fails(rule: Column) -> Column:
     """True unless ``rule`` is true, so that a null input breaks the rule too."""
     return ~rule.eqNullSafe(True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plantdesk import vocabulary
-from plantdesk.functions.columns import all_labels, fails, first_label, matches_whole
+from plantdesk.functions.columns import fails, first_label, matches_whole
 from plantdesk.functions.times import parse_time
 
 
@@ -73,7 +73,7 @@ def broken_rules(is_duplicate: Column | None = None) -> Column:
         "request_too_long": ~rules["request"],
         **enum_violations(),
     }
-    return F.array_join(all_labels(violations), ",")
+    return F.concat_ws(",", *(F.when(broken, name) for name, broken in violations.items()))
 
 
 def content_digest() -> Column:

@@ -30,7 +30,8 @@ def rebuild_dates(archive: DataFrame, fact: DailyTable, dates: Collection[date])
     start, end = (F.unix_date(F.lit(day)).cast("long") * DAY for day in (min(dates), max(dates)))
     time = F.col("measured_at")
     in_range = (time >= F.timestamp_micros(start)) & (time < F.timestamp_micros(end + DAY))
-    fact.replace_dates(dates, window_figures(archive.where(in_range & on_dates(utc_date(time), dates))))
+    readings = archive.where(in_range & on_dates(utc_date(time), dates))
+    fact.replace_dates(dates, window_figures(readings))
 
 
 def rebuild_affected(archive: DataFrame, fact: DailyTable, received_since: datetime) -> set[date]:

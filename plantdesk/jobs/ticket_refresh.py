@@ -77,9 +77,9 @@ def refresh_cleaned(
         quarantined = checked.where(~is_sound).select(*POSITION_FIELDS, "msg_value", "violations")
         quarantined.write.mode("overwrite").parquet(quarantine_path)
         _replace_results(drop_redeliveries(checked.where(is_sound)), folders)
-        sound_count, quarantined_count = checked.agg(F.count_if(is_sound), F.count_if(~is_sound)).first()
+        sound_count, other_count = checked.agg(F.count_if(is_sound), F.count_if(~is_sound)).first()
     kept_count = folders.read(METRICS).first()["total_tickets"]
-    return RemovedMessages(quarantined_count, sound_count - kept_count)
+    return RemovedMessages(quarantined=other_count, duplicates=sound_count - kept_count)
 
 
 def _warn_if_empty(messages: DataFrame) -> bool:

@@ -3,13 +3,22 @@
 Both are medians, so the spikes and fault values in the history do not distort them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantdesk.operators.generic.joins import lookup
-from plantdesk.operators.generic.ranking import cumulative_histogram, exact_percentile
-from plantdesk.operators.sensors.readings import READING_IDENTITY, SERIES, attributed
-from plantdesk.workspace import staged
+from plantdesk.operators.generic.ranking import (
+    by_group_size,
+    cumulative_histogram,
+    exact_percentile,
+)
+from plantdesk.operators.sensors.readings import (
+    READING_IDENTITY,
+    SERIES,
+    attributed,
+    value_histogram,
+)
+from plantdesk.workspace import materialise
 
 MIN_HISTORY = 20
 ANOMALY_SPREADS = 6
@@ -17,38 +26,37 @@ ANOMALY_SPREADS = 6
 
 def learn_baselines(history: DataFrame, min_readings: int = MIN_HISTORY) -> DataFrame:
     """Per sensor and metric: the exact median ``baseline`` and median deviation ``spread``."""
-    values = (
-        attributed(history)
-        .groupBy(*SERIES, "reading_value")
-        .agg(F.count_distinct("measured_at").alias("rows"))
-    )
-    deviation = F.abs(F.col("reading_value") - F.col("baseline")).alias("deviation")
-    with (
-        staged(values, "values") as values,
-        staged(_median_levels(values, min_readings), "levels") as levels,
-    ):
-        levelled = lookup(values, levels, SERIES, "inner")
-        deviations = levelled.select(*SERIES, "baseline", deviation, "rows")
-        ranked = cumulative_histogram(deviations, SERIES, "deviation")
-    spread = exact_percentile("deviation", 50).alias("spread")
-    return ranked.groupBy(*SERIES, "baseline").agg(spread)
-
-
-def _median_levels(values: DataFrame, min_readings: int) -> DataFrame:
-    return (
-        cumulative_histogram(values, SERIES, "reading_value")
-        .where(F.col("group_rows") >= min_readings)
-        .groupBy(*SERIES)
-        .agg(exact_percentile("reading_value", 50).alias("baseline"))
-    )
 
-
-def anomalies(readings: DataFrame, baselines: DataFrame, spreads: int = ANOMALY_SPREADS) -> DataFrame:
+    def medians(values: DataFrame, is_large: bool) -> DataFrame:
+        ranked = cumulative_histogram(values, SERIES, "reading_value", in_slices=is_large)
+        ranked = ranked.where(F.col("group_rows") >= min_readings)
+        median = exact_percentile("reading_value", 50)
+        if is_large:
+            levels = materialise(ranked.groupBy(*SERIES).agg(median.alias("baseline")), "levels")
+            levelled = lookup(values, levels, SERIES, "inner")
+        else:
+            levelled = ranked.withColumn("baseline", median.over(Window.partitionBy(*SERIES)))
+        deviations = levelled.select(*SERIES, "baseline", _deviation().alias("deviation"), "rows")
+        return (
+            cumulative_histogram(deviations, SERIES, "deviation", in_slices=is_large)
+            .groupBy(*SERIES, "baseline")
+            .agg(exact_percentile("deviation", 50).alias("spread"))
+        )
+
+    return by_group_size(value_histogram(history), SERIES, medians)
+
+
+def anomalies(
+    readings: DataFrame, baselines: DataFrame, spreads: int = ANOMALY_SPREADS
+) -> DataFrame:
     """The distinct readings that lie more than so many ``spreads`` from their baseline."""
-    deviation = F.abs(F.col("reading_value") - F.col("baseline"))
     return (
         lookup(attributed(readings), baselines, SERIES, "inner")
-        .where(deviation > F.col("spread") * spreads)
+        .where(_deviation() > F.col("spread") * spreads)
         .select(*READING_IDENTITY, "baseline", "spread")
         .distinct()
     )
+
+
+def _deviation() -> Column:
+    return F.abs(F.col("reading_value") - F.col("baseline"))

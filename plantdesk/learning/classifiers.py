@@ -144,7 +144,8 @@ class UrgencyClassifier(TicketClassifier):
         labelled = scored.where(self._is_labelled()).withColumn("label", self._label())
         if labelled.select("label").distinct().count() < 2:
             return None
-        return BinaryClassificationEvaluator(rawPredictionCol="urgent_probability").evaluate(labelled)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="urgent_probability")
+        return evaluator.evaluate(labelled)
 
     def _terms(self, request_words: Column) -> Column:
         stated_type = F.concat_ws("=", F.lit("<type>"), "request_type")

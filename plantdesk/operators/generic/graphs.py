@@ -1,14 +1,18 @@
-"""Graph walks whose number of passes grows with the logarithm of the longest path."""
+"""Graph walks whose number of passes grows only with the logarithm of the graph's size."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from plantdesk.operators.generic.joins import lookup
-from plantdesk.workspace import materialise, staged, store, work_folder
+from plantdesk.workspace import materialise, store, work_folder
+
+# A task holds about this many links in memory at a time.
+LINKS_PER_CHUNK = 250_000
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -33,6 +37,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
         paths = store(doubled, folder.path)
         earlier.remove()
         if not progress.get["changed"]:
+            folder.remove_on_exit()
             return paths.select("node", "root")
 
 
@@ -52,44 +57,86 @@ def _double_stride(paths: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the ends of ``(node, other)`` links with the smallest node connected to them.
+    """``(node, component, size)`` for each node that a ``(node, other)`` link ties to another.
 
-    Returns ``(node, component)`` for the nodes that are linked to another. Every node points at
-    the smallest in sight, the trees so formed shrink to their roots, and the same is done with
-    the links left between the roots. Two such steps at least halve the number of nodes.
+    The ``component`` is the smallest of the ``size`` nodes that are connected to the node.
     """
-    crossing = links.where(F.col("node") != F.col("other")).distinct()
-    with staged(_shortcut(crossing), "links") as links:
-        if links.isEmpty():
-            return links.toDF("node", "component").limit(0)
-        ends = links.select(F.explode(F.array("node", "other")), F.least("node", "other"))
-        smallest = F.min("parent").alias("parent")
-        roots = find_roots(ends.toDF("node", "parent").groupBy("node").agg(smallest))
-
-        for end in ("node", "other"):
-            links = lookup(links, roots.toDF(end, f"{end}_root"), end, "inner")
-        merged = connected_components(links.select("node_root", "other_root").toDF("node", "other"))
-    labels = lookup(roots, merged.toDF("root", "component"), "root").select(
-        "node", F.coalesce("component", "root").alias("component")
+    leaders = _common_leaders(links.where(F.col("node") != F.col("other")), seed=0)
+    components = leaders.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return materialise(labels, "components")
+    return lookup(leaders, components, "leader", "inner").drop("leader")
 
 
-def _shortcut(links: DataFrame) -> DataFrame:
-    """Replace each batch of links by links straight to the smallest node that the batch reaches.
+def _common_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, leader)``, where two nodes have the same leader exactly if they are connected.
 
-    What is connected stays the same, but chains within a batch need no pass of their own.
+    Nodes draw lots, and each follows the lowest lot that any chunk of links connects it to. What
+    is left to do is the same problem on the leaders, who are expected to be fewer by a quarter at
+    the very least. A hub's links stay in the tasks that read them.
     """
-
-    def shortcut_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    by_lot = Window.partitionBy("node").orderBy("lot", "winner")
+    progress = Observation()
+    choices = materialise(
+        _chunk_winners(links, seed)
+        .select(
+            "node",
+            "winner",
+            F.first("winner").over(by_lot).alias("leader"),
+            (F.row_number().over(by_lot) == 1).alias("is_chosen"),
+        )
+        .observe(progress, F.count_if(F.col("winner") != F.col("leader")).alias("disputed")),
+        "leaders",
+    )
+    leaders = choices.where("is_chosen").select("node", "leader")
+    disputed = progress.get["disputed"]
+    if not disputed:
+        return leaders
+
+    between_leaders = (
+        choices.select(F.col("leader").alias("node"), "winner")
+        .distinct()
+        .join(leaders.toDF("winner", "other"), "winner")
+        .where(F.col("node") != F.col("other"))
+        .select("node", "other")
+        .repartition(math.ceil(disputed / LINKS_PER_CHUNK))
+    )
+    above = _common_leaders(between_leaders, seed + 1).toDF("leader", "top")
+    top = F.coalesce("top", "leader").alias("leader")
+    return materialise(lookup(leaders, above, "leader").select("node", top), "leaders")
+
+
+def _chunk_winners(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, winner, lot)`` per chunk and node: the lowest lot that the chunk ties it to."""
+    chunk_size = LINKS_PER_CHUNK
+
+    def winners(chunk: pa.Table) -> pa.RecordBatch:
+        mentions = pa.concat_arrays(chunk["node"].chunks + chunk["other"].chunks)
+        lots = np.concatenate([chunk["node_lot"], chunk["other_lot"]])
+        # Nodes are numbered in the order of their lots, so the lowest number wins.
+        order = np.argsort(lots)
+        encoded = mentions.take(order).dictionary_encode()
+        numbers = np.empty_like(order)
+        numbers[order] = encoded.indices
+        nodes, ends = encoded.dictionary, numbers.reshape(2, -1)
+
+        winner = np.arange(len(nodes))
+        while (winner[ends[0]] != winner[ends[1]]).any():
+            np.minimum.at(winner, winner[ends].max(axis=0), winner[ends].min(axis=0))
+            while (winner != winner[winner]).any():
+                winner = winner[winner]
+        return pa.record_batch({"node": nodes, "winner": nodes.take(winner)})
+
+    def per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            numbers, nodes = pd.factorize(pd.concat([batch["node"], batch["other"]]), sort=True)
-            ends = numbers.reshape(2, -1)
-            label = np.arange(len(nodes))
-            while (label[ends[0]] != label[ends[1]]).any():
-                np.minimum.at(label, label[ends].max(axis=0), label[ends].min(axis=0))
-                while (label != label[label]).any():
-                    label = label[label]
-            yield pd.DataFrame({"node": nodes, "other": nodes[label]}).query("node != other")
-
-    return links.mapInPandas(shortcut_batches, links.schema)
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_size:
+                yield winners(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield winners(pa.Table.from_batches(held))
+
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    found = links.withColumns(lots).mapInArrow(per_chunk, links.toDF("node", "winner").schema)
+    return found.withColumn("lot", F.xxhash64(F.lit(seed), "winner"))

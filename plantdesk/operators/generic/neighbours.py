@@ -14,27 +14,28 @@ def with_neighbour(
     *,
     following: bool = False,
     block_bits: int = 14,
+    keep: Column | bool = True,
 ) -> DataFrame:
     """Add ``neighbour``: a struct of ``values`` from the group's previous row, or null.
 
     With ``following`` it is the next row instead. ``position`` is a whole number that is unique
     within a group, so a block of ``2 ** block_bits`` positions holds at most that many rows. Rows
     find their neighbour inside their block; only the two ends of each block meet per group.
+
+    ``keep`` filters the result. Given here, it spares the other rows the second shuffle.
     """
     order = F.desc(position) if following else F.asc(position)
-    block = Window.partitionBy(*keys, F.shiftright(position, block_bits)).orderBy(order)
-    group = Window.partitionBy(*keys).orderBy(order)
     neighbour = F.lag(F.struct(*values))
+    block = F.shiftright(position, block_bits)
 
-    marked = rows.select(
-        "*",
-        neighbour.over(block).alias("neighbour"),
-        F.lag(position).over(block).isNull().alias("_opens"),
-        F.lead(position).over(block).isNull().alias("_closes"),
-    )
-    openers = (
-        marked.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("neighbour", neighbour.over(group))
-        .where("_opens")
+    inside = Window.partitionBy(*keys, block).orderBy(order)
+    is_end = neighbour.over(inside).isNull() | F.lead(position).over(inside).isNull()
+    paired = rows.withColumns({"neighbour": neighbour.over(inside), "_is_end": is_end})
+
+    across = Window.partitionBy(*keys, F.when(~F.col("_is_end"), block)).orderBy(order)
+    return (
+        paired.where(F.col("_is_end") | keep)
+        .withColumn("neighbour", F.coalesce("neighbour", neighbour.over(across)))
+        .where(F.lit(keep))
+        .drop("_is_end")
     )
-    return marked.where(~F.col("_opens")).unionByName(openers).drop("_opens", "_closes")

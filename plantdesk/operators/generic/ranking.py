@@ -5,30 +5,41 @@ of similar size instead, work inside each slice, and carry only one total per sl
 Finding the cuts runs the input's last stage an extra time, so cache an input whose last is costly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantdesk.operators.generic.joins import join_groups
+from plantdesk.operators.generic.joins import join_groups, lookup
 from plantdesk.workspace import materialise
 
 Order = Sequence[Column | str]
 
+# A group of up to this many rows is sorted by one task, since slicing it would cost more.
+SMALL_GROUP_ROWS = 50_000
 
-def first_per_key(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
-    """Per key, the whole row that is smallest by ``order``.
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Per key, the whole row that is smallest by ``order``. Its other columns settle a tie.
 
     This is an aggregate, so each task sends on one candidate per key, however many copies it saw.
+    The result stays partitioned by ``keys``, which spares a later join on them its shuffle.
     """
-    first = F.min_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(first.alias("_row")).select("_row.*")
+    return _row_per_key(rows, keys, order, F.min)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Like ``first_per_key``, but the largest row."""
+    return _row_per_key(rows, keys, order, F.max)
 
 
-def last_per_key(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
-    """Per key, the whole row that is largest by ``order``."""
-    last = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_row")).select("_row.*")
+def _row_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, choose: Callable[[Column], Column]
+) -> DataFrame:
+    placed = {*keys, *(name for name in order if isinstance(name, str))}
+    row = F.struct(*order, *(name for name in rows.columns if name not in placed))
+    chosen = rows.groupBy(*keys).agg(choose(row).alias("_row"))
+    return chosen.select(*keys, "_row.*").select(*rows.columns)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -44,11 +55,36 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
-def cumulative_histogram(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Unite ``summarise(part, is_large)`` over the small groups and, if there are any, the large.
+
+    This lets the many small groups take a cheaper way than the few that one task cannot hold.
+    """
+    # Unlike the keys, their hash is never null. A collision only sends a small group the long way.
+    hashed = materialise(rows, "groups").withColumn("_hash", F.xxhash64(*keys))
+    sizes = hashed.groupBy("_hash").agg((F.count("*") > SMALL_GROUP_ROWS).alias("_is_large"))
+    large_groups = materialise(sizes.where("_is_large"), "group-sizes")
+    if large_groups.isEmpty():
+        return summarise(hashed.drop("_hash"), False)
+    sized = lookup(hashed, large_groups, "_hash")
+    small = sized.where(F.isnull("_is_large")).select(*rows.columns)
+    large = materialise(sized.where("_is_large").select(*rows.columns), "large-groups")
+    return summarise(small, False).unionByName(summarise(large, True))
+
+
+def cumulative_histogram(
+    histogram: DataFrame, keys: Sequence[str], value: str, *, in_slices: bool = True
+) -> DataFrame:
     """Add ``rows_up_to`` and ``group_rows`` to a count of ``rows`` per group and ``value``.
 
-    Aggregate the result by ``keys`` with ``exact_percentile``.
+    Aggregate the result by ``keys`` with ``exact_percentile``. The result does not depend on
+    ``in_slices``: turn it off to save a shuffle where all groups are known to be small.
     """
+    if not in_slices:
+        return _accumulate(histogram, keys, value)
+
     sliced = materialise(_slices(histogram, [*keys, value]), "histogram")
     slice_keys = [*keys, "_slice"]
     sizes = sliced.groupBy(*slice_keys).agg(F.sum("rows").alias("_size"))
@@ -58,13 +94,20 @@ def cumulative_histogram(histogram: DataFrame, keys: Sequence[str], value: str)
         *slice_keys, _in_earlier_slices(keys).alias("_earlier"), elsewhere.alias("_elsewhere")
     ).where(F.col("_elsewhere") > 0)
 
-    in_slice = Window.partitionBy(*slice_keys).orderBy(value)
-    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    throughout = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return join_groups(sliced, F.broadcast(carried), slice_keys, "left").select(
+    with_carry = join_groups(sliced, F.broadcast(carried), slice_keys, "left")
+    return _accumulate(with_carry, slice_keys, value).select(
         *histogram.columns,
-        (F.zeroifnull("_earlier") + F.sum("rows").over(up_to_here)).alias("rows_up_to"),
-        (F.zeroifnull("_elsewhere") + F.sum("rows").over(throughout)).alias("group_rows"),
+        (F.zeroifnull("_earlier") + F.col("rows_up_to")).alias("rows_up_to"),
+        (F.zeroifnull("_elsewhere") + F.col("group_rows")).alias("group_rows"),
+    )
+
+
+def _accumulate(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    rising = Window.partitionBy(*keys).orderBy(value)
+    up_to_here = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return histogram.withColumns(
+        {"rows_up_to": F.sum("rows").over(up_to_here), "group_rows": F.sum("rows").over(throughout)}
     )
 
 

@@ -99,13 +99,11 @@ def status_transitions(orders: DataFrame, deltas: DataFrame) -> DataFrame:
         versions, ["order_id"], "row_version", ["status", "modified_at"], block_bits=_VERSION_BITS
     )
     before = F.col("neighbour")
+    mean_hours = F.avg(micros_between(before["modified_at"], "modified_at")) / HOUR
     return (
         steps.where(before.isNotNull() & ~before["status"].eqNullSafe(F.col("status")))
         .groupBy(before["status"].alias("from_status"), F.col("status").alias("to_status"))
-        .agg(
-            F.count("*").alias("change_count"),
-            (F.avg(micros_between(before["modified_at"], "modified_at")) / HOUR).alias("mean_hours"),
-        )
+        .agg(F.count("*").alias("change_count"), mean_hours.alias("mean_hours"))
     )
 
 

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantdesk.functions.times import utc_date
-from plantdesk.operators.generic.ranking import cumulative_histogram, exact_percentile
-from plantdesk.operators.sensors.readings import SERIES, attributed
+from plantdesk.operators.generic.ranking import (
+    by_group_size,
+    cumulative_histogram,
+    exact_percentile,
+)
+from plantdesk.operators.sensors.readings import SERIES, attributed, value_histogram
+
+_SERIES_DAY = (*SERIES, "day")
 
 
 def stuck_spells(readings: DataFrame, min_readings: int = 6) -> DataFrame:
@@ -44,16 +50,8 @@ def drifts(readings: DataFrame, min_days: int = 14, min_fit: float = 0.7) -> Dat
 
     Medians keep spikes and fault values from hiding a trend or faking one.
     """
-    values = (
-        attributed(readings)
-        .groupBy(*SERIES, F.unix_date(utc_date("measured_at")).alias("day"), "reading_value")
-        .agg(F.count_distinct("measured_at").alias("rows"))
-    )
-    levels = (
-        cumulative_histogram(values, [*SERIES, "day"], "reading_value")
-        .groupBy(*SERIES, "day")
-        .agg(exact_percentile("reading_value", 50).cast("double").alias("level"))
-    )
+    values = value_histogram(readings, F.unix_date(utc_date("measured_at")).alias("day"))
+    levels = by_group_size(values, _SERIES_DAY, _daily_medians)
     covariance = F.covar_pop("level", "day")
     slope = F.try_divide(covariance, F.var_pop("day"))
     return (
@@ -65,3 +63,11 @@ def drifts(readings: DataFrame, min_days: int = 14, min_fit: float = 0.7) -> Dat
         )
         .where((F.col("day_count") >= min_days) & (F.col("fit") >= min_fit))
     )
+
+
+def _daily_medians(values: DataFrame, is_large: bool) -> DataFrame:
+    return (
+        cumulative_histogram(values, _SERIES_DAY, "reading_value", in_slices=is_large)
+        .groupBy(*_SERIES_DAY)
+        .agg(exact_percentile("reading_value", 50).cast("double").alias("level"))
+    )

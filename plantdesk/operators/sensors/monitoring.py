@@ -7,7 +7,8 @@ from plantdesk.functions.columns import first_label, floor_div, mean
 from plantdesk.functions.times import DAY, MINUTE, SECOND, micros_between, utc_date, whole_seconds
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.neighbours import with_neighbour
-from plantdesk.operators.sensors.readings import READING_IDENTITY, attributed, measured
+from plantdesk.operators.generic.ranking import last_per_key
+from plantdesk.operators.sensors.readings import READING_IDENTITY, SERIES, attributed, measured
 from plantdesk.schemas import READING
 
 LATENCY_TARGET = MINUTE
@@ -26,19 +27,31 @@ def limit_breach() -> Column:
 
 def daily_kpis(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Level, range and limit breaches per day, site, line and metric. Resent rows count once."""
-    place = ["site", "production_line"]
-    distinct = (
-        lookup(attributed(readings), registry, "sensor_id")
-        .select(*READING_IDENTITY, *place, limit_breach().isNotNull().alias("is_breach"))
+    limits = registry.select("sensor_id", "low_limit", "high_limit")
+    per_sensor = (
+        lookup(attributed(readings), limits, "sensor_id")
+        .select(*READING_IDENTITY, limit_breach().isNotNull().alias("is_breach"))
         .distinct()
+        .groupBy(utc_date("measured_at").alias("reading_date"), *SERIES)
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("reading_value").alias("lowest"),
+            F.max("reading_value").alias("highest"),
+            F.sum("reading_value").alias("value_sum"),
+            F.count_if("is_breach").alias("breaches"),
+        )
     )
-    return distinct.groupBy(utc_date("measured_at").alias("reading_date"), *place, "metric").agg(
-        F.count_distinct("sensor_id").alias("sensor_count"),
-        F.count("*").alias("reading_count"),
-        F.min("reading_value").alias("value_min"),
-        F.max("reading_value").alias("value_max"),
-        mean(F.sum("reading_value"), F.count("*")).alias("value_avg"),
-        F.count_if("is_breach").alias("breach_count"),
+    return (
+        per_sensor.join(registry, "sensor_id", "left")
+        .groupBy("reading_date", "site", "production_line", "metric")
+        .agg(
+            F.count("*").alias("sensor_count"),
+            F.sum("readings").alias("reading_count"),
+            F.min("lowest").alias("value_min"),
+            F.max("highest").alias("value_max"),
+            mean(F.sum("value_sum"), F.sum("readings")).alias("value_avg"),
+            F.sum("breaches").alias("breach_count"),
+        )
     )
 
 
@@ -80,16 +93,13 @@ def outages(readings: DataFrame, registry: DataFrame, missed_intervals: int = 3)
         .agg(F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at"))
     )
     silence = micros_between("neighbour.last_at", "first_at")
-    return (
-        with_neighbour(slots, ["sensor_id"], "slot", ["last_at"])
-        .where(silence > F.col("allowance"))
-        .select(
-            "sensor_id",
-            "site",
-            F.col("neighbour.last_at").alias("silent_from"),
-            F.col("first_at").alias("silent_until"),
-            whole_seconds(silence).alias("silent_seconds"),
-        )
+    is_outage = silence > F.col("allowance")
+    return with_neighbour(slots, ["sensor_id"], "slot", ["last_at"], keep=is_outage).select(
+        "sensor_id",
+        "site",
+        F.col("neighbour.last_at").alias("silent_from"),
+        F.col("first_at").alias("silent_until"),
+        whole_seconds(silence).alias("silent_seconds"),
     )
 
 
@@ -121,9 +131,8 @@ def arrival_latency(readings: DataFrame, registry: DataFrame) -> DataFrame:
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Per sensor and metric, the reading measured last; the highest value on a tie."""
-    latest = F.max(F.struct("measured_at", "reading_value")).alias("latest")
-    per_series = attributed(readings).groupBy("sensor_id", "metric").agg(latest)
-    return per_series.select("sensor_id", "metric", "latest.*")
+    complete = attributed(readings).select(*READING_IDENTITY)
+    return last_per_key(complete, SERIES, ["measured_at", "reading_value"])
 
 
 def with_limit_status(readings: DataFrame, registry: DataFrame) -> DataFrame:

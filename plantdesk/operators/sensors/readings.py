@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from plantdesk.functions import payloads
-from plantdesk.functions.columns import first_label, mean, once
+from plantdesk.functions.columns import all_present, first_label, mean, once
 from plantdesk.functions.times import MINUTE, parse_time, shifted, utc_date, window_start
 from plantdesk.schemas import DOUBLE, LONG, READING, READING_SUM, STRING, TIMESTAMP, schema
 
@@ -30,30 +30,33 @@ _PAYLOAD = schema(metric=VariantType(), ts=STRING, value=VariantType())
 def decode_measurements(messages: DataFrame) -> DataFrame:
     """Add the ``MEASUREMENT`` columns and ``is_decodable``. A value of the wrong form is null."""
     parsed = F.col("_parsed")
-    return messages.withColumn(
-        "_parsed", once(payloads.parse_object(F.col("msg_value"), _PAYLOAD))
-    ).select(
-        *messages.columns,
+    measurement = F.struct(
         payloads.string_value(payloads.field(parsed, "metric")).alias("metric"),
-        once(parse_time(payloads.field(parsed, "ts"))).alias("measured_at"),
+        parse_time(payloads.field(parsed, "ts")).alias("measured_at"),
         payloads.number_value(payloads.field(parsed, "value"), READING).alias("reading_value"),
         payloads.is_object(parsed).alias("is_decodable"),
     )
+    return (
+        messages.withColumn("_parsed", once(payloads.parse_object(F.col("msg_value"), _PAYLOAD)))
+        .withColumn("_measurement", once(measurement))
+        .select(*messages.columns, "_measurement.*")
+    )
 
 
 def measured(readings: DataFrame) -> DataFrame:
     """The rows that have a metric, a time and a value."""
-    return readings.where(_all_present(MEASUREMENT))
+    return readings.where(all_present(MEASUREMENT))
 
 
 def attributed(readings: DataFrame) -> DataFrame:
     """The ``measured`` rows that also name their sensor."""
-    return readings.where(_all_present(READING_IDENTITY))
+    return readings.where(all_present(READING_IDENTITY))
 
 
-def _all_present(names: Sequence[str]) -> Column:
-    """Separate null tests reach the Parquet scan, which the test made by ``dropna`` does not."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+def value_histogram(readings: DataFrame, *by: Column) -> DataFrame:
+    """Per sensor, metric, ``by`` and value, the number of distinct readings as ``rows``."""
+    per_value = attributed(readings).groupBy(*SERIES, *by, "reading_value")
+    return per_value.agg(F.count_distinct("measured_at").alias("rows"))
 
 
 def figures() -> list[Column]:
@@ -111,8 +114,9 @@ def daily_message_outcomes(messages: DataFrame) -> DataFrame:
         "no_value": F.col("reading_value").isNull(),
         "reading": F.lit(True),
     }
+    day = utc_date("msg_timestamp").alias("message_date")
     return (
         decode_measurements(messages)
-        .groupBy(utc_date("msg_timestamp").alias("message_date"), first_label(reasons).alias("outcome"))
+        .groupBy(day, first_label(reasons).alias("outcome"))
         .agg(F.count("*").alias("message_count"))
     )

@@ -49,10 +49,11 @@ def client_profiles(tickets: DataFrame) -> DataFrame:
         F.count("*").alias("tickets"), F.count_if(is_urgent()).alias("urgent")
     )
     kind = F.col("request_type")
+    commonest_first = F.struct(kind.isNull(), -F.col("tickets"), kind)
     volume = per_type.groupBy("client_id").agg(
         F.sum("tickets").alias("ticket_count"),
         F.sum("urgent").alias("urgent_count"),
-        F.min_by(kind, F.struct(kind.isNull(), -F.col("tickets"), kind)).alias("usual_request_type"),
+        F.min_by(kind, commonest_first).alias("usual_request_type"),
     )
     return volume.join(activity, "client_id").select(
         "client_id",
@@ -128,7 +129,7 @@ def contact_episodes(tickets: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
 
 def account_groups(accounts: DataFrame) -> DataFrame:
     """Each account's ``group_id``: its topmost listed owner, or the smallest on a loop of them."""
-    listed = accounts.select(F.col("client_id").alias("parent_client_id"), F.lit(True).alias("listed"))
+    listed = accounts.select("client_id", F.lit(True)).toDF("parent_client_id", "listed")
     parent = F.when(F.col("listed"), F.col("parent_client_id")).otherwise(F.col("client_id"))
     parents = lookup(accounts, listed, "parent_client_id").select("client_id", parent)
     return find_roots(parents.toDF("node", "parent")).toDF("client_id", "group_id")

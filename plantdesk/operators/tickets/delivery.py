@@ -1,32 +1,40 @@
 """The health of a topic: delays, gaps, and how far its readers have got."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantdesk.functions.columns import total
 from plantdesk.functions.times import MINUTE, micros_between, utc_date
 from plantdesk.operators.generic.joins import lookup
-from plantdesk.operators.generic.neighbours import with_neighbour
-from plantdesk.operators.generic.ranking import cumulative_histogram, exact_percentile
+from plantdesk.operators.generic.ranking import (
+    by_group_size,
+    cumulative_histogram,
+    exact_percentile,
+)
 from plantdesk.operators.tickets.clients import dated
 from plantdesk.operators.tickets.messages import decode_tickets
 from plantdesk.workspace import materialise
 
 LATE_AFTER = 10 * MINUTE
 
+# One task puts at most 2 ** this many consecutive offsets of a partition in order.
+_BLOCK_BITS = 14
+
 
 def daily_delivery_delay(messages: DataFrame) -> DataFrame:
     """Per day sent, exact percentiles of the time from a ticket's creation to its message."""
-    delays = (
-        dated(decode_tickets(messages, ["created_at"]))
-        .groupBy(
-            utc_date("msg_timestamp").alias("message_date"),
-            micros_between("created", "msg_timestamp").alias("delay"),
-        )
-        .agg(F.count("*").alias("rows"))
-    )
+    day = utc_date("msg_timestamp").alias("message_date")
+    delay = micros_between("created", "msg_timestamp").alias("delay")
+    timed = dated(decode_tickets(messages, ["created_at"]))
+    delays = timed.groupBy(day, delay).agg(F.count("*").alias("rows"))
+    return by_group_size(delays, ["message_date"], _summarise_delays)
+
+
+def _summarise_delays(delays: DataFrame, is_large: bool) -> DataFrame:
     return (
-        cumulative_histogram(delays, ["message_date"], "delay")
+        cumulative_histogram(delays, ["message_date"], "delay", in_slices=is_large)
         .groupBy("message_date")
         .agg(
             F.sum("rows").alias("message_count"),
@@ -39,20 +47,54 @@ def daily_delivery_delay(messages: DataFrame) -> DataFrame:
 
 
 def partition_health(messages: DataFrame) -> DataFrame:
-    """Per partition: its size, the holes in its offsets, and how often its clock steps back."""
-    envelopes = messages.select(
-        "msg_partition", "msg_offset", "msg_timestamp", F.octet_length("msg_value").alias("bytes")
+    """Per partition: its size, the holes in its offsets, and how often its clock steps back.
+
+    Each message starts as a run of its own. Runs are joined into blocks of offsets, and blocks
+    into partitions, so that no task sorts the messages of a whole partition.
+    """
+    runs = messages.select(
+        "msg_partition",
+        F.shiftright("msg_offset", _BLOCK_BITS).alias("block"),
+        F.lit(1).alias("message_count"),
+        F.octet_length("msg_value").alias("payload_bytes"),
+        *(F.col("msg_offset").alias(name) for name in ("first_offset", "last_offset")),
+        *(F.col("msg_timestamp").alias(name) for name in ("first_sent", "last_sent")),
+        *(F.lit(0).alias(name) for name in ("gap_count", "backward_count")),
+    )
+    partitions = _join_runs(_join_runs(runs, ["msg_partition", "block"]), ["msg_partition"])
+    missing = F.col("last_offset") - F.col("first_offset") - F.col("message_count") + 1
+    return partitions.select(
+        "msg_partition",
+        "message_count",
+        "payload_bytes",
+        "first_offset",
+        "last_offset",
+        "gap_count",
+        missing.alias("missing_offsets"),
+        "backward_count",
     )
-    steps = with_neighbour(envelopes, ["msg_partition"], "msg_offset", ["msg_offset", "msg_timestamp"])
-    offset = F.col("msg_offset")
-    return steps.groupBy("msg_partition").agg(
-        F.count("*").alias("message_count"),
-        total("bytes").alias("payload_bytes"),
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.count_if(offset > F.col("neighbour.msg_offset") + 1).alias("gap_count"),
-        (F.max(offset) - F.min(offset) - F.count("*") + 1).alias("missing_offsets"),
-        F.count_if(F.col("msg_timestamp") < F.col("neighbour.msg_timestamp")).alias("backward_count"),
+
+
+def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One run per group, which also counts the gaps and backward steps between those it joins."""
+    by_offset = Window.partitionBy(*keys).orderBy("first_offset")
+    seams = {
+        "follows_gap": F.col("first_offset") > F.lag("last_offset").over(by_offset) + 1,
+        "steps_back": F.col("first_sent") < F.lag("last_sent").over(by_offset),
+    }
+    return (
+        runs.withColumns(seams)
+        .groupBy(*keys)
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            total("payload_bytes").alias("payload_bytes"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.min_by("first_sent", "first_offset").alias("first_sent"),
+            F.max_by("last_sent", "last_offset").alias("last_sent"),
+            (F.sum("gap_count") + F.count_if("follows_gap")).alias("gap_count"),
+            (F.sum("backward_count") + F.count_if("steps_back")).alias("backward_count"),
+        )
     )
 
 

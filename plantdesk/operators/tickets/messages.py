@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantdesk.functions import payloads
-from plantdesk.functions.columns import first_label, once
+from plantdesk.functions.columns import all_present, first_label, once
 from plantdesk.functions.tickets import enum_violations, has_id
 from plantdesk.functions.times import clock_text
 from plantdesk.operators.generic.ranking import first_per_key
@@ -17,6 +17,9 @@ from plantdesk.schemas import POSITION_FIELDS, TICKET, TICKET_FIELDS
 # The order in which messages were sent. The position settles ties between equal clocks.
 SEND_ORDER = ("msg_timestamp", *POSITION_FIELDS)
 
+# What copies of a ticket have in common. A message without an id is told apart by its position.
+IDENTITY = ("ticket_id", "own_partition", "own_offset")
+
 REQUIRED_KEYS = ("ticket_id", "client_id", "request", "request_type", "priority")
 ACCEPTED = "accepted"
 
@@ -50,7 +53,7 @@ def decode_strictly(messages: DataFrame, clock: datetime) -> DataFrame:
     valid. An accepted ticket without a creation time gets ``clock``.
     """
     # A payload is parsed again for its keys only where a null leaves their presence open.
-    in_doubt = F.col("is_decodable") & F.exists(F.array(*REQUIRED_KEYS), F.isnull)
+    in_doubt = F.col("is_decodable") & ~all_present(REQUIRED_KEYS)
     keys = F.when(in_doubt, payloads.object_keys(F.col("msg_value")))
     refusals = {
         "malformed": ~F.col("is_decodable"),
@@ -68,14 +71,18 @@ def decode_strictly(messages: DataFrame, clock: datetime) -> DataFrame:
 
 
 def with_identity(tickets: DataFrame) -> DataFrame:
-    """Add ``identity``, which is equal for copies of a ticket and unique where there is no id."""
-    position = F.when(~has_id(), F.struct(*POSITION_FIELDS))
-    return tickets.withColumn("identity", F.struct("ticket_id", position.alias("position")))
+    """Complete the ``IDENTITY`` columns of decoded messages."""
+    return tickets.withColumns(
+        {
+            "own_partition": F.when(~has_id(), F.col("msg_partition")),
+            "own_offset": F.when(~has_id(), F.col("msg_offset")),
+        }
+    )
 
 
 def drop_redeliveries(tickets: DataFrame) -> DataFrame:
     """Keep the first message sent for each ticket id, and every message without an id."""
-    return first_per_key(with_identity(tickets), ["identity"], SEND_ORDER).drop("identity")
+    return first_per_key(with_identity(tickets), IDENTITY, SEND_ORDER).select(*tickets.columns)
 
 
 def latest_messages(messages: DataFrame, count: int) -> DataFrame:

@@ -87,7 +87,8 @@ def most_frequent_first(key: str) -> list[Column]:
 
 def ranked_breakdown(tickets: DataFrame, key: str) -> DataFrame:
     """Tickets per value of ``key``, with ``sort_position`` keeping the order when it is stored."""
-    ranked = number_rows(tickets.groupBy(key).count(), [], most_frequent_first(key), "sort_position")
+    counts = tickets.groupBy(key).count()
+    ranked = number_rows(counts, [], most_frequent_first(key), "sort_position")
     return ranked.orderBy("sort_position")
 
 

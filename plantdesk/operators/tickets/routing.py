@@ -29,7 +29,8 @@ def urgent_queues(messages: DataFrame) -> DataFrame:
     """Number each team's urgent messages: critical first, then oldest, then by position."""
     tickets = decode_tickets(messages, ["ticket_id", "created_at", "request_type", "priority"])
     shown = [*POSITION_FIELDS, "ticket_id", "created_at", "priority"]
-    waiting = route(urgent(tickets)).select("assigned_team", *shown, created_time().alias("created"))
+    created = created_time().alias("created")
+    waiting = route(urgent(tickets)).select("assigned_team", *shown, created)
     order = [F.col("priority") != "critical", F.asc_nulls_last("created"), *POSITION_FIELDS]
     with cached(waiting):
         queues = number_rows(waiting, ["assigned_team"], order, "queue_position")

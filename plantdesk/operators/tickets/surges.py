@@ -39,14 +39,16 @@ def surge_alerts(slot_counts: DataFrame, min_count: int = 5, factor: int = 3) ->
     # A slot lies in the windows that start up to two slots earlier, and just before the next three.
     step = F.col("step")
     steps = F.sequence(F.lit(1 - SLOTS_PER_WINDOW), F.lit(SLOTS_PER_WINDOW))
+    start = shifted("slot_start", step.cast("long") * SLOT)
+    threshold = F.greatest(F.lit(min_count), F.col("previous_count") * factor)
     return (
         slot_counts.withColumn("step", F.explode(steps))
-        .groupBy(shifted("slot_start", step.cast("long") * SLOT).alias("window_start"), "assigned_team")
+        .groupBy(start.alias("window_start"), "assigned_team")
         .agg(
             total(F.when(step <= 0, F.col("urgent_count"))).alias("urgent_count"),
             total(F.when(step > 0, F.col("urgent_count"))).alias("previous_count"),
         )
-        .where(F.col("urgent_count") >= F.greatest(F.lit(min_count), F.col("previous_count") * factor))
+        .where(F.col("urgent_count") >= threshold)
         .withColumn("window_end", shifted("window_start", SLOTS_PER_WINDOW * SLOT))
         .select(*ALERT.names)
     )

@@ -23,11 +23,10 @@ def threads(tickets: DataFrame) -> DataFrame:
     quotes = identified.select(ticket_id, quoted.alias("quoted"))
     with staged(quotes.withColumn("quoted", F.lower("quoted")), "quotes") as quotes:
         links = lookup(quotes, ids.toDF("quoted"), "quoted", "inner").toDF("node", "other")
-        members = connected_components(links).toDF("ticket_id", "thread_id")
+        linked = connected_components(links).withColumnRenamed("node", "ticket_id")
 
-    linked = lookup(members, members.groupBy("thread_id").count(), "thread_id", "inner")
     return ids.join(linked, "ticket_id", "left").select(
         "ticket_id",
-        F.coalesce("thread_id", "ticket_id").alias("thread_id"),
-        F.coalesce("count", F.lit(1)).alias("thread_size"),
+        F.coalesce("component", "ticket_id").alias("thread_id"),
+        F.coalesce("size", F.lit(1)).alias("thread_size"),
     )

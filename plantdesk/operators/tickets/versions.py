@@ -15,7 +15,7 @@ TICKET_VERSION = schema(schema(ROUTED_TICKET, origin=STRING), POSITION, msg_time
 
 def stored_versions(records: DataFrame) -> DataFrame:
     """Per id, the stored row that is smallest field by field, nulls last."""
-    order = [key for name in TICKET_FIELDS[1:] for key in (F.col(name).isNull(), F.col(name))]
+    order = [key for name in TICKET_FIELDS[1:] for key in (F.isnull(name), name)]
     chosen = first_per_key(records.where(has_id()), ["ticket_id"], order)
     unsent = {name: F.lit(None).cast(TICKET_VERSION[name].dataType) for name in SEND_ORDER}
     return route(chosen).withColumns({"origin": F.lit("stored"), **unsent})
@@ -28,10 +28,10 @@ def sent_versions(decoded: DataFrame) -> DataFrame:
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Per id, the version sent last. Its ``origin`` is ``replaced`` once both kinds have met."""
-    newest = F.max_by(F.struct(*versions.columns), F.struct(*SEND_ORDER))
+    newest = F.max(F.struct(*SEND_ORDER, *ROUTED_TICKET.names[1:]))
     origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("replaced")
     return (
         versions.groupBy("ticket_id")
-        .agg(newest.withField("origin", origin).alias("version"))
-        .select("version.*")
+        .agg(newest.alias("newest"), origin.alias("origin"))
+        .select("ticket_id", "newest.*", "origin")
     )

@@ -129,7 +129,8 @@ def upsert_ticket_table(
 ) -> DataFrame:
     """Merge the topic into the stored tickets, one record per id, the newest message winning."""
     output = output_folder(spark, output)
-    table, side_path = ticket_tables.ticket_table(spark, f"{output}/tickets"), f"{output}/without_id"
+    table = ticket_tables.ticket_table(spark, f"{output}/tickets")
+    side_path = f"{output}/without_id"
     ticket_tables.load_records(read_table(spark, data_dir, "ticket_records"), table, side_path)
     ticket_tables.upsert_messages(read_table(spark, data_dir, "ticket_messages"), table, side_path)
     return table.read().select(*ROUTED_TICKET.names, "origin")

@@ -24,7 +24,8 @@ def stream_ticket_reports(
     output = output_folder(spark, output)
     folders = ResultFolders(spark, output)
     with draining(output) as runner:
-        tickets.keep_results_current(runner, stream_table(spark, data_dir, "ticket_messages"), folders)
+        messages = stream_table(spark, data_dir, "ticket_messages")
+        tickets.keep_results_current(runner, messages, folders)
     return folders.summary()
 
 

@@ -1,5 +1,6 @@
 SELECT payload_key,
-       payload_key IN ('ticket_id', 'client_id', 'created_at', 'request', 'request_type', 'priority')
+       payload_key IN ('ticket_id', 'client_id', 'created_at',
+                       'request', 'request_type', 'priority')
            AS in_schema,
        count(*) AS message_count,
        count(*) / (SELECT count(payload) FROM ticket_payloads) AS message_share,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantdesk.functions.times import MINUTE, micros_between
+from plantdesk.operators.generic.copies import thin_out_copies
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.ranking import last_per_key
 from plantdesk.operators.sensors.monitoring import latest_readings, with_limit_status
@@ -59,6 +60,7 @@ def archive_and_aggregate(
     """Feed the raw archive and the sensor fact from one read of the topic.
 
     With a ``warehouse`` table, the windows that each batch changed are upserted into it as well.
+    They are replaced with all their metrics, as a database may not tell ``POWER`` from ``power``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +68,8 @@ def archive_and_aggregate(
             append_batch(with_archive_date(batch), archive_path, batch_id, ["archive_date"])
             dates = fact.add(iot_fact(batch, F.current_timestamp()), batch_id)
         if warehouse and dates:
-            warehouse.upsert(fact.changed_by(batch_id, dates), ["window_start", "metric"])
+            changed = fact.changed_by(batch_id, dates)
+            warehouse.upsert(fact.read(dates).join(changed, "window_start", "semi"), WINDOW.names)
 
     runner.for_each_batch(messages, "fan-out", handle, [archive_path, fact.path])
 
@@ -110,9 +113,9 @@ def append_closed_windows(
     delay = micros_between("measured_at", "received_at")
     is_timely = (delay >= 0) & (delay < allowance)
     complete = attributed(readings)
+    timely = complete.where(is_timely).select(*READING_IDENTITY)
     closed = (
-        complete.where(is_timely)
-        .select(*READING_IDENTITY)
+        thin_out_copies(timely, READING_IDENTITY)
         .withWatermark("measured_at", f"{allowance} microseconds")
         .dropDuplicates()
         .groupBy(F.window("measured_at", f"{FACT_WINDOW} microseconds"), "metric")

@@ -7,20 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantdesk.functions.times import utc_date
+from plantdesk.operators.generic.copies import thin_out_copies
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.tickets import reports, surges
-from plantdesk.operators.tickets.messages import decode_tickets, with_identity
+from plantdesk.operators.tickets.messages import IDENTITY, decode_tickets, with_identity
 from plantdesk.operators.tickets.routing import route_messages, urgent
-from plantdesk.schemas import (
-    DATE,
-    POSITION,
-    POSITION_FIELDS,
-    ROUTED_MESSAGE,
-    ROUTED_TICKET,
-    STRING,
-    TICKET,
-    schema,
-)
+from plantdesk.schemas import DATE, POSITION, ROUTED_MESSAGE, ROUTED_TICKET, STRING, TICKET, schema
 from plantdesk.sinks.batches import append_batch
 from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sinks.result_folders import ResultFolders
@@ -32,9 +24,6 @@ from plantdesk.workspace import cached, store
 PLACED_TICKET = schema(POSITION, TICKET)
 FEED_ENTRY = schema(ROUTED_MESSAGE, account_name=STRING, segment=STRING)
 
-# Over how many tasks the copies of one ticket id are spread before one task sees the survivors.
-DEDUPLICATION_SALTS = 256
-
 
 def keep_results_current(runner: StreamRunner, messages: DataFrame, folders: ResultFolders) -> None:
     """Add each batch to the two ticket lists, and refresh the three cumulative reports.
@@ -76,16 +65,10 @@ def append_first_seen(runner: StreamRunner, messages: DataFrame, path: str) -> N
     """Append each ticket id once, however far apart its copies are, and all messages without one.
 
     A watermark would drop late tickets and forget old ids, so there is none: the state holds
-    every id, and nothing else. Streaming de-duplication does not combine rows before its shuffle,
-    hence a first, salted pass that leaves few copies of even the most repeated id.
+    every id, and nothing else of a ticket.
     """
-    salt = F.pmod(F.xxhash64(*POSITION_FIELDS), F.lit(DEDUPLICATION_SALTS))
-    first_seen = (
-        with_identity(decode_tickets(messages).select(*PLACED_TICKET.names))
-        .withColumn("salt", salt)
-        .dropDuplicates(["identity", "salt"])
-        .dropDuplicates(["identity"])
-    )
+    tickets = with_identity(decode_tickets(messages).select(*PLACED_TICKET.names))
+    first_seen = thin_out_copies(tickets, IDENTITY).dropDuplicates(IDENTITY)
     runner.append(first_seen.select(*PLACED_TICKET.names), "first-seen", path)
 
 
@@ -120,7 +103,8 @@ def watch_for_surges(runner: StreamRunner, messages: DataFrame, alerts: DailyTab
         affected = _with_adjacent(slot_counts.add(surges.urgent_slot_counts(batch), batch_id))
         if affected:
             standing = surges.surge_alerts(slot_counts.read(_with_adjacent(affected)))
-            alerts.replace_dates(affected, standing.withColumn("alert_date", utc_date("window_start")))
+            dated = standing.withColumn("alert_date", utc_date("window_start"))
+            alerts.replace_dates(affected, dated)
 
     runner.for_each_batch(messages, "surges", handle, [slot_counts.path])
 

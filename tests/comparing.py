@@ -39,12 +39,12 @@ def assert_same(
 
 def _comparable(result: DataFrame | pa.Table, ignoring: Collection[str]) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = {
-        name: column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for name, column in zip(table.column_names, table.columns)
-        if name not in ignoring
-    }
-    return pa.table(columns)
+    kept = (name for name in table.column_names if name not in ignoring)
+    return pa.table({name: _in_utc(table[name]) for name in kept})
+
+
+def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -34,7 +34,8 @@ WRONG_TIMES = [
 ]
 RARE_TIMES = ["1582-10-10T00:00:00", "1969-12-31T23:59:59.5Z", "2025-03-09T02:30:00"]
 TEXTS = [None, "", "Pump leaks", "pump leaks ", 'Say "oui"\nvite 🚨', "🙂" * 500, "x" * 501]
-UNDECODABLE = [None, b"", b"null", b"42", b'[{"priority": "high"}]', b'{"request": "cu', b"\x8f\xfe"]
+NO_OBJECTS = [b"null", b"42", b'[{"priority": "high"}]']
+UNDECODABLE = [None, b"", *NO_OBJECTS, b'{"request": "cu', b"\x8f\xfe"]
 LARGEST_READING = Decimal("9999999999999999.99")
 
 # Times gather around these midnights, on which the jobs' cut-offs lie.
@@ -55,7 +56,7 @@ def build(seed: int = 7) -> dict[str, list]:
         "erp_order_deltas": draw.with_repeats([draw.delta(version) for version in range(160)]),
         "erp_order_lines": [draw.line(number) for number in range(300)],
         "crm_accounts": [draw.account(client) for client in CLIENTS],
-        "erp_products": [(n, f"Part {n}", draw.choice([None, "", "pumps"]), None) for n in range(6)],
+        "erp_products": [draw.product(number) for number in range(6)],
     }
 
 
@@ -190,3 +191,6 @@ class _Draw(Random):
         parent = self.mostly(self.choice([None, *CLIENTS]), [client, "CLIENT_9999", None])
         segment, nation, region = (self.choice([None, "", "Ünïon 🏭"]) for _ in range(3))
         return client, self.choice([None, "Acme"]), segment, nation, region, parent
+
+    def product(self, number: int) -> tuple:
+        return number, f"Part {number}", self.choice([None, "", "pumps"]), None

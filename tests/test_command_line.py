@@ -86,7 +86,7 @@ def test_generated_tickets_travel_through_the_topic_into_reports(spark, out, run
     assert spark.read.parquet(f"{out}/live/metrics").first().total_tickets == 40
 
 
-def test_orders_travel_from_the_database_through_the_archive_into_the_warehouse(spark, out, odd_dir, run):
+def test_orders_travel_from_the_database_into_the_warehouse(spark, out, odd_dir, run):
     database = Database.in_process(spark)
     for name in ORDER_TABLES:
         database.create(name, read_table(spark, odd_dir, name))

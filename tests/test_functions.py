@@ -75,7 +75,8 @@ def test_formatting_a_time_and_parsing_it_gives_it_back(spark):
 
 def test_dates_and_windows_round_down_also_before_1970(spark):
     times = [at("2025-11-03T00:00"), at("1969-12-31T23:59:59.999999")]
-    assert evaluate(spark, TIMESTAMP, times, utc_date(VALUE)) == [date(2025, 11, 3), date(1969, 12, 31)]
+    dates = evaluate(spark, TIMESTAMP, times, utc_date(VALUE))
+    assert dates == [date(2025, 11, 3), date(1969, 12, 31)]
     starts = evaluate(spark, TIMESTAMP, times, window_start(VALUE, 5 * MINUTE))
     assert starts == [at("2025-11-03T00:00"), at("1969-12-31T23:55")]
 
@@ -101,7 +102,9 @@ def test_broken_rules_are_listed_in_order(spark):
     cases = {
         "": ticket(ticket_id=ticket_id(1).upper(), request="🙂" * 500),
         "missing_ticket_id": ticket(ticket_id="", request=None),
-        "invalid_ticket_id,request_too_long": ticket(ticket_id=ticket_id(1) + "\n", request="x" * 501),
+        "invalid_ticket_id,request_too_long": ticket(
+            ticket_id=ticket_id(1) + "\n", request="x" * 501
+        ),
         "invalid_client_id": ticket(client_id="CLIENT_12345"),
         "missing_ticket_id,invalid_client_id,invalid_created_at,"
         "invalid_request_type,invalid_priority": {},
@@ -125,4 +128,5 @@ def test_words_come_from_the_whole_text(spark):
     texts = [f"Déjà vu: {ticket_id(1)}, code 42 🚨", None, "a " * 20_000 + "END"]
     short, missing, long = evaluate(spark, STRING, texts, words(F.col(VALUE)))
     assert (short, missing, long[-1]) == (["déjà", "vu", "code", "🚨"], [], "end")
-    assert evaluate(spark, STRING, ["a b"], word_pairs(words(F.col(VALUE)))) == [["^ a", "a b", "b $"]]
+    pairs = evaluate(spark, STRING, ["a b"], word_pairs(words(F.col(VALUE))))
+    assert pairs == [["^ a", "a b", "b $"]]

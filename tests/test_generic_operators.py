@@ -1,11 +1,13 @@
 """The skew-proof operators against plain Python, on the paths that large inputs take."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from plantdesk.operators.generic import graphs, ranking
+from plantdesk.operators.generic.copies import thin_out_copies
 from plantdesk.operators.generic.graphs import connected_components, find_roots
 from plantdesk.operators.generic.joins import join_groups, lookup
 from plantdesk.operators.generic.neighbours import with_neighbour
@@ -36,7 +38,8 @@ def shuffled(spark, groups):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_equals_the_plain_join(spark, shuffled, how):
-    names = frame(spark, schema(key=STRING, name=STRING), [("hot", "H"), ("lone", "L"), (None, "N")])
+    rows = [("hot", "H"), ("lone", "L"), (None, "N")]
+    names = frame(spark, schema(key=STRING, name=STRING), rows)
     assert_same(lookup(shuffled, names, "key", how), shuffled.join(names, "key", how))
 
 
@@ -65,11 +68,12 @@ def test_rows_are_numbered_across_slices(shuffled, groups):
     )
 
 
-def test_percentiles_are_exact_across_slices(shuffled, groups):
+@pytest.mark.parametrize("in_slices", [True, False])
+def test_percentiles_are_exact_with_and_without_slices(shuffled, groups, in_slices):
     percents = (1, 50, 99, 100)
     histogram = shuffled.withColumn("rows", F.pmod("value", F.lit(3)) + 1)
     found = (
-        cumulative_histogram(histogram, ["key"], "value")
+        cumulative_histogram(histogram, ["key"], "value", in_slices=in_slices)
         .groupBy("key")
         .agg(*(exact_percentile("value", percent) for percent in percents))
     )
@@ -92,6 +96,15 @@ def test_neighbours_are_found_across_blocks(shuffled, groups, following, block_b
     assert Counter(rows_of(paired, "key", "value", "neighbour.value")) == expected
 
 
+def test_rows_that_are_not_kept_still_serve_as_neighbours(shuffled):
+    is_far = F.col("value") - F.col("neighbour.value") > 8
+    arguments = (shuffled, ["key"], "value", ["value"])
+    assert_same(
+        with_neighbour(*arguments, block_bits=5, keep=is_far).select("key", "neighbour.*"),
+        with_neighbour(*arguments).where(is_far).select("key", "neighbour.*"),
+    )
+
+
 def test_paths_end_at_the_smallest_node_of_their_loop(spark):
     nodes = Random(3).sample(range(10, 500), 130)
     chain, loop, tail = nodes[:70], nodes[70:107], [1, *nodes[107:]]
@@ -104,15 +117,34 @@ def test_paths_end_at_the_smallest_node_of_their_loop(spark):
     assert rows_of(roots) == sorted(expected.items())
 
 
-def test_components_span_batches_chains_and_hubs(spark):
+@pytest.mark.parametrize("chunk_size", [16, 1000])
+def test_components_span_chunks_chains_and_hubs(spark, monkeypatch, chunk_size):
     nodes = [f"n{number:03d}" for number in Random(4).sample(range(1000), 160)]
     chain, (hub, *leaves), lone = nodes[:90], nodes[90:159], nodes[159]
     links = [*zip(chain, chain[1:]), *((leaf, hub) for leaf in leaves), (lone, lone)]
     links += [link[::-1] for link in links[:20]]
+    scattered = frame(spark, schema(node=STRING, other=STRING), Random(5).sample(links, len(links)))
 
+    monkeypatch.setattr(graphs, "LINKS_PER_CHUNK", chunk_size)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        labelled = connected_components(frame(spark, schema(node=STRING, other=STRING), links))
-    found = defaultdict(list)
-    for node, component in rows_of(labelled):
-        found[component].append(node)
-    assert found == {min(part): sorted(part) for part in (chain, [hub, *leaves])}
+        labelled = connected_components(scattered)
+    assert rows_of(labelled) == sorted(
+        (node, min(part), len(part)) for part in (chain, [hub, *leaves]) for node in part
+    )
+
+
+@pytest.mark.parametrize(("limit", "large"), [(900, set()), (899, {"hot"}), (2, {"hot", None})])
+def test_each_group_takes_the_way_for_its_size(shuffled, groups, monkeypatch, limit, large):
+    def count(rows, is_large):
+        return rows.groupBy("key").agg(F.count("*"), F.lit(is_large).alias("is_large"))
+
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", limit)
+    counted = rows_of(ranking.by_group_size(shuffled, ["key"], count))
+    assert Counter(counted) == Counter((key, len(groups[key]), key in large) for key in groups)
+
+
+def test_thinning_keeps_the_first_copy_in_each_batch(spark):
+    rows = [("hot", 0), (None, 1), ("hot", 2), (None, 3), ("hot", 4), ("", 5), ("hot", 6)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        kept = rows_of(thin_out_copies(frame(spark, KEYED, rows).coalesce(1), ["key"]))
+    assert kept == [(None, 1), ("", 5), ("hot", 0), ("hot", 4)]

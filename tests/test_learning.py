@@ -29,7 +29,8 @@ def test_request_types_are_mostly_predicted_right(spark, sample_dir, capsys):
     assert accuracy >= 0.82
     assert float(capsys.readouterr().out.split()[-1]) == pytest.approx(accuracy)
     assert {row.predicted_type for row in scored} == set(REQUEST_TYPES)
-    assert len({(row.request, row.predicted_type) for row in scored}) == len({r.request for r in scored})
+    predictions = {(row.request, row.predicted_type) for row in scored}
+    assert len(predictions) == len({row.request for row in scored})
 
 
 def test_urgent_tickets_mostly_score_above_the_others(spark, sample_dir, capsys):
@@ -39,7 +40,8 @@ def test_urgent_tickets_mostly_score_above_the_others(spark, sample_dir, capsys)
     outranked = mean(bisect_left(calm, score) + bisect_right(calm, score) for score in urgent) / 2
 
     assert outranked / len(calm) >= 0.75
-    assert float(capsys.readouterr().out.split()[-1]) == pytest.approx(outranked / len(calm), abs=0.01)
+    reported = float(capsys.readouterr().out.split()[-1])
+    assert reported == pytest.approx(outranked / len(calm), abs=0.01)
     assert all(0 <= row.urgent_probability <= 1 for row in scored)
 
 
@@ -48,12 +50,16 @@ def test_urgent_tickets_mostly_score_above_the_others(spark, sample_dir, capsys)
 )
 def test_held_out_rows_teach_nothing(spark, out, classifier, default):
     held_out = [ticket(created_at=AFTER_CUTOFF), ticket(created_at="2025", request=""), {}, {}]
-    scored = classifier(f"{out}/model").train_and_score(frame(spark, TICKET, held_out), CUTOFF, f"{out}/s")
+    tickets = frame(spark, TICKET, held_out)
+    scored = classifier(f"{out}/model").train_and_score(tickets, CUTOFF, f"{out}/s")
     assert [row[-1] for row in scored.collect()] == [default] * 4
 
 
 def test_a_saved_model_reads_to_the_end_of_a_text_and_copes_with_unseen_types(spark, out):
-    examples = [ticket(request="invoice", request_type="billing"), ticket(request="login", request_type="account")]
+    examples = [
+        ticket(request="invoice", request_type="billing"),
+        ticket(request="login", request_type="account"),
+    ]
     RequestTypeClassifier(f"{out}/model").train(frame(spark, TICKET, examples))
 
     texts = ["well " * 5000 + "INVOICE", "well " * 5000 + "login"]
@@ -79,7 +85,8 @@ def test_the_forecast_clearly_beats_the_daily_mean(spark, sample_dir):
 
 def test_the_forecast_ignores_bursts_and_the_future(spark):
     per_monday = {3: 2, 10: 50, 17: 2, 24: 9}
-    tickets = [ticket(created_at=f"2025-11-{d:02}T09:00:00") for d, n in per_monday.items() for _ in range(n)]
+    days = Counter(per_monday).elements()
+    tickets = [ticket(created_at=f"2025-11-{day:02}T09:00:00") for day in days]
     tickets += [ticket(request_type="billing", created_at=AFTER_CUTOFF), {}]
     week = rows_of(forecast_volume(frame(spark, TICKET, tickets), november(24)))
     assert len(week) == 28
@@ -107,8 +114,8 @@ def test_themes_hold_every_request_and_subdivide_the_types(spark, sample_dir):
 
 
 def test_themes_follow_the_subject_and_not_the_greeting(spark):
-    subjects = {"pump leaks": "technical", "screen frozen": "technical", "refund missing": "billing"}
-    subjects |= {"password expired": "account"}
+    subjects = {"pump leaks": "technical", "screen frozen": "technical"}
+    subjects |= {"refund missing": "billing", "password expired": "account"}
     tickets = [
         ticket(request=f"{greeting} {subject}", request_type=kind)
         for subject, kind in subjects.items()

@@ -90,7 +90,8 @@ def test_strict_decoding_gives_the_first_reason_and_dates_only_accepted_tickets(
 
 
 def test_a_key_counts_once_per_decodable_payload(spark):
-    objects = [b'{"priority": null, "priority": 1, "a": {"b": 1}}', b"{'\\u0061': 1} tail", b"{}", b"{}"]
+    objects = [b'{"priority": null, "priority": 1, "a": {"b": 1}}', b"{'\\u0061': 1} tail"]
+    objects += [b"{}", b"{}"]
     usage = payload_key_usage(frame(spark, MESSAGE, messages(*objects, *UNDECODABLE)))
     assert rows_of(usage, "payload_key", "in_schema", "message_count", "message_share") == [
         ("a", False, 2, 0.5),

@@ -16,7 +16,8 @@ from tests.comparing import assert_same, rows_of
 
 
 def test_a_late_reading_rebuilds_its_own_day_and_no_other(spark, out):
-    early = [reading("2025-11-01T00:00"), reading("2025-11-01T23:59:59.999999"), reading("2025-11-02T00:00")]
+    times = ["2025-11-01T00:00", "2025-11-01T23:59:59.999999", "2025-11-02T00:00"]
+    early = [reading(time) for time in times]
     late = [
         reading("2025-11-01T00:04", "3.00", received="2025-11-05T00:00"),
         reading("2025-11-02T00:04", None, received="2025-11-05T00:00"),

@@ -30,7 +30,8 @@ def test_a_missing_input_fails_but_a_missing_output_is_empty(spark, out):
 def test_a_folder_topic_gives_later_sends_higher_offsets_and_ignores_a_repeat(spark, out):
     topic = FolderTopic(out)
     for number, send_id in [(1, "b"), (2, "a"), (3, "b"), (4, None)]:
-        topic.publish(encode_tickets(frame(spark, TICKET, [ticket(number)] * 2).coalesce(1)), send_id)
+        tickets = frame(spark, TICKET, [ticket(number)] * 2).coalesce(1)
+        topic.publish(encode_tickets(tickets), send_id)
 
     sent = rows_of(decode_tickets(topic.read(spark)), *POSITION_FIELDS, "msg_key", "ticket_id")
     assert [row[2:] for row in sent] == [(None, ticket_id(n)) for n in (1, 1, 2, 2, 4, 4)]

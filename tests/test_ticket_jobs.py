@@ -69,7 +69,7 @@ def test_a_lossy_format_does_not_change_the_figures(spark, out, topic):
     assert rows_of(folders.read(METRICS)) == [(5, 2, 1, 0, 0, 2, 3)]
 
 
-def test_a_stopped_refresh_is_repaired_and_an_empty_topic_changes_nothing(spark, out, topic, caplog):
+def test_a_stopped_refresh_is_repaired_and_an_empty_one_changes_nothing(spark, out, topic, caplog):
     folders = ResultFolders(spark, out)
     refresh(topic.limit(1), folders)
     with crashing(ticket_refresh, "reports"):
@@ -123,7 +123,8 @@ def test_publishing_accounts_for_every_row(spark, out):
     topic = FolderTopic(f"{out}/topic")
     ticket_intake.publish(frame(spark, TICKET, tickets), topic, f"{out}/rejects", at("12:00"))
 
-    assert rows_of(decode_tickets(topic.read(spark)), "created_at") == [("",), ("2025-11-03T12:00:00",)]
+    published = decode_tickets(topic.read(spark))
+    assert rows_of(published, "created_at") == [("",), ("2025-11-03T12:00:00",)]
     assert rows_of(spark.read.parquet(f"{out}/rejects"), "ticket_id", "reject_reason") == [
         (None, "invalid_request_type"),
         (ticket_id(3), "invalid_priority"),
@@ -134,7 +135,8 @@ def test_each_side_of_a_split_is_a_table_of_its_own(spark, out, topic):
     ticket_intake.take_in_strictly(topic, out, at("12:00"))
     assert spark.read.parquet(f"{out}/status=accepted").count() == 3
     quarantined = spark.read.parquet(f"{out}/status=quarantined")
-    assert rows_of(quarantined, "msg_offset", "outcome", "msg_value")[1] == (4, "malformed", b"not json")
+    _, last = rows_of(quarantined, "msg_offset", "outcome", "msg_value")
+    assert last == (4, "malformed", b"not json")
 
     ticket_intake.split_by_validity(frame(spark, TICKET, [ticket(), {}]), out)
     assert files.children(spark, out) == ["status=rejected", "status=valid"]
@@ -143,7 +145,8 @@ def test_each_side_of_a_split_is_a_table_of_its_own(spark, out, topic):
 @pytest.mark.parametrize("seekable_partitions", [128, 0])
 def test_catching_up_takes_each_message_once(spark, out, monkeypatch, seekable_partitions):
     monkeypatch.setattr(ticket_catch_up, "MAX_SEEK_PARTITIONS", seekable_partitions)
-    topic = FolderTopic(add_file(f"{out}/topic", MESSAGE, [*messages({}, {}, {}), message(7, {}, 1)]))
+    sent = [*messages({}, {}, {}), message(7, {}, 1)]
+    topic = FolderTopic(add_file(f"{out}/topic", MESSAGE, sent))
     # The rewind to offset 1 is dated after the job's own clock.
     log = [("g", 0, 3, at("10:00")), ("g", 0, 1, at("23:00")), ("other", 1, 99, at("10:00"))]
 
@@ -182,7 +185,8 @@ def test_upserts_may_come_in_any_order_and_twice(spark, out):
 
 def test_a_rebuild_replaces_only_the_requested_dates(spark, out):
     def archive(copies: int):
-        sent = [message(n, {}, day, f"2025-11-0{day}T00:00") for day in (1, 2, 3) for n in range(copies)]
+        midnights = {day: f"2025-11-0{day}T00:00" for day in (1, 2, 3)}
+        sent = [message(n, {}, day, midnights[day]) for day in midnights for n in range(copies)]
         return with_archive_date(frame(spark, MESSAGE, sent))
 
     table = ticket_tables.daily_metrics_table(spark, out)
