@@ -3,15 +3,16 @@
 import argparse
 import logging
 import os
+import sys
 from collections.abc import Mapping, Sequence
 
-from plantdesk.cli import queries, sales, sensors, tickets
+from plantdesk.cli import models, queries, sales, sensors, tickets
 from plantdesk.cli.options import ENVIRONMENT_PREFIX, Arguments, Command, UsageError
 from plantdesk.session import build_session
 
 COMMANDS = {
     member.name: member
-    for module in (tickets, sensors, sales, queries)
+    for module in (tickets, sensors, sales, models, queries)
     for member in vars(module).values()
     if isinstance(member, Command)
 }
@@ -22,8 +23,13 @@ def parse(argv: Sequence[str] | None, environment: Mapping[str, str]) -> tuple[C
     parser = argparse.ArgumentParser(prog="plantdesk", epilog=epilog)
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, command in COMMANDS.items():
-        summary = command.action.__doc__
-        subparser = subparsers.add_parser(name, help=summary, description=summary, epilog=epilog)
+        subparser = subparsers.add_parser(
+            name,
+            help=command.action.__doc__,
+            description=command.action.__doc__,
+            epilog=f"{epilog}\n\n{command.details}",
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for option in command.options:
             option.add_to(subparser)
 
@@ -36,7 +42,11 @@ def parse(argv: Sequence[str] | None, environment: Mapping[str, str]) -> tuple[C
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("plantdesk").setLevel(logging.INFO)
     command, args = parse(argv, os.environ)
-    command.action(build_session(f"plantdesk {command.name}"), args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("plantdesk").setLevel(args.log_level)
+    with build_session(f"plantdesk {command.name}", web_ui=args.spark_ui) as spark:
+        try:
+            command.action(spark, args)
+        except UsageError as error:
+            sys.exit(f"plantdesk {command.name}: error: {error}")

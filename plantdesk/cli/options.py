@@ -1,6 +1,7 @@
 """Options that take their value from a flag, else from the environment, else from a default."""
 
 import argparse
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any, Self
@@ -44,7 +45,9 @@ class Option:
         return replace(self, default=default, required=False)
 
     def add_to(self, parser: argparse.ArgumentParser) -> None:
-        note = " (required)" if self.required else f" (default: {self.default})" * bool(self.default)
+        note = " (required)" if self.required else ""
+        if self.default:
+            note = f" (default: {self.default})"
         kind = {"action": "store_true"} if self.parse is switch else {"type": self.parse}
         parser.add_argument(self.flag, help=self.help + note, default=argparse.SUPPRESS, **kind)
 
@@ -89,6 +92,7 @@ class OneOf:
 class Command:
     action: Action
     options: tuple[Option | OneOf, ...]
+    details: str
 
     @property
     def name(self) -> str:
@@ -101,6 +105,24 @@ class Command:
         return Arguments(**values)
 
 
-def command(*options: Option | OneOf) -> Callable[[Action], Command]:
+def one_of(values: Mapping[str, Any]) -> Callable[[str], Any]:
+    """The type of an option that names one of ``values``."""
+
+    def choice(name: str) -> Any:
+        if name not in values:
+            raise ValueError(f"{name} is not one of {', '.join(values)}")
+        return values[name]
+
+    return choice
+
+
+_LOG_LEVELS = logging.getLevelNamesMapping()
+_COMMON = (
+    Option("log_level", "how much the job logs, such as WARNING", one_of(_LOG_LEVELS), "INFO"),
+    Option("spark_ui", "serve Spark's web page while the job runs", switch, False),
+)
+
+
+def command(*options: Option | OneOf, details: str = "") -> Callable[[Action], Command]:
     """Make a function a subcommand, which is named after it and described by its docstring."""
-    return lambda action: Command(action, options)
+    return lambda action: Command(action, (*options, *_COMMON), details)

@@ -1,27 +1,56 @@
 """The command that runs any named query."""
 
+import inspect
+import json
+from collections.abc import Mapping
+from datetime import date, datetime
+from typing import Any
+
 from pyspark.sql import SparkSession
 
-from plantdesk.cli.options import Arguments, Option, command
-from plantdesk.plans.catalogue import Query, named_queries
+from plantdesk.cli import shared
+from plantdesk.cli.options import Arguments, Option, UsageError, command, one_of
+from plantdesk.plans.catalogue import Query, named_queries, summary
+
+# JSON has no times, so parameters of these types are given as ISO 8601 text.
+_FROM_TEXT = {datetime: shared.instant, date: date.fromisoformat}
+
+
+def _parameter_types(named: Query) -> dict[str, type]:
+    parameters = inspect.signature(named).parameters.values()
+    return {each.name: each.annotation for each in parameters if each.kind is each.KEYWORD_ONLY}
+
+
+def _typed_parameters(named: Query, given: Mapping[str, Any]) -> dict[str, Any]:
+    types = _parameter_types(named)
+    unknown = given.keys() - types.keys()
+    if unknown:
+        raise UsageError(f"{named.__name__} has no parameter {', '.join(sorted(unknown))}")
+    return {
+        name: _FROM_TEXT[types[name]](value) if types[name] in _FROM_TEXT else value
+        for name, value in given.items()
+    }
 
 
-def query_name(name: str) -> Query:
-    queries = named_queries()
-    if name not in queries:
-        raise ValueError(f"there is no query named {name}")
-    return queries[name]
+def _listing() -> str:
+    entries = (
+        f"  {name}({', '.join(_parameter_types(named))})\n      {summary(named)}"
+        for name, named in named_queries().items()
+    )
+    return "\n".join(["queries and their parameters:", *entries])
 
 
 @command(
-    Option("name", f"one of {', '.join(sorted(named_queries()))}", query_name, required=True),
+    Option("name", "one of the queries below", one_of(named_queries()), required=True),
     Option("data", "the folder of input tables, with a <table>.parquet each", required=True),
+    Option("parameters", "the query's parameters, as a JSON object", json.loads),
     Option("output", "write the result to this new folder instead of printing its first rows"),
     Option("format", "the format of the written result", default="parquet"),
+    details=_listing(),
 )
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named report or job on a folder of tables."""
-    result = args.name(spark, args.data)
+    result = args.name(spark, args.data, **_typed_parameters(args.name, args.parameters or {}))
     if args.output:
         result.write.format(args.format).save(args.output)
     else:

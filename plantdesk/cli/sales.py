@@ -45,8 +45,7 @@ def extract_orders(spark: SparkSession, args: Arguments) -> None:
 @command(DELTAS, ARCHIVE)
 def land_deltas(spark: SparkSession, args: Arguments) -> None:
     """Add the deliveries of order changes that have not landed yet to the raw archive."""
-    landed = order_archive.land_deltas(read_files(spark, args.deltas, ORDER_DELTA), args.archive)
-    print(f"deliveries landed: {', '.join(map(str, sorted(landed))) or 'none'}")
+    order_archive.land_deltas(read_files(spark, args.deltas, ORDER_DELTA), args.archive)
 
 
 @command(ORDERS, DELTAS, OUTPUT)

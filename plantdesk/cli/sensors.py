@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from plantdesk.cli import shared
 from plantdesk.cli.options import Arguments, OneOf, Option, command
-from plantdesk.cli.shared import INTERVAL, JDBC_LOGIN, JDBC_URL, OUTPUT, STREAMING
+from plantdesk.cli.shared import INTERVAL, JDBC_LOGIN, JDBC_URL, OUTPUT, READINGS, STREAMING
 from plantdesk.jobs import sensor_compaction, sensor_fact
 from plantdesk.operators.sensors.readings import IOT_FACT
 from plantdesk.schemas import SENSOR, SENSOR_READING
@@ -15,7 +15,7 @@ from plantdesk.sources.tables import read_files, stream_files
 from plantdesk.streaming import sensors
 from plantdesk.vocabulary import SENSOR_TOPIC
 
-READINGS = Option("readings", "the Parquet archive of sensor readings", required=True)
+TOPIC = shared.topic_options(SENSOR_TOPIC)
 REGISTRY = Option("registry", "the Parquet table of installed sensors", required=True)
 
 
@@ -24,7 +24,7 @@ def date_list(text: str) -> list[date]:
 
 
 @command(
-    *shared.topic_options(SENSOR_TOPIC),
+    *TOPIC,
     Option("archive", "the folder of the raw archive", required=True),
     OneOf(OUTPUT.with_default(None), JDBC_URL.with_default(None)),
     Option("table", "the fact's table in the database", default="fact_iot_metrics"),
@@ -43,22 +43,31 @@ def stream_sensors(spark: SparkSession, args: Arguments) -> None:
         sensors.archive_and_aggregate(runner, messages, args.archive, fact, warehouse)
 
 
+@command(*TOPIC, OUTPUT, *STREAMING, INTERVAL)
+def land_readings(spark: SparkSession, args: Arguments) -> None:
+    """Decode the sensor topic into the archive of readings, which the other sensor jobs read."""
+    with shared.running(args) as runner:
+        sensors.land_readings(runner, shared.topic(args).stream(spark), args.output)
+
+
 @command(READINGS, REGISTRY, OUTPUT, *STREAMING, INTERVAL)
 def stream_site_metrics(spark: SparkSession, args: Arguments) -> None:
     """Keep live figures per minute, site and metric."""
     readings = stream_files(spark, args.readings, SENSOR_READING)
+    registry = read_files(spark, args.registry, SENSOR)
     table = sensors.site_metrics_table(spark, args.output)
     with shared.running(args) as runner:
-        sensors.keep_site_metrics(runner, readings, read_files(spark, args.registry, SENSOR), table)
+        sensors.keep_site_metrics(runner, readings, registry, table)
 
 
 @command(READINGS, REGISTRY, OUTPUT, *STREAMING, INTERVAL)
 def stream_sensor_status(spark: SparkSession, args: Arguments) -> None:
     """Keep each sensor's latest value, and whether it is within limits."""
     readings = stream_files(spark, args.readings, SENSOR_READING)
+    registry = read_files(spark, args.registry, SENSOR)
     table = sensors.status_table(spark, args.output)
     with shared.running(args) as runner:
-        sensors.keep_sensor_status(runner, readings, read_files(spark, args.registry, SENSOR), table)
+        sensors.keep_sensor_status(runner, readings, registry, table)
 
 
 @command(

@@ -14,6 +14,8 @@ from plantdesk.sources.topics import FolderTopic, KafkaTopic, Topic
 from plantdesk.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamRunner
 from plantdesk.vocabulary import TICKET_TOPIC
 
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+
 
 def instant(text: str) -> datetime:
     """An ISO 8601 time, which is UTC unless it names a zone."""
@@ -21,6 +23,8 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+TICKETS = Option("tickets", "a Parquet table of stored tickets", required=True)
+READINGS = Option("readings", "the Parquet archive of sensor readings", required=True)
 OUTPUT = Option("output", "the folder to write", required=True)
 CLOCK = Option("clock", "the time that the run takes for now, in ISO 8601", instant)
 
@@ -34,7 +38,7 @@ JDBC_URL = Option("jdbc_url", "the JDBC URL of the database", required=True)
 JDBC_LOGIN = (
     Option("jdbc_user", "the database user"),
     Option("jdbc_password", "the user's password, better set in the environment"),
-    Option("jdbc_driver", "the driver's class name, where the URL does not tell"),
+    Option("jdbc_driver", "the JDBC class to use, where it is added with --jars"),
     Option("jdbc_connections", "how many connections to use at most", int, 8),
 )
 
@@ -47,6 +51,7 @@ def topic_options(name: str = TICKET_TOPIC) -> tuple[Option | OneOf, ...]:
         ),
         Option("topic", "the name of the topic", default=name),
         Option("partitions", "the topic's number of partitions, which lets a read seek", int),
+        Option("send_timeout", "seconds to wait for the broker", int, KafkaTopic.timeout_seconds),
         Option("kafka_options", "more options for the connector, as a JSON object", json.loads),
     )
 
@@ -54,7 +59,13 @@ def topic_options(name: str = TICKET_TOPIC) -> tuple[Option | OneOf, ...]:
 def topic(args: Arguments) -> Topic:
     if args.messages:
         return FolderTopic(args.messages, args.topic)
-    return KafkaTopic(args.broker, args.topic, args.partitions, options=args.kafka_options or {})
+    return KafkaTopic(
+        args.broker,
+        args.topic,
+        partition_count=args.partitions,
+        timeout_seconds=args.send_timeout,
+        options=args.kafka_options or {},
+    )
 
 
 def clock(args: Arguments) -> datetime:
@@ -74,7 +85,7 @@ def running(args: Arguments) -> Iterator[StreamRunner]:
     Ctrl-C or SIGTERM stops them after the current batch, and a second one stops them at once.
     """
     runner = StreamRunner(args.progress, interval_seconds=args.interval, drain=args.drain)
-    earlier_handlers = {number: signal.getsignal(number) for number in (signal.SIGINT, signal.SIGTERM)}
+    earlier_handlers = {number: signal.getsignal(number) for number in _STOP_SIGNALS}
 
     def restore_handlers() -> None:
         for number, handler in earlier_handlers.items():

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from plantdesk.cli import shared
-from plantdesk.cli.options import Arguments, OneOf, Option, command, switch
-from plantdesk.cli.shared import CLOCK, INTERVAL, OUTPUT, STREAMING
+from plantdesk.cli.options import Arguments, OneOf, Option, UsageError, command, switch
+from plantdesk.cli.shared import CLOCK, INTERVAL, OUTPUT, STREAMING, TICKETS
 from plantdesk.jobs import ticket_catch_up, ticket_intake, ticket_refresh, ticket_tables
 from plantdesk.operators.tickets.messages import latest_messages
+from plantdesk.operators.tickets.reports import RESULT_SCHEMAS
 from plantdesk.schemas import ACCOUNT, OFFSET_COMMIT, TICKET
 from plantdesk.sinks.result_folders import ResultFolders
 from plantdesk.sources import generator
@@ -18,19 +19,19 @@ from plantdesk.streaming import archive, tickets
 from plantdesk.streaming.publishing import publish_continuously
 
 TOPIC = shared.topic_options()
-RESULTS = (
-    OUTPUT.with_default("data/output"),
-    Option("format", "the format of the result folders, such as json", default="parquet"),
-)
-TICKETS = Option("tickets", "a Parquet table of stored tickets")
+RESULTS = OUTPUT.with_default("data/output")
+FORMAT = Option("format", "the format of the result folders, such as json", default="parquet")
+SINGLE_FILE = Option("single_file", "write each ticket list as one file", switch, False)
+STORED = TICKETS.with_default(None)
 REJECTS = Option("rejects", "the folder for rejected tickets", default="data/rejected")
 SEED = Option("seed", "the seed of generated tickets; a random one if not given", int)
 
 
 @command(
     *TOPIC,
-    *RESULTS,
-    Option("single_file", "write each ticket list as one file", switch, False),
+    RESULTS,
+    FORMAT,
+    SINGLE_FILE,
     Option("latest", "use only this many of the most recent messages", int),
     Option("quarantine", "enforce the field rules and unique ids, and put bad messages here"),
 )
@@ -47,7 +48,27 @@ def refresh_tickets(spark: SparkSession, args: Arguments) -> None:
 
 
 @command(
-    OneOf(TICKETS, Option("generate", "publish this many random tickets instead", int)),
+    TICKETS,
+    RESULTS,
+    FORMAT,
+    SINGLE_FILE,
+    Option("only", f"some of {', '.join(RESULT_SCHEMAS)}, separated by commas"),
+)
+def export_results(spark: SparkSession, args: Arguments) -> None:
+    """Overwrite all five result folders, or only some, from a table of stored tickets."""
+    folders = ResultFolders(spark, args.output, args.format, args.single_file)
+    names = args.only.split(",") if args.only else RESULT_SCHEMAS
+    ticket_refresh.export_results(read_files(spark, args.tickets, TICKET), folders, names)
+
+
+@command(TICKETS, OUTPUT)
+def validate_tickets(spark: SparkSession, args: Arguments) -> None:
+    """Split stored tickets into valid and rejected ones by their type and priority."""
+    ticket_intake.split_by_validity(read_files(spark, args.tickets, TICKET), args.output)
+
+
+@command(
+    OneOf(STORED, Option("generate", "publish this many random tickets instead", int)),
     *TOPIC,
     REJECTS,
     CLOCK,
@@ -88,7 +109,7 @@ def catch_up_tickets(spark: SparkSession, args: Arguments) -> None:
     )
 
 
-@command(*TOPIC, TICKETS, OUTPUT, Option("side", "the folder for rows without id", required=True))
+@command(*TOPIC, STORED, OUTPUT, Option("side", "the folder for rows without id", required=True))
 def upsert_tickets(spark: SparkSession, args: Arguments) -> None:
     """Merge the topic into a table with one record per ticket id."""
     table = ticket_tables.ticket_table(spark, args.output)
@@ -118,10 +139,10 @@ def rebuild_ticket_metrics(spark: SparkSession, args: Arguments) -> None:
 
 
 @command(
-    OneOf(TICKETS, Option("generate", "publish random tickets without end instead", switch)),
+    OneOf(STORED, Option("generate", "publish random tickets without end instead", switch)),
     *TOPIC,
     Option("rate", "tickets a second at most; 0 lifts the limit", int, generator.DEFAULT_RATE),
-    REJECTS,
+    REJECTS.with_default("data/live-rejected"),
     SEED,
     *STREAMING,
     INTERVAL.with_default(1),
@@ -130,13 +151,15 @@ def stream_publish(spark: SparkSession, args: Arguments) -> None:
     """Publish tickets continuously as they arrive, at a limited rate."""
     if args.tickets:
         rows, limit = stream_files(spark, args.tickets, TICKET), args.rate or None
-    else:
+    elif args.rate > 0:
         rows, limit = generator.generate_ticket_stream(spark, _seed(args), args.rate), None
+    else:
+        raise UsageError("--generate needs a --rate above 0")
     with shared.running(args) as runner:
         publish_continuously(runner, rows, shared.topic(args), args.rejects, limit)
 
 
-@command(*TOPIC, *RESULTS, *STREAMING, INTERVAL)
+@command(*TOPIC, OUTPUT.with_default("data/live"), FORMAT, *STREAMING, INTERVAL)
 def stream_reports(spark: SparkSession, args: Arguments) -> None:
     """Keep the five result folders up to date as messages arrive."""
     folders = ResultFolders(spark, args.output, args.format)

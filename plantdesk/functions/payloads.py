@@ -37,6 +37,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def integer_value(value: Column) -> Column:
+    """A variant that is a JSON integer of 64 bits at most; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
+
+
 def number_value(value: Column, kind: DecimalType) -> Column:
     """A variant that is a JSON number, rounded half away from zero; null if it does not fit."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")

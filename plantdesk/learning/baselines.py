@@ -5,6 +5,7 @@ Both are medians, so the spikes and fault values in the history do not distort t
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.ranking import (
@@ -18,8 +19,11 @@ from plantdesk.operators.sensors.readings import (
     attributed,
     value_histogram,
 )
+from plantdesk.schemas import LONG, READING, STRING, schema
 from plantdesk.workspace import materialise
 
+BASELINE = schema(sensor_id=LONG, metric=STRING, baseline=READING, spread=DecimalType(19, 2))
+
 MIN_HISTORY = 20
 ANOMALY_SPREADS = 6
 

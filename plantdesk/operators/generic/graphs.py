@@ -138,5 +138,7 @@ def _chunk_winners(links: DataFrame, seed: int) -> DataFrame:
             yield winners(pa.Table.from_batches(held))
 
     lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
-    found = links.withColumns(lots).mapInArrow(per_chunk, links.toDF("node", "winner").schema)
+    # A task that is run again must cut the same chunks, or a link could fall between two runs.
+    in_fixed_order = links.withColumns(lots).sortWithinPartitions(*lots)
+    found = in_fixed_order.mapInArrow(per_chunk, links.toDF("node", "winner").schema)
     return found.withColumn("lot", F.xxhash64(F.lit(seed), "winner"))

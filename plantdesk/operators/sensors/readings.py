@@ -9,7 +9,16 @@ from pyspark.sql.types import VariantType
 from plantdesk.functions import payloads
 from plantdesk.functions.columns import all_present, first_label, mean, once
 from plantdesk.functions.times import MINUTE, parse_time, shifted, utc_date, window_start
-from plantdesk.schemas import DOUBLE, LONG, READING, READING_SUM, STRING, TIMESTAMP, schema
+from plantdesk.schemas import (
+    DOUBLE,
+    LONG,
+    READING,
+    READING_SUM,
+    SENSOR_READING,
+    STRING,
+    TIMESTAMP,
+    schema,
+)
 
 FACT_WINDOW = 5 * MINUTE
 
@@ -24,13 +33,14 @@ METRIC_WINDOW = schema(WINDOW, schema(metric=STRING), FIGURES)
 IOT_FACT = schema(METRIC_WINDOW, data_is_fresh_as_of=TIMESTAMP, data_loaded_at=TIMESTAMP)
 
 # Variants keep the JSON type, which tells the number 7 from the text "7".
-_PAYLOAD = schema(metric=VariantType(), ts=STRING, value=VariantType())
+_PAYLOAD = schema(sensor_id=VariantType(), metric=VariantType(), ts=STRING, value=VariantType())
 
 
 def decode_measurements(messages: DataFrame) -> DataFrame:
-    """Add the ``MEASUREMENT`` columns and ``is_decodable``. A value of the wrong form is null."""
+    """Add the ``READING_IDENTITY`` columns and ``is_decodable``. An ill-formed value is null."""
     parsed = F.col("_parsed")
     measurement = F.struct(
+        payloads.integer_value(payloads.field(parsed, "sensor_id")).alias("sensor_id"),
         payloads.string_value(payloads.field(parsed, "metric")).alias("metric"),
         parse_time(payloads.field(parsed, "ts")).alias("measured_at"),
         payloads.number_value(payloads.field(parsed, "value"), READING).alias("reading_value"),
@@ -43,6 +53,12 @@ def decode_measurements(messages: DataFrame) -> DataFrame:
     )
 
 
+def as_readings(messages: DataFrame) -> DataFrame:
+    """A ``SENSOR_READING`` per decodable message, complete or not, received when it was sent."""
+    decoded = decode_measurements(messages).where("is_decodable")
+    return decoded.withColumnRenamed("msg_timestamp", "received_at").select(*SENSOR_READING.names)
+
+
 def measured(readings: DataFrame) -> DataFrame:
     """The rows that have a metric, a time and a value."""
     return readings.where(all_present(MEASUREMENT))

@@ -42,6 +42,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def summary(query: Query) -> str:
+    """What the query is for: the first line of its docstring."""
+    return inspect.getdoc(query).splitlines()[0]
+
+
 def expected_sql(query: Query) -> str | None:
     """A DuckDB statement for the query's result over the input tables, if it has one.
 

@@ -9,9 +9,9 @@ from plantdesk.jobs import sensor_fact
 from plantdesk.learning import baselines
 from plantdesk.operators.sensors.readings import IOT_FACT, iot_fact
 from plantdesk.plans.runs import NIGHTLY_RUN, draining, output_folder
-from plantdesk.schemas import POSITION_FIELDS
+from plantdesk.schemas import POSITION_FIELDS, SENSOR_READING
 from plantdesk.sinks.daily_table import on_dates
-from plantdesk.sources.tables import read_table, stream_table
+from plantdesk.sources.tables import read_output, read_table, stream_table
 from plantdesk.streaming import sensors
 from plantdesk.streaming.archive import archive_topic, read_archive
 from plantdesk.workspace import store
@@ -55,6 +55,17 @@ def sensor_raw_archive(
     )
 
 
+def land_sensor_readings(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Decode the sensor topic into typed readings, the form that the sensor reports read."""
+    output = output_folder(spark, output)
+    path = f"{output}/readings"
+    with draining(output) as runner:
+        sensors.land_readings(runner, stream_table(spark, data_dir, "sensor_messages"), path)
+    return read_output(spark, path, SENSOR_READING)
+
+
 def stream_sensor_metrics(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -80,7 +80,7 @@ latest_commits AS (
         PARTITION BY consumer_group, msg_partition ORDER BY committed_at DESC, next_offset DESC) = 1
 ),
 decoded_measurements AS (
-    SELECT make_timestamp(epoch_us(msg_timestamp))::DATE AS message_date, payload,
+    SELECT make_timestamp(epoch_us(msg_timestamp))::DATE AS message_date, msg_timestamp, payload,
            CASE WHEN json_type(payload, '$.metric') = 'VARCHAR'
                THEN payload ->> '$.metric'
            END AS metric,

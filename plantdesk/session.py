@@ -14,9 +14,12 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str) -> SparkSession:
-    """A session with the recommended settings, wherever ``spark-submit`` has given no other."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+def build_session(name: str, *, web_ui: bool = False) -> SparkSession:
+    """A session with the recommended settings, wherever ``spark-submit`` has given no other.
+
+    Spark's web page shows plans and paths to whoever can reach it, so it is off unless asked for.
+    """
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", web_ui).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(key):

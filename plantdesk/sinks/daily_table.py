@@ -1,5 +1,6 @@
 """Parquet tables divided by date, of which single dates can be replaced."""
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -12,6 +13,8 @@ from plantdesk import files
 from plantdesk.sources.tables import no_rows, read_files, read_output
 from plantdesk.workspace import store
 
+log = logging.getLogger(__name__)
+
 Dates = Collection[date | None]
 
 # Spark's folder name for a null partition value.
@@ -66,6 +69,7 @@ class DailyTable:
         nothing = no_rows(self.spark, self.schema).drop(self.date_column)
         for folder in self._stored_folders(set(dates) - written):
             nothing.write.mode("overwrite").parquet(folder)
+        log.info("Replaced %d dates of %s", len(dates), self.path)
 
     def revise_dates(self, dates: Dates, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``dates`` by ``revise`` of them, which must keep every date.
@@ -94,6 +98,7 @@ class DailyTable:
         for name in files.marked_children(self.spark, self._revisions, _READY):
             if name not in applied:
                 folder = f"{self._revisions}/{name}"
+                log.warning("Finishing the interrupted revision %s", folder)
                 self._write(read_files(self.spark, folder, self.schema), "dynamic")
                 files.mark(self.spark, folder, _APPLIED)
 

@@ -1,5 +1,6 @@
 """Tables with one row per key, into which changes are merged at a cost that follows their size."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from plantdesk import files
 from plantdesk.sources.tables import no_rows, read_files
 
+log = logging.getLogger(__name__)
+
 _COMPLETE = "_COMPLETE"
 
 # A snapshot is rewritten once its changes reach this share of its size, or this many more files.
@@ -80,6 +83,7 @@ class KeyedTable:
         folder = files.OwnFolder(self.spark, self.path, f"{number:010d}")
         rows.write.parquet(f"{folder.path}/snapshot")
         files.mark(self.spark, folder.path, _COMPLETE)
+        log.info("The current snapshot is now %s", folder.path)
         self._own_snapshots.append(folder)
         # The snapshot just before this one stays, for readers that are still on it.
         if len(self._own_snapshots) > 2:

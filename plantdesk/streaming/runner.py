@@ -1,5 +1,6 @@
 """Starting, awaiting and cleanly stopping the streaming queries of one job."""
 
+import logging
 import threading
 from collections.abc import Callable, Sequence
 from typing import Self
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from plantdesk import files
 from plantdesk.session import settings
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL_SECONDS = 30
 
 # State lives in RocksDB on disk, so that it is not limited by the executors' heap.
@@ -52,6 +55,7 @@ class StreamRunner:
         self._handling: list[StreamingQuery] = []
         self._stop_requested = threading.Event()
         self._batch_declined = threading.Event()
+        self._last_logged: dict[str, int] = {}
 
     def append(
         self, stream: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
@@ -76,6 +80,7 @@ class StreamRunner:
 
         def handle_unless_stopping(batch: DataFrame, batch_id: int) -> None:
             if self._stop_requested.is_set():
+                # Spark can only stop between two batches if the second fails before it begins.
                 self._batch_declined.set()
                 raise InterruptedError(f"stopping: batch {batch_id} is left for the next start")
             handle(batch, batch_id)
@@ -130,6 +135,14 @@ class StreamRunner:
             if self._batch_declined.is_set():
                 return True
             raise
+        finally:
+            self._log_progress(query)
+
+    def _log_progress(self, query: StreamingQuery) -> None:
+        batch = query.lastProgress if log.isEnabledFor(logging.INFO) else None
+        if batch and batch.numInputRows and self._last_logged.get(query.id) != batch.batchId:
+            self._last_logged[query.id] = batch.batchId
+            log.info("Batch %d is done after %.1f s", batch.batchId, batch.batchDuration / 1000)
 
     def _stop_all(self) -> None:
         for query in self._appending + self._handling:

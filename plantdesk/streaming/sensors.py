@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantdesk.functions.times import MINUTE, micros_between
+from plantdesk.functions.times import MINUTE, micros_between, utc_date
 from plantdesk.operators.generic.copies import thin_out_copies
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.ranking import last_per_key
@@ -15,6 +15,7 @@ from plantdesk.operators.sensors.readings import (
     METRIC_WINDOW,
     READING_IDENTITY,
     WINDOW,
+    as_readings,
     attributed,
     figures,
     iot_fact,
@@ -74,6 +75,12 @@ def archive_and_aggregate(
     runner.for_each_batch(messages, "fan-out", handle, [archive_path, fact.path])
 
 
+def land_readings(runner: StreamRunner, messages: DataFrame, path: str) -> None:
+    """Append the sensor topic to a table of typed readings, divided by their date of arrival."""
+    readings = as_readings(messages).withColumn("arrival_date", utc_date("received_at"))
+    runner.append(readings, "readings", path, partition_by=["arrival_date"])
+
+
 def site_metrics_table(spark: SparkSession, path: str) -> RunningTotals:
     return RunningTotals(
         spark,

@@ -116,6 +116,7 @@ class _Draw(Random):
 
     def sensor_payload(self) -> dict:
         return {
+            "sensor_id": self.mostly(self.skewed(range(9)), [None, "3", 1.5, 2**63 - 1, 2**63]),
             "metric": self.mostly("power", [None, "", "POWER", 7, True]),
             "ts": self.time_text(),
             "value": self.mostly(self.randrange(-999, 999) / 8, [None, "7", "FAULT", 3, 1e30, [1]]),

@@ -4,12 +4,15 @@ import shutil
 
 import pytest
 
+from plantdesk.cli import shared
 from plantdesk.cli.main import COMMANDS, parse
+from plantdesk.cli.options import UsageError
 from plantdesk.jobs.order_archive import ORDER_TABLES
 from plantdesk.plans.catalogue import expected_sql, named_queries
-from plantdesk.schemas import MESSAGE, SENSOR_READING
+from plantdesk.schemas import MESSAGE, SENSOR_READING, TICKET
 from plantdesk.sources.database import Database
 from plantdesk.sources.tables import read_table, table_path
+from plantdesk.streaming.sensors import status_table
 from tests.building import add_file, at, messages, reading, ticket
 from tests.comparing import assert_same, rows_of, run_sql
 
@@ -47,6 +50,17 @@ def test_streams_have_their_own_default_pace():
     assert options("stream-publish --progress p --generate").rate == 10
 
 
+def test_a_stream_and_its_batch_job_write_to_different_folders_by_default():
+    assert options("stream-reports --progress p").output != options("refresh-tickets").output
+    streamed = options("stream-publish --progress p --generate")
+    assert streamed.rejects != options("publish-tickets --generate 1").rejects
+
+
+def test_the_broker_options_reach_the_connector():
+    args = options("publish-tickets --generate 1 --broker b:9092", PLANTDESK_SEND_TIMEOUT="5")
+    assert shared.topic(args).write_options()["kafka.request.timeout.ms"] == "5000"
+
+
 def test_a_time_without_a_zone_is_utc():
     assert options("take-in-tickets --output o --clock 2025-11-03T10:00").clock == at("10:00")
 
@@ -59,6 +73,7 @@ def test_a_time_without_a_zone_is_utc():
         ("refresh-tickets --broker b --messages m", {}),
         ("refresh-tickets", {"PLANTDESK_LATEST": "many"}),
         ("query --name typo --data d", {}),
+        ("refresh-tickets --log-level chatty", {}),
     ],
 )
 def test_unusable_options_end_with_a_usage_error(line, environment):
@@ -106,10 +121,54 @@ def test_a_named_query_is_written_where_asked(spark, out, odd_dir, run):
     assert rows_of(spark.read.parquet(f"{out}/metrics"), "total_tickets") == [(440,)]
 
 
+def test_a_named_query_takes_its_own_parameters_and_no_others(spark, out, odd_dir, run):
+    line = f"query --name fact_freshness --data {odd_dir} --output {out}/r --parameters "
+    run(line + '{"clock":"2030-01-01T01:00+01:00"}')
+    loaded_at = rows_of(spark.read.parquet(f"{out}/r"), "data_loaded_at")
+    assert loaded_at == [(at("2030-01-01T00:00"),)] * 2
+    with pytest.raises(UsageError, match="no parameter count"):
+        run(line + '{"count":3}')
+
+
+def test_sensor_messages_travel_through_the_reading_archive_into_the_fact(spark, out, odd_dir, run):
+    sent = {"sensor_id": 99, "metric": "power", "ts": "2025-11-03T10:00:00", "value": 2.5}
+    add_file(f"{out}/topic", MESSAGE, messages(sent, sent, b"not json"))
+    drain, readings = f"--progress {out}/progress --drain", f"--readings {out}/readings"
+    registry = f"--registry {table_path(odd_dir, 'sensor_registry')}"
+
+    run(f"land-readings --messages {out}/topic --output {out}/readings {drain}")
+    run(f"stream-sensor-status {readings} {registry} --output {out}/status {drain}")
+    run(f"compact-readings {readings} --output {out}/compact")
+    run(f"rebuild-sensor-fact --readings {out}/compact --output {out}/fact")
+
+    status = status_table(spark, f"{out}/status").read()
+    assert rows_of(status, "sensor_id", "limit_status") == [(99, "unregistered")]
+    assert rows_of(spark.read.parquet(f"{out}/fact"), "reading_count", "value_sum") == [(2, 5)]
+
+
+def test_a_model_that_one_command_saves_is_applied_by_another(spark, out, run, capsys):
+    examples = [ticket(request="invoice", request_type="billing"), ticket()]
+    model = f"--predict type --model {out}/model --tickets {add_file(f'{out}/t', TICKET, examples)}"
+    run(f"train-classifier {model}")
+    run(f"score-tickets {model} --output {out}/scored")
+    assert "accuracy: 1.0" in capsys.readouterr().out
+
+
+def test_saved_baselines_flag_later_readings(spark, out, run):
+    usual = [reading(f"10:{minute:02}") for minute in range(20)]
+    add_file(f"{out}/r", SENSOR_READING, [reading("09:00", "8"), *usual, reading("11:00", "9")])
+    run(f"learn-baselines --readings {out}/r --output {out}/b")
+    since = "--since 2025-11-03T10:00"
+    run(f"flag-anomalies --readings {out}/r --baselines {out}/b {since} --output {out}/flagged")
+    assert rows_of(spark.read.parquet(f"{out}/flagged"), "reading_value") == [(9,)]
+
+
 @pytest.mark.parametrize(
     "line",
     [
         "refresh-tickets {topic} --quarantine {out}/bad",
+        "export-results --tickets {odd}/ticket_records.parquet --only metrics",
+        "validate-tickets --tickets {odd}/ticket_records.parquet",
         "take-in-tickets {topic}",
         "catch-up-tickets {topic} --positions {out}/positions",
         "upsert-tickets {topic} --tickets {odd}/ticket_records.parquet --side {out}/side",
