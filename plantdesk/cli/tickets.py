@@ -11,8 +11,9 @@ from plantdesk.cli.shared import CLOCK, INTERVAL, OUTPUT, STREAMING, TICKETS
 from plantdesk.jobs import ticket_catch_up, ticket_intake, ticket_refresh, ticket_tables
 from plantdesk.operators.tickets.messages import latest_messages
 from plantdesk.operators.tickets.reports import RESULT_SCHEMAS
+from plantdesk.operators.tickets.sketches import distinct_estimates
 from plantdesk.schemas import ACCOUNT, OFFSET_COMMIT, TICKET
-from plantdesk.sinks.result_folders import ResultFolders
+from plantdesk.sinks.result_folders import CONSOLE_ROWS, ResultFolders
 from plantdesk.sources import generator
 from plantdesk.sources.tables import no_rows, read_files, stream_files
 from plantdesk.streaming import archive, tickets
@@ -24,6 +25,11 @@ FORMAT = Option("format", "the format of the result folders, such as json", defa
 SINGLE_FILE = Option("single_file", "write each ticket list as one file", switch, False)
 STORED = TICKETS.with_default(None)
 REJECTS = Option("rejects", "the folder for rejected tickets", default="data/rejected")
+ARCHIVED_DATES = (
+    Option("archive", "the archive of the ticket topic", required=True),
+    Option("first_date", "the first date to rebuild", date.fromisoformat),
+    Option("last_date", "the last date to rebuild", date.fromisoformat),
+)
 SEED = Option("seed", "the seed of generated tickets; a random one if not given", int)
 
 
@@ -125,12 +131,7 @@ def archive_topic(spark: SparkSession, args: Arguments) -> None:
         archive.archive_topic(runner, shared.topic(args).stream(spark), args.output)
 
 
-@command(
-    Option("archive", "the archive of the ticket topic", required=True),
-    OUTPUT,
-    Option("first_date", "the first date to rebuild", date.fromisoformat),
-    Option("last_date", "the last date to rebuild", date.fromisoformat),
-)
+@command(*ARCHIVED_DATES, OUTPUT)
 def rebuild_ticket_metrics(spark: SparkSession, args: Arguments) -> None:
     """Recompute the daily ticket metrics from the archive, for a range of dates or for all."""
     messages = read_files(spark, args.archive, archive.ARCHIVED_MESSAGE)
@@ -138,6 +139,16 @@ def rebuild_ticket_metrics(spark: SparkSession, args: Arguments) -> None:
     ticket_tables.rebuild_daily_metrics(messages, table, args.first_date, args.last_date)
 
 
+@command(*ARCHIVED_DATES, OUTPUT)
+def sketch_tickets(spark: SparkSession, args: Arguments) -> None:
+    """Store daily sketches of clients and tickets, and print the weekly and overall estimates."""
+    messages = read_files(spark, args.archive, archive.ARCHIVED_MESSAGE)
+    table = ticket_tables.sketch_table(spark, args.output)
+    ticket_tables.rebuild_sketches(messages, table, args.first_date, args.last_date)
+    estimates = distinct_estimates(table.read()).where("grain != 'day'")
+    estimates.orderBy("grain", "period_start").show(CONSOLE_ROWS)
+
+
 @command(
     OneOf(STORED, Option("generate", "publish random tickets without end instead", switch)),
     *TOPIC,

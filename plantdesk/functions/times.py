@@ -13,8 +13,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# ISO 8601 to the second, with an optional fraction and an optional Z.
-TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?Z?"
+# ISO 8601 to the second, with an optional fraction. A well-formed time may add a Z.
+LOCAL_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+TIME_PATTERN = LOCAL_TIME_PATTERN + "Z?"
 
 
 def parse_time(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantdesk.functions.tickets import has_id
-from plantdesk.operators.tickets import reports, versions
+from plantdesk.operators.tickets import reports, sketches, versions
 from plantdesk.operators.tickets.messages import decode_tickets
 from plantdesk.schemas import DATE, MESSAGE, POSITION_FIELDS, schema
 from plantdesk.sinks.daily_table import DailyTable, distinct_dates
@@ -49,8 +49,25 @@ def rebuild_daily_metrics(
     archive: DataFrame, table: DailyTable, first: date | None = None, last: date | None = None
 ) -> None:
     """Recompute the metrics of the archived dates from ``first`` to ``last``, and of no other."""
-    day = F.col("archive_date")
-    requested = archive.where(day.between(first or day, last or day))
+    requested = _archived_between(archive, first, last)
     by_day = ["archive_date"]
     counts = reports.tally(decode_tickets(requested, reports.TALLY_KEYS), by_day)
-    table.replace_dates(distinct_dates(requested, day), reports.metrics(counts, by_day))
+    table.replace_dates(distinct_dates(requested, "archive_date"), reports.metrics(counts, by_day))
+
+
+def sketch_table(spark: SparkSession, path: str) -> DailyTable:
+    return DailyTable(spark, path, sketches.DAILY_SKETCH, "message_date")
+
+
+def rebuild_sketches(
+    archive: DataFrame, table: DailyTable, first: date | None = None, last: date | None = None
+) -> None:
+    """Sketch the archived dates from ``first`` to ``last``. The other dates keep their sketches."""
+    requested = _archived_between(archive, first, last)
+    dates = distinct_dates(requested, "archive_date")
+    table.replace_dates(dates, sketches.daily_sketches(requested))
+
+
+def _archived_between(archive: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    day = F.col("archive_date")
+    return archive.where(day.between(first or day, last or day))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantdesk.functions.columns import total
 from plantdesk.functions.times import MINUTE, micros_between, utc_date
 from plantdesk.operators.generic.joins import lookup
+from plantdesk.operators.generic.neighbours import with_neighbour
 from plantdesk.operators.generic.ranking import (
     by_group_size,
     cumulative_histogram,
@@ -21,6 +22,8 @@ LATE_AFTER = 10 * MINUTE
 
 # One task puts at most 2 ** this many consecutive offsets of a partition in order.
 _BLOCK_BITS = 14
+# Commits are put in order 2 ** this many microseconds at a time, which is about an hour.
+_COMMIT_BITS = 32
 
 
 def daily_delivery_delay(messages: DataFrame) -> DataFrame:
@@ -106,6 +109,26 @@ def current_commits(commits: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """Each time that a group's position in a partition fell, with the offsets before and after."""
+    reader = ["consumer_group", "msg_partition"]
+    positions = (
+        commits.groupBy(*reader, "committed_at")
+        .agg(F.max("next_offset").alias("next_offset"))
+        .withColumn("micros", F.unix_micros("committed_at"))
+    )
+    before, after = F.col("neighbour.next_offset"), F.col("next_offset")
+    fallen = with_neighbour(
+        positions, reader, "micros", [after], block_bits=_COMMIT_BITS, keep=after < before
+    )
+    return fallen.select(
+        *reader,
+        F.col("committed_at").alias("rewound_at"),
+        before.alias("from_offset"),
+        after.alias("to_offset"),
+    )
+
+
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after one group's ``current_commits``. A new partition is all unread."""
     placed = lookup(messages, positions.select("msg_partition", "next_offset"), "msg_partition")
@@ -118,6 +141,7 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     The groups' positions cut a partition into stretches. Messages are counted once per stretch,
     and each group adds up the stretches ahead of it, so no message is handled once per group.
+    The two lists made on the way have at most one entry per consumer group.
     """
     positions = materialise(current_commits(commits), "positions")
     cuts = positions.groupBy("msg_partition").agg(F.collect_set("next_offset").alias("cuts"))

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from plantdesk.functions.times import utc_date
 from plantdesk.operators.tickets.messages import decode_tickets
+from plantdesk.schemas import BINARY, DATE, LONG, schema
 from plantdesk.workspace import materialise
 
+DAILY_SKETCH = schema(message_date=DATE, message_count=LONG, clients=BINARY, tickets=BINARY)
+
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 KB.
 HLL_PRECISION = 14
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantdesk.operators.tickets import delivery, quality
+from plantdesk.operators.tickets import delivery, quality, repairs
 from plantdesk.sources.tables import read_table, read_tables
 
 
@@ -12,6 +12,11 @@ def ticket_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.with_violations(read_table(spark, data_dir, "ticket_records"))
 
 
+def mend_ticket_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the stored tickets in which case, spacing or a time's format breaks a rule."""
+    return repairs.mended_tickets(read_table(spark, data_dir, "ticket_records"))
+
+
 def ticket_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and ticket field, the messages that lack the field or break its rule."""
     return quality.daily_field_quality(read_table(spark, data_dir, "ticket_messages"))
@@ -51,3 +56,8 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader of the ticket topic is behind in each partition."""
     return delivery.reader_lag(*read_tables(spark, data_dir, "ticket_messages", "offset_commits"))
+
+
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a reader of the ticket topic went back, and so which offsets it has read twice."""
+    return delivery.rewinds(read_table(spark, data_dir, "offset_commits"))

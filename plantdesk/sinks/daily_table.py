@@ -107,11 +107,18 @@ class DailyTable:
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> set[date | None]:
-        """Write one file per date, and return the dates written."""
+        """Write one file per date, or several for a large one, and return the dates written.
+
+        Rebalancing cuts large dates into pieces. It would also leave all small ones to one task,
+        which would spend its time opening files, so the pieces are then dealt out again.
+        """
         seen = Observation()
         (
             rows.select(*self.schema.names)
-            .repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
+            .hint("rebalance", self.date_column)
+            .withColumn("_piece", F.spark_partition_id())
+            .repartition(self.spark.sparkContext.defaultParallelism, self.date_column, "_piece")
+            .drop("_piece")
             .observe(seen, F.collect_set(F.array(self.date_column)).alias("dates"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)

@@ -94,10 +94,12 @@ def test_generated_tickets_travel_through_the_topic_into_reports(spark, out, run
     run(f"refresh-tickets {topic} --output {out}/results --format json --latest 25")
     run(f"archive-topic {topic} --output {out}/archive --progress {out}/progress --drain")
     run(f"rebuild-ticket-metrics --archive {out}/archive --output {out}/daily")
+    run(f"sketch-tickets --archive {out}/archive --output {out}/sketches")
     run(f"stream-reports --messages {out}/archive --output {out}/live --progress {out}/p2 --drain")
 
     assert spark.read.json(f"{out}/results/metrics").first().total_tickets == 25
     assert spark.read.parquet(f"{out}/daily").first().total_tickets == 40
+    assert spark.read.parquet(f"{out}/sketches").first().message_count == 40
     assert spark.read.parquet(f"{out}/live/metrics").first().total_tickets == 40
 
 

@@ -10,12 +10,13 @@ from plantdesk.learning.classifiers import RequestTypeClassifier, UrgencyClassif
 from plantdesk.learning.forecast import forecast_volume
 from plantdesk.learning.themes import NO_THEME, discover_themes
 from plantdesk.operators.tickets.clients import daily_team_workload
+from plantdesk.plans.catalogue import with_shared_definitions
 from plantdesk.plans.tickets import models
 from plantdesk.schemas import TICKET
 from plantdesk.sources.tables import read_table
 from plantdesk.vocabulary import PRIORITIES, REQUEST_TYPES, URGENT_PRIORITIES
 from tests.building import at, frame, november, ticket
-from tests.comparing import rows_of
+from tests.comparing import assert_same, rows_of, run_sql
 
 CUTOFF = at("2025-11-24T00:00")
 AFTER_CUTOFF = "2025-11-24T00:00:00"
@@ -55,6 +56,25 @@ def test_held_out_rows_teach_nothing(spark, out, classifier, default):
     assert [row[-1] for row in scored.collect()] == [default] * 4
 
 
+@pytest.mark.parametrize(
+    ("query", "is_labelled", "inputs"),
+    [
+        (models.learn_request_type, "valid_type", ["request"]),
+        (models.learn_ticket_urgency, "valid_priority", ["request", "request_type"]),
+    ],
+)
+def test_every_odd_row_not_trained_on_is_scored(spark, odd_dir, query, is_labelled, inputs):
+    scored = query(spark, odd_dir)
+    *given, prediction = scored.columns
+    held_out = f"""
+        SELECT {", ".join(given)} FROM stored_tickets
+        WHERE ({is_labelled} AND created < '2025-11-24') IS NOT TRUE
+    """
+    assert_same(scored, run_sql(with_shared_definitions(held_out), odd_dir), ignoring=[prediction])
+    assert (None,) not in rows_of(scored, prediction)
+    assert len(set(rows_of(scored, *inputs, prediction))) == len(set(rows_of(scored, *inputs)))
+
+
 def test_a_saved_model_reads_to_the_end_of_a_text_and_copes_with_unseen_types(spark, out):
     examples = [
         ticket(request="invoice", request_type="billing"),
@@ -113,6 +133,12 @@ def test_themes_hold_every_request_and_subdivide_the_types(spark, sample_dir):
     assert all(theme.typical_words for theme in themes)
 
 
+def test_themes_hold_every_odd_request(spark, odd_dir):
+    themes = models.discover_request_themes(spark, odd_dir).collect()
+    requests = read_table(spark, odd_dir, "ticket_records").where("request IS NOT NULL").count()
+    assert sum(theme.ticket_count for theme in themes) == requests
+
+
 def test_themes_follow_the_subject_and_not_the_greeting(spark):
     subjects = {"pump leaks": "technical", "screen frozen": "technical"}
     subjects |= {"refund missing": "billing", "password expired": "account"}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.schemas import DATE, LONG, REVENUE, STRING, schema
+from plantdesk.session import settings
 from plantdesk.sinks import keyed_table
 from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sinks.keyed_table import KeyedTable
@@ -37,6 +38,17 @@ def test_replacing_dates_empties_those_without_rows_and_spares_the_others(spark,
     assert data_files(f"{out}/day={THIRD}") == spared
 
 
+def test_a_large_date_is_written_by_several_tasks_and_a_small_one_by_one(spark, out):
+    day = F.when(F.col("id") < 3, SECOND).otherwise(FIRST).alias("day")
+    rows = spark.range(100_000, numPartitions=8).select(day, F.xxhash64("id").alias("amount"))
+    table = DailyTable(spark, out, DAILY, "day")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.overwrite(rows)
+
+    assert len(data_files(f"{out}/day={FIRST}")) > 1 == len(data_files(f"{out}/day={SECOND}"))
+    assert table.read().count() == 100_000
+
+
 def test_totals_survive_a_crash_in_the_middle_of_replacing_their_dates(spark, out, monkeypatch):
     totals = RunningTotals(spark, out, DAILY, ["day"], [F.sum("amount").alias("amount")])
     totals.add(frame(spark, DAILY, [(FIRST, 1), (SECOND, 2)]), 0)

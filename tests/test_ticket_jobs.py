@@ -7,7 +7,9 @@ from plantdesk.jobs import ticket_catch_up, ticket_intake, ticket_refresh, ticke
 from plantdesk.jobs.ticket_refresh import export_results, refresh, refresh_cleaned
 from plantdesk.operators.tickets import reports
 from plantdesk.operators.tickets.messages import decode_tickets, latest_messages
+from plantdesk.operators.tickets.repairs import mended_tickets
 from plantdesk.operators.tickets.reports import ALL_TICKETS, BY_TYPE, METRICS, RESULT_SCHEMAS
+from plantdesk.operators.tickets.sketches import distinct_estimates
 from plantdesk.schemas import MESSAGE, OFFSET_COMMIT, POSITION_FIELDS, TICKET, TICKET_FIELDS
 from plantdesk.sinks.result_folders import ResultFolders
 from plantdesk.sources.topics import FolderTopic
@@ -194,3 +196,27 @@ def test_a_rebuild_replaces_only_the_requested_dates(spark, out):
     ticket_tables.rebuild_daily_metrics(archive(2), table, november(2), november(2))
     totals = rows_of(table.read(), "archive_date", "total_tickets")
     assert totals == [(november(1), 1), (november(2), 2), (november(3), 1)]
+
+
+def test_sketches_added_day_by_day_count_a_client_once(spark, out):
+    table = ticket_tables.sketch_table(spark, out)
+    for day in (3, 4, 4):
+        sent = [message(0, ticket(day), sent=f"2025-11-0{day}T10:00")]
+        ticket_tables.rebuild_sketches(with_archive_date(frame(spark, MESSAGE, sent)), table)
+    assert rows_of(distinct_estimates(table.read()))[0] == ("all", None, 2, 1, 2)
+
+
+def test_only_fields_whose_meaning_is_plain_are_mended(spark):
+    tickets = [
+        ticket(1, ticket_id=ticket_id(1).replace("-", ""), created_at="2025-11-03T12:00:00+02:00"),
+        ticket(2, client_id=" client_1000\n", priority="LOW", created_at="2025-11-03 10:00:00"),
+        ticket(3, request_type="technical ", priority="Blocker"),
+        ticket(4, created_at="03/11/2025", client_id="CLIENT_84"),
+        ticket(5, ticket_id=ticket_id(5).upper()),
+        {},
+    ]
+    assert [row.asDict() for row in mended_tickets(frame(spark, TICKET, tickets)).collect()] == [
+        ticket(1, mended_fields="ticket_id,created_at", violations=""),
+        ticket(2, mended_fields="client_id,created_at,priority", violations=""),
+        ticket(3, priority="Blocker", mended_fields="request_type", violations="invalid_priority"),
+    ]
