@@ -1,7 +1,7 @@
 """Commands for the ticket jobs."""
 
 import secrets
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -160,10 +160,14 @@ def sketch_tickets(spark: SparkSession, args: Arguments) -> None:
 )
 def stream_publish(spark: SparkSession, args: Arguments) -> None:
     """Publish tickets continuously as they arrive, at a limited rate."""
-    if args.tickets:
-        rows, limit = stream_files(spark, args.tickets, TICKET), args.rate or None
-    elif args.rate > 0:
-        rows, limit = generator.generate_ticket_stream(spark, _seed(args), args.rate), None
+    limit = None
+    if args.tickets and args.rate:
+        # Paced batches take long, and a stop waits for the current one, so they are kept small.
+        rows, limit = stream_files(spark, args.tickets, TICKET, files_per_batch=1), args.rate
+    elif args.tickets:
+        rows = stream_files(spark, args.tickets, TICKET)
+    elif args.rate:
+        rows = generator.generate_ticket_stream(spark, _seed(args), args.rate)
     else:
         raise UsageError("--generate needs a --rate above 0")
     with shared.running(args) as runner:
@@ -185,11 +189,18 @@ def stream_routed(spark: SparkSession, args: Arguments) -> None:
         tickets.append_routed(runner, shared.topic(args).stream(spark), args.output)
 
 
-@command(*TOPIC, OUTPUT, *STREAMING, INTERVAL)
+@command(
+    *TOPIC,
+    OUTPUT,
+    Option("remember_days", "forget an id after this many days, to bound the state", float),
+    *STREAMING,
+    INTERVAL,
+)
 def stream_first_seen(spark: SparkSession, args: Arguments) -> None:
     """Append each ticket id to a table the first time that it is seen."""
+    memory = timedelta(days=args.remember_days) if args.remember_days else None
     with shared.running(args) as runner:
-        tickets.append_first_seen(runner, shared.topic(args).stream(spark), args.output)
+        tickets.append_first_seen(runner, shared.topic(args).stream(spark), args.output, memory)
 
 
 @command(

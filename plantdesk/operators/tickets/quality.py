@@ -32,12 +32,9 @@ def with_reject_reason(tickets: DataFrame) -> DataFrame:
 
 def with_violations(tickets: DataFrame) -> DataFrame:
     """Add ``violations``: every rule that the row breaks, the uniqueness of its id included."""
-    repeated_ids = (
-        tickets.where(has_id())
-        .groupBy("ticket_id")
-        .agg((F.count("*") > 1).alias("is_duplicate"))
-        .where("is_duplicate")
-    )
+    ids = tickets.where(has_id()).groupBy("ticket_id").agg((F.count("*") > 1).alias("is_duplicate"))
+    # Once stored, few repeated ids are known to be few, and the tickets' texts are not shuffled.
+    repeated_ids = materialise(ids.where("is_duplicate"), "repeated-ids")
     return lookup(tickets, repeated_ids, "ticket_id").select(
         *tickets.columns, broken_rules(F.col("is_duplicate")).alias("violations")
     )

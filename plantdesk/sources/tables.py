@@ -22,6 +22,8 @@ TABLE_SCHEMAS = {
 
 # A stream works through a backlog in batches of this many files, so that no batch is unbounded.
 FILES_PER_BATCH = 1000
+# Left to itself, Spark silently skips a new file that is dated a week before the newest.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,7 +63,9 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files at or below ``path``, oldest first, and those that arrive later."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+    )
     return reader.schema(schema).parquet(path)
 
 

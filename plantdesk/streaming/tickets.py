@@ -1,7 +1,7 @@
 """Continuous jobs on the ticket topic."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,14 +61,25 @@ def append_routed(runner: StreamRunner, messages: DataFrame, path: str) -> None:
     runner.for_each_batch(route_messages(messages), "routed", handle, [path])
 
 
-def append_first_seen(runner: StreamRunner, messages: DataFrame, path: str) -> None:
-    """Append each ticket id once, however far apart its copies are, and all messages without one.
+def append_first_seen(
+    runner: StreamRunner, messages: DataFrame, path: str, memory: timedelta | None = None
+) -> None:
+    """Append each ticket id once, however late it comes, and all messages without one.
 
-    A watermark would drop late tickets and forget old ids, so there is none: the state holds
-    every id, and nothing else of a ticket.
+    The state holds every id, and nothing else of a ticket. ``memory`` bounds it: an id is then
+    forgotten that long after it was processed, and a later copy passes again.
     """
     tickets = with_identity(decode_tickets(messages).select(*PLACED_TICKET.names))
-    first_seen = thin_out_copies(tickets, IDENTITY).dropDuplicates(IDENTITY)
+    tickets = thin_out_copies(tickets, IDENTITY)
+    if memory is None:
+        first_seen = tickets.dropDuplicates(IDENTITY)
+    else:
+        # No message can be behind a watermark on the time of processing, so none is dropped.
+        first_seen = (
+            tickets.withColumn("seen_at", F.current_timestamp())
+            .withWatermark("seen_at", f"{memory.total_seconds():f} seconds")
+            .dropDuplicatesWithinWatermark(IDENTITY)
+        )
     runner.append(first_seen.select(*PLACED_TICKET.names), "first-seen", path)
 
 
