@@ -99,7 +99,7 @@ def take_in_tickets(spark: SparkSession, args: Arguments) -> None:
 @command(
     *TOPIC,
     OUTPUT,
-    Option("positions", "the folder in which the job stores its offsets", required=True),
+    Option("positions", "the folder for this group's offsets", required=True),
     Option("commits", "a Parquet log of offsets committed elsewhere, to start from"),
     Option("group", "the consumer group", default="ticket_reports"),
     CLOCK,

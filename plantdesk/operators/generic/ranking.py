@@ -2,7 +2,7 @@
 
 A window function sorts each group in one task. The operators here cut the sort order into slices
 of similar size instead, work inside each slice, and carry only one total per slice across a group.
-Finding the cuts runs the input's last stage an extra time, so cache an input whose last is costly.
+Finding the cuts reads the input an extra time, which is why it is stored first.
 """
 
 from collections.abc import Callable, Sequence
@@ -44,6 +44,11 @@ def _row_per_key(
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``. Without ``keys`` all rows are one group."""
+    rows = materialise(rows, "unnumbered")
+    if rows.count() <= SMALL_GROUP_ROWS:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, number.cast("long"))
+
     # Ids rise by one within a task, so they give the order inside a slice without a second sort.
     in_order = _slices(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
     sliced = materialise(in_order.withColumn("_id", F.monotonically_increasing_id()), name)
@@ -51,7 +56,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     slice_keys = [*keys, "_slice"]
     sizes = sliced.groupBy(*slice_keys).agg(F.count("*").alias("_size"), F.min("_id").alias("_id"))
     shift = (_in_earlier_slices(keys) + 1 - F.col("_id")).alias("_shift")
-    numbered = join_groups(sliced, sizes.select(*slice_keys, shift), slice_keys, "inner")
+    # Spark sees how few the shifts are only once they are stored. It then leaves the rows in place.
+    shifts = materialise(sizes.select(*slice_keys, shift), "shifts")
+    numbered = join_groups(sliced, shifts, slice_keys, "inner")
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 

@@ -63,10 +63,15 @@ def daily_field_quality(messages: DataFrame) -> DataFrame:
 
 def redeliveries(messages: DataFrame) -> DataFrame:
     """The ids sent more than once. A ``version_count`` above 1 means that the copies disagree."""
+    version = content_digest().alias("version")
+    identified = decode_tickets(messages).where(has_id())
+    sends = materialise(
+        identified.select("ticket_id", version, "msg_partition", "msg_timestamp"), "sends"
+    )
+    # Two distinct counts shuffle each row three times, so they are made for repeated ids only.
+    repeated_ids = sends.groupBy("ticket_id").count().where(F.col("count") > 1)
     return (
-        decode_tickets(messages)
-        .where(has_id())
-        .withColumn("version", content_digest())
+        lookup(sends, materialise(repeated_ids, "repeated-ids"), "ticket_id", "inner")
         .groupBy("ticket_id")
         .agg(
             F.count("*").alias("message_count"),
@@ -75,7 +80,6 @@ def redeliveries(messages: DataFrame) -> DataFrame:
             F.min("msg_timestamp").alias("first_sent_at"),
             F.max("msg_timestamp").alias("last_sent_at"),
         )
-        .where(F.col("message_count") > 1)
     )
 
 

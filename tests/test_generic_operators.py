@@ -59,7 +59,9 @@ def test_null_grouping_keys_match_each_other(spark):
     assert rows_of(joined) == [(None, 1, 10), ("", 2, None), ("x", None, 30)]
 
 
-def test_rows_are_numbered_across_slices(shuffled, groups):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_rows_are_numbered_with_and_without_slices(shuffled, groups, monkeypatch, limit):
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", limit)
     numbered = number_rows(shuffled, ["key"], [F.desc("value")], "place")
     assert Counter(rows_of(numbered)) == Counter(
         (key, value, place)

@@ -1,9 +1,12 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from plantdesk.operators.generic import ranking
 from plantdesk.plans.catalogue import named_queries
 from plantdesk.sources.tables import table_path
 from plantdesk.sources.topics import FolderTopic
@@ -16,8 +19,21 @@ def plan_text(frame) -> str:
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir):
-    return lambda name: plan_text(named_queries()[name](spark, sample_dir))
+def plan_of(spark, sample_dir, monkeypatch) -> Callable[[str], str]:
+    """The plans of a named query's result and of every table that it stores on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_text(writer._df))
+        write(writer, path)
+
+    def run(name: str) -> str:
+        result = named_queries()[name](spark, sample_dir)
+        return "".join([*plans, plan_text(result)])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 10)
+    return run
 
 
 def nodes(plan: str, kind: str) -> int:
@@ -60,6 +76,15 @@ def test_start_offsets_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(msg_offset,1500)" in plan_text(unread)
 
 
+def test_the_partition_audit_reads_each_topic_once(plan_of):
+    assert nodes(plan_of("topic_partition_audit"), "Scan") == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_orders_and_lines_are_each_shuffled_once(plan_of):
+    assert plan_of("same_date_fact_join").count("hashpartitioning(order_id") == 2
+
+
 def test_the_top_clients_are_cut_before_the_shuffle(plan_of):
     assert nodes(plan_of("top_clients_per_team"), "WindowGroupLimit") == 2
 
