@@ -17,6 +17,7 @@ from plantdesk.vocabulary import SENSOR_TOPIC
 
 TOPIC = shared.topic_options(SENSOR_TOPIC)
 REGISTRY = Option("registry", "the Parquet table of installed sensors", required=True)
+SINCE = Option("since", "only the dates affected by readings received since then", shared.instant)
 
 
 def date_list(text: str) -> list[date]:
@@ -88,7 +89,7 @@ def stream_closed_windows(spark: SparkSession, args: Arguments) -> None:
     READINGS,
     OUTPUT,
     OneOf(
-        Option("since", "only the dates affected by readings received since then", shared.instant),
+        SINCE,
         Option("dates", "only these dates, separated by commas", date_list),
         required=False,
     ),
@@ -109,7 +110,8 @@ def rebuild_sensor_fact(spark: SparkSession, args: Arguments) -> None:
     READINGS,
     OUTPUT,
     Option("file_bytes", "the target size of a file", int, sensor_compaction.TARGET_FILE_BYTES),
+    SINCE,
 )
 def compact_readings(spark: SparkSession, args: Arguments) -> None:
     """Copy the reading archive into few large files per day of measurement."""
-    sensor_compaction.compact(spark, args.readings, args.output, args.file_bytes)
+    sensor_compaction.compact(spark, args.readings, args.output, args.file_bytes, args.since)

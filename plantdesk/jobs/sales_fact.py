@@ -76,8 +76,9 @@ def update_touched_dates(
     if delivered_after is not None:
         news = news.where(F.col("delivered_at") > delivered_after)
     states = all_versions(archive.orders, archive.deltas).where(~F.col("is_deleted"))
-    changed_states = lookup(states, news.select("order_id").distinct(), "order_id", "inner")
-    touched = distinct_dates(changed_states, "order_date")
+    changed = news.select("order_id").distinct()
+    their_dates = lookup(states.select("order_id", "order_date"), changed, "order_id", "inner")
+    touched = distinct_dates(their_dates, "order_date")
 
     orders = current_orders(archive.orders, archive.deltas)
     recomputed = sales_fact(

@@ -1,46 +1,68 @@
 """Copy the many small files of the reading archive into few large ones per day of measurement."""
 
-import json
+import logging
 import math
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.functions.columns import total
 from plantdesk.functions.times import utc_date
 from plantdesk.schemas import DATE, SENSOR_READING, schema
+from plantdesk.sinks.daily_table import distinct_dates, on_dates
 from plantdesk.sources.tables import read_files
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 COMPACT_READING = schema(SENSOR_READING, reading_date=DATE)
 
 
 def compact(
-    spark: SparkSession, archive_path: str, copy_path: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    archive_path: str,
+    copy_path: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    received_since: datetime | None = None,
 ) -> None:
     """Overwrite ``copy_path`` with every archived row, and fail if any date's count is off.
 
+    With ``received_since``, only the dates that have gained a reading since then are copied anew.
+
     A date gets as many files as its share of the archive's bytes calls for, each written by its
     own task, so a huge date is spread out and a small one ends up in a single file.
     """
     if files.overlap(spark, archive_path, copy_path):
         raise ValueError("the compact copy must lie outside the archive, which is never changed")
     archive = read_files(spark, archive_path, SENSOR_READING)
-    readings = archive.withColumn("reading_date", utc_date("measured_at"))
-    expected = _rows_per_date(readings)
+    archive = archive.withColumn("reading_date", utc_date("measured_at"))
+    is_due = F.lit(True)
+    if received_since:
+        arrivals = archive.where(F.col("received_at") >= received_since)
+        is_due = on_dates(F.col("reading_date"), distinct_dates(arrivals, "reading_date"))
 
+    readings = archive.where(is_due)
+    expected = _rows_per_date(readings)
     if expected:
-        row_bytes = files.size(spark, archive_path).bytes / sum(expected.values())
-        plan = {day: math.ceil(rows * row_bytes / target_bytes) for day, rows in expected.items()}
-        numbered = readings.withColumn("_file", _file_number(plan))
-        readings = numbered.repartitionById(sum(plan.values()), "_file").drop("_file")
-    writer = readings.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("reading_date").parquet(copy_path)
-
-    if _rows_per_date(read_files(spark, copy_path, COMPACT_READING)) != expected:
+        archive_rows = archive.count() if received_since else sum(expected.values())
+        rows_per_file = archive_rows * target_bytes / files.size(spark, archive_path).bytes
+        file_counts = {day: math.ceil(rows / rows_per_file) for day, rows in expected.items()}
+        readings = _one_task_per_file(readings, file_counts)
+    (
+        readings.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if received_since else "static")
+        .partitionBy("reading_date")
+        .parquet(copy_path)
+    )
+
+    if _rows_per_date(read_files(spark, copy_path, COMPACT_READING).where(is_due)) != expected:
         raise RuntimeError(f"the row counts of {copy_path} differ from those of {archive_path}")
+    log.info("Compacted %d readings of %d dates", sum(expected.values()), len(expected))
 
 
 def describe_copy(spark: SparkSession, copy_path: str) -> DataFrame:
@@ -59,12 +81,20 @@ def _rows_per_date(readings: DataFrame) -> dict[date | None, int]:
     return dict(readings.groupBy("reading_date").count().collect())
 
 
-def _file_number(files_per_date: dict[date | None, int]) -> Column:
-    """Deal each date's rows in turn to that date's own range of file numbers."""
-    ranges, first = {}, 0
-    for day, count in files_per_date.items():
-        ranges[day.isoformat() if day else ""] = {"first": first, "count": count}
-        first += count
-    table = F.from_json(F.lit(json.dumps(ranges)), "map<string, struct<first: int, count: int>>")
-    own = table[F.coalesce(F.col("reading_date").cast("string"), F.lit(""))]
-    return own["first"] + (F.monotonically_increasing_id() % own["count"]).cast("int")
+def _one_task_per_file(readings: DataFrame, file_counts: Mapping[date | None, int]) -> DataFrame:
+    """Give each date its own range of tasks, and deal its rows to these in turn."""
+    counts = list(file_counts.values())
+    ranges = {
+        "day": pa.array(list(file_counts), pa.date32()),
+        "tasks": counts,
+        "last_task": [end - 1 for end in accumulate(counts)],
+    }
+    # One row per date, so the calendar bounds this broadcast.
+    per_date = F.broadcast(readings.sparkSession.createDataFrame(pa.table(ranges)))
+    task = F.col("last_task") - F.monotonically_increasing_id() % F.col("tasks")
+    return (
+        readings.join(per_date, F.col("reading_date").eqNullSafe(F.col("day")))
+        .select(*readings.columns, task.cast("int").alias("task"))
+        .repartitionById(sum(counts), "task")
+        .drop("task")
+    )

@@ -55,7 +55,7 @@ def anomalies(
 ) -> DataFrame:
     """The distinct readings that lie more than so many ``spreads`` from their baseline."""
     return (
-        lookup(attributed(readings), baselines, SERIES, "inner")
+        lookup(attributed(readings).select(*READING_IDENTITY), baselines, SERIES, "inner")
         .where(_deviation() > F.col("spread") * spreads)
         .select(*READING_IDENTITY, "baseline", "spread")
         .distinct()

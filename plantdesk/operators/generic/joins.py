@@ -19,6 +19,8 @@ def lookup(
     The table is broadcast if it is within the session's broadcast threshold. Beyond that, one pass
     over the key column finds the hot keys, and only those are salted, so that the table is not
     multiplied as a whole. A stream allows no such pass and is left to adaptive skew handling.
+
+    Salting looks at whole rows, so give ``facts`` only the columns that are needed.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):

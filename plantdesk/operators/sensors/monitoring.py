@@ -29,7 +29,7 @@ def daily_kpis(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Level, range and limit breaches per day, site, line and metric. Resent rows count once."""
     limits = registry.select("sensor_id", "low_limit", "high_limit")
     per_sensor = (
-        lookup(attributed(readings), limits, "sensor_id")
+        lookup(attributed(readings).select(*READING_IDENTITY), limits, "sensor_id")
         .select(*READING_IDENTITY, limit_breach().isNotNull().alias("is_breach"))
         .distinct()
         .groupBy(utc_date("measured_at").alias("reading_date"), *SERIES)
@@ -87,8 +87,9 @@ def outages(readings: DataFrame, registry: DataFrame, missed_intervals: int = 3)
         "sensor_id", "site", allowance.alias("allowance")
     )
     slot = floor_div(F.unix_micros("measured_at"), F.col("allowance"))
+    times = readings.select("sensor_id", "measured_at").where(F.col("measured_at").isNotNull())
     slots = (
-        lookup(readings.where(F.col("measured_at").isNotNull()), watched, "sensor_id", "inner")
+        lookup(times, watched, "sensor_id", "inner")
         .groupBy(*watched.columns, slot.alias("slot"))
         .agg(F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at"))
     )

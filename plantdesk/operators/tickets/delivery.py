@@ -15,7 +15,7 @@ from plantdesk.operators.generic.ranking import (
     exact_percentile,
 )
 from plantdesk.operators.tickets.clients import dated
-from plantdesk.operators.tickets.messages import decode_tickets
+from plantdesk.operators.tickets.messages import SEND_ORDER, decode_tickets
 from plantdesk.workspace import materialise
 
 LATE_AFTER = 10 * MINUTE
@@ -147,7 +147,7 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     cuts = positions.groupBy("msg_partition").agg(F.collect_set("next_offset").alias("cuts"))
     stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     stretches = (
-        lookup(messages, cuts, "msg_partition")
+        lookup(messages.select(*SEND_ORDER), cuts, "msg_partition")
         .withColumn("stretch_start", stretch)
         .groupBy("msg_partition", "stretch_start")
         .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))

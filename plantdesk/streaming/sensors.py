@@ -98,7 +98,7 @@ def keep_site_metrics(
     sites = registry.select("sensor_id", "site")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = lookup(batch, sites, "sensor_id")
+        placed = lookup(batch.select(*READING_IDENTITY), sites, "sensor_id")
         table.add(window_figures(placed, MINUTE, ["site", "metric"]), batch_id)
 
     runner.for_each_batch(readings, "site-metrics", handle, [table.path])

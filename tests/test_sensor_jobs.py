@@ -61,6 +61,20 @@ def test_compaction_splits_only_a_date_that_exceeds_the_target(spark, out, small
     assert data_files(small_files) == archived
 
 
+def test_a_later_compaction_copies_only_the_dates_that_gained_a_reading(spark, out, small_files):
+    copy = f"{out}/copy"
+    sensor_compaction.compact(spark, small_files, copy)
+    untouched = data_files(f"{copy}/reading_date={november(4)}")
+
+    add_file(small_files, SENSOR_READING, [reading("09:00", received="2025-11-05T00:00")])
+    for since in ("2025-11-05T00:00", "2025-11-06T00:00"):
+        sensor_compaction.compact(spark, small_files, copy, received_since=at(since))
+
+    assert_same(*(read_files(spark, path, SENSOR_READING) for path in (copy, small_files)))
+    assert data_files(f"{copy}/reading_date={november(4)}") == untouched
+    assert len(data_files(copy)) == 3
+
+
 def test_compaction_refuses_to_write_over_the_archive(spark, out, small_files):
     for copy_path in (f"file:{small_files}/", f"{small_files}/copy", out):
         with pytest.raises(ValueError, match="outside the archive"):
