@@ -11,39 +11,60 @@ from plantdesk.sources.tables import read_tables
 
 
 def sales_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly orders, quantity and revenue by region and product category, with subtotals."""
+    """Monthly orders, quantity and revenue by region and product category, with subtotals.
+
+    ``grain`` names the level of a row. An order that spans categories counts in each of them, but
+    once in a subtotal.
+    """
     orders = current_orders(*read_tables(spark, data_dir, "erp_orders", "erp_order_deltas"))
     others = read_tables(spark, data_dir, "erp_order_lines", "crm_accounts", "erp_products")
     return facts.dashboard_totals(orders, *others)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move between statuses and how long that takes, cancellations included."""
+    """How orders move between statuses and how long that takes, cancellations included.
+
+    The time is that since the order's previous version. A delete shows as ``(deleted)``.
+    """
     return status_transitions(*read_tables(spark, data_dir, "erp_orders", "erp_order_deltas"))
 
 
 def fact_freshness(
     spark: SparkSession, data_dir: str, *, clock: datetime = NIGHTLY_RUN
 ) -> DataFrame:
-    """How fresh the data behind each fact table is, so that unlike periods are not compared."""
+    """How fresh the data behind each fact table is, so that unlike periods are not compared.
+
+    Sales are stale after a day and sensor figures after a minute, measured at ``clock``.
+    """
     tables = read_tables(spark, data_dir, "erp_orders", "erp_order_deltas", "sensor_readings")
     return comparisons.freshness_report(*tables, clock)
 
 
 def same_date_fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's sales beside the same day's factory metrics."""
+    """Each day's sales beside the same day's factory metrics.
+
+    There is one row per metric and date that both sides have. A day's sales repeat for each metric,
+    so do not add them up across metrics.
+    """
     orders = current_orders(*read_tables(spark, data_dir, "erp_orders", "erp_order_deltas"))
     lines, readings = read_tables(spark, data_dir, "erp_order_lines", "sensor_readings")
     return comparisons.same_date_figures(orders, lines, readings)
 
 
 def sales_sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of daily revenue with each site's daily metrics, on identical dates."""
+    """The correlation of daily revenue with each site's daily metrics, on identical dates.
+
+    Revenue is that of the initial load. With under three dates, or with a figure that never
+    changes, the correlation is null.
+    """
     names = ("erp_orders", "erp_order_lines", "sensor_readings", "sensor_registry")
     return comparisons.revenue_correlations(*read_tables(spark, data_dir, *names))
 
 
 def support_load_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Support demand against orders and revenue, per customer region and segment."""
+    """Support demand against orders and revenue, per customer region and segment.
+
+    Orders are those of the initial load. Unlisted clients fall under a null region and segment.
+    """
     names = ("ticket_records", "crm_accounts", "erp_orders", "erp_order_lines")
     return comparisons.support_load(*read_tables(spark, data_dir, *names))

@@ -22,7 +22,11 @@ HISTORY_UNTIL = datetime(2025, 11, 10, tzinfo=UTC)
 def sensor_stream_fan_out(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Feed the raw archive and the near-real-time fact from one read; gives the fact."""
+    """Feed the raw archive and the near-real-time fact from one read; gives the fact.
+
+    The fact has a row per metric and five minutes of measurement time. Late readings correct it,
+    and resent ones count again. Messages that hold no reading are only archived.
+    """
     output = output_folder(spark, output)
     fact = sensors.iot_fact_table(spark, f"{output}/fact_iot_metrics")
     with draining(output) as runner:
@@ -34,7 +38,10 @@ def sensor_stream_fan_out(
 def rebuild_iot_fact(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clock: datetime = NIGHTLY_RUN
 ) -> DataFrame:
-    """Recover the near-real-time fact from the raw sensor messages alone, in one batch."""
+    """Recover the near-real-time fact from the raw sensor messages alone, in one batch.
+
+    The figures equal those that the stream keeps, and ``clock`` is the time of loading.
+    """
     fact = iot_fact(read_table(spark, data_dir, "sensor_messages"), F.lit(clock))
     return store(fact.select(*IOT_FACT.names), f"{output_folder(spark, output)}/fact_iot_metrics")
 
@@ -42,7 +49,10 @@ def rebuild_iot_fact(
 def sensor_raw_archive(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Keep an immutable copy of the sensor topic; gives each stored payload's size and digest."""
+    """Keep an immutable copy of the sensor topic; gives each stored payload's size and digest.
+
+    Nothing is decoded or left out, so that a mistake in any later step can be put right.
+    """
     output = output_folder(spark, output)
     with draining(output) as runner:
         archive_topic(runner, stream_table(spark, data_dir, "sensor_messages"), f"{output}/archive")
@@ -58,7 +68,10 @@ def sensor_raw_archive(
 def land_sensor_readings(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Decode the sensor topic into typed readings, the form that the sensor reports read."""
+    """Decode the sensor topic into typed readings, the form that the sensor reports read.
+
+    Every decodable message gives a row, with null for a value that is missing or ill-formed.
+    """
     output = output_folder(spark, output)
     path = f"{output}/readings"
     with draining(output) as runner:
@@ -69,7 +82,10 @@ def land_sensor_readings(
 def stream_sensor_metrics(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Live figures per minute, site and metric, corrected when buffered readings arrive."""
+    """Live figures per minute, site and metric, corrected when buffered readings arrive.
+
+    Resent readings count again. Those of unregistered sensors have a null site.
+    """
     output = output_folder(spark, output)
     table = sensors.site_metrics_table(spark, f"{output}/site_metrics")
     registry = read_table(spark, data_dir, "sensor_registry")
@@ -82,7 +98,10 @@ def stream_sensor_metrics(
 def stream_sensor_status(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Each sensor's latest value and whether it is within limits, unharmed by late readings."""
+    """Each sensor's latest value and whether it is within limits, unharmed by late readings.
+
+    There is one row per sensor and metric. The time of measurement decides, not that of arrival.
+    """
     output = output_folder(spark, output)
     table = sensors.status_table(spark, f"{output}/status")
     registry = read_table(spark, data_dir, "sensor_registry")
@@ -99,7 +118,10 @@ def rebuild_sensor_fact(
     output: str | None = None,
     built_at: datetime = HISTORY_UNTIL,
 ) -> DataFrame:
-    """Build the fact from what had arrived by a time, then redo the days that later rows affect."""
+    """Build the fact from what had arrived by a time, then redo the days that later rows affect.
+
+    The result is the whole fact, per metric and five minutes, with ``rebuilt`` marking those days.
+    """
     archive = read_table(spark, data_dir, "sensor_readings")
     fact = sensor_fact.fact_table(spark, f"{output_folder(spark, output)}/sensor_fact")
     sensor_fact.rebuild_all(archive.where(F.col("received_at") < built_at), fact)
@@ -114,7 +136,11 @@ def sensor_baseline_anomalies(
     output: str | None = None,
     cutoff: datetime = HISTORY_UNTIL,
 ) -> DataFrame:
-    """Learn and save each sensor's normal level and spread; gives later readings far from them."""
+    """Learn and save each sensor's normal level and spread; gives later readings far from them.
+
+    A sensor needs 20 readings of a metric before ``cutoff``. A later one is flagged if it is more
+    than six median deviations from their median. Resent readings count once.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     is_history = F.col("measured_at") < cutoff
     learned = baselines.learn_baselines(readings.where(is_history))

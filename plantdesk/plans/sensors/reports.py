@@ -8,24 +8,37 @@ from plantdesk.sources.tables import read_table, read_tables
 
 
 def factory_kpis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily level, range and limit breaches of each metric per site and production line."""
+    """The daily level, range and limit breaches of each metric per site and production line.
+
+    Resent readings count once. Spikes and fault values are kept, and show up as breaches.
+    """
     readings, registry = read_tables(spark, data_dir, "sensor_readings", "sensor_registry")
     return monitoring.daily_kpis(readings, registry)
 
 
 def approx_sensor_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated daily median and upper percentiles of each metric."""
+    """The estimated daily median and upper percentiles of each metric.
+
+    Each estimate is a value that was really measured, with a rank very close to the one asked for.
+    """
     return monitoring.daily_percentiles(read_table(spark, data_dir, "sensor_readings"))
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a sensor's readings never arrived."""
+    """The stretches in which a sensor's readings never arrived.
+
+    A stretch lies between two readings and exceeds three of the sensor's registered intervals.
+    Readings that were only delivered late leave none.
+    """
     readings, registry = read_tables(spark, data_dir, "sensor_readings", "sensor_registry")
     return monitoring.outages(readings, registry)
 
 
 def sensor_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, site and protocol, how many readings met the 60-second target."""
+    """Per day, site and protocol, how many readings met the 60-second target.
+
+    The others are ``late``, ``buffered`` for a day or more, or ``ahead`` through a fast clock.
+    """
     readings, registry = read_tables(spark, data_dir, "sensor_readings", "sensor_registry")
     return monitoring.arrival_latency(readings, registry)
 
@@ -36,10 +49,16 @@ def sensor_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days on which a sensor reported one and the same value."""
+    """The runs of days on which a sensor reported one and the same value.
+
+    A run needs six readings. Such a value is plausible, so no limit check would notice.
+    """
     return faults.stuck_spells(read_table(spark, data_dir, "sensor_readings"))
 
 
 def drifting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors whose level moves steadily one way, and so need calibrating."""
+    """The sensors whose level moves steadily one way, and so need calibrating.
+
+    It takes 14 days of readings, and a line that explains 70% of the change in their medians.
+    """
     return faults.drifts(read_table(spark, data_dir, "sensor_readings"))

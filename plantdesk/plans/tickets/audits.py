@@ -8,42 +8,67 @@ from plantdesk.sources.tables import read_table, read_tables
 
 
 def ticket_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored ticket with the list of field rules that it breaks."""
+    """Every stored ticket with the list of field rules that it breaks.
+
+    ``violations`` is empty for a sound ticket. Every copy of a repeated id is marked.
+    """
     return quality.with_violations(read_table(spark, data_dir, "ticket_records"))
 
 
 def mend_ticket_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the stored tickets in which case, spacing or a time's format breaks a rule."""
+    """Correct the stored tickets in which case, spacing or a time's format breaks a rule.
+
+    Only tickets that change are returned, with the fields mended and the rules still broken.
+    """
     return repairs.mended_tickets(read_table(spark, data_dir, "ticket_records"))
 
 
 def ticket_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and ticket field, the messages that lack the field or break its rule."""
+    """Per day and ticket field, the messages that lack the field or break its rule.
+
+    The day is that of sending. An undecodable message lacks all six fields.
+    """
     return quality.daily_field_quality(read_table(spark, data_dir, "ticket_messages"))
 
 
 def ticket_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticket ids sent more than once, telling harmless retries from copies that disagree."""
+    """The ticket ids sent more than once, telling harmless retries from copies that disagree.
+
+    Copies are compared by their decoded fields, so the layout of the JSON makes no new version.
+    """
     return quality.redeliveries(read_table(spark, data_dir, "ticket_messages"))
 
 
 def reconcile_tickets_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticket id, whether it was never published, never stored, or changed on the way."""
+    """Per ticket id, whether it was never published, never stored, or changed on the way.
+
+    ``match_status`` is ``only_stored``, ``only_topic``, ``same`` or ``different``. Exact copies on
+    either side raise the counts but make no difference.
+    """
     return quality.reconcile(*read_tables(spark, data_dir, "ticket_records", "ticket_messages"))
 
 
 def ticket_payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON keys that senders really use, including those that the schema drops."""
+    """The JSON keys that senders really use, including those that the schema drops.
+
+    There is one row per top-level key. Shares are of the decodable messages.
+    """
     return quality.payload_key_usage(read_table(spark, data_dir, "ticket_messages"))
 
 
 def ticket_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how long tickets take to reach the topic: the basis for choosing a watermark."""
+    """Per day, how long tickets take to reach the topic: the basis for choosing a watermark.
+
+    The percentiles are exact, and a delay of over ten minutes counts as late.
+    """
     return delivery.daily_delivery_delay(read_table(spark, data_dir, "ticket_messages"))
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance, missing offsets and timestamps out of order, per partition of both topics."""
+    """Balance, missing offsets and timestamps out of order, per partition of both topics.
+
+    Each message is compared with the one at the next lower offset. Payloads are not decoded.
+    """
     tickets, sensors = (
         delivery.partition_health(read_table(spark, data_dir, name)).select(
             F.lit(name).alias("source_table"), "*"
@@ -54,10 +79,17 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reader of the ticket topic is behind in each partition."""
+    """How far each reader of the ticket topic is behind in each partition.
+
+    The lag is counted in messages, since offsets have gaps. A partition in which a group has never
+    committed is wholly unread.
+    """
     return delivery.reader_lag(*read_tables(spark, data_dir, "ticket_messages", "offset_commits"))
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a reader of the ticket topic went back, and so which offsets it has read twice."""
+    """When a reader of the ticket topic went back, and so which offsets it has read twice.
+
+    Of commits made at the same instant, the highest counts.
+    """
     return delivery.rewinds(read_table(spark, data_dir, "offset_commits"))

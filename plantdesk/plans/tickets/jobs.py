@@ -21,7 +21,11 @@ from plantdesk.sources.topics import FolderTopic
 def ticket_full_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The main job: route the whole topic into five Parquet folders; gives all routed tickets."""
+    """The main job: route the whole topic into five Parquet folders; gives all routed tickets.
+
+    Nothing is cleaned, so the figures account for every message, undecodable and repeated ones too.
+    The three reports are also printed. An empty topic writes nothing.
+    """
     folders = ResultFolders(spark, output_folder(spark, output))
     refresh(read_table(spark, data_dir, "ticket_messages"), folders)
     return folders.read(ALL_TICKETS)
@@ -30,7 +34,10 @@ def ticket_full_refresh(
 def ticket_full_refresh_json(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The main job with JSON Lines output; gives a summary of what each folder holds."""
+    """The main job with JSON Lines output; gives a summary of what each folder holds.
+
+    The summary has a row per metric, per type, per priority, and per team in each ticket list.
+    """
     folders = ResultFolders(spark, output_folder(spark, output), "json")
     refresh(read_table(spark, data_dir, "ticket_messages"), folders)
     return folders.summary()
@@ -57,7 +64,11 @@ def ticket_refresh_rerun(
 def clean_ticket_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The main job on valid, unique tickets only; gives the metrics and what was removed."""
+    """The main job on valid, unique tickets only; gives the metrics and what was removed.
+
+    Messages that break a field rule go to the folder ``quarantine``. Copies are dropped only after
+    that, so that a broken first copy cannot displace a sound later one.
+    """
     output = output_folder(spark, output)
     folders = ResultFolders(spark, output)
     messages = read_table(spark, data_dir, "ticket_messages")
@@ -73,7 +84,11 @@ def clean_ticket_refresh(
 def export_ticket_bundle(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Export only the three reports of the stored tickets; gives their figures and file counts."""
+    """Export only the three reports of the stored tickets; gives their figures and file counts.
+
+    This suits a dashboard that needs no ticket lists. Their folders are neither computed nor
+    touched.
+    """
     folders = ResultFolders(spark, output_folder(spark, output))
     export_results(read_table(spark, data_dir, "ticket_records"), folders, REPORTS)
     file_counts = (F.when(F.col("folder") == name, folders.file_count(name)) for name in REPORTS)
@@ -83,7 +98,11 @@ def export_ticket_bundle(
 def publish_tickets(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clock: datetime = NIGHTLY_RUN
 ) -> DataFrame:
-    """Complete, validate and publish the stored tickets; gives the topic's messages, decoded."""
+    """Complete, validate and publish the stored tickets; gives the topic's messages, decoded.
+
+    A ticket without a creation time gets ``clock``. One with an invalid type or priority goes to
+    the folder ``rejected`` instead. A folder stands for the topic here.
+    """
     output = output_folder(spark, output)
     topic = FolderTopic(f"{output}/topic")
     tickets = read_table(spark, data_dir, "ticket_records")
@@ -95,7 +114,10 @@ def publish_tickets(
 def validate_ticket_enums(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Split the stored tickets into valid and rejected by type and priority; gives both."""
+    """Split the stored tickets into valid and rejected by type and priority; gives both.
+
+    ``reject_reason`` is null for a valid ticket, and blames the type if both are wrong.
+    """
     tickets = read_table(spark, data_dir, "ticket_records")
     return ticket_intake.split_by_validity(tickets, f"{output_folder(spark, output)}/tickets")
 
@@ -103,7 +125,11 @@ def validate_ticket_enums(
 def strict_ticket_intake(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clock: datetime = NIGHTLY_RUN
 ) -> DataFrame:
-    """Accept or quarantine each message under the strict ticket rules; gives every outcome."""
+    """Accept or quarantine each message under the strict ticket rules; gives every outcome.
+
+    An accepted message is a JSON object with a valid type and priority, and with every key but
+    ``created_at``, for which ``clock`` stands in. The others keep their payload for inspection.
+    """
     messages = read_table(spark, data_dir, "ticket_messages")
     path = f"{output_folder(spark, output)}/intake"
     return ticket_intake.take_in_strictly(messages, path, clock).drop("msg_value")
@@ -117,7 +143,11 @@ def resume_from_committed_offsets(
     group: str = "ticket_reports",
     clock: datetime = NIGHTLY_RUN,
 ) -> DataFrame:
-    """Route the messages that a consumer group has not read, then advance its offsets."""
+    """Route the messages that a consumer group has not read, then advance its offsets.
+
+    The commit made last counts, even if it goes back. Run again on the same ``output``, the job
+    takes only what has arrived since.
+    """
     output = output_folder(spark, output)
     topic = FolderTopic(table_path(data_dir, "ticket_messages"))
     commits = read_table(spark, data_dir, "offset_commits")
@@ -127,7 +157,11 @@ def resume_from_committed_offsets(
 def upsert_ticket_table(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge the topic into the stored tickets, one record per id, the newest message winning."""
+    """Merge the topic into the stored tickets, one record per id, the newest message winning.
+
+    ``origin`` says whether the id is only ``stored``, was ``inserted`` from the topic, or was
+    ``replaced`` by it. Rows without an id cannot be merged, and go to the folder ``without_id``.
+    """
     output = output_folder(spark, output)
     table = ticket_tables.ticket_table(spark, f"{output}/tickets")
     side_path = f"{output}/without_id"

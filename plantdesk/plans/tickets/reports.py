@@ -16,7 +16,10 @@ def decode_ticket_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic without redeliveries: the first message of each ticket id."""
+    """The topic without redeliveries: the first message of each ticket id.
+
+    The sender's clock decides which is first, then the position. Messages without an id all stay.
+    """
     decoded = messages.decode_tickets(read_table(spark, data_dir, "ticket_messages"))
     return messages.drop_redeliveries(
         decoded.select(*POSITION_FIELDS, "msg_timestamp", *TICKET_FIELDS)
@@ -24,7 +27,10 @@ def dedup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_ticket_messages(spark: SparkSession, data_dir: str, *, count: int = 10_000) -> DataFrame:
-    """The most recent messages of the topic as tickets, numbered from the newest."""
+    """The most recent messages of the topic as tickets, numbered from the newest.
+
+    They are chosen across all partitions by the sender's clock, whatever their payload.
+    """
     latest = messages.latest_messages(read_table(spark, data_dir, "ticket_messages"), count)
     return messages.decode_tickets(latest).select(
         "recency", *POSITION_FIELDS, "msg_timestamp", *TICKET_FIELDS
@@ -42,75 +48,123 @@ def urgent_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def urgent_queue_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's urgent messages, numbered in the order in which to work on them."""
+    """Each team's urgent messages, numbered in the order in which to work on them.
+
+    Critical comes before high, and old before new. Tickets with no usable creation time come after
+    the others of their priority.
+    """
     return routing.urgent_queues(read_table(spark, data_dir, "ticket_messages"))
 
 
 def ticket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: all tickets, tickets per type, critical tickets and distinct clients."""
+    """One row: all tickets, tickets per type, critical tickets and distinct clients.
+
+    Repeated rows count. A ticket of unknown type is in the total but in none of the four types.
+    """
     return reports.metrics(reports.tally(read_table(spark, data_dir, "ticket_records")))
 
 
 def tickets_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets per request type, most frequent first."""
+    """Tickets per request type, most frequent first.
+
+    Null and every misspelling get a row of their own, so the counts add up to the table.
+    """
     return reports.ranked_breakdown(read_table(spark, data_dir, "ticket_records"), "request_type")
 
 
 def tickets_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets per priority, most frequent first."""
+    """Tickets per priority, most frequent first.
+
+    Null and every misspelling get a row of their own, so the counts add up to the table.
+    """
     return reports.ranked_breakdown(read_table(spark, data_dir, "ticket_records"), "priority")
 
 
 def average_tickets_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request type's volume against the mean over all types."""
+    """Each request type's volume against the mean over all types.
+
+    Null and misspelt types count as types, and so lower the mean.
+    """
     return reports.volume_against_average(read_table(spark, data_dir, "ticket_records"))
 
 
 def type_priority_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets and clients by type and priority, with both subtotals and the grand total."""
+    """Tickets and clients by type and priority, with both subtotals and the grand total.
+
+    ``grain`` names the level of a row, which tells a subtotal from a null in the data.
+    """
     return reports.type_priority_cube(read_table(spark, data_dir, "ticket_records"))
 
 
 def team_workload_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's daily load, with urgent tickets, clients and a trailing seven-day total."""
+    """Each team's daily load, with urgent tickets, clients and a trailing seven-day total.
+
+    A ticket belongs to the day of its creation, and is left out if that is not a well-formed time.
+    """
     return clients.daily_team_workload(read_table(spark, data_dir, "ticket_records"))
 
 
 def client_ticket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One support profile per client."""
+    """One support profile per client.
+
+    Any client id but null is a client, well-formed or not. Only ``distinct_tickets`` ignores
+    repeated rows, and only well-formed creation times count as contacts.
+    """
     return clients.client_profiles(read_table(spark, data_dir, "ticket_records"))
 
 
 def client_contact_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's runs of tickets at most 30 minutes apart, which show repeat contacts."""
+    """Each client's runs of tickets at most 30 minutes apart, which show repeat contacts.
+
+    There is one row per run. Identical rows count once, and tickets without a client or a
+    well-formed creation time are left out.
+    """
     return clients.contact_episodes(read_table(spark, data_dir, "ticket_records"))
 
 
 def top_clients_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten clients that send each team the most tickets, with their account names."""
+    """The ten clients that send each team the most tickets, with their account names.
+
+    ``team_share`` is a share of all the team's tickets, those without a client included.
+    """
     tickets, accounts = read_tables(spark, data_dir, "ticket_records", "crm_accounts")
     return clients.top_clients(tickets, accounts)
 
 
 def account_group_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket volume rolled up the ownership tree to whole corporate groups."""
+    """Ticket volume rolled up the ownership tree to whole corporate groups.
+
+    There is one row per account. Its group is named after the topmost owner that is listed, or
+    after the smallest id where accounts own each other in a circle.
+    """
     tickets, accounts = read_tables(spark, data_dir, "ticket_records", "crm_accounts")
     return clients.group_ticket_volume(tickets, accounts)
 
 
 def ticket_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets that quote each other's ids, joined into threads."""
+    """Tickets that quote each other's ids, joined into threads.
+
+    There is one row per UUID ticket id, in lower case. A quote links both ways, but only to a
+    ticket that exists, so that a long case or an incident shows as one thread.
+    """
     return threads.threads(read_table(spark, data_dir, "ticket_records"))
 
 
 def approx_ticket_distincts(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Distinct clients and tickets per day, week and overall, from stored daily sketches."""
+    """Distinct clients and tickets per day, week and overall, from stored daily sketches.
+
+    Estimates are usually within 1%. Someone who writes on several days counts once in the week.
+    """
     daily = sketches.daily_sketches(read_table(spark, data_dir, "ticket_messages"))
     return sketches.distinct_estimates(store(daily, f"{output_folder(spark, output)}/sketches"))
 
 
 def approx_frequent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request texts that make up 1% or more of all: candidates for standard answers."""
+    """The request texts that make up 1% or more of all: candidates for standard answers.
+
+    Texts are compared whole. A count is off by at most 0.25% of all requests, so a text just below
+    the line may be listed too.
+    """
     return sketches.frequent_requests(read_table(spark, data_dir, "ticket_records"))

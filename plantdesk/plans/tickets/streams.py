@@ -20,7 +20,10 @@ from plantdesk.streaming.publishing import publish_continuously
 def stream_ticket_reports(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The main job as a stream, keeping all five folders current; gives what each holds."""
+    """The main job as a stream, keeping all five folders current; gives what each holds.
+
+    However the batches fall, the folders end up as the batch job would write them.
+    """
     output = output_folder(spark, output)
     folders = ResultFolders(spark, output)
     with draining(output) as runner:
@@ -32,7 +35,11 @@ def stream_ticket_reports(
 def stream_publish_tickets(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rate: float | None = None
 ) -> DataFrame:
-    """Publish stored tickets as they arrive; accounts for every row as published or rejected."""
+    """Publish stored tickets as they arrive; accounts for every row as published or rejected.
+
+    The result counts tickets per type, priority and outcome. ``rate`` limits the messages sent per
+    second.
+    """
     output = output_folder(spark, output)
     topic, rejects_path = FolderTopic(f"{output}/topic"), f"{output}/rejected"
     with draining(output) as runner:
@@ -53,7 +60,10 @@ def stream_publish_tickets(
 def stream_dedup_tickets(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Pass each ticket id on once, across batches and restarts."""
+    """Pass each ticket id on once, across batches and restarts.
+
+    Any one copy within a batch may be the one that passes. Messages without an id all pass.
+    """
     output = output_folder(spark, output)
     path = f"{output}/tickets"
     with draining(output) as runner:
@@ -64,7 +74,10 @@ def stream_dedup_tickets(
 def stream_urgent_ticket_feed(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Forward urgent tickets to their teams, with the client's account details attached."""
+    """Forward urgent tickets to their teams, with the client's account details attached.
+
+    The feed has a folder per team. A ticket of an unlisted client is forwarded without details.
+    """
     output = output_folder(spark, output)
     messages = stream_table(spark, data_dir, "ticket_messages")
     accounts = read_table(spark, data_dir, "crm_accounts")
@@ -76,7 +89,11 @@ def stream_urgent_ticket_feed(
 def stream_urgent_surges(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The quarter hours in which a team's urgent tickets at least triple: likely incidents."""
+    """The quarter hours in which a team's urgent tickets at least triple: likely incidents.
+
+    A quarter hour of creation time starts every five minutes, and needs five tickets to raise an
+    alert. Late tickets withdraw an alert if they show that the quarter before was busy too.
+    """
     output = output_folder(spark, output)
     alerts = tickets.alert_table(spark, f"{output}/alerts")
     with draining(output) as runner:
@@ -87,7 +104,10 @@ def stream_urgent_surges(
 def ticket_archive_rebuild(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Archive the topic by day, then recompute the daily metrics from the archive alone."""
+    """Archive the topic by day, then recompute the daily metrics from the archive alone.
+
+    The broker drops old messages, so the archive is the only way to figures for past days.
+    """
     output = output_folder(spark, output)
     with draining(output) as runner:
         archive_topic(runner, stream_table(spark, data_dir, "ticket_messages"), f"{output}/archive")

@@ -3,7 +3,8 @@
 from pathlib import Path
 
 from plantdesk.cli.main import COMMANDS
-from plantdesk.plans.catalogue import named_queries, summary
+from plantdesk.plans.catalogue import expected_sql, named_queries, summary
+from tests.comparing import run_sql
 
 ROOT = Path(__file__).resolve().parents[1]
 
@@ -13,7 +14,10 @@ def test_the_readme_names_every_command():
     assert [name for name in COMMANDS if f"`{name}`" not in text] == []
 
 
-def test_the_list_of_queries_gives_the_purpose_of_each():
-    lines = (ROOT / "docs" / "queries.md").read_text(encoding="utf-8").splitlines()
-    entries = [f"| `{name}` | {summary(query)} |" for name, query in named_queries().items()]
-    assert [entry for entry in entries if entry not in lines] == []
+def test_the_list_of_queries_gives_their_purposes_and_columns(empty_dir):
+    text = (ROOT / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        entry = f"| `{name}` | {summary(query)} |"
+        if statement := expected_sql(query):
+            entry += f" {', '.join(run_sql(statement, empty_dir).column_names)} |"
+        assert entry in text
