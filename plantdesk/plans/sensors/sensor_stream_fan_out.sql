@@ -1,2 +1,2 @@
--- data_loaded_at is the time of writing, which no statement can give: it is left out.
-SELECT * FROM iot_fact
+-- data_loaded_at is the time of writing, and so differs from run to run.
+SELECT *, now() AS data_loaded_at FROM iot_fact

@@ -27,11 +27,6 @@ def build_session(name: str, *, web_ui: bool = False) -> SparkSession:
     return spark
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the block, then put the earlier ones back."""
