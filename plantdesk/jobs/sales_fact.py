@@ -7,12 +7,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantdesk.dates import distinct_dates, on_dates
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.sales.comparisons import with_freshness
 from plantdesk.operators.sales.facts import SALES_FACT, fact_changes, sales_fact
 from plantdesk.operators.sales.orders import all_versions, current_orders
 from plantdesk.schemas import TIMESTAMP, schema
-from plantdesk.sinks.daily_table import DailyTable, distinct_dates, on_dates
+from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sinks.tables import Target
 from plantdesk.sources.tables import read_tables
 from plantdesk.workspace import staged, store

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import datetime
 from itertools import accumulate
 
 import pyarrow as pa
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantdesk import files
+from plantdesk.dates import Day, distinct_dates, on_dates, rows_per_date
 from plantdesk.functions.columns import total
 from plantdesk.functions.times import utc_date
 from plantdesk.schemas import DATE, SENSOR_READING, schema
-from plantdesk.sinks.daily_table import distinct_dates, on_dates
 from plantdesk.sources.tables import read_files
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def compact(
         is_due = on_dates(F.col("reading_date"), distinct_dates(arrivals, "reading_date"))
 
     readings = archive.where(is_due)
-    expected = _rows_per_date(readings)
+    expected = rows_per_date(readings, "reading_date")
     if expected:
         archive_rows = archive.count() if received_since else sum(expected.values())
         rows_per_file = archive_rows * target_bytes / files.size(spark, archive_path).bytes
@@ -60,7 +60,8 @@ def compact(
         .parquet(copy_path)
     )
 
-    if _rows_per_date(read_files(spark, copy_path, COMPACT_READING).where(is_due)) != expected:
+    copied = read_files(spark, copy_path, COMPACT_READING).where(is_due)
+    if rows_per_date(copied, "reading_date") != expected:
         raise RuntimeError(f"the row counts of {copy_path} differ from those of {archive_path}")
     log.info("Compacted %d readings of %d dates", sum(expected.values()), len(expected))
 
@@ -77,15 +78,11 @@ def describe_copy(spark: SparkSession, copy_path: str) -> DataFrame:
     )
 
 
-def _rows_per_date(readings: DataFrame) -> dict[date | None, int]:
-    return dict(readings.groupBy("reading_date").count().collect())
-
-
-def _one_task_per_file(readings: DataFrame, file_counts: Mapping[date | None, int]) -> DataFrame:
+def _one_task_per_file(readings: DataFrame, file_counts: Mapping[Day, int]) -> DataFrame:
     """Give each date its own range of tasks, and deal its rows to these in turn."""
     counts = list(file_counts.values())
     ranges = {
-        "day": pa.array(list(file_counts), pa.date32()),
+        "day": pa.array([day and str(day) for day in file_counts], pa.string()),
         "tasks": counts,
         "last_task": [end - 1 for end in accumulate(counts)],
     }
@@ -93,7 +90,7 @@ def _one_task_per_file(readings: DataFrame, file_counts: Mapping[date | None, in
     per_date = F.broadcast(readings.sparkSession.createDataFrame(pa.table(ranges)))
     task = F.col("last_task") - F.monotonically_increasing_id() % F.col("tasks")
     return (
-        readings.join(per_date, F.col("reading_date").eqNullSafe(F.col("day")))
+        readings.join(per_date, F.col("reading_date").eqNullSafe(F.col("day").cast("date")))
         .select(*readings.columns, task.cast("int").alias("task"))
         .repartitionById(sum(counts), "task")
         .drop("task")

@@ -1,15 +1,15 @@
 """Recompute the sensor fact from the raw readings, wholly or day by day."""
 
-from collections.abc import Collection
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantdesk.dates import Dates, Day, date_literal, distinct_dates, on_dates
 from plantdesk.functions.times import DAY, utc_date
 from plantdesk.operators.sensors.readings import METRIC_WINDOW, measured, window_figures
 from plantdesk.schemas import DATE, schema
-from plantdesk.sinks.daily_table import DailyTable, distinct_dates, on_dates
+from plantdesk.sinks.daily_table import DailyTable
 
 SENSOR_FACT = schema(schema(reading_date=DATE), METRIC_WINDOW)
 
@@ -22,21 +22,26 @@ def rebuild_all(archive: DataFrame, fact: DailyTable) -> None:
     fact.overwrite(window_figures(archive))
 
 
-def rebuild_dates(archive: DataFrame, fact: DailyTable, dates: Collection[date]) -> None:
+def rebuild_dates(archive: DataFrame, fact: DailyTable, dates: Dates) -> None:
     """Recompute the given dates of measurement from all their readings, and no other date."""
     if not dates:
         return
     # A range on the stored column lets Parquet skip row groups, which the list of dates cannot.
-    start, end = (F.unix_date(F.lit(day)).cast("long") * DAY for day in (min(dates), max(dates)))
+    days = F.array(*map(date_literal, dates))
+    first, last = (F.unix_date(end(days)).cast("long") for end in (F.array_min, F.array_max))
     time = F.col("measured_at")
-    in_range = (time >= F.timestamp_micros(start)) & (time < F.timestamp_micros(end + DAY))
+    in_range = (time >= _midnight(first)) & (time < _midnight(last + 1))
     readings = archive.where(in_range & on_dates(utc_date(time), dates))
     fact.replace_dates(dates, window_figures(readings))
 
 
-def rebuild_affected(archive: DataFrame, fact: DailyTable, received_since: datetime) -> set[date]:
+def rebuild_affected(archive: DataFrame, fact: DailyTable, received_since: datetime) -> set[Day]:
     """Recompute every date for which a reading has arrived since then, and return these dates."""
     arrivals = measured(archive).where(F.col("received_at") >= received_since)
     dates = distinct_dates(arrivals, utc_date("measured_at"))
     rebuild_dates(archive, fact, dates)
     return dates
+
+
+def _midnight(day_number: Column) -> Column:
+    return F.timestamp_micros(day_number * DAY)

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantdesk.dates import distinct_dates
 from plantdesk.functions.tickets import has_id
 from plantdesk.operators.tickets import reports, sketches, versions
 from plantdesk.operators.tickets.messages import decode_tickets
 from plantdesk.schemas import DATE, MESSAGE, POSITION_FIELDS, schema
-from plantdesk.sinks.daily_table import DailyTable, distinct_dates
+from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sinks.keyed_table import KeyedTable
 
 DAILY_METRICS = schema(schema(archive_date=DATE), reports.RESULT_SCHEMAS[reports.METRICS])

@@ -33,29 +33,35 @@ METRIC_WINDOW = schema(WINDOW, schema(metric=STRING), FIGURES)
 IOT_FACT = schema(METRIC_WINDOW, data_is_fresh_as_of=TIMESTAMP, data_loaded_at=TIMESTAMP)
 
 # Variants keep the JSON type, which tells the number 7 from the text "7".
-_PAYLOAD = schema(sensor_id=VariantType(), metric=VariantType(), ts=STRING, value=VariantType())
+_PAYLOAD = schema(metric=VariantType(), ts=STRING, value=VariantType())
 
 
-def decode_measurements(messages: DataFrame) -> DataFrame:
-    """Add the ``READING_IDENTITY`` columns and ``is_decodable``. An ill-formed value is null."""
-    parsed = F.col("_parsed")
-    measurement = F.struct(
-        payloads.integer_value(payloads.field(parsed, "sensor_id")).alias("sensor_id"),
+def decode_measurements(messages: DataFrame, *, with_sensor: bool = False) -> DataFrame:
+    """Add the ``MEASUREMENT`` columns and ``is_decodable``. A value of the wrong form is null.
+
+    ``with_sensor`` adds ``sensor_id``, which the parser otherwise skips.
+    """
+    parsed, wanted = F.col("_parsed"), _PAYLOAD
+    values = [
         payloads.string_value(payloads.field(parsed, "metric")).alias("metric"),
         parse_time(payloads.field(parsed, "ts")).alias("measured_at"),
         payloads.number_value(payloads.field(parsed, "value"), READING).alias("reading_value"),
         payloads.is_object(parsed).alias("is_decodable"),
-    )
+    ]
+    if with_sensor:
+        wanted = schema(wanted, sensor_id=VariantType())
+        sensor_id = payloads.integer_value(payloads.field(parsed, "sensor_id"))
+        values.append(sensor_id.alias("sensor_id"))
     return (
-        messages.withColumn("_parsed", once(payloads.parse_object(F.col("msg_value"), _PAYLOAD)))
-        .withColumn("_measurement", once(measurement))
-        .select(*messages.columns, "_measurement.*")
+        messages.withColumn("_parsed", once(payloads.parse_object(F.col("msg_value"), wanted)))
+        .withColumn("_values", once(F.struct(*values)))
+        .select(*messages.columns, "_values.*")
     )
 
 
 def as_readings(messages: DataFrame) -> DataFrame:
     """A ``SENSOR_READING`` per decodable message, complete or not, received when it was sent."""
-    decoded = decode_measurements(messages).where("is_decodable")
+    decoded = decode_measurements(messages, with_sensor=True).where("is_decodable")
     return decoded.withColumnRenamed("msg_timestamp", "received_at").select(*SENSOR_READING.names)
 
 

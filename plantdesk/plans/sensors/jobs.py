@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantdesk.dates import on_dates
 from plantdesk.jobs import sensor_fact
 from plantdesk.learning import baselines
 from plantdesk.operators.sensors.readings import IOT_FACT, iot_fact
 from plantdesk.plans.runs import NIGHTLY_RUN, draining, output_folder
 from plantdesk.schemas import POSITION_FIELDS, SENSOR_READING
-from plantdesk.sinks.daily_table import on_dates
 from plantdesk.sources.tables import read_output, read_table, stream_table
 from plantdesk.streaming import sensors
 from plantdesk.streaming.archive import archive_topic, read_archive

@@ -1,39 +1,26 @@
 """Parquet tables divided by date, of which single dates can be replaced."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantdesk import files
+from plantdesk.dates import Dates, Day, on_dates, to_day
 from plantdesk.sources.tables import no_rows, read_files, read_output
 from plantdesk.workspace import store
 
 log = logging.getLogger(__name__)
 
-Dates = Collection[date | None]
-
 # Spark's folder name for a null partition value.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> set[date | None]:
-    """The dates that occur in ``rows``. The calendar bounds their number, not the row count."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
-
-
-def on_dates(day: Column, dates: Dates) -> Column:
-    """Whether ``day`` is one of ``dates``, among which null counts as a date."""
-    listed = day.isin([each for each in dates if each is not None])
-    return listed | day.isNull() if None in dates else listed
-
-
 @dataclass(frozen=True)
 class DailyTable:
     """A table of aggregates with one folder per date. It has one writer at a time.
@@ -106,23 +93,25 @@ class DailyTable:
         folders = (f"{self.path}/{self.date_column}={day or _NULL_DATE}" for day in dates)
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> set[date | None]:
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> set[Day]:
         """Write one file per date, or several for a large one, and return the dates written.
 
         Rebalancing cuts large dates into pieces. It would also leave all small ones to one task,
         which would spend its time opening files, so the pieces are then dealt out again.
         """
         seen = Observation()
+        # The array keeps a null date, which the set would otherwise leave out.
+        dates = F.collect_set(F.array(F.col(self.date_column).cast("string")))
         (
             rows.select(*self.schema.names)
             .hint("rebalance", self.date_column)
             .withColumn("_piece", F.spark_partition_id())
             .repartition(self.spark.sparkContext.defaultParallelism, self.date_column, "_piece")
             .drop("_piece")
-            .observe(seen, F.collect_set(F.array(self.date_column)).alias("dates"))
+            .observe(seen, dates.alias("dates"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(self.date_column)
             .parquet(self.path)
         )
-        return {day for (day,) in seen.get["dates"]}
+        return {to_day(text) for (text,) in seen.get["dates"]}

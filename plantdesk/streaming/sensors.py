@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantdesk.functions.times import MINUTE, micros_between, utc_date
+from plantdesk.functions.times import MINUTE, micros_between, shifted, utc_date, window_start
 from plantdesk.operators.generic.copies import thin_out_copies
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.ranking import last_per_key
@@ -121,13 +121,17 @@ def append_closed_windows(
     is_timely = (delay >= 0) & (delay < allowance)
     complete = attributed(readings)
     timely = complete.where(is_timely).select(*READING_IDENTITY)
+    # Spark's watermark begins in 1970, and would drop the readings of a gateway that was reset.
+    event_time = F.greatest("measured_at", F.timestamp_seconds(F.lit(1)))
     closed = (
         thin_out_copies(timely, READING_IDENTITY)
-        .withWatermark("measured_at", f"{allowance} microseconds")
+        .withColumn("event_time", event_time)
+        .withWatermark("event_time", f"{allowance} microseconds")
         .dropDuplicates()
-        .groupBy(F.window("measured_at", f"{FACT_WINDOW} microseconds"), "metric")
+        .withColumn("window_start", window_start("measured_at", FACT_WINDOW))
+        .groupBy(F.window("event_time", f"{FACT_WINDOW} microseconds"), "window_start", "metric")
         .agg(*figures())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumn("window_end", shifted("window_start", FACT_WINDOW))
     )
     runner.append(closed.select(*METRIC_WINDOW.names), "closed-windows", path)
     runner.append(complete.where(~is_timely), "untimely", untimely_path)

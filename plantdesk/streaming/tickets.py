@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantdesk.dates import date_literal
 from plantdesk.functions.times import utc_date
 from plantdesk.operators.generic.copies import thin_out_copies
 from plantdesk.operators.generic.joins import lookup
@@ -114,8 +115,8 @@ def watch_for_surges(runner: StreamRunner, messages: DataFrame, alerts: DailyTab
         affected = _with_adjacent(slot_counts.add(surges.urgent_slot_counts(batch), batch_id))
         if affected:
             standing = surges.surge_alerts(slot_counts.read(_with_adjacent(affected)))
-            dated = standing.withColumn("alert_date", utc_date("window_start"))
-            alerts.replace_dates(affected, dated)
+            alert_date = F.greatest(utc_date("window_start"), date_literal(date.min))
+            alerts.replace_dates(affected, standing.withColumn("alert_date", alert_date))
 
     runner.for_each_batch(messages, "surges", handle, [slot_counts.path])
 

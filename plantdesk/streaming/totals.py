@@ -5,15 +5,15 @@ the result table instead, and a batch reads and rewrites only the dates that it
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantdesk.dates import Dates, Day, distinct_dates
 from plantdesk.operators.generic.joins import join_groups
 from plantdesk.schemas import LONG, schema
-from plantdesk.sinks.daily_table import DailyTable, Dates, distinct_dates
+from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.workspace import cached
 
 
@@ -45,7 +45,7 @@ class RunningTotals:
         """The rows of ``dates`` to which the batch was the last to add."""
         return self._table.read(dates).where(F.col("batch_id") == batch_id).select(*self._columns)
 
-    def add(self, batch_totals: DataFrame, batch_id: int) -> set[date]:
+    def add(self, batch_totals: DataFrame, batch_id: int) -> set[Day]:
         """Add a batch's own totals to the table, and return the dates that they touch."""
         numbered = batch_totals.select(*self._columns, F.lit(batch_id).cast(LONG).alias("batch_id"))
 

@@ -4,13 +4,17 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.jobs import sensor_compaction, sensor_fact
 from plantdesk.learning.baselines import anomalies, learn_baselines
 from plantdesk.operators.sensors.monitoring import outages
+from plantdesk.operators.sensors.readings import window_figures
 from plantdesk.schemas import SENSOR, SENSOR_READING
 from plantdesk.sources.tables import read_files
+from plantdesk.streaming.sensors import site_metrics_table
+from plantdesk.workspace import store
 from tests.building import add_file, at, data_files, frame, november, reading
 from tests.comparing import assert_same, rows_of
 
@@ -37,6 +41,27 @@ def test_a_late_reading_rebuilds_its_own_day_and_no_other(spark, out):
     assert data_files(f"{out}/reading_date={november(2)}") == untouched
 
 
+def test_dates_from_wildly_wrong_clocks_are_kept_like_any_other(spark, out):
+    days = ["-0044-03-15", "0001-01-01", "1582-10-10", "+57810-06-01"]
+    measured_at = F.explode(F.lit([f"{day}T12:00:00Z" for day in days]).cast("array<timestamp>"))
+    readings = frame(spark, SENSOR_READING, [reading("10:00")])
+    archive = store(readings.withColumn("measured_at", measured_at), f"{out}/archive")
+
+    fact, totals = sensor_fact.fact_table(spark, f"{out}/f"), site_metrics_table(spark, f"{out}/t")
+    for batch_id in (0, 1):
+        sensor_fact.rebuild_affected(archive, fact, at("10:00"))
+        totals.add(window_figures(archive).withColumn("site", F.lit("North")), batch_id)
+    sensor_compaction.compact(spark, f"{out}/archive", f"{out}/copy", received_since=at("10:00"))
+
+    def counts(table, name: str) -> dict[str, int]:
+        return dict(rows_of(table.select(F.col("reading_date").cast("string"), name)))
+
+    copy = sensor_compaction.describe_copy(spark, f"{out}/copy")
+    assert counts(fact.read(), "reading_count") == dict.fromkeys(days, 1)
+    assert counts(totals.read(), "reading_count") == dict.fromkeys(days, 2)
+    assert counts(copy, "row_count") == dict.fromkeys(days, 1)
+
+
 @pytest.fixture
 def small_files(out) -> str:
     """An archive in which identical copies of one reading make up nearly all rows."""
