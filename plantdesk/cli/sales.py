@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from plantdesk import files
 from plantdesk.cli import shared
 from plantdesk.cli.options import Arguments, OneOf, Option, command
 from plantdesk.cli.shared import CLOCK, INTERVAL, JDBC_LOGIN, JDBC_URL, OUTPUT, STREAMING
@@ -93,7 +92,7 @@ def update_sales(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the dates of a sales fact that order changes touch. The first run builds it whole."""
     archive = SalesArchive.read(spark, args.archive)
     fact = sales_fact.daily_fact_table(spark, args.output)
-    if files.children(spark, fact.path):
+    if fact.is_built():
         sales_fact.update_touched_dates(archive, fact, args.changes, args.since)
     else:
         fact.overwrite(archive.current_fact())

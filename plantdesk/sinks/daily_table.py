@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # Spark's folder name for a null partition value.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+_BUILT = "_BUILT"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
@@ -46,6 +47,11 @@ class DailyTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, "static")
+        files.mark(self.spark, self.path, _BUILT)
+
+    def is_built(self) -> bool:
+        """Whether an ``overwrite`` has run to its end, so that no date is missing."""
+        return files.exists(self.spark, f"{self.path}/{_BUILT}")
 
     def replace_dates(self, dates: Dates, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, the content of ``dates``.

@@ -8,6 +8,8 @@ from plantdesk.cli import shared
 from plantdesk.cli.main import COMMANDS, parse
 from plantdesk.cli.options import UsageError
 from plantdesk.jobs.order_archive import ORDER_TABLES
+from plantdesk.jobs.sales_fact import SalesArchive, daily_fact_table
+from plantdesk.operators.sales.facts import SALES_FACT
 from plantdesk.plans.catalogue import expected_sql, named_queries
 from plantdesk.schemas import MESSAGE, SENSOR_READING, TICKET
 from plantdesk.sources.database import Database
@@ -118,6 +120,16 @@ def test_orders_travel_from_the_database_into_the_warehouse(spark, out, odd_dir,
     assert_same(loaded.withColumn("revenue", loaded.revenue.cast("decimal(38,4)")), expected)
 
 
+def test_a_half_built_sales_fact_is_built_anew_and_only_then_updated(spark, out, odd_dir, run):
+    add_file(f"{out}/fact/sale_date=1990-01-01", SALES_FACT, [{}])
+    for _ in range(2):
+        run(f"update-sales --archive {odd_dir} --output {out}/fact --changes {out}/changes")
+
+    fact = daily_fact_table(spark, f"{out}/fact")
+    assert_same(fact.read(), SalesArchive.read(spark, odd_dir).current_fact())
+    assert spark.read.parquet(f"{out}/changes").isEmpty()
+
+
 def test_a_named_query_is_written_where_asked(spark, out, odd_dir, run):
     run(f"query --name ticket_metrics --data {odd_dir} --output {out}/metrics")
     assert rows_of(spark.read.parquet(f"{out}/metrics"), "total_tickets") == [(440,)]
