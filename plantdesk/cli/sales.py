@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from plantdesk.cli import shared
 from plantdesk.cli.options import Arguments, OneOf, Option, command
-from plantdesk.cli.shared import CLOCK, INTERVAL, JDBC_LOGIN, JDBC_URL, OUTPUT, STREAMING
+from plantdesk.cli.shared import CLOCK, FOLD, INTERVAL, JDBC_LOGIN, JDBC_URL, OUTPUT, STREAMING
 from plantdesk.jobs import order_archive, order_table, sales_fact
 from plantdesk.jobs.sales_fact import SalesArchive
 from plantdesk.operators.sales.facts import SALES_FACT
@@ -47,12 +47,14 @@ def land_deltas(spark: SparkSession, args: Arguments) -> None:
     order_archive.land_deltas(read_files(spark, args.deltas, ORDER_DELTA), args.archive)
 
 
-@command(ORDERS, DELTAS, OUTPUT)
+@command(ORDERS, DELTAS, OUTPUT, FOLD)
 def merge_orders(spark: SparkSession, args: Arguments) -> None:
     """Merge order changes into the current order table, creating it from the initial load."""
     table = order_table.order_table(spark, args.output)
     order_table.load_initial_orders(read_files(spark, args.orders, ORDER), table)
     order_table.merge_deltas(read_files(spark, args.deltas, ORDER_DELTA), table)
+    if args.fold:
+        table.fold()
 
 
 @command(ORDERS, DELTAS, OUTPUT, *STREAMING, INTERVAL)

@@ -27,6 +27,7 @@ TICKETS = Option("tickets", "a Parquet table of stored tickets", required=True)
 READINGS = Option("readings", "the Parquet archive of sensor readings", required=True)
 OUTPUT = Option("output", "the folder to write", required=True)
 CLOCK = Option("clock", "the time that the run takes for now, in ISO 8601", instant)
+FOLD = Option("fold", "end with a new snapshot, which makes reading cheap", switch, False)
 
 STREAMING = (
     Option("progress", "the folder in which progress is saved for a restart", required=True),

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from plantdesk.cli import shared
 from plantdesk.cli.options import Arguments, OneOf, Option, UsageError, command, switch
-from plantdesk.cli.shared import CLOCK, INTERVAL, OUTPUT, STREAMING, TICKETS
+from plantdesk.cli.shared import CLOCK, FOLD, INTERVAL, OUTPUT, STREAMING, TICKETS
 from plantdesk.jobs import ticket_catch_up, ticket_intake, ticket_refresh, ticket_tables
 from plantdesk.operators.tickets.messages import latest_messages
 from plantdesk.operators.tickets.reports import RESULT_SCHEMAS
@@ -115,13 +115,17 @@ def catch_up_tickets(spark: SparkSession, args: Arguments) -> None:
     )
 
 
-@command(*TOPIC, STORED, OUTPUT, Option("side", "the folder for rows without id", required=True))
+@command(
+    *TOPIC, STORED, OUTPUT, Option("side", "the folder for rows without id", required=True), FOLD
+)
 def upsert_tickets(spark: SparkSession, args: Arguments) -> None:
     """Merge the topic into a table with one record per ticket id."""
     table = ticket_tables.ticket_table(spark, args.output)
     if args.tickets:
         ticket_tables.load_records(read_files(spark, args.tickets, TICKET), table, args.side)
     ticket_tables.upsert_messages(shared.topic(args).read(spark), table, args.side)
+    if args.fold:
+        table.fold()
 
 
 @command(*TOPIC, OUTPUT, *STREAMING, INTERVAL.with_default(archive.ARCHIVE_INTERVAL_SECONDS))

@@ -49,7 +49,7 @@ class KeyedTable:
         current = self._current()
         if current is None:
             return no_rows(self.spark, self.schema)
-        snapshot, changes = self._parts(current)
+        snapshot, changes = self._snapshot(current), self._changes(current)
         rows = read_files(self.spark, snapshot, self.schema)
         if not files.exists(self.spark, changes):
             return rows
@@ -61,13 +61,19 @@ class KeyedTable:
         if current is None:
             self._write_snapshot(self._resolved(rows), 0)
             return
-        snapshot, changes = self._parts(current)
+        snapshot, changes = self._snapshot(current), self._changes(current)
         rows.select(*self.schema.names).write.mode("append").parquet(changes)
         stored, pending = files.size(self.spark, snapshot), files.size(self.spark, changes)
         if (
             pending.bytes >= stored.bytes * REWRITE_SHARE
             or pending.files >= stored.files + REWRITE_EXTRA_FILES
         ):
+            self.fold()
+
+    def fold(self) -> None:
+        """Fold any pending changes into a new snapshot, which is then read without a shuffle."""
+        current = self._current()
+        if current and files.exists(self.spark, self._changes(current)):
             self._write_snapshot(self.read(), int(current.partition("-")[0]) + 1)
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
@@ -76,8 +82,11 @@ class KeyedTable:
     def _current(self) -> str | None:
         return max(files.marked_children(self.spark, self.path, _COMPLETE), default=None)
 
-    def _parts(self, name: str) -> tuple[str, str]:
-        return f"{self.path}/{name}/snapshot", f"{self.path}/{name}/changes"
+    def _snapshot(self, name: str) -> str:
+        return f"{self.path}/{name}/snapshot"
+
+    def _changes(self, name: str) -> str:
+        return f"{self.path}/{name}/changes"
 
     def _write_snapshot(self, rows: DataFrame, number: int) -> None:
         folder = files.OwnFolder(self.spark, self.path, f"{number:010d}")

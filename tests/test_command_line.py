@@ -199,6 +199,7 @@ def test_saved_baselines_flag_later_readings(spark, out, run):
         "rebuild-sensor-fact {readings} --dates 2025-11-03,2025-11-04",
         "compact-readings {readings}",
         "merge-orders {orders}",
+        "merge-orders {orders} --fold",
         "stream-orders {orders} {drain}",
         "rebuild-sales --archive {odd} --as-of 2025-11-24T02:30",
         "update-sales --archive {odd} --changes {out}/changes",

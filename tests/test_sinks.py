@@ -17,7 +17,7 @@ from plantdesk.sinks.warehouse import WarehouseTable
 from plantdesk.sources.database import Database
 from plantdesk.streaming.totals import RunningTotals
 from tests.building import data_files, frame, november
-from tests.comparing import rows_of
+from tests.comparing import assert_same, rows_of
 from tests.failing import Crash, crashing
 
 DAILY = schema(day=DATE, amount=LONG)
@@ -78,7 +78,7 @@ def keyed(spark, out) -> KeyedTable:
     return KeyedTable(spark, out, VERSIONED, newest)
 
 
-def test_a_small_change_leaves_a_large_snapshot_alone(spark, out, keyed):
+def test_a_small_change_leaves_a_large_snapshot_alone_until_it_is_folded(spark, out, keyed):
     keyed.merge(spark.range(20_000).select(F.col("id").alias("key"), F.col("id").alias("version")))
     snapshot = data_files(out)
 
@@ -87,6 +87,12 @@ def test_a_small_change_leaves_a_large_snapshot_alone(spark, out, keyed):
     assert snapshot.items() < data_files(out).items() and len(files.children(spark, out)) == 1
     assert rows_of(keyed.read().where("key < 2")) == [(-1, 0), (0, 9), (1, 1)]
 
+    for _ in range(2):
+        keyed.fold()
+    _, newest = files.children(spark, out)
+    assert_same(spark.read.parquet(f"{out}/{newest}/snapshot"), keyed.read())
+    assert rows_of(keyed.read().where("key < 2")) == [(-1, 0), (0, 9), (1, 1)]
+
 
 def test_a_run_removes_only_its_own_outdated_snapshots(spark, out, keyed):
     KeyedTable(spark, out, VERSIONED, lambda rows: rows).merge(frame(spark, VERSIONED, [(1, 0)]))
