@@ -65,7 +65,9 @@ class TicketClassifier(ABC):
         """
         is_example = self._is_labelled() & (created_time() < cutoff)
         self.train(tickets.where(is_example))
-        scored = store(self.score(tickets.where(fails(is_example))), output_path)
+        # Recent tickets lie together in a few files, whose tasks would do all the scoring.
+        others = tickets.where(fails(is_example)).hint("rebalance", "created_at")
+        scored = store(self.score(others), output_path)
         print(f"held-out {self.quality_name}: {self.quality(scored)}")
         return scored
 
