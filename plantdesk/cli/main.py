@@ -5,7 +5,11 @@ import logging
 import os
 import sys
 from collections.abc import Mapping, Sequence
+from itertools import product
 
+from pyspark.sql import SparkSession
+
+from plantdesk import files
 from plantdesk.cli import models, queries, sales, sensors, tickets
 from plantdesk.cli.options import ENVIRONMENT_PREFIX, Arguments, Command, UsageError
 from plantdesk.session import build_session
@@ -17,6 +21,11 @@ COMMANDS = {
     if isinstance(member, Command)
 }
 
+# The options that name folders which a job may overwrite, and those that name its source data.
+_OVERWRITTEN = {"output", "rejects", "quarantine", "changes", "model"}
+_KEPT = {"archive", "data", "messages", "tickets", "readings", "orders", "deltas"}
+_KEPT |= {"accounts", "registry", "commits", "baselines"}
+
 
 def parse(argv: Sequence[str] | None, environment: Mapping[str, str]) -> tuple[Command, Arguments]:
     epilog = f"Any --some-flag can also be set as {ENVIRONMENT_PREFIX}SOME_FLAG in the environment."
@@ -41,12 +50,21 @@ def parse(argv: Sequence[str] | None, environment: Mapping[str, str]) -> tuple[C
         subparsers.choices[command.name].error(str(error))
 
 
+def execute(spark: SparkSession, command: Command, args: Arguments) -> None:
+    """Run the command, unless a folder that it overwrites holds one that it must not lose."""
+    given = {name: value for name, value in vars(args).items() if value}
+    for written, kept in product(_OVERWRITTEN & given.keys(), _KEPT & given.keys()):
+        if files.contains(spark, given[written], given[kept]):
+            raise UsageError(f"--{written} must not hold the folder of --{kept}")
+    command.action(spark, args)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     command, args = parse(argv, os.environ)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("plantdesk").setLevel(args.log_level)
     with build_session(f"plantdesk {command.name}", web_ui=args.spark_ui) as spark:
         try:
-            command.action(spark, args)
+            execute(spark, command, args)
         except UsageError as error:
             sys.exit(f"plantdesk {command.name}: error: {error}")

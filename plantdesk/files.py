@@ -22,15 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same folder, or one lies inside the other."""
+def contains(spark: SparkSession, outer: str, inner: str) -> bool:
+    """Whether ``inner`` is the folder ``outer`` or lies inside it, however either is spelt."""
 
     def qualified(path: str) -> str:
         file_system, location = _locate(spark, path)
         return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    outer, inner = sorted((qualified(first), qualified(second)), key=len)
-    return inner.startswith(outer)
+    return qualified(inner).startswith(qualified(outer))
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    return contains(spark, first, second) or contains(spark, second, first)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:

@@ -1,11 +1,15 @@
 """Options, and the commands chained the way an operator would run them."""
 
+import os
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from plantdesk.cli import shared
-from plantdesk.cli.main import COMMANDS, parse
+from plantdesk.cli.main import COMMANDS, execute, parse
 from plantdesk.cli.options import UsageError
 from plantdesk.jobs.order_archive import ORDER_TABLES
 from plantdesk.jobs.sales_fact import SalesArchive, daily_fact_table
@@ -15,15 +19,14 @@ from plantdesk.schemas import MESSAGE, SENSOR_READING, TICKET
 from plantdesk.sources.database import Database
 from plantdesk.sources.tables import read_table, table_path
 from plantdesk.streaming.sensors import status_table
-from tests.building import add_file, at, messages, reading, ticket
+from tests.building import add_file, at, data_files, messages, reading, ticket
 from tests.comparing import assert_same, rows_of, run_sql
 
 
 @pytest.fixture
 def run(spark):
     def run_command(line: str) -> None:
-        command, args = parse(line.split(), {})
-        command.action(spark, args)
+        execute(spark, *parse(line.split(), {}))
 
     return run_command
 
@@ -90,6 +93,23 @@ def test_every_command_explains_itself(name, capsys):
     assert COMMANDS[name].action.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_program_prints_its_reports_and_tells_failure_by_its_exit_code(out):
+    def refresh(topic: str) -> subprocess.CompletedProcess:
+        return subprocess.run(
+            [sys.executable, "-m", "plantdesk", "refresh-tickets", "--output", f"{out}/results"],
+            env=os.environ | {"PLANTDESK_MESSAGES": topic},
+            cwd=Path(__file__).resolve().parents[1],
+            capture_output=True,
+            text=True,
+            timeout=300,
+        )
+
+    done = refresh(add_file(f"{out}/topic", MESSAGE, messages(ticket())))
+    assert done.returncode == 0 and "unique_clients" in done.stdout
+    failed = refresh(f"{out}/missing")
+    assert failed.returncode != 0 and "PATH_NOT_FOUND" in failed.stderr
+
+
 def test_generated_tickets_travel_through_the_topic_into_reports(spark, out, run):
     topic = f"--messages {out}/topic"
     run(f"publish-tickets --generate 40 {topic} --rejects {out}/rejects")
@@ -120,6 +140,21 @@ def test_orders_travel_from_the_database_into_the_warehouse(spark, out, odd_dir,
     assert_same(loaded.withColumn("revenue", loaded.revenue.cast("decimal(38,4)")), expected)
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "load-sales --archive {out}/raw --output {out}",
+        "validate-tickets --tickets {out}/raw --output file:{out}/raw/",
+        "publish-tickets --tickets {out}/raw --messages {out}-topic --rejects {out}/raw/..",
+    ],
+)
+def test_a_command_refuses_to_overwrite_its_source(out, run, line):
+    stored = data_files(add_file(f"{out}/raw", TICKET, [ticket()]))
+    with pytest.raises(UsageError, match="must not hold"):
+        run(line.format(out=out))
+    assert data_files(f"{out}/raw") == stored
+
+
 def test_a_half_built_sales_fact_is_built_anew_and_only_then_updated(spark, out, odd_dir, run):
     add_file(f"{out}/fact/sale_date=1990-01-01", SALES_FACT, [{}])
     for _ in range(2):
