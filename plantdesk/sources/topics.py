@@ -4,6 +4,7 @@ Both kinds give the columns of ``schemas.MESSAGE``, so a job does not care which
 """
 
 import json
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -110,12 +111,15 @@ class FolderTopic:
         return stream_files(spark, self.path, MESSAGE, self.files_per_batch)
 
     def publish(self, payloads: DataFrame, send_id: str | None = None) -> None:
-        """Each task feeds its own partition, at offsets above those of all earlier sends."""
+        """Each task feeds its own partition, at offsets above those of all earlier sends.
+
+        They start at the clock's count of nanoseconds, which no task's rows can overtake.
+        """
         spark = payloads.sparkSession
         folder = f"{self.path}/send={send_id or uuid.uuid4()}"
         if files.exists(spark, f"{folder}/{self._SENT}"):
             return
-        first_offset = len(files.marked_children(spark, self.path, self._SENT)) << self._ROW_BITS
+        first_offset = time.time_ns()
         row_in_task = F.monotonically_increasing_id() % (1 << self._ROW_BITS)
         messages = payloads.select(
             (first_offset + row_in_task).alias("msg_offset"),
