@@ -155,7 +155,7 @@ def approx_ticket_distincts(
 ) -> DataFrame:
     """Distinct clients and tickets per day, week and overall, from stored daily sketches.
 
-    Estimates are usually within 1%. Someone who writes on several days counts once in the week.
+    Estimates are usually within 2%. Someone who writes on several days counts once in the week.
     """
     daily = sketches.daily_sketches(read_table(spark, data_dir, "ticket_messages"))
     return sketches.distinct_estimates(store(daily, f"{output_folder(spark, output)}/sketches"))

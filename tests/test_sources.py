@@ -8,10 +8,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from plantdesk.operators.tickets.messages import decode_tickets, encode_tickets
 from plantdesk.operators.tickets.quality import with_violations
 from plantdesk.schemas import MESSAGE, POSITION_FIELDS, TICKET
+from plantdesk.session import settings
 from plantdesk.sources import generator
 from plantdesk.sources.tables import read_output, read_table
 from plantdesk.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
@@ -72,6 +75,29 @@ def test_broker_records_become_stored_messages(spark):
     assert_same(from_kafka_records(records), frame(spark, MESSAGE, [message(2**40, {}, 2)]))
 
 
+def test_a_broker_topic_is_written_and_read_through_the_connector(spark, out, monkeypatch):
+    """A Parquet folder with the connector's columns stands in for connector and broker."""
+    for builder in (DataFrameReader, DataFrameWriter, DataStreamReader):
+
+        def stand_in(self, name: str, choose=builder.format):
+            return choose(self, "parquet" if name == "kafka" else name)
+
+        monkeypatch.setattr(builder, "format", stand_in)
+
+    tickets = frame(spark, TICKET, [ticket(0), ticket(1)]).coalesce(1)
+    KafkaTopic("broker:9092", options={"path": f"{out}/sent"}).publish(encode_tickets(tickets))
+    sent = spark.read.parquet(f"{out}/sent")
+    assert sent.dtypes == [("value", "binary")]
+
+    position = ["'t' topic", "0 partition", "monotonically_increasing_id() offset"]
+    envelope = ["binary(null) key", "now() timestamp", "0 timestampType"]
+    sent.selectExpr("value", *position, *envelope).write.parquet(f"{out}/log")
+    topic = KafkaTopic("broker:9092", options={"path": f"{out}/log"})
+    assert rows_of(decode_tickets(topic.read(spark, {0: 1})), "ticket_id") == [(ticket_id(1),)]
+    with settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
+        assert topic.stream(spark).isStreaming and topic.stream(spark).schema == MESSAGE
+
+
 def test_generated_tickets_are_valid_unique_and_evenly_drawn(spark):
     tickets = with_violations(generator.generate_tickets(spark, 8000, 1, at("10:00"))).collect()
     assert {row.violations for row in tickets} == {""}
