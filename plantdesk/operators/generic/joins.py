@@ -1,14 +1,17 @@
 """Joins that tolerate hot keys and null keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has half the rows of an average task, and at least this many.
+MIN_HOT_ROWS = 500
 # Only this many of the most frequent keys are salted. Any other has under 0.2% of the rows.
 MAX_HOT_KEYS = 500
-# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
-SALTS_PER_PARTITION = 16
+# Salts are hashed to tasks, so it takes many per task to fill them evenly.
+SALTS_PER_TASK = 48
 
 
 def lookup(
@@ -17,17 +20,22 @@ def lookup(
     """Join many ``facts`` to a ``table`` with one row per key; ``how`` is left or inner.
 
     The table is broadcast if it is within the session's broadcast threshold. Beyond that, one pass
-    over the key column finds the hot keys, and only those are salted, so that the table is not
-    multiplied as a whole. A stream allows no such pass and is left to adaptive skew handling.
+    over the keys finds the hot ones, and only those are salted, each according to its share. The
+    table so grows by some ``SALTS_PER_TASK`` rows per shuffle partition at most. A stream allows
+    no such pass and is left to adaptive skew handling.
 
     Salting looks at whole rows, so give ``facts`` only the columns that are needed.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    if facts.isStreaming:
+    # Equal keys must hash alike on both sides, even if one has a wider type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    salts = {} if facts.isStreaming else _salts_per_hot_key(facts, key_hash)
+    if not salts:
         return facts.join(table, keys, how)
-    return _salted_join(facts, table, keys, how)
+    salted, copies = _salt(facts, table, key_hash, salts)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -36,22 +44,33 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key = F.col(keys[0])
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    worth_salting = facts.groupBy(key).count().where(F.col("count") >= 4 * salts)
-    hot_keys = [row[0] for row in worth_salting.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    if not hot_keys:
-        return facts.join(table, keys, how)
-
-    is_hot = key.isNull() | key.isin(hot_keys)
+def _salts_per_hot_key(facts: DataFrame, key_hash: Column) -> dict[int, int]:
+    # A hash is never null, so the rollup's null is the total, which sorts among the first.
+    counts = facts.select(key_hash.alias("key")).rollup("key").count()
+    rows = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    per_task = rows.pop(None, 0) / int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        key: math.ceil(count / per_task * SALTS_PER_TASK)
+        for key, count in rows.items()
+        if count >= max(per_task / 2, MIN_HOT_ROWS)
+    }
+
+
+def _salt(
+    facts: DataFrame, table: DataFrame, key_hash: Column, salts: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one ``_salt`` of its key, and the table a row for every salt."""
+    is_hot = key_hash.isin(list(salts))
+    per_key = F.create_map(*(F.lit(number) for entry in salts.items() for number in entry))
+    salt_count = F.when(is_hot, per_key[key_hash]).otherwise(1)
     # Hot rows take the salts in turn. Ordering them first makes a retried task deal out the same.
-    in_fixed_order = facts.sortWithinPartitions(F.when(is_hot, F.xxhash64(*facts.columns)))
-    turn = F.monotonically_increasing_id() + F.xxhash64(F.spark_partition_id()) % salts
-    salted = in_fixed_order.withColumn("_salt", F.when(is_hot, F.pmod(turn, salts)).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
+    in_fixed_order = facts.sortWithinPartitions(F.when(is_hot, row_hash))
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    return (
+        in_fixed_order.withColumn("_salt", F.pmod(turn, salt_count)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))),
+    )
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

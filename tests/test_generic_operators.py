@@ -52,6 +52,21 @@ def test_a_salted_lookup_spreads_identical_rows_of_a_hot_key(spark):
     assert per_task.total() == 24_000 and max(per_task.values()) < 24_000 / 6
 
 
+def test_evenly_spread_keys_are_not_salted_however_many_rows_they_have(spark):
+    facts = spark.range(100_000).select((F.col("id") % 100).alias("id"))
+    assert lookup(facts, spark.range(100), "id").sameSemantics(
+        facts.join(spark.range(100), ["id"], "left")
+    )
+
+
+def test_a_salted_lookup_takes_several_keys_and_keys_of_another_width(spark):
+    facts = spark.range(3000).selectExpr("int(id % 2) AS number", "'a' AS kind", "id")
+    rows = [(0, "a", "even"), (0, "b", "other"), (2**32 + 1, "a", "too wide"), (None, "a", "null")]
+    table = frame(spark, schema(number=LONG, kind=STRING, name=STRING), rows)
+    keys = ["number", "kind"]
+    assert_same(lookup(facts, table, keys), facts.join(table, keys, "left"))
+
+
 def test_null_grouping_keys_match_each_other(spark):
     left = frame(spark, KEYED, [(None, 1), ("", 2)])
     right = frame(spark, schema(key=STRING, other=LONG), [(None, 10), ("x", 30)])
