@@ -55,7 +55,7 @@ class StreamRunner:
         self._handling: list[StreamingQuery] = []
         self._stop_requested = threading.Event()
         self._batch_declined = threading.Event()
-        self._last_logged: dict[str, int] = {}
+        self._logged_until: dict[str, str] = {}
 
     def append(
         self, stream: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
@@ -139,10 +139,17 @@ class StreamRunner:
             self._log_progress(query)
 
     def _log_progress(self, query: StreamingQuery) -> None:
-        batch = query.lastProgress if log.isEnabledFor(logging.INFO) else None
-        if batch and batch.numInputRows and self._last_logged.get(query.id) != batch.batchId:
-            self._last_logged[query.id] = batch.batchId
-            log.info("Batch %d is done after %.1f s", batch.batchId, batch.batchDuration / 1000)
+        """Log the batches since the last call. Their reports are dated in ISO 8601."""
+        logged_until = self._logged_until.get(query.id, "")
+        latest = query.lastProgress
+        if latest is None or latest.timestamp == logged_until:
+            return
+        for batch in query.recentProgress:
+            self._logged_until[query.id] = batch.timestamp
+            if batch.timestamp > logged_until and batch.numInputRows:
+                log.info("Batch %d is done after %.1f s", batch.batchId, batch.batchDuration / 1000)
+                if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    log.warning("Batch %d lost %d rows that came out of order", batch.batchId, late)
 
     def _stop_all(self) -> None:
         for query in self._appending + self._handling:
