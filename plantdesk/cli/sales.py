@@ -25,15 +25,16 @@ FACT_TARGET = (
 )
 
 
-def table_list(text: str) -> dict[str, str]:
-    return dict(entry.split(":") for entry in text.split(","))
+def table_list(text: str) -> dict[str, str | None]:
+    entries = (entry.partition(":") for entry in text.split(","))
+    return {table: column or None for table, _, column in entries}
 
 
 @command(
     JDBC_URL,
     *JDBC_LOGIN,
     ARCHIVE,
-    Option("tables", "table:key_column,... to copy instead of the two order tables", table_list),
+    Option("tables", "table[:number_column],... to copy instead of the order tables", table_list),
 )
 def extract_orders(spark: SparkSession, args: Arguments) -> None:
     """Copy the order tables from the business database into the raw archive."""

@@ -16,6 +16,7 @@ from plantdesk.streaming import sensors
 from plantdesk.vocabulary import SENSOR_TOPIC
 
 TOPIC = shared.topic_options(SENSOR_TOPIC)
+ARCHIVE = Option("archive", "the folder of the raw archive", required=True)
 REGISTRY = Option("registry", "the Parquet table of installed sensors", required=True)
 SINCE = Option("since", "only the dates affected by readings received since then", shared.instant)
 
@@ -26,7 +27,7 @@ def date_list(text: str) -> list[date]:
 
 @command(
     *TOPIC,
-    Option("archive", "the folder of the raw archive", required=True),
+    ARCHIVE,
     OneOf(OUTPUT.with_default(None), JDBC_URL.with_default(None)),
     Option("table", "the fact's table in the database", default="fact_iot_metrics"),
     *JDBC_LOGIN,
@@ -44,6 +45,12 @@ def stream_sensors(spark: SparkSession, args: Arguments) -> None:
         sensors.archive_and_aggregate(runner, messages, args.archive, fact, warehouse)
 
 
+@command(ARCHIVE, OUTPUT)
+def recover_iot_fact(spark: SparkSession, args: Arguments) -> None:
+    """Recompute the fact folder of stream-sensors from its archive, while the stream is stopped."""
+    sensors.recover_iot_fact(spark, args.archive, sensors.iot_fact_table(spark, args.output))
+
+
 @command(*TOPIC, OUTPUT, *STREAMING, INTERVAL)
 def land_readings(spark: SparkSession, args: Arguments) -> None:
     """Decode the sensor topic into the archive of readings, which the other sensor jobs read."""

@@ -26,7 +26,8 @@ from plantdesk.schemas import DATE, LONG, READING, STRING, TIMESTAMP, schema
 from plantdesk.sinks.batches import append_batch
 from plantdesk.sinks.keyed_table import KeyedTable
 from plantdesk.sinks.warehouse import WarehouseTable
-from plantdesk.streaming.archive import with_archive_date
+from plantdesk.sources.tables import read_files
+from plantdesk.streaming.archive import ARCHIVED_MESSAGE, with_archive_date
 from plantdesk.streaming.runner import StreamRunner
 from plantdesk.streaming.totals import RunningTotals
 from plantdesk.workspace import cached
@@ -75,6 +76,16 @@ def archive_and_aggregate(
     runner.for_each_batch(messages, "fan-out", handle, [archive_path, fact.path])
 
 
+def recover_iot_fact(spark: SparkSession, archive_path: str, fact: RunningTotals) -> None:
+    """Recompute the fact from what ``archive_and_aggregate`` archived, while that is stopped.
+
+    The stream can then go on from its saved progress.
+    """
+    archive = read_files(spark, archive_path, schema(ARCHIVED_MESSAGE, batch_id=LONG))
+    (last_batch,) = archive.agg(F.max("batch_id")).first()
+    fact.restore(iot_fact(archive, F.current_timestamp()), last_batch)
+
+
 def land_readings(runner: StreamRunner, messages: DataFrame, path: str) -> None:
     """Append the sensor topic to a table of typed readings, divided by their date of arrival."""
     readings = as_readings(messages).withColumn("arrival_date", utc_date("received_at"))

@@ -45,9 +45,13 @@ class RunningTotals:
         """The rows of ``dates`` to which the batch was the last to add."""
         return self._table.read(dates).where(F.col("batch_id") == batch_id).select(*self._columns)
 
+    def restore(self, totals: DataFrame, batch_id: int) -> None:
+        """Make the table hold ``totals``, which cover all batches up to ``batch_id``."""
+        self._table.overwrite(self._numbered(totals, batch_id))
+
     def add(self, batch_totals: DataFrame, batch_id: int) -> set[Day]:
         """Add a batch's own totals to the table, and return the dates that they touch."""
-        numbered = batch_totals.select(*self._columns, F.lit(batch_id).cast(LONG).alias("batch_id"))
+        numbered = self._numbered(batch_totals, batch_id)
 
         def with_batch(stored: DataFrame) -> DataFrame:
             reached = stored.where(F.col("batch_id") >= batch_id).select(*self._keys)
@@ -60,3 +64,6 @@ class RunningTotals:
             if dates:
                 self._table.revise_dates(dates, with_batch)
         return dates
+
+    def _numbered(self, totals: DataFrame, batch_id: int) -> DataFrame:
+        return totals.select(*self._columns, F.lit(batch_id).cast(LONG).alias("batch_id"))

@@ -1,7 +1,6 @@
 """Options, and the commands chained the way an operator would run them."""
 
 import os
-import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -127,11 +126,11 @@ def test_generated_tickets_travel_through_the_topic_into_reports(spark, out, run
 
 def test_orders_travel_from_the_database_into_the_warehouse(spark, out, odd_dir, run):
     database = Database.in_process(spark)
-    for name in ORDER_TABLES:
+    for name in [*ORDER_TABLES, "crm_accounts"]:
         database.create(name, read_table(spark, odd_dir, name))
-    shutil.copytree(table_path(odd_dir, "crm_accounts"), table_path(out, "crm_accounts"))
 
     run(f"extract-orders --jdbc-url {database.url} --archive {out}")
+    run(f"extract-orders --jdbc-url {database.url} --archive {out} --tables crm_accounts")
     run(f"land-deltas --deltas {table_path(odd_dir, 'erp_order_deltas')} --archive {out}")
     run(f"load-sales --archive {out} --jdbc-url {database.url} --clock 2025-12-01T02:30")
 
@@ -185,6 +184,8 @@ def test_sensor_messages_travel_through_the_reading_archive_into_the_fact(spark,
     drain, readings = f"--progress {out}/progress --drain", f"--readings {out}/readings"
     registry = f"--registry {table_path(odd_dir, 'sensor_registry')}"
 
+    run(f"stream-sensors --messages {out}/topic --archive {out}/raw --output {out}/live {drain}")
+    run(f"recover-iot-fact --archive {out}/raw --output {out}/recovered")
     run(f"land-readings --messages {out}/topic --output {out}/readings {drain}")
     run(f"stream-sensor-status {readings} {registry} --output {out}/status {drain}")
     run(f"compact-readings {readings} --output {out}/compact")
@@ -192,7 +193,9 @@ def test_sensor_messages_travel_through_the_reading_archive_into_the_fact(spark,
 
     status = status_table(spark, f"{out}/status").read()
     assert rows_of(status, "sensor_id", "limit_status") == [(99, "unregistered")]
-    assert rows_of(spark.read.parquet(f"{out}/fact"), "reading_count", "value_sum") == [(2, 5)]
+    for name in ("live", "recovered", "fact"):
+        fact = spark.read.parquet(f"{out}/{name}")
+        assert rows_of(fact, "reading_count", "value_sum") == [(2, 5)]
 
 
 def test_a_model_that_one_command_saves_is_applied_by_another(spark, out, run, capsys):
