@@ -28,6 +28,7 @@ _KEPT |= {"accounts", "registry", "commits", "baselines"}
 
 
 def parse(argv: Sequence[str] | None, environment: Mapping[str, str]) -> tuple[Command, Arguments]:
+    """The chosen command and its options. Unusable ones end the process with a usage message."""
     epilog = f"Any --some-flag can also be set as {ENVIRONMENT_PREFIX}SOME_FLAG in the environment."
     parser = argparse.ArgumentParser(prog="plantdesk", epilog=epilog)
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)

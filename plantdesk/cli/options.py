@@ -90,6 +90,8 @@ class OneOf:
 
 @dataclass(frozen=True)
 class Command:
+    """A job with its options. ``details`` is shown at the end of its help."""
+
     action: Action
     options: tuple[Option | OneOf, ...]
     details: str

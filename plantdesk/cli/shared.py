@@ -45,6 +45,7 @@ JDBC_LOGIN = (
 
 
 def topic_options(name: str = TICKET_TOPIC) -> tuple[Option | OneOf, ...]:
+    """The options that choose a topic, on a broker or in a folder, by default named ``name``."""
     return (
         OneOf(
             Option("broker", "the address of a Kafka-compatible broker", default="localhost:9092"),

@@ -30,6 +30,7 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> set[Day]:
 
 
 def rows_per_date(rows: DataFrame, day: Column | str) -> dict[Day, int]:
+    """The row count of each date that occurs."""
     counts = rows.groupBy(day).count().toDF("day", "rows")
     as_text = counts.withColumn("day", F.col("day").cast("string"))
     return {to_day(text): count for text, count in as_text.collect()}

@@ -20,6 +20,7 @@ def assigned_team(
 
 
 def is_urgent() -> Column:
+    """Whether the priority is exactly high or critical; null if there is none."""
     return F.col("priority").isin(*vocabulary.URGENT_PRIORITIES)
 
 

@@ -37,6 +37,7 @@ def clock_text(clock: datetime) -> str:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC date of an instant. A cast would give its date in the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int"))
 
 

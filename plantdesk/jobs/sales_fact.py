@@ -58,6 +58,7 @@ def rebuild_as_of(archive: SalesArchive, target: Target, as_of: datetime) -> Non
 
 
 def daily_fact_table(spark: SparkSession, path: str) -> DailyTable:
+    """The sales fact divided by date, which is the form that ``update_touched_dates`` needs."""
     return DailyTable(spark, path, SALES_FACT, "sale_date")
 
 

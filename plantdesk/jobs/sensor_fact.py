@@ -15,10 +15,12 @@ SENSOR_FACT = schema(schema(reading_date=DATE), METRIC_WINDOW)
 
 
 def fact_table(spark: SparkSession, path: str) -> DailyTable:
+    """Figures per metric and five minutes, divided by the date of measurement."""
     return DailyTable(spark, path, SENSOR_FACT, "reading_date")
 
 
 def rebuild_all(archive: DataFrame, fact: DailyTable) -> None:
+    """Replace the whole fact by that of the archived readings."""
     fact.overwrite(window_figures(archive))
 
 

@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 
 class RemovedMessages(NamedTuple):
+    """How many messages a cleaned refresh left out, by the step that removed them."""
+
     quarantined: int
     duplicates: int
 

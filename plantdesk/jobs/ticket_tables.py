@@ -43,6 +43,7 @@ def upsert_messages(messages: DataFrame, table: KeyedTable, side_path: str) -> N
 
 
 def daily_metrics_table(spark: SparkSession, path: str) -> DailyTable:
+    """The ticket metrics of each archived day."""
     return DailyTable(spark, path, DAILY_METRICS, "archive_date")
 
 
@@ -57,6 +58,7 @@ def rebuild_daily_metrics(
 
 
 def sketch_table(spark: SparkSession, path: str) -> DailyTable:
+    """Sketches of each day's clients and tickets, from which longer periods are estimated."""
     return DailyTable(spark, path, sketches.DAILY_SKETCH, "message_date")
 
 

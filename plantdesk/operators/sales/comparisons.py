@@ -53,6 +53,7 @@ def freshness_report(
 
 
 def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order date: the orders that have lines, their revenue, and their latest change."""
     return (
         with_amounts(orders, lines)
         .groupBy(F.col("order_date").alias("fact_date"))

@@ -19,12 +19,14 @@ _VERSION_BITS = 20
 
 
 def initial_versions(orders: DataFrame) -> DataFrame:
+    """The initial load as rows of ``ORDER_VERSION``."""
     return orders.select(
         *ORDER.names, F.lit(False).alias("is_deleted"), F.lit(False).alias("from_delta")
     )
 
 
 def delta_versions(deltas: DataFrame) -> DataFrame:
+    """Changes as rows of ``ORDER_VERSION``. A delete carries no state."""
     is_deleted = F.col("change_type") == DELETE
     state = {name: F.when(~is_deleted, F.col(name)) for name in ORDER_STATE}
     return deltas.withColumns(state).select(
@@ -33,6 +35,7 @@ def delta_versions(deltas: DataFrame) -> DataFrame:
 
 
 def all_versions(orders: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Every version from either table, repeated and stale ones included."""
     return initial_versions(orders).unionByName(delta_versions(deltas))
 
 

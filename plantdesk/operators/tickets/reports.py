@@ -43,6 +43,7 @@ def ticket_results(tickets: DataFrame) -> dict[str, DataFrame]:
 
 
 def ticket_lists(routed: DataFrame) -> dict[str, DataFrame]:
+    """The two ticket lists by name, from tickets that have their team."""
     return {ALL_TICKETS: routed, URGENT_TICKETS: urgent(routed)}
 
 
@@ -82,6 +83,7 @@ def breakdown(counts: DataFrame, key: str) -> DataFrame:
 
 
 def most_frequent_first(key: str) -> list[Column]:
+    """The order of a breakdown. The key settles ties, so that every run gives the same."""
     return [F.desc("count"), F.asc_nulls_last(key)]
 
 

@@ -59,4 +59,5 @@ def expected_sql(query: Query) -> str | None:
 
 
 def with_shared_definitions(statement: str) -> str:
+    """The statement, made complete by the common table expressions that it may use."""
     return f"{_SHARED_SQL.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"

@@ -12,6 +12,7 @@ NIGHTLY_RUN = datetime(2025, 12, 1, 2, 30, tzinfo=UTC)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder given, or else a new one inside the shared folder."""
     return output or work_folder(spark, "output").path
 
 

@@ -9,6 +9,8 @@ from plantdesk.sources.tables import read_files
 
 
 class Target(Protocol):
+    """A folder or a database table into which a fact can be loaded."""
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
 

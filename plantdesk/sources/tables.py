@@ -32,6 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLE_SCHEMAS`` from the data folder. A missing table is an error."""
     return read_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
@@ -70,5 +71,6 @@ def stream_files(
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*nulls).limit(0)

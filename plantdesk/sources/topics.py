@@ -22,6 +22,8 @@ from plantdesk.vocabulary import TICKET_TOPIC
 
 
 class Topic(Protocol):
+    """A log of messages, divided into partitions and addressed by offset."""
+
     def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
         """The messages from each partition's offset in ``start`` on, or from its earliest."""
 

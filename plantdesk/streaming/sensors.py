@@ -93,6 +93,7 @@ def land_readings(runner: StreamRunner, messages: DataFrame, path: str) -> None:
 
 
 def site_metrics_table(spark: SparkSession, path: str) -> RunningTotals:
+    """Running figures per minute, site and metric."""
     return RunningTotals(
         spark,
         path,

@@ -94,6 +94,7 @@ def forward_urgent(
 
 
 def alert_table(spark: SparkSession, path: str) -> DailyTable:
+    """The surge alerts that currently stand, divided by the date on which they start."""
     return DailyTable(spark, path, schema(surges.ALERT, alert_date=DATE), "alert_date")
 
 
