@@ -146,21 +146,29 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     positions = materialise(current_commits(commits), "positions")
     cuts = positions.groupBy("msg_partition").agg(F.collect_set("next_offset").alias("cuts"))
     stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
-    stretches = (
+    stretches = materialise(
         lookup(messages.select(*SEND_ORDER), cuts, "msg_partition")
-        .withColumn("stretch_start", stretch)
-        .groupBy("msg_partition", "stretch_start")
-        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))
+        .groupBy("msg_partition", stretch.alias("next_offset"))
+        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest")),
+        "stretches",
     )
-    groups = positions.agg(F.collect_set("consumer_group")).scalar()
-    is_unread = F.col("next_offset").isNull() | (F.col("stretch_start") >= F.col("next_offset"))
-    return (
-        stretches.withColumn("groups", groups)
-        .withColumn("consumer_group", F.explode("groups"))
+    readers = (
+        stretches.select("msg_partition")
+        .distinct()
+        .withColumn("groups", positions.agg(F.collect_set("consumer_group")).scalar())
+        .select("msg_partition", F.explode("groups").alias("consumer_group"))
         .join(positions, ["consumer_group", "msg_partition"], "left")
-        .groupBy("consumer_group", "msg_partition", "next_offset")
-        .agg(
-            total(F.when(is_unread, F.col("messages"))).alias("unread_count"),
-            F.min(F.when(is_unread, F.col("oldest"))).alias("oldest_unread_at"),
+    )
+    # Null sorts last, so that a group without a position has every stretch ahead of it.
+    ahead = Window.partitionBy("msg_partition").orderBy(F.desc_nulls_last("next_offset"))
+    return (
+        readers.unionByName(stretches, allowMissingColumns=True)
+        .select(
+            "consumer_group",
+            "msg_partition",
+            "next_offset",
+            F.zeroifnull(F.sum("messages").over(ahead)).alias("unread_count"),
+            F.min("oldest").over(ahead).alias("oldest_unread_at"),
         )
+        .where(F.col("consumer_group").isNotNull())
     )
