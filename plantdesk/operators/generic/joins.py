@@ -3,56 +3,67 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantdesk.operators.generic.estimates import fits_broadcast, is_scan
+from plantdesk.workspace import materialise
+
 # A key is hot if it has half the rows of an average task, and at least this many.
 MIN_HOT_ROWS = 500
-# Only this many of the most frequent keys are salted. Any other has under 0.2% of the rows.
-MAX_HOT_KEYS = 500
 # Salts are hashed to tasks, so it takes many per task to fill them evenly.
 SALTS_PER_TASK = 48
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``facts`` to a ``table`` with one row per key; ``how`` is left or inner.
+    """Join many ``facts`` to a ``table`` with one row or a few per key; ``how`` is left or inner.
 
     The table is broadcast if it is within the session's broadcast threshold. Beyond that, one pass
     over the keys finds the hot ones, and only those are salted, each according to its share. The
-    table so grows by some ``SALTS_PER_TASK`` rows per shuffle partition at most. A stream allows
-    no such pass and is left to adaptive skew handling.
+    table so grows by some ``SALTS_PER_TASK`` rows per shuffle partition at most.
+
+    That pass never repeats a join or an aggregate. It reads ``keys_from``, the stored table from
+    which the facts have their keys. Without one, facts that are more than a scan are stored first.
+    A stream allows neither, and is left to adaptive skew handling.
 
     Salting looks at whole rows, so give ``facts`` only the columns that are needed.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
+    if facts.isStreaming:
+        return facts.join(table, keys, how)
+    if keys_from is None:
+        keys_from = facts = facts if is_scan(facts) else materialise(facts, "facts")
     # Equal keys must hash alike on both sides, even if one has a wider type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    salts = {} if facts.isStreaming else _salts_per_hot_key(facts, key_hash)
+    salts = salts_per_hot_key(keys_from, key_hash)
     if not salts:
         return facts.join(table, keys, how)
     salted, copies = _salt(facts, table, key_hash, salts)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark sizes ``table`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _salts_per_hot_key(facts: DataFrame, key_hash: Column) -> dict[int, int]:
+def salts_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Every hot key. Each has half a task's rows, so there are two per task at most."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A hash is never null, so the rollup's null is the total, which sorts among the first.
-    counts = facts.select(key_hash.alias("key")).rollup("key").count()
-    rows = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    per_task = rows.pop(None, 0) / int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(key_hash.alias("key")).rollup("key").count()
+    frequent = counts.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count"))
+    sizes = dict(frequent.take(2 * tasks + 1))
+    per_task = sizes.pop(None, 0) / tasks
     return {
-        key: math.ceil(count / per_task * SALTS_PER_TASK)
-        for key, count in rows.items()
-        if count >= max(per_task / 2, MIN_HOT_ROWS)
+        key: math.ceil(size / per_task * SALTS_PER_TASK)
+        for key, size in sizes.items()
+        if size >= per_task / 2
     }
 
 
@@ -60,16 +71,21 @@ def _salt(
     facts: DataFrame, table: DataFrame, key_hash: Column, salts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact one ``_salt`` of its key, and the table a row for every salt."""
-    is_hot = key_hash.isin(list(salts))
-    per_key = F.create_map(*(F.lit(number) for entry in salts.items() for number in entry))
-    salt_count = F.when(is_hot, per_key[key_hash]).otherwise(1)
+
+    def with_salt_count(rows: DataFrame) -> DataFrame:
+        listed = pa.table({"_hot": list(salts), "_salts": list(salts.values())})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+        return rows.join(hot, key_hash == F.col("_hot"), "left").drop("_hot")
+
+    salt_count = F.coalesce("_salts", F.lit(1))
     # Hot rows take the salts in turn. Ordering them first makes a retried task deal out the same.
     row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
-    in_fixed_order = facts.sortWithinPartitions(F.when(is_hot, row_hash))
+    in_fixed_order = with_salt_count(facts).sortWithinPartitions(F.when(salt_count > 1, row_hash))
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
     return (
-        in_fixed_order.withColumn("_salt", F.pmod(turn, salt_count)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))),
+        in_fixed_order.withColumn("_salt", F.pmod(turn, salt_count)).drop("_salts"),
+        with_salt_count(table).withColumn("_salt", every_salt).drop("_salts"),
     )
 
 
