@@ -1,18 +1,36 @@
 """Each operator, with its production parameters, over a whole table of a corpus folder."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantdesk.llm.decontamination import find_contamination
 from plantdesk.llm.jaccard_join import similar_groups
 from plantdesk.llm.language import identify_languages, learn_profiles
+from plantdesk.llm.nearest import nearest_neighbours
 from plantdesk.llm.packing import pack_documents
 from plantdesk.llm.personal_data import KINDS, find_personal_data
+from plantdesk.llm.quality import learn_quality, score_quality
 from plantdesk.llm.tables import held_out, read_corpus_table
 from plantdesk.llm.tokens import tokenizer_file
+from plantdesk.llm.url_rules import ALLOW, BLOCK, judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+GOOD_FROM = 0.7
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five of all others that are nearest by cosine."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), 5)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,6 +39,12 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(documents, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = pa.table(list(zip(*URL_RULES)), names=["verdict", "host", "path"])
+    return judge_urls(read_corpus_table(spark, sf_dir, "pages"), spark.createDataFrame(rules))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences that mirror the mix of sources."""
     documents = read_corpus_table(spark, sf_dir, "documents")
@@ -54,6 +78,15 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is good, as learned from the labels that are not held out."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out())
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    scored = score_quality(documents, learn_quality(documents, labels))
+    return scored.select("doc_id", held_out(), "score", predicted)
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the first of those that share 85% of their four-word shingles, in a chain."""
     documents = read_corpus_table(spark, sf_dir, "documents")
