@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from plantdesk.functions.columns import fails
 from plantdesk.functions.text import word_pairs, words
 from plantdesk.functions.tickets import created_time, field_rules, is_urgent
+from plantdesk.learning.fitting import fit_to_tolerance
 from plantdesk.vocabulary import REQUEST_TYPES
 from plantdesk.workspace import staged, store
 
@@ -51,7 +52,7 @@ class TicketClassifier(ABC):
         )
         features = self._with_features(examples.unionByName(priors, allowMissingColumns=True))
         with staged(features.select("features", "label", "weight"), "examples") as features:
-            self._estimator().fit(features).write().overwrite().save(self.model_path)
+            fit_to_tolerance(self._estimator(), features).write().overwrite().save(self.model_path)
 
     def score(self, tickets: DataFrame) -> DataFrame:
         """Add the saved model's prediction, which depends on ``inputs`` alone."""
@@ -164,7 +165,7 @@ class UrgencyClassifier(TicketClassifier):
 
     def _estimator(self) -> Estimator:
         return LogisticRegression(
-            weightCol="weight", regParam=0.002, standardization=False, maxIter=20, tol=1e-4
+            weightCol="weight", regParam=0.002, standardization=False, tol=1e-4
         )
 
     def _load(self) -> Model:

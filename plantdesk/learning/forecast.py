@@ -11,21 +11,20 @@ from plantdesk.vocabulary import TEAMS
 from plantdesk.workspace import materialise
 
 HORIZON_DAYS = 7
-LEARNING_DAYS = 56
 
 
 def forecast_volume(tickets: DataFrame, first_day: date) -> DataFrame:
     """Per team and day of the week from ``first_day``: the forecast, and what really came.
 
     Volume follows the weekday, and incidents add bursts that do not recur. A team's forecast is
-    therefore the median of its counts on that weekday over the last eight weeks. For a weekday
-    that the history does not cover yet, it is the team's daily mean.
+    therefore the median of its counts on that weekday since the table's earliest date. For a
+    weekday that the history does not cover yet, it is the team's daily mean.
     """
     counts = materialise(
         route(dated(tickets)).groupBy("assigned_team", "ticket_date").count(), "daily-counts"
     )
     start = F.lit(first_day)
-    earliest = F.greatest(F.least(F.min("ticket_date"), start), F.date_sub(start, LEARNING_DAYS))
+    earliest = F.least(F.min("ticket_date"), start)
     calendar = (
         counts.agg(F.sequence(F.datediff(earliest, start), F.lit(HORIZON_DAYS - 1)).alias("days"))
         .select(F.explode("days").alias("day"))

@@ -2,10 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import timedelta
 from statistics import mean
 
 import pytest
 
+from plantdesk.learning import fitting
 from plantdesk.learning.classifiers import RequestTypeClassifier, UrgencyClassifier
 from plantdesk.learning.forecast import forecast_volume
 from plantdesk.learning.themes import NO_THEME, discover_themes
@@ -116,6 +118,30 @@ def test_the_forecast_ignores_bursts_and_the_future(spark):
     ]
 
 
+def test_the_forecast_learns_from_the_earliest_date_on(spark):
+    days = (november(24) - timedelta(days=back) for back in range(57, 257))
+    tickets = [ticket(created_at=f"{day}T09:00:00") for day in days] * 10
+    week = forecast_volume(frame(spark, TICKET, tickets), november(24))
+    assert rows_of(week, "forecast_count") == [(0,)] * 21 + [(10,)] * 7
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, out, monkeypatch, caplog):
+    tickets = frame(spark, TICKET, [ticket(request="fire", priority="high"), ticket()])
+    UrgencyClassifier(f"{out}/model").train(tickets)
+    assert "did not converge" not in caplog.text
+    monkeypatch.setattr(fitting, "RUNAWAY_ITERATIONS", 1)
+    UrgencyClassifier(f"{out}/model").train(tickets)
+    assert "did not converge" in caplog.text
+
+
+def test_no_subject_word_is_lost_however_many_there_are(spark):
+    words = ("x" + str(n).translate(str.maketrans("0123456789", "abcdefghij")) for n in range(6000))
+    rows = [ticket(request=word, request_type=REQUEST_TYPES[n % 4]) for n, word in enumerate(words)]
+    themes = discover_themes(frame(spark, TICKET, rows * 40), count=4).collect()
+    assert NO_THEME not in {theme.theme_id for theme in themes}
+    assert sum(theme.ticket_count for theme in themes) == 240_000
+
+
 def test_without_tickets_the_forecast_is_zero_and_there_are_no_themes(spark, empty_dir):
     week = models.forecast_team_volume(spark, empty_dir)
     assert rows_of(week, "actual_count", "forecast_count") == [(0, 0)] * 28
