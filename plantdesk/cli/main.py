@@ -13,6 +13,7 @@ from plantdesk import files
 from plantdesk.cli import models, queries, sales, sensors, tickets
 from plantdesk.cli.options import ENVIRONMENT_PREFIX, Arguments, Command, UsageError
 from plantdesk.session import build_session
+from plantdesk.sources.topics import MissingConnector
 
 COMMANDS = {
     member.name: member
@@ -24,7 +25,7 @@ COMMANDS = {
 # The options that name folders which a job may overwrite, and those that name its source data.
 _OVERWRITTEN = {"output", "rejects", "quarantine", "changes", "model"}
 _KEPT = {"archive", "data", "messages", "tickets", "readings", "orders", "deltas"}
-_KEPT |= {"accounts", "registry", "commits", "baselines"}
+_KEPT |= {"accounts", "registry", "commits", "baselines", "old", "new", "sales", "sensors"}
 
 
 def parse(argv: Sequence[str] | None, environment: Mapping[str, str]) -> tuple[Command, Arguments]:
@@ -67,5 +68,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session(f"plantdesk {command.name}", web_ui=args.spark_ui) as spark:
         try:
             execute(spark, command, args)
-        except UsageError as error:
+        except (UsageError, MissingConnector) as error:
             sys.exit(f"plantdesk {command.name}: error: {error}")

@@ -29,8 +29,9 @@ OUTPUT = Option("output", "the folder to write", required=True)
 CLOCK = Option("clock", "the time that the run takes for now, in ISO 8601", instant)
 FOLD = Option("fold", "end with a new snapshot, which makes reading cheap", switch, False)
 
+PROGRESS = Option("progress", "the folder in which progress is saved for a restart", required=True)
 STREAMING = (
-    Option("progress", "the folder in which progress is saved for a restart", required=True),
+    PROGRESS,
     Option("drain", "end after processing what has arrived so far", switch, False),
 )
 INTERVAL = Option("interval", "seconds between batches", float, DEFAULT_INTERVAL_SECONDS)
@@ -52,7 +53,7 @@ def topic_options(name: str = TICKET_TOPIC) -> tuple[Option | OneOf, ...]:
             Option("messages", "a folder of stored messages to use instead of a broker"),
         ),
         Option("topic", "the name of the topic", default=name),
-        Option("partitions", "the topic's number of partitions, which lets a read seek", int),
+        Option("partitions", "the topic's number of partitions, if the last were never read", int),
         Option("send_timeout", "seconds to wait for the broker", int, KafkaTopic.timeout_seconds),
         Option("kafka_options", "more options for the connector, as a JSON object", json.loads),
     )

@@ -2,20 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.functions.times import shifted
-from plantdesk.operators.tickets.delivery import current_commits, unread_messages
+from plantdesk.operators.tickets.delivery import current_commits
 from plantdesk.operators.tickets.routing import route_messages
 from plantdesk.schemas import OFFSET_COMMIT
 from plantdesk.sources.topics import Topic
 from plantdesk.workspace import staged, store
 
-# Up to this many start offsets are handed to the source, so that it skips what was read.
-MAX_SEEK_PARTITIONS = 128
-
 _STORED = "_STORED"
 
 
@@ -42,19 +39,14 @@ def catch_up(
 
     own_commits = commits.where(F.col("consumer_group") == group)
     with staged(current_commits(own_commits), "positions") as positions:
-        taken = store(route_messages(_unread(spark, topic, positions)), f"{output_path}/{run}")
+        # One offset per partition of the topic goes to the source, which skips what was read.
+        start = dict(positions.select("msg_partition", "next_offset").collect())
+        taken = store(route_messages(topic.read(spark, start)), f"{output_path}/{run}")
         store(_advanced(positions, taken, group, clock), f"{positions_path}/{run}")
     files.mark(spark, f"{positions_path}/{run}", _STORED)
     return taken
 
 
-def _unread(spark: SparkSession, topic: Topic, positions: DataFrame) -> DataFrame:
-    start = dict(positions.select("msg_partition", "next_offset").take(MAX_SEEK_PARTITIONS + 1))
-    if len(start) <= MAX_SEEK_PARTITIONS:
-        return topic.read(spark, start)
-    return unread_messages(topic.read(spark), positions)
-
-
 def _advanced(positions: DataFrame, taken: DataFrame, group: str, clock: datetime) -> DataFrame:
     """All positions after the run. A new commit is dated after the one it follows in any case."""
     reached = taken.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("reached"))

@@ -129,13 +129,6 @@ def rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
-def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or after one group's ``current_commits``. A new partition is all unread."""
-    placed = lookup(messages, positions.select("msg_partition", "next_offset"), "msg_partition")
-    is_unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return placed.where(is_unread).select(*messages.columns)
-
-
 def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition, the unread messages and the oldest of them.
 

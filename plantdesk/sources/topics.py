@@ -6,12 +6,13 @@ Both kinds give the columns of ``schemas.MESSAGE``, so a job does not care which
 import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 from typing import Protocol
 
+import pyspark
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,12 @@ from plantdesk.schemas import MESSAGE
 from plantdesk.sources.tables import FILES_PER_BATCH, read_files, stream_files
 from plantdesk.vocabulary import TICKET_TOPIC
 
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+
+
+class MissingConnector(RuntimeError):
+    """Spark was started without the package through which it reaches a broker."""
+
 
 class Topic(Protocol):
     """A log of messages, divided into partitions and addressed by offset."""
@@ -41,8 +48,9 @@ class Topic(Protocol):
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector; delivery is at least once.
 
-    ``partition_count`` lets a read seek to its start offsets, for which the connector must be
-    told of every partition. ``options`` go to the connector as they are, for TLS or SASL.
+    To seek, the connector must be told of every partition. They are taken to end with the highest
+    that has a start offset; if there are more, the read fails until ``partition_count`` is given.
+    ``options`` go to the connector as they are, for TLS or SASL.
     """
 
     broker: str
@@ -55,16 +63,19 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
-        records = spark.read.format("kafka").options(**self.read_options(start)).load()
+        with _needing_connector():
+            records = spark.read.format("kafka").options(**self.read_options(start)).load()
         return from_kafka_records(records).where(_at_or_after(start))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {"maxOffsetsPerTrigger": str(self.messages_per_batch), **self.read_options()}
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        with _needing_connector():
+            return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, payloads: DataFrame, send_id: str | None = None) -> None:
         records = payloads.select(F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.write_options()).mode("append").save()
+        with _needing_connector():
+            records.write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def read_options(self, start: Mapping[int, int] | None = None) -> dict[str, str]:
         return {
@@ -87,10 +98,10 @@ class KafkaTopic:
         }
 
     def _starting_offsets(self, start: Mapping[int, int] | None) -> str:
-        if not start or self.partition_count is None:
+        if not start:
             return "earliest"
-        earliest = -2
-        offsets = {number: start.get(number, earliest) for number in range(self.partition_count)}
+        earliest, partitions = -2, range(self.partition_count or max(start) + 1)
+        offsets = {number: start.get(number, earliest) for number in partitions}
         return json.dumps({self.name: offsets})
 
 
@@ -149,10 +160,32 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _needing_connector() -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if "Failed to find data source: kafka" not in str(error):
+            raise
+        advice = f"to reach a broker, give spark-submit --packages {KAFKA_CONNECTOR}"
+        raise MissingConnector(advice) from error
+
+
 def _at_or_after(start: Mapping[int, int] | None) -> Column:
-    """Plain comparisons, which Parquet can answer from its statistics to skip what was read."""
-    if not start:
-        return F.lit(True)
-    partition, offset = F.col("msg_partition"), F.col("msg_offset")
-    unread = ((partition == number) & (offset >= first) for number, first in start.items())
-    return reduce(or_, unread, ~partition.isin(*start))
+    """Plain comparisons, which Parquet can answer from its statistics to skip what was read.
+
+    They form a binary search for the partition, so a row meets few however many there are.
+    """
+
+    def unread(numbers: Sequence[int]) -> str:
+        if not numbers:
+            return "true"
+        middle = len(numbers) // 2
+        number = numbers[middle]
+        return (
+            f"(msg_partition = {number:d} AND msg_offset >= {start[number]:d}"
+            f" OR msg_partition < {number:d} AND {unread(numbers[:middle])}"
+            f" OR msg_partition > {number:d} AND {unread(numbers[middle + 1 :])})"
+        )
+
+    return F.expr(unread(sorted(start or ())))

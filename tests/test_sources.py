@@ -17,7 +17,7 @@ from plantdesk.schemas import MESSAGE, POSITION_FIELDS, TICKET
 from plantdesk.session import settings
 from plantdesk.sources import generator
 from plantdesk.sources.tables import read_output, read_table
-from plantdesk.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from plantdesk.sources.topics import FolderTopic, KafkaTopic, MissingConnector, from_kafka_records
 from plantdesk.vocabulary import PRIORITIES, REQUEST_TYPES
 from plantdesk.workspace import shared_folder, staged
 from tests.building import add_file, at, frame, message, ticket, ticket_id
@@ -47,8 +47,17 @@ def test_a_read_starts_at_the_given_offsets_and_takes_other_partitions_whole(spa
     assert rows_of(unread, *POSITION_FIELDS) == [(0, 6), (2, 4), (2, 6)]
 
 
-def test_a_broker_is_read_from_the_earliest_offsets_unless_all_partitions_are_known():
-    assert KafkaTopic("broker:9092").read_options({0: 5})["startingOffsets"] == "earliest"
+def test_a_missing_connector_is_named(spark):
+    topic, payloads = KafkaTopic("broker:9092"), encode_tickets(frame(spark, TICKET, []))
+    for use, argument in ((topic.read, spark), (topic.stream, spark), (topic.publish, payloads)):
+        with pytest.raises(MissingConnector, match="--packages org.apache.spark:spark-sql-kafka"):
+            use(argument)
+
+
+def test_a_broker_is_always_told_the_start_offsets():
+    assert KafkaTopic("broker:9092").read_options()["startingOffsets"] == "earliest"
+    options = KafkaTopic("broker:9092", "tickets").read_options({1: 5})
+    assert json.loads(options["startingOffsets"]) == {"tickets": {"0": -2, "1": 5}}
     options = KafkaTopic("broker:9092", "tickets", partition_count=2).read_options({0: 5})
     assert json.loads(options["startingOffsets"]) == {"tickets": {"0": 5, "1": -2}}
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("broker:9092", "tickets")
