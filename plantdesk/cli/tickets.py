@@ -13,7 +13,8 @@ from plantdesk.operators.tickets.messages import latest_messages
 from plantdesk.operators.tickets.reports import RESULT_SCHEMAS
 from plantdesk.operators.tickets.sketches import distinct_estimates
 from plantdesk.schemas import ACCOUNT, OFFSET_COMMIT, TICKET
-from plantdesk.sinks.result_folders import CONSOLE_ROWS, ResultFolders
+from plantdesk.sinks.console import print_table
+from plantdesk.sinks.result_folders import ResultFolders
 from plantdesk.sources import generator
 from plantdesk.sources.tables import no_rows, read_files, stream_files
 from plantdesk.streaming import archive, tickets
@@ -150,7 +151,7 @@ def sketch_tickets(spark: SparkSession, args: Arguments) -> None:
     table = ticket_tables.sketch_table(spark, args.output)
     ticket_tables.rebuild_sketches(messages, table, args.first_date, args.last_date)
     estimates = distinct_estimates(table.read()).where("grain != 'day'")
-    estimates.orderBy("grain", "period_start").show(CONSOLE_ROWS)
+    print_table(estimates.orderBy("grain", "period_start"))
 
 
 @command(

@@ -76,6 +76,11 @@ def metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def metrics_of_tickets(tickets: DataFrame) -> DataFrame:
+    """The metrics alone need no tally, which saves its shuffle."""
+    return metrics(tickets.withColumn("count", F.lit(1)))
+
+
 def breakdown(counts: DataFrame, key: str) -> DataFrame:
     """The tickets of a ``tally`` per value of ``key``, null included, most frequent first."""
     per_value = counts.groupBy(key).agg(F.sum("count").alias("count"))

@@ -61,7 +61,7 @@ def ticket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeated rows count. A ticket of unknown type is in the total but in none of the four types.
     """
-    return reports.metrics(reports.tally(read_table(spark, data_dir, "ticket_records")))
+    return reports.metrics_of_tickets(read_table(spark, data_dir, "ticket_records"))
 
 
 def tickets_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,9 @@ from plantdesk.operators.tickets.reports import (
     RESULT_SCHEMAS,
     most_frequent_first,
 )
+from plantdesk.sinks.console import print_table
 from plantdesk.sources.tables import read_output
 
-# How many rows of a report reach the console. Spark says so if there are more.
-CONSOLE_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class ResultFolders:
@@ -66,7 +64,7 @@ class ResultFolders:
     def print_reports(self) -> None:
         for name in REPORTS:
             print(name)
-            self.read(name).show(CONSOLE_ROWS, truncate=False)
+            print_table(self.read(name))
 
     def summary(self, names: Iterable[str] = RESULT_SCHEMAS) -> DataFrame:
         """What the folders hold, as ``(folder, item, amount)``. Ticket lists count per team."""
@@ -74,9 +72,7 @@ class ResultFolders:
         return reduce(DataFrame.unionByName, parts)
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        if name in REPORTS:
-            rows = rows.coalesce(1)
-        elif self.single_file:
+        if name in BREAKDOWN_KEYS or self.single_file:
             rows = rows.repartition(1)
         if name in BREAKDOWN_KEYS:
             rows = rows.sortWithinPartitions(*most_frequent_first(BREAKDOWN_KEYS[name]))
