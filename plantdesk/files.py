@@ -45,6 +45,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def highest_number(spark: SparkSession, path: str) -> int:
+    """The highest of the numbers that name the files of a folder, or -1 if there are none."""
+    return max((int(name) for name in children(spark, path) if name.isdigit()), default=-1)
+
+
 def size(spark: SparkSession, path: str) -> FolderSize:
     """What is stored at or below ``path``."""
     file_system, location = _locate(spark, path)

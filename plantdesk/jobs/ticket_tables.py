@@ -12,6 +12,7 @@ from plantdesk.operators.tickets.messages import decode_tickets
 from plantdesk.schemas import DATE, MESSAGE, POSITION_FIELDS, schema
 from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sinks.keyed_table import KeyedTable
+from plantdesk.workspace import cached
 
 DAILY_METRICS = schema(schema(archive_date=DATE), reports.RESULT_SCHEMAS[reports.METRICS])
 
@@ -37,9 +38,11 @@ def load_records(records: DataFrame, table: KeyedTable, side_path: str) -> None:
 
 def upsert_messages(messages: DataFrame, table: KeyedTable, side_path: str) -> None:
     """Merge the topic into the ticket table. Merging the same messages again changes nothing."""
-    set_aside = decode_tickets(messages, ["ticket_id"]).where(~has_id())
-    messages_without_id(table.spark, side_path).merge(set_aside)
-    table.merge(versions.sent_versions(decode_tickets(messages)))
+    # One read feeds both tables. Only a message that is set aside still needs its payload.
+    payload = F.when(~has_id(), F.col("msg_value"))
+    with cached(decode_tickets(messages).withColumn("msg_value", payload)) as decoded:
+        messages_without_id(table.spark, side_path).merge(decoded.where(~has_id()))
+        table.merge(versions.sent_versions(decoded))
 
 
 def daily_metrics_table(spark: SparkSession, path: str) -> DailyTable:

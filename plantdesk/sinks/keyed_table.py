@@ -11,8 +11,6 @@ from plantdesk.sources.tables import no_rows, read_files
 
 log = logging.getLogger(__name__)
 
-_COMPLETE = "_COMPLETE"
-
 # A snapshot is rewritten once its changes reach this share of its size, or this many more files.
 REWRITE_SHARE = 0.25
 REWRITE_EXTRA_FILES = 1000
@@ -23,6 +21,7 @@ class KeyedTable:
 
     Changed keys scatter over the whole table, so rewriting it for each merge would not scale.
     Changes are appended instead, and folded into a new snapshot once there are enough of them.
+    Snapshots take turns in two folders, so the one before the current stays for its readers.
 
     ``resolve`` reduces rows to one per key. It must give the same answer for any order, grouping
     and repetition of its input, which is what makes an interrupted merge safe to run again.
@@ -39,7 +38,6 @@ class KeyedTable:
         self.path = path
         self.schema = schema
         self._resolve = resolve
-        self._own_snapshots: list[files.OwnFolder] = []
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -62,7 +60,7 @@ class KeyedTable:
             self._write_snapshot(self._resolved(rows), 0)
             return
         snapshot, changes = self._snapshot(current), self._changes(current)
-        rows.select(*self.schema.names).write.mode("append").parquet(changes)
+        self._resolved(rows).write.mode("append").parquet(changes)
         stored, pending = files.size(self.spark, snapshot), files.size(self.spark, changes)
         if (
             pending.bytes >= stored.bytes * REWRITE_SHARE
@@ -73,27 +71,25 @@ class KeyedTable:
     def fold(self) -> None:
         """Fold any pending changes into a new snapshot, which is then read without a shuffle."""
         current = self._current()
-        if current and files.exists(self.spark, self._changes(current)):
-            self._write_snapshot(self.read(), int(current.partition("-")[0]) + 1)
+        if current is not None and files.exists(self.spark, self._changes(current)):
+            self._write_snapshot(self.read(), current + 1)
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return self._resolve(rows.select(*self.schema.names)).select(*self.schema.names)
 
-    def _current(self) -> str | None:
-        return max(files.marked_children(self.spark, self.path, _COMPLETE), default=None)
+    def _current(self) -> int | None:
+        """The number of the latest snapshot that was written to its end."""
+        marks = (f"{self._snapshot(turn)}/_complete" for turn in (0, 1))
+        number = max(files.highest_number(self.spark, folder) for folder in marks)
+        return number if number >= 0 else None
 
-    def _snapshot(self, name: str) -> str:
-        return f"{self.path}/{name}/snapshot"
+    def _snapshot(self, number: int) -> str:
+        return f"{self.path}/snapshot-{number % 2}"
 
-    def _changes(self, name: str) -> str:
-        return f"{self.path}/{name}/changes"
+    def _changes(self, number: int) -> str:
+        return f"{self._snapshot(number)}/_since/changes"
 
     def _write_snapshot(self, rows: DataFrame, number: int) -> None:
-        folder = files.OwnFolder(self.spark, self.path, f"{number:010d}")
-        rows.write.parquet(f"{folder.path}/snapshot")
-        files.mark(self.spark, folder.path, _COMPLETE)
-        log.info("The current snapshot is now %s", folder.path)
-        self._own_snapshots.append(folder)
-        # The snapshot just before this one stays, for readers that are still on it.
-        if len(self._own_snapshots) > 2:
-            self._own_snapshots.pop(0).remove()
+        rows.write.mode("overwrite").parquet(self._snapshot(number))
+        files.mark(self.spark, f"{self._snapshot(number)}/_complete", str(number))
+        log.info("The current snapshot is now %s", self._snapshot(number))

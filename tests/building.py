@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,6 +87,18 @@ def frame(spark: SparkSession, schema: StructType, rows: Rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them Spark has computed so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def add_file(folder: str | Path, schema: StructType, rows: Rows) -> str:
     """Add a Parquet file to a folder, dated after all that are there, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)

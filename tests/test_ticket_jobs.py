@@ -17,6 +17,7 @@ from plantdesk.streaming.archive import with_archive_date
 from tests.building import (
     add_file,
     at,
+    counting_reads,
     data_files,
     frame,
     message,
@@ -65,6 +66,13 @@ def test_a_refresh_writes_and_prints_every_result(spark, out, topic, file_format
     assert LONG_TYPE in printed and "unique_clients" in printed and "HIGH" in printed
 
 
+def test_a_report_is_printed_to_its_last_row(spark, out, capsys):
+    folders, types = ResultFolders(spark, out), spark.range(10_050)
+    folders.export({BY_TYPE: types.selectExpr("'type ' || id AS request_type", "1L AS count")})
+    folders.print_reports()
+    assert capsys.readouterr().out.count("\ntype ") == 10_050
+
+
 def test_a_lossy_format_does_not_change_the_figures(spark, out, topic):
     folders = ResultFolders(spark, out, "csv")
     refresh(topic, folders)
@@ -144,9 +152,17 @@ def test_each_side_of_a_split_is_a_table_of_its_own(spark, out, topic):
     assert files.children(spark, out) == ["status=rejected", "status=valid"]
 
 
-@pytest.mark.parametrize("seekable_partitions", [128, 0])
-def test_catching_up_takes_each_message_once(spark, out, monkeypatch, seekable_partitions):
-    monkeypatch.setattr(ticket_catch_up, "MAX_SEEK_PARTITIONS", seekable_partitions)
+def test_catching_up_seeks_in_every_one_of_many_partitions(spark, out, monkeypatch):
+    sent = [message(part + step, {}, part) for part in range(2000) for step in (0, 1)]
+    topic, starts, read = FolderTopic(add_file(f"{out}/topic", MESSAGE, sent)), [], FolderTopic.read
+    monkeypatch.setattr(FolderTopic, "read", lambda *given: starts.append(given[2]) or read(*given))
+    commits = frame(spark, OFFSET_COMMIT, [("g", n, n + 1, at("10:00")) for n in range(2000)])
+
+    taken = ticket_catch_up.catch_up(topic, commits, "g", f"{out}/t", f"{out}/p", at("12:00"))
+    assert [dict(rows_of(taken, *POSITION_FIELDS))] == starts and taken.count() == 2000
+
+
+def test_catching_up_takes_each_message_once(spark, out):
     sent = [*messages({}, {}, {}), message(7, {}, 1)]
     topic = FolderTopic(add_file(f"{out}/topic", MESSAGE, sent))
     # The rewind to offset 1 is dated after the job's own clock.
@@ -185,6 +201,12 @@ def test_upserts_may_come_in_any_order_and_twice(spark, out):
     assert rows_of(set_aside, "msg_value") == [(b"not json",)]
 
 
+def test_an_upsert_reads_the_topic_once(spark, out, topic):
+    (watched, reads), table = counting_reads(topic), ticket_tables.ticket_table(spark, f"{out}/t")
+    ticket_tables.upsert_messages(watched, table, f"{out}/side")
+    assert reads.value == len(PAYLOADS)
+
+
 def test_a_rebuild_replaces_only_the_requested_dates(spark, out):
     def archive(copies: int):
         midnights = {day: f"2025-11-0{day}T00:00" for day in (1, 2, 3)}
