@@ -1,24 +1,25 @@
 """Thin out repeated rows ahead of a shuffle that cannot combine them itself."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the first row of each key in every Arrow batch, without a shuffle and without state.
 
     ``dropDuplicates`` on a stream sends all copies of a key to one task. After this step, that
-    task gets at most one for every Arrow batch, which has 10,000 rows by default.
+    task gets at most one for every Arrow batch, which has 10,000 rows by default. Only the keys
+    go to Python.
     """
-    names = list(keys)
 
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(names)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(key: pa.Array) -> pa.Array:
+        table, places = pa.Table.from_struct_array(key), np.arange(len(key))
+        groups = table.append_column("_row", [places]).group_by(table.column_names, False)
+        return pa.array(np.isin(places, groups.aggregate([("_row", "min")])["_row_min"]))
 
-    return rows.mapInArrow(first_rows, rows.schema)
+    return rows.where(is_first.asNondeterministic()(F.struct(*keys)))

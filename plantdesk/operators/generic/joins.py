@@ -32,15 +32,12 @@ def lookup(
 
     That pass never repeats a join or an aggregate. It reads ``keys_from``, the stored table from
     which the facts have their keys. Without one, facts that are more than a scan are stored first.
-    A stream allows neither, and is left to adaptive skew handling.
 
     Salting looks at whole rows, so give ``facts`` only the columns that are needed.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    if facts.isStreaming:
-        return facts.join(table, keys, how)
     if keys_from is None:
         keys_from = facts = facts if is_scan(facts) else materialise(facts, "facts")
     # Equal keys must hash alike on both sides, even if one has a wider type.

@@ -1,6 +1,6 @@
-"""``lag`` and ``lead`` for groups too large for one task."""
+"""``lag``, ``lead`` and running aggregates for groups too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,3 +39,37 @@ def with_neighbour(
         .where(F.lit(keep))
         .drop("_is_end")
     )
+
+
+def accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    combine: Callable[[str], Column],
+    values: Sequence[str],
+    *,
+    block_bits: int,
+) -> DataFrame:
+    """Replace ``values`` by their sum, maximum or the like over the group up to each ``position``.
+
+    Rows at the same position count too. A block of ``2 ** block_bits`` positions starts from one
+    carried row, which combines the group's earlier blocks. ``rows`` are read twice: store them.
+    """
+
+    def running(window: Window) -> dict[str, Column]:
+        return {name: combine(name).over(window) for name in values}
+
+    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(combine(name).alias(name) for name in values))
+        .withColumns(running(earlier))
+    )
+    # A carried row has no position, and so comes first in its block.
+    return (
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumns(running(Window.partitionBy(*keys, "_block").orderBy(position)))
+        .where(F.col(position).isNotNull())
+        .drop("_block")
+    )

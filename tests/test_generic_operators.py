@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from plantdesk.operators.generic import graphs, ranking
 from plantdesk.operators.generic.copies import thin_out_copies
+from plantdesk.operators.generic.estimates import fits_broadcast, is_scan
 from plantdesk.operators.generic.graphs import connected_components, find_roots
-from plantdesk.operators.generic.joins import join_groups, lookup
-from plantdesk.operators.generic.neighbours import with_neighbour
+from plantdesk.operators.generic.joins import join_groups, lookup, salts_per_hot_key
+from plantdesk.operators.generic.neighbours import accumulate, with_neighbour
 from plantdesk.operators.generic.ranking import cumulative_histogram, exact_percentile, number_rows
 from plantdesk.schemas import LONG, STRING, schema
 from plantdesk.session import settings
-from tests.building import frame
+from plantdesk.workspace import cached
+from tests.building import counting_reads, frame
 from tests.comparing import assert_same, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -67,6 +69,41 @@ def test_a_salted_lookup_takes_several_keys_and_keys_of_another_width(spark):
     assert_same(lookup(facts, table, keys), facts.join(table, keys, "left"))
 
 
+def test_every_one_of_many_hot_keys_is_salted(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+            salts = salts_per_hot_key(spark.range(600_000), F.col("id") % 600)
+    assert len(salts) == 600 and min(salts.values()) > 1
+
+
+@pytest.mark.parametrize("names_its_source", [True, False])
+def test_finding_hot_keys_does_not_compute_the_facts_twice(spark, shuffled, names_its_source):
+    (facts, reads), names = counting_reads(shuffled), frame(spark, schema(key=STRING), [("hot",)])
+    keys_from = shuffled if names_its_source else None
+    assert lookup(facts, names, "key", "inner", keys_from=keys_from).count() == 900
+    assert reads.value == shuffled.count()
+
+
+def test_sizes_and_scans_are_told_from_the_plan_and_leave_a_cache_alone(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert fits_broadcast(spark.range(1000)) and not fits_broadcast(spark.range(1100))
+        assert not fits_broadcast(spark.range(2**60).join(spark.range(2**60), "id"))
+    counts = spark.range(10).groupBy("id").count()
+    assert is_scan(spark.range(10).where("id > 1")) and not is_scan(counts)
+    with cached(counts):
+        assert is_scan(counts) and counts.storageLevel.useMemory
+
+
+def test_a_running_sum_is_carried_across_blocks(shuffled, groups):
+    twice = shuffled.union(shuffled).withColumn("so_far", F.lit(1))
+    counted = accumulate(twice, ["key"], "value", F.sum, ["so_far"], block_bits=6)
+    assert Counter(rows_of(counted)) == {
+        (key, value, 2 * place): 2
+        for key, values in groups.items()
+        for place, value in enumerate(values, 1)
+    }
+
+
 def test_null_grouping_keys_match_each_other(spark):
     left = frame(spark, KEYED, [(None, 1), ("", 2)])
     right = frame(spark, schema(key=STRING, other=LONG), [(None, 10), ("x", 30)])
