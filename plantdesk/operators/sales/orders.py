@@ -1,6 +1,8 @@
 """Orders over time: an initial load, and numbered changes that may arrive in any order."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantdesk.functions.times import HOUR, micros_between, whole_seconds
@@ -8,7 +10,7 @@ from plantdesk.operators.generic.neighbours import with_neighbour
 from plantdesk.operators.generic.ranking import last_per_key
 from plantdesk.schemas import BOOLEAN, ORDER, schema
 
-DELETE = "D"
+INSERT, UPDATE, DELETE = "I", "U", "D"
 ORDER_STATE = ("client_id", "order_date", "order_status")
 
 # A deleted order stays as a marked row, or a late, older change would bring it back.
@@ -95,21 +97,52 @@ def delivery_summary(landed: DataFrame) -> DataFrame:
 
 
 def status_transitions(orders: DataFrame, deltas: DataFrame) -> DataFrame:
-    """How often an order's next version has another status, and how long after the one before."""
+    """How often orders go from one status to another, and how long they had been in the first."""
+    before = F.col("neighbour")
+
+    def with_previous(versions: DataFrame, keep: Column) -> DataFrame:
+        values = ["status", "modified_at"]
+        return with_neighbour(
+            versions, ["order_id"], "row_version", values, block_bits=_VERSION_BITS, keep=keep
+        )
+
     status = F.when(F.col("is_deleted"), "(deleted)").otherwise(F.col("order_status"))
     versions = _distinct_versions(orders, deltas).withColumn("status", status)
-    steps = with_neighbour(
-        versions, ["order_id"], "row_version", ["status", "modified_at"], block_bits=_VERSION_BITS
-    )
-    before = F.col("neighbour")
+    sets_status = before.isNull() | ~before["status"].eqNullSafe(F.col("status"))
     mean_hours = F.avg(micros_between(before["modified_at"], "modified_at")) / HOUR
     return (
-        steps.where(before.isNotNull() & ~before["status"].eqNullSafe(F.col("status")))
+        with_previous(with_previous(versions, sets_status).drop("neighbour"), before.isNotNull())
         .groupBy(before["status"].alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count("*").alias("change_count"), mean_hours.alias("mean_hours"))
     )
 
 
+def changes_between(old: DataFrame, new: DataFrame, clock: datetime) -> DataFrame:
+    """The ``ORDER_DELTA`` rows that turn one full extract into another, delivered at ``clock``.
+
+    A delete keeps the old version, against which it wins as a delta, and is dated ``clock``.
+    """
+
+    def packed(extract: DataFrame, name: str) -> DataFrame:
+        return extract.select("order_id", F.struct(*ORDER.names[1:]).alias(name))
+
+    before, after = F.col("before"), F.col("after")
+    kind = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
+    return (
+        packed(old, "before")
+        .join(packed(new, "after"), "order_id", "full")
+        .where(~before.eqNullSafe(after))
+        .select(
+            F.coalesce(after, before)["row_version"].alias("row_version"),
+            "order_id",
+            kind.alias("change_type"),
+            *(after[name].alias(name) for name in ORDER_STATE),
+            F.nvl2(after, after["modified_at"], F.lit(clock)).alias("modified_at"),
+            F.lit(clock).alias("delivered_at"),
+        )
+    )
+
+
 def _distinct_versions(orders: DataFrame, deltas: DataFrame) -> DataFrame:
     """One row per order and ``row_version``; the delta where the initial load has it too."""
     return last_per_key(all_versions(orders, deltas), ["order_id", "row_version"], ["from_delta"])

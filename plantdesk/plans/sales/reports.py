@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plantdesk.operators.sales import comparisons, facts
+from plantdesk.operators.sales.exposure import with_open_orders
 from plantdesk.operators.sales.orders import current_orders, status_transitions
 from plantdesk.plans.runs import NIGHTLY_RUN
 from plantdesk.sources.tables import read_tables
@@ -24,7 +25,8 @@ def sales_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses and how long that takes, cancellations included.
 
-    The time is that since the order's previous version. A delete shows as ``(deleted)``.
+    The time runs from the first version with the old status, whatever else was edited meanwhile. A
+    delete shows as ``(deleted)``.
     """
     return status_transitions(*read_tables(spark, data_dir, "erp_orders", "erp_order_deltas"))
 
@@ -68,3 +70,12 @@ def support_load_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     names = ("ticket_records", "crm_accounts", "erp_orders", "erp_order_lines")
     return comparisons.support_load(*read_tables(spark, data_dir, *names))
+
+
+def ticket_order_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket message with the orders that its client had open when it was sent.
+
+    An order's state at a moment is its highest version modified by then, whenever that arrived.
+    """
+    names = ("ticket_messages", "erp_orders", "erp_order_deltas", "erp_order_lines")
+    return with_open_orders(*read_tables(spark, data_dir, *names))
