@@ -6,10 +6,12 @@ from pyspark.sql.types import StructType
 from plantdesk.cli import shared
 from plantdesk.cli.options import Arguments, OneOf, Option, command
 from plantdesk.cli.shared import CLOCK, FOLD, INTERVAL, JDBC_LOGIN, JDBC_URL, OUTPUT, STREAMING
-from plantdesk.jobs import order_archive, order_table, sales_fact
+from plantdesk.jobs import fact_audit, order_archive, order_table, sales_fact
 from plantdesk.jobs.sales_fact import SalesArchive
 from plantdesk.operators.sales.facts import SALES_FACT
-from plantdesk.schemas import ORDER, ORDER_DELTA
+from plantdesk.operators.sensors.readings import METRIC_WINDOW
+from plantdesk.schemas import ORDER, ORDER_DELTA, SENSOR_READING
+from plantdesk.sinks.console import print_table
 from plantdesk.sinks.tables import ParquetTable, Target
 from plantdesk.sinks.warehouse import WarehouseTable
 from plantdesk.sources.tables import read_files, stream_files
@@ -42,6 +44,17 @@ def extract_orders(spark: SparkSession, args: Arguments) -> None:
     order_archive.extract_tables(shared.database(spark, args), args.archive, tables)
 
 
+@command(
+    Option("old", "the earlier full extract of the order table", required=True),
+    Option("new", "the later full extract", required=True),
+    OUTPUT,
+    CLOCK,
+)
+def capture_changes(spark: SparkSession, args: Arguments) -> None:
+    """Make a delta from two full extracts, where the database keeps no change log."""
+    order_archive.capture_changes(spark, args.old, args.new, args.output, shared.clock(args))
+
+
 @command(DELTAS, ARCHIVE)
 def land_deltas(spark: SparkSession, args: Arguments) -> None:
     """Add the deliveries of order changes that have not landed yet to the raw archive."""
@@ -101,6 +114,25 @@ def update_sales(spark: SparkSession, args: Arguments) -> None:
         fact.overwrite(archive.current_fact())
 
 
+@command(
+    Option("sales", "the folder of the sales fact", required=True),
+    Option("sensors", "the folder of the sensor fact", required=True),
+    ARCHIVE,
+    shared.READINGS,
+    OUTPUT,
+)
+def audit_facts(spark: SparkSession, args: Arguments) -> None:
+    """Check both facts against the raw archives, and print the dates that need rebuilding."""
+    report = fact_audit.audit_facts(
+        read_files(spark, args.sales, SALES_FACT),
+        read_files(spark, args.sensors, METRIC_WINDOW),
+        SalesArchive.read(spark, args.archive),
+        read_files(spark, args.readings, SENSOR_READING),
+        args.output,
+    )
+    print_table(report.where("audit_status != 'same'").orderBy("fact_name", "fact_date"))
+
+
 def _fact_target(spark: SparkSession, args: Arguments, schema: StructType) -> Target:
     if args.output:
         return ParquetTable(args.output)

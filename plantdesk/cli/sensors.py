@@ -7,48 +7,53 @@ from pyspark.sql import SparkSession
 from plantdesk.cli import shared
 from plantdesk.cli.options import Arguments, OneOf, Option, command
 from plantdesk.cli.shared import INTERVAL, JDBC_LOGIN, JDBC_URL, OUTPUT, READINGS, STREAMING
-from plantdesk.jobs import sensor_compaction, sensor_fact
+from plantdesk.jobs import message_compaction, sensor_compaction, sensor_fact
 from plantdesk.operators.sensors.readings import IOT_FACT
 from plantdesk.schemas import SENSOR, SENSOR_READING
+from plantdesk.sinks.compact_copy import TARGET_FILE_BYTES
 from plantdesk.sinks.warehouse import WarehouseTable
-from plantdesk.sources.tables import read_files, stream_files
-from plantdesk.streaming import sensors
+from plantdesk.sources.tables import read_divided, read_files, stream_files
+from plantdesk.streaming import alarms, sensors
+from plantdesk.streaming.totals import RunningTotals
 from plantdesk.vocabulary import SENSOR_TOPIC
 
 TOPIC = shared.topic_options(SENSOR_TOPIC)
 ARCHIVE = Option("archive", "the folder of the raw archive", required=True)
 REGISTRY = Option("registry", "the Parquet table of installed sensors", required=True)
 SINCE = Option("since", "only the dates affected by readings received since then", shared.instant)
+FILE_BYTES = Option("file_bytes", "the target size of a file", int, TARGET_FILE_BYTES)
+FACT_TARGET = (
+    OneOf(OUTPUT.with_default(None), JDBC_URL.with_default(None)),
+    Option("table", "the fact's table in the database", default="fact_iot_metrics"),
+    *JDBC_LOGIN,
+)
 
 
 def date_list(text: str) -> list[date]:
     return [date.fromisoformat(part) for part in text.split(",")]
 
 
-@command(
-    *TOPIC,
-    ARCHIVE,
-    OneOf(OUTPUT.with_default(None), JDBC_URL.with_default(None)),
-    Option("table", "the fact's table in the database", default="fact_iot_metrics"),
-    *JDBC_LOGIN,
-    *STREAMING,
-    INTERVAL,
-)
+@command(*TOPIC, ARCHIVE, *FACT_TARGET, *STREAMING, INTERVAL)
 def stream_sensors(spark: SparkSession, args: Arguments) -> None:
     """Read the sensor topic once, and feed both the raw archive and the near-real-time fact."""
-    fact = sensors.iot_fact_table(spark, args.output or f"{args.progress}/totals")
-    warehouse = None
-    if args.jdbc_url:
-        warehouse = WarehouseTable(shared.database(spark, args), args.table, IOT_FACT)
+    fact, warehouse = _fact_target(spark, args)
     with shared.running(args) as runner:
         messages = shared.topic(args).stream(spark)
         sensors.archive_and_aggregate(runner, messages, args.archive, fact, warehouse)
 
 
-@command(ARCHIVE, OUTPUT)
+@command(ARCHIVE, *FACT_TARGET, shared.PROGRESS, shared.CLOCK)
 def recover_iot_fact(spark: SparkSession, args: Arguments) -> None:
-    """Recompute the fact folder of stream-sensors from its archive, while the stream is stopped."""
-    sensors.recover_iot_fact(spark, args.archive, sensors.iot_fact_table(spark, args.output))
+    """Refill the fact of stream-sensors from its archive, while the stream is stopped."""
+    fact, warehouse = _fact_target(spark, args)
+    clock = shared.clock(args)
+    sensors.recover_iot_fact(spark, args.archive, args.progress, fact, clock, warehouse)
+
+
+@command(ARCHIVE, OUTPUT, FILE_BYTES)
+def compact_messages(spark: SparkSession, args: Arguments) -> None:
+    """Keep a copy of either topic's raw archive in few large files, also while its stream runs."""
+    message_compaction.compact_messages(spark, args.archive, args.output, args.file_bytes)
 
 
 @command(*TOPIC, OUTPUT, *STREAMING, INTERVAL)
@@ -78,6 +83,15 @@ def stream_sensor_status(spark: SparkSession, args: Arguments) -> None:
         sensors.keep_sensor_status(runner, readings, registry, table)
 
 
+@command(READINGS, REGISTRY, OUTPUT, *STREAMING, INTERVAL)
+def stream_alarms(spark: SparkSession, args: Arguments) -> None:
+    """Keep the log of when each sensor left its limits, how far, and until when."""
+    readings = stream_files(spark, args.readings, SENSOR_READING)
+    registry = read_files(spark, args.registry, SENSOR)
+    with shared.running(args) as runner:
+        alarms.keep_alarm_log(runner, readings, registry, alarms.alarm_log(spark, args.output))
+
+
 @command(
     READINGS,
     OUTPUT,
@@ -103,7 +117,7 @@ def stream_closed_windows(spark: SparkSession, args: Arguments) -> None:
 )
 def rebuild_sensor_fact(spark: SparkSession, args: Arguments) -> None:
     """Recompute the sensor fact from the readings: affected dates, given dates or everything."""
-    archive = read_files(spark, args.readings, SENSOR_READING)
+    archive = read_divided(spark, args.readings, SENSOR_READING)
     fact = sensor_fact.fact_table(spark, args.output)
     if args.since:
         sensor_fact.rebuild_affected(archive, fact, args.since)
@@ -113,12 +127,17 @@ def rebuild_sensor_fact(spark: SparkSession, args: Arguments) -> None:
         sensor_fact.rebuild_all(archive, fact)
 
 
-@command(
-    READINGS,
-    OUTPUT,
-    Option("file_bytes", "the target size of a file", int, sensor_compaction.TARGET_FILE_BYTES),
-    SINCE,
-)
+@command(READINGS, OUTPUT, FILE_BYTES, SINCE)
 def compact_readings(spark: SparkSession, args: Arguments) -> None:
     """Copy the reading archive into few large files per day of measurement."""
     sensor_compaction.compact(spark, args.readings, args.output, args.file_bytes, args.since)
+
+
+def _fact_target(
+    spark: SparkSession, args: Arguments
+) -> tuple[RunningTotals, WarehouseTable | None]:
+    """The totals behind a warehouse table are kept beside the saved progress."""
+    if args.output:
+        return sensors.iot_fact_table(spark, args.output), None
+    warehouse = WarehouseTable(shared.database(spark, args), args.table, IOT_FACT)
+    return sensors.iot_fact_table(spark, f"{args.progress}/totals"), warehouse

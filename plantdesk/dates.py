@@ -19,9 +19,9 @@ def to_day(text: str | None) -> Day:
         return text
 
 
-def date_literal(day: date | str) -> Column:
+def date_array(dates: Dates) -> Column:
     """Unlike ``lit``, this also takes years below 1000 and the days skipped in October 1582."""
-    return F.expr(f"DATE '{day}'")
+    return F.expr(f"array({_literals(dates)})")
 
 
 def distinct_dates(rows: DataFrame, day: Column | str) -> set[Day]:
@@ -36,7 +36,11 @@ def rows_per_date(rows: DataFrame, day: Column | str) -> dict[Day, int]:
     return {to_day(text): count for text, count in as_text.collect()}
 
 
-def on_dates(day: Column, dates: Dates) -> Column:
-    """Whether ``day`` is one of ``dates``."""
-    listed = day.isin([date_literal(each) for each in dates if each is not None])
-    return listed | day.isNull() if None in dates else listed
+def on_dates(column: str, dates: Dates) -> Column:
+    """Whether the column is one of ``dates``: a single set test, which also prunes folders."""
+    listed = F.expr(f"`{column}` IN ({_literals(dates)})") if any(dates) else F.lit(False)
+    return listed | F.isnull(column) if None in dates else listed
+
+
+def _literals(dates: Dates) -> str:
+    return ", ".join(f"DATE '{day}'" for day in dates if day is not None)

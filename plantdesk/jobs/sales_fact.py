@@ -16,7 +16,7 @@ from plantdesk.schemas import TIMESTAMP, schema
 from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sinks.tables import Target
 from plantdesk.sources.tables import read_tables
-from plantdesk.workspace import staged, store
+from plantdesk.workspace import materialise, staged, store
 
 NIGHTLY_FACT = schema(SALES_FACT, data_loaded_at=TIMESTAMP, data_is_fresh_as_of=TIMESTAMP)
 
@@ -39,6 +39,16 @@ class SalesArchive:
         """The archive without the deltas that were delivered after ``as_of``."""
         return replace(self, deltas=self.deltas.where(F.col("delivered_at") <= as_of))
 
+    def of_orders(self, ids: DataFrame) -> Self:
+        """Only the versions and lines of a stored table of distinct ``order_id``."""
+        # Ids rise with time, so their range lets Parquet skip most of what is not wanted.
+        in_range = F.col("order_id").between(*ids.agg(F.min("order_id"), F.max("order_id")).first())
+        orders, deltas, lines = (
+            lookup(rows.where(in_range), ids, "order_id", "inner")
+            for rows in (self.orders, self.deltas, self.lines)
+        )
+        return replace(self, orders=orders, deltas=deltas, lines=lines)
+
     def initial_fact(self) -> DataFrame:
         return sales_fact(self.orders, self.lines, self.accounts)
 
@@ -71,21 +81,21 @@ def update_touched_dates(
     """Bring a stored fact up to date with the deltas, or with those ``delivered_after`` a time.
 
     Every date that a changed order has ever had is recomputed from the archive, so a stopped run
-    is repaired by the next. Of these, only the dates that came out different are rewritten. The
-    rows that differ are written to ``changes_path`` and returned.
+    is repaired by the next. Only the orders that have ever had such a date are merged, and only
+    their lines summed. Of the dates, only those that came out different are rewritten. The rows
+    that differ are written to ``changes_path`` and returned.
     """
     news = archive.deltas
     if delivered_after is not None:
         news = news.where(F.col("delivered_at") > delivered_after)
     states = all_versions(archive.orders, archive.deltas).where(~F.col("is_deleted"))
-    changed = news.select("order_id").distinct()
-    their_dates = lookup(states.select("order_id", "order_date"), changed, "order_id", "inner")
-    touched = distinct_dates(their_dates, "order_date")
-
-    orders = current_orders(archive.orders, archive.deltas)
-    recomputed = sales_fact(
-        orders.where(on_dates(F.col("order_date"), touched)), archive.lines, archive.accounts
-    )
+    states = states.select("order_id", "order_date")
+    with staged(news.select("order_id").distinct(), "changed-orders") as changed:
+        touched = distinct_dates(lookup(states, changed, "order_id", "inner"), "order_date")
+
+    concerned = states.where(on_dates("order_date", touched)).select("order_id").distinct()
+    their_fact = archive.of_orders(materialise(concerned, "concerned-orders")).current_fact()
+    recomputed = their_fact.where(on_dates("sale_date", touched))
     with staged(recomputed, "sales-fact") as recomputed:
         changes = store(fact_changes(fact.read(touched), recomputed), changes_path)
         fact.replace_dates(distinct_dates(changes, "sale_date"), recomputed)

@@ -1,25 +1,18 @@
 """Copy the many small files of the reading archive into few large ones per day of measurement."""
 
-import logging
-import math
-from collections.abc import Mapping
 from datetime import datetime
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantdesk import files
-from plantdesk.dates import Day, distinct_dates, on_dates, rows_per_date
+from plantdesk.dates import distinct_dates
 from plantdesk.functions.columns import total
 from plantdesk.functions.times import utc_date
+from plantdesk.jobs.sensor_fact import received_from
 from plantdesk.schemas import DATE, SENSOR_READING, schema
-from plantdesk.sources.tables import read_files
+from plantdesk.sinks.compact_copy import TARGET_FILE_BYTES, CompactCopy, measure_dates
+from plantdesk.sources.tables import read_divided
 
-log = logging.getLogger(__name__)
-
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 COMPACT_READING = schema(SENSOR_READING, reading_date=DATE)
 
 
@@ -33,42 +26,21 @@ def compact(
     """Overwrite ``copy_path`` with every archived row, and fail if any date's count is off.
 
     With ``received_since``, only the dates that have gained a reading since then are copied anew.
-
-    A date gets as many files as its share of the archive's bytes calls for, each written by its
-    own task, so a huge date is spread out and a small one ends up in a single file.
     """
-    if files.overlap(spark, archive_path, copy_path):
-        raise ValueError("the compact copy must lie outside the archive, which is never changed")
-    archive = read_files(spark, archive_path, SENSOR_READING)
+    copy = CompactCopy(spark, copy_path, COMPACT_READING, "reading_date", target_bytes)
+    copy.refuse_overlap(archive_path)
+    archive = read_divided(spark, archive_path, SENSOR_READING)
     archive = archive.withColumn("reading_date", utc_date("measured_at"))
-    is_due = F.lit(True)
+    sizes = measure_dates(archive, "reading_date")
     if received_since:
-        arrivals = archive.where(F.col("received_at") >= received_since)
-        is_due = on_dates(F.col("reading_date"), distinct_dates(arrivals, "reading_date"))
-
-    readings = archive.where(is_due)
-    expected = rows_per_date(readings, "reading_date")
-    if expected:
-        archive_rows = archive.count() if received_since else sum(expected.values())
-        rows_per_file = archive_rows * target_bytes / files.size(spark, archive_path).bytes
-        file_counts = {day: math.ceil(rows / rows_per_file) for day, rows in expected.items()}
-        readings = _one_task_per_file(readings, file_counts)
-    (
-        readings.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if received_since else "static")
-        .partitionBy("reading_date")
-        .parquet(copy_path)
-    )
-
-    copied = read_files(spark, copy_path, COMPACT_READING).where(is_due)
-    if rows_per_date(copied, "reading_date") != expected:
-        raise RuntimeError(f"the row counts of {copy_path} differ from those of {archive_path}")
-    log.info("Compacted %d readings of %d dates", sum(expected.values()), len(expected))
+        due = distinct_dates(received_from(archive, received_since), "reading_date")
+        sizes = {day: sizes[day] for day in due}
+    copy.write(archive, sizes, whole=not received_since)
 
 
 def describe_copy(spark: SparkSession, copy_path: str) -> DataFrame:
     """Per date of the compact copy, control totals and the number of its files."""
-    copy = spark.read.schema(COMPACT_READING).parquet(copy_path)
+    copy = read_divided(spark, copy_path, COMPACT_READING)
     return copy.groupBy("reading_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("sensor_id").alias("sensor_count"),
@@ -76,22 +48,3 @@ def describe_copy(spark: SparkSession, copy_path: str) -> DataFrame:
         F.max("received_at").alias("last_received_at"),
         F.count_distinct("_metadata.file_name").alias("file_count"),
     )
-
-
-def _one_task_per_file(readings: DataFrame, file_counts: Mapping[Day, int]) -> DataFrame:
-    """Give each date its own range of tasks, and deal its rows to these in turn."""
-    counts = list(file_counts.values())
-    ranges = {
-        "day": pa.array([day and str(day) for day in file_counts], pa.string()),
-        "tasks": counts,
-        "last_task": [end - 1 for end in accumulate(counts)],
-    }
-    # One row per date, so the calendar bounds this broadcast.
-    per_date = F.broadcast(readings.sparkSession.createDataFrame(pa.table(ranges)))
-    task = F.col("last_task") - F.monotonically_increasing_id() % F.col("tasks")
-    return (
-        readings.join(per_date, F.col("reading_date").eqNullSafe(F.col("day").cast("date")))
-        .select(*readings.columns, task.cast("int").alias("task"))
-        .repartitionById(sum(counts), "task")
-        .drop("task")
-    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantdesk.dates import Dates, Day, date_literal, distinct_dates, on_dates
+from plantdesk.dates import Dates, Day, date_array, distinct_dates, on_dates
 from plantdesk.functions.times import DAY, utc_date
 from plantdesk.operators.sensors.readings import METRIC_WINDOW, measured, window_figures
 from plantdesk.schemas import DATE, schema
@@ -26,24 +26,38 @@ def rebuild_all(archive: DataFrame, fact: DailyTable) -> None:
 
 def rebuild_dates(archive: DataFrame, fact: DailyTable, dates: Dates) -> None:
     """Recompute the given dates of measurement from all their readings, and no other date."""
-    if not dates:
-        return
-    # A range on the stored column lets Parquet skip row groups, which the list of dates cannot.
-    days = F.array(*map(date_literal, dates))
-    first, last = (F.unix_date(end(days)).cast("long") for end in (F.array_min, F.array_max))
-    time = F.col("measured_at")
-    in_range = (time >= _midnight(first)) & (time < _midnight(last + 1))
-    readings = archive.where(in_range & on_dates(utc_date(time), dates))
-    fact.replace_dates(dates, window_figures(readings))
+    if dates:
+        fact.replace_dates(dates, window_figures(measured_on(archive, dates)))
 
 
 def rebuild_affected(archive: DataFrame, fact: DailyTable, received_since: datetime) -> set[Day]:
     """Recompute every date for which a reading has arrived since then, and return these dates."""
-    arrivals = measured(archive).where(F.col("received_at") >= received_since)
+    arrivals = measured(received_from(archive, received_since))
     dates = distinct_dates(arrivals, utc_date("measured_at"))
     rebuild_dates(archive, fact, dates)
     return dates
 
 
+def received_from(archive: DataFrame, since: datetime) -> DataFrame:
+    """The readings that arrived since then. Folders of an earlier ``arrival_date`` stay closed."""
+    if "arrival_date" in archive.columns:
+        archive = archive.where(F.col("arrival_date") >= utc_date(F.lit(since)))
+    return archive.where(F.col("received_at") >= since)
+
+
+def measured_on(archive: DataFrame, dates: Dates) -> DataFrame:
+    """The readings measured on these dates. Folders of any other ``reading_date`` stay closed.
+
+    The date of arrival rules nothing out, as readings come late and clocks run ahead. There, a
+    range on the stored time still lets Parquet skip row groups.
+    """
+    if "reading_date" not in archive.columns:
+        archive = archive.withColumn("reading_date", utc_date("measured_at"))
+    days, time = date_array(dates), F.col("measured_at")
+    first, last = (F.unix_date(end(days)).cast("long") for end in (F.array_min, F.array_max))
+    in_range = (time >= _midnight(first)) & (time < _midnight(last + 1))
+    return archive.where(in_range & on_dates("reading_date", dates))
+
+
 def _midnight(day_number: Column) -> Column:
     return F.timestamp_micros(day_number * DAY)

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantdesk.functions.columns import first_label, floor_div, mean
+from plantdesk.functions.columns import first_label, floor_div, mean, total
 from plantdesk.functions.times import DAY, MINUTE, SECOND, micros_between, utc_date, whole_seconds
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.neighbours import with_neighbour
 from plantdesk.operators.generic.ranking import last_per_key
-from plantdesk.operators.sensors.readings import READING_IDENTITY, SERIES, attributed, measured
+from plantdesk.operators.sensors.readings import (
+    READING_IDENTITY,
+    SERIES,
+    attributed,
+    measured,
+    value_histogram,
+)
 from plantdesk.schemas import READING
 
 LATENCY_TARGET = MINUTE
@@ -27,23 +33,21 @@ def limit_breach() -> Column:
 
 def daily_kpis(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Level, range and limit breaches per day, site, line and metric. Resent rows count once."""
-    limits = registry.select("sensor_id", "low_limit", "high_limit")
+    # The busiest sensor brings to the join only as many rows a day as it has different values.
+    per_value = value_histogram(readings, utc_date("measured_at").alias("reading_date"))
     per_sensor = (
-        lookup(attributed(readings).select(*READING_IDENTITY), limits, "sensor_id")
-        .select(*READING_IDENTITY, limit_breach().isNotNull().alias("is_breach"))
-        .distinct()
-        .groupBy(utc_date("measured_at").alias("reading_date"), *SERIES)
+        per_value.join(registry, "sensor_id", "left")
+        .groupBy("reading_date", "site", "production_line", *SERIES)
         .agg(
-            F.count("*").alias("readings"),
+            F.sum("rows").alias("readings"),
             F.min("reading_value").alias("lowest"),
             F.max("reading_value").alias("highest"),
-            F.sum("reading_value").alias("value_sum"),
-            F.count_if("is_breach").alias("breaches"),
+            F.sum(F.col("reading_value") * F.col("rows").cast("decimal(19,0)")).alias("value_sum"),
+            total(F.when(limit_breach().isNotNull(), F.col("rows"))).alias("breaches"),
         )
     )
     return (
-        per_sensor.join(registry, "sensor_id", "left")
-        .groupBy("reading_date", "site", "production_line", "metric")
+        per_sensor.groupBy("reading_date", "site", "production_line", "metric")
         .agg(
             F.count("*").alias("sensor_count"),
             F.sum("readings").alias("reading_count"),

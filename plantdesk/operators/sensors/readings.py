@@ -75,6 +75,12 @@ def attributed(readings: DataFrame) -> DataFrame:
     return readings.where(all_present(READING_IDENTITY))
 
 
+def series_points(readings: DataFrame) -> DataFrame:
+    """One ``READING_IDENTITY`` row per sensor, metric and time: the highest value measured then."""
+    per_instant = attributed(readings).groupBy(*SERIES, "measured_at")
+    return per_instant.agg(F.max("reading_value").alias("reading_value"))
+
+
 def value_histogram(readings: DataFrame, *by: Column) -> DataFrame:
     """Per sensor, metric, ``by`` and value, the number of distinct readings as ``rows``."""
     per_value = attributed(readings).groupBy(*SERIES, *by, "reading_value")

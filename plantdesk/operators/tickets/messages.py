@@ -70,7 +70,7 @@ def decode_strictly(messages: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def with_identity(tickets: DataFrame) -> DataFrame:
+def _with_identity(tickets: DataFrame) -> DataFrame:
     """Complete the ``IDENTITY`` columns of decoded messages."""
     return tickets.withColumns(
         {
@@ -82,7 +82,7 @@ def with_identity(tickets: DataFrame) -> DataFrame:
 
 def drop_redeliveries(tickets: DataFrame) -> DataFrame:
     """Keep the first message sent for each ticket id, and every message without an id."""
-    return first_per_key(with_identity(tickets), IDENTITY, SEND_ORDER).select(*tickets.columns)
+    return first_per_key(_with_identity(tickets), IDENTITY, SEND_ORDER).select(*tickets.columns)
 
 
 def latest_messages(messages: DataFrame, count: int) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from plantdesk.dates import on_dates
 from plantdesk.jobs import sensor_fact
 from plantdesk.learning import baselines
-from plantdesk.operators.sensors.readings import IOT_FACT, iot_fact
+from plantdesk.operators.sensors.alarms import ALARM
+from plantdesk.operators.sensors.readings import IOT_FACT
 from plantdesk.plans.runs import NIGHTLY_RUN, draining, output_folder
 from plantdesk.schemas import POSITION_FIELDS, SENSOR_READING
-from plantdesk.sources.tables import read_output, read_table, stream_table
-from plantdesk.streaming import sensors
+from plantdesk.sources.tables import read_divided, read_output, read_table, stream_table, table_path
+from plantdesk.streaming import alarms, sensors
 from plantdesk.streaming.archive import archive_topic, read_archive
 from plantdesk.workspace import store
 
@@ -38,12 +39,17 @@ def sensor_stream_fan_out(
 def rebuild_iot_fact(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clock: datetime = NIGHTLY_RUN
 ) -> DataFrame:
-    """Recover the near-real-time fact from the raw sensor messages alone, in one batch.
+    """Run the sensor stream, then recover its fact from the raw archive alone, in one batch.
 
-    The figures equal those that the stream keeps, and ``clock`` is the time of loading.
+    The figures equal those that the stream kept, and it could go on with the recovered table.
+    ``clock`` is the time of loading.
     """
-    fact = iot_fact(read_table(spark, data_dir, "sensor_messages"), F.lit(clock))
-    return store(fact.select(*IOT_FACT.names), f"{output_folder(spark, output)}/fact_iot_metrics")
+    output = output_folder(spark, output)
+    sensor_stream_fan_out(spark, data_dir, output=output)
+    fact = sensors.iot_fact_table(spark, f"{output}/recovered")
+    progress = draining(output).progress_path
+    sensors.recover_iot_fact(spark, f"{output}/archive", progress, fact, clock)
+    return fact.read().select(*IOT_FACT.names)
 
 
 def sensor_raw_archive(
@@ -111,6 +117,22 @@ def stream_sensor_status(
     return table.read()
 
 
+def stream_sensor_alarms(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """The live alarm log: when each sensor left its limits, how far, and when that ended.
+
+    Silence does not end an alarm. Late readings split, extend or withdraw those that they change.
+    """
+    output = output_folder(spark, output)
+    log = alarms.alarm_log(spark, f"{output}/alarms")
+    registry = read_table(spark, data_dir, "sensor_registry")
+    with draining(output) as runner:
+        readings = stream_table(spark, data_dir, "sensor_readings")
+        alarms.keep_alarm_log(runner, readings, registry, log)
+    return alarms.standing_alarms(log).select(*ALARM.names)
+
+
 def rebuild_sensor_fact(
     spark: SparkSession,
     data_dir: str,
@@ -122,11 +144,11 @@ def rebuild_sensor_fact(
 
     The result is the whole fact, per metric and five minutes, with ``rebuilt`` marking those days.
     """
-    archive = read_table(spark, data_dir, "sensor_readings")
+    archive = read_divided(spark, table_path(data_dir, "sensor_readings"), SENSOR_READING)
     fact = sensor_fact.fact_table(spark, f"{output_folder(spark, output)}/sensor_fact")
     sensor_fact.rebuild_all(archive.where(F.col("received_at") < built_at), fact)
     rebuilt = sensor_fact.rebuild_affected(archive, fact, built_at)
-    return fact.read().withColumn("rebuilt", on_dates(F.col("reading_date"), rebuilt))
+    return fact.read().withColumn("rebuilt", on_dates("reading_date", rebuilt))
 
 
 def sensor_baseline_anomalies(

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantdesk.operators.sensors import faults, monitoring
+from plantdesk.functions.times import MINUTE
+from plantdesk.operators.sensors import faults, monitoring, resampling
 from plantdesk.operators.sensors.readings import daily_message_outcomes
 from plantdesk.sources.tables import read_table, read_tables
 
@@ -62,3 +63,15 @@ def drifting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     It takes 14 days of readings, and a line that explains 70% of the change in their medians.
     """
     return faults.drifts(read_table(spark, data_dir, "sensor_readings"))
+
+
+def resample_sensor_readings(
+    spark: SparkSession, data_dir: str, *, step_minutes: int = 60, max_gap_minutes: int = 24 * 60
+) -> DataFrame:
+    """All sensors on one hourly grid, so that they can be compared at the same instants.
+
+    Each grid time has the last value measured and the one on the line to the next. Longer silences
+    than ``max_gap_minutes`` have no rows. Of readings made at one instant, the highest counts.
+    """
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return resampling.resample(readings, step_minutes * MINUTE, max_gap_minutes * MINUTE)

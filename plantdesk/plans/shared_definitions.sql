@@ -116,6 +116,12 @@ measurements AS (
 distinct_readings AS (
     SELECT DISTINCT * EXCLUDE received_at FROM measurements WHERE sensor_id IS NOT NULL
 ),
+series_points AS (
+    SELECT sensor_id, metric, measured_at, max(reading_value) AS value
+    FROM measurements
+    WHERE sensor_id IS NOT NULL
+    GROUP BY ALL
+),
 order_versions AS (
     SELECT *, false AS from_delta, false AS is_deleted FROM erp_orders
     UNION ALL BY NAME

@@ -13,7 +13,12 @@ def append_batch(
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> None:
-    """Add a batch to a table in folders of its own, so that a replay replaces only itself."""
+    """Add a batch to a table in folders of its own, so that a replay replaces only itself.
+
+    A small division of ``partition_by`` gets one file, and a large one is split by size.
+    """
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     (
         rows.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")

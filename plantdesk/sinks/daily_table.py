@@ -1,7 +1,6 @@
 """Parquet tables divided by date, of which single dates can be replaced."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,16 +9,13 @@ from pyspark.sql.types import StructType
 
 from plantdesk import files
 from plantdesk.dates import Dates, Day, on_dates, to_day
-from plantdesk.sources.tables import no_rows, read_files, read_output
-from plantdesk.workspace import store
+from plantdesk.sources.tables import no_rows, read_output
 
 log = logging.getLogger(__name__)
 
 # Spark's folder name for a null partition value.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 _BUILT = "_BUILT"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
 
 
 @dataclass(frozen=True)
@@ -54,50 +50,20 @@ class DailyTable:
         return files.exists(self.spark, f"{self.path}/{_BUILT}")
 
     def replace_dates(self, dates: Dates, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, the content of ``dates``.
+        """Make ``rows`` the content of ``dates``. No folder is replaced until all are written.
 
         A date for which there are no rows is emptied. All other dates stay untouched.
         """
-        written = self._write(rows.where(on_dates(F.col(self.date_column), dates)), "dynamic")
+        written = self._write(rows.where(on_dates(self.date_column, dates)), "dynamic")
         nothing = no_rows(self.spark, self.schema).drop(self.date_column)
         for folder in self._stored_folders(set(dates) - written):
             nothing.write.mode("overwrite").parquet(folder)
         log.info("Replaced %d dates of %s", len(dates), self.path)
 
-    def revise_dates(self, dates: Dates, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``dates`` by ``revise`` of them, which must keep every date.
-
-        The old rows are the only source of the new ones, so these are saved beside the table
-        before any folder is replaced, and a replacement that was cut short is finished first.
-        """
-        self._finish_interrupted_revisions()
-        revised = revise(self.read(dates)).select(*self.schema.names)
-        if not self._stored_folders(dates):
-            self._write(revised, "dynamic")
-            return
-        revision = files.OwnFolder(self.spark, self._revisions, "revision")
-        saved = store(revised, revision.path)
-        files.mark(self.spark, revision.path, _READY)
-        self._write(saved, "dynamic")
-        files.mark(self.spark, revision.path, _APPLIED)
-        revision.remove()
-
-    @property
-    def _revisions(self) -> str:
-        return f"{self.path}/_revisions"
-
-    def _finish_interrupted_revisions(self) -> None:
-        applied = files.marked_children(self.spark, self._revisions, _APPLIED)
-        for name in files.marked_children(self.spark, self._revisions, _READY):
-            if name not in applied:
-                folder = f"{self._revisions}/{name}"
-                log.warning("Finishing the interrupted revision %s", folder)
-                self._write(read_files(self.spark, folder, self.schema), "dynamic")
-                files.mark(self.spark, folder, _APPLIED)
-
     def _stored_folders(self, dates: Dates) -> list[str]:
-        folders = (f"{self.path}/{self.date_column}={day or _NULL_DATE}" for day in dates)
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+        wanted = {f"{self.date_column}={day or _NULL_DATE}" for day in dates}
+        stored = files.children(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in stored if name in wanted]
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> set[Day]:
         """Write one file per date, or several for a large one, and return the dates written.

@@ -48,7 +48,14 @@ def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Exactly the declared columns, in order, however the folder is divided."""
-    return spark.read.schema(schema).format(file_format).load(path).select(*schema.names)
+    return read_divided(spark, path, schema, file_format).select(*schema.names)
+
+
+def read_divided(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """The declared columns and those that divide the folder, a filter on which skips files."""
+    return spark.read.schema(schema).format(file_format).load(path)
 
 
 def read_output(

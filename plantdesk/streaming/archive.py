@@ -1,10 +1,15 @@
 """The raw archive of a topic: the source of truth once the broker has dropped a message."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantdesk import files
 from plantdesk.functions.times import utc_date
 from plantdesk.schemas import DATE, MESSAGE, schema
-from plantdesk.sources.tables import read_output
+from plantdesk.sinks.batches import append_batch
+from plantdesk.sources.tables import read_divided, read_output
 from plantdesk.streaming.runner import StreamRunner
 
 ARCHIVE_INTERVAL_SECONDS = 300
@@ -20,6 +25,25 @@ def archive_topic(runner: StreamRunner, messages: DataFrame, path: str) -> None:
     runner.append(with_archive_date(messages), "archive", path, partition_by=["archive_date"])
 
 
+def archive_batch(messages: DataFrame, path: str, batch_id: int) -> None:
+    """Like ``archive_topic``, for one batch of a stream that has other outputs too."""
+    append_batch(with_archive_date(messages), path, batch_id, ["archive_date"])
+    files.mark(messages.sparkSession, f"{path}/_archived", str(batch_id))
+
+
+def scan_complete_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Either kind of archive, without a batch that is still being written or was cut short."""
+    archive = read_divided(spark, path, ARCHIVED_MESSAGE)
+    if "batch_id" not in archive.columns:
+        return archive
+
+    def is_unfinished(batch_id: int) -> bool:
+        return not files.exists(spark, f"{path}/_archived/{batch_id}")
+
+    # Batches finish in order, so a binary search spares listing a mark for each.
+    return archive.where(F.col("batch_id") < bisect_left(range(2**32), True, key=is_unfinished))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived messages. A filter on ``archive_date`` limits the folders that are read."""
     return read_output(spark, path, ARCHIVED_MESSAGE)

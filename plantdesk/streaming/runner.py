@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantdesk import files
@@ -30,6 +30,13 @@ _POLL_SECONDS = 0.2
 _STARTING = threading.Lock()
 
 
+def last_finished_batch(spark: SparkSession, progress_path: str, name: str) -> int:
+    """The last batch of a stopped query that a restart will not redo, or -1 if there is none."""
+    if not files.exists(spark, f"{progress_path}/{name}"):
+        raise FileNotFoundError(f"{progress_path} holds no progress of the query {name}")
+    return files.highest_number(spark, f"{progress_path}/{name}/commits")
+
+
 class StreamRunner:
     """Runs a job's queries, saving their progress in ``progress_path`` for the next start.
 

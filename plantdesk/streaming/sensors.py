@@ -1,11 +1,12 @@
 """Continuous jobs on sensor messages and readings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantdesk.functions.times import MINUTE, micros_between, shifted, utc_date, window_start
 from plantdesk.operators.generic.copies import thin_out_copies
-from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.generic.ranking import last_per_key
 from plantdesk.operators.sensors.monitoring import latest_readings, with_limit_status
 from plantdesk.operators.sensors.readings import (
@@ -14,6 +15,7 @@ from plantdesk.operators.sensors.readings import (
     IOT_FACT,
     METRIC_WINDOW,
     READING_IDENTITY,
+    SERIES,
     WINDOW,
     as_readings,
     attributed,
@@ -23,12 +25,11 @@ from plantdesk.operators.sensors.readings import (
     window_figures,
 )
 from plantdesk.schemas import DATE, LONG, READING, STRING, TIMESTAMP, schema
-from plantdesk.sinks.batches import append_batch
 from plantdesk.sinks.keyed_table import KeyedTable
 from plantdesk.sinks.warehouse import WarehouseTable
-from plantdesk.sources.tables import read_files
-from plantdesk.streaming.archive import ARCHIVED_MESSAGE, with_archive_date
-from plantdesk.streaming.runner import StreamRunner
+from plantdesk.sources.tables import read_files, read_output
+from plantdesk.streaming.archive import ARCHIVED_MESSAGE, archive_batch
+from plantdesk.streaming.runner import StreamRunner, last_finished_batch
 from plantdesk.streaming.totals import RunningTotals
 from plantdesk.workspace import cached
 
@@ -38,6 +39,8 @@ SENSOR_STATUS = schema(
 )
 
 LATENESS_ALLOWANCE = 10 * MINUTE
+# The name under which the stream into archive and fact saves its progress.
+FAN_OUT = "fan-out"
 
 
 def iot_fact_table(spark: SparkSession, path: str) -> RunningTotals:
@@ -67,23 +70,34 @@ def archive_and_aggregate(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_batch(with_archive_date(batch), archive_path, batch_id, ["archive_date"])
+            archive_batch(batch, archive_path, batch_id)
             dates = fact.add(iot_fact(batch, F.current_timestamp()), batch_id)
         if warehouse and dates:
             changed = fact.changed_by(batch_id, dates)
             warehouse.upsert(fact.read(dates).join(changed, "window_start", "semi"), WINDOW.names)
 
-    runner.for_each_batch(messages, "fan-out", handle, [archive_path, fact.path])
+    runner.for_each_batch(messages, FAN_OUT, handle, [archive_path, fact.path])
 
 
-def recover_iot_fact(spark: SparkSession, archive_path: str, fact: RunningTotals) -> None:
-    """Recompute the fact from what ``archive_and_aggregate`` archived, while that is stopped.
+def recover_iot_fact(
+    spark: SparkSession,
+    archive_path: str,
+    progress_path: str,
+    fact: RunningTotals,
+    clock: datetime,
+    warehouse: WarehouseTable | None = None,
+) -> None:
+    """Refill the fact from what ``archive_and_aggregate`` archived, while that is stopped.
 
-    The stream can then go on from its saved progress.
+    Only batches whose progress was saved count. The stream redoes any other when it goes on, and
+    then adds it whole. Neither the topic nor the old fact is read, so this can be run again.
     """
-    archive = read_files(spark, archive_path, schema(ARCHIVED_MESSAGE, batch_id=LONG))
-    (last_batch,) = archive.agg(F.max("batch_id")).first()
-    fact.restore(iot_fact(archive, F.current_timestamp()), last_batch)
+    last_batch = last_finished_batch(spark, progress_path, FAN_OUT)
+    read = read_files if last_batch >= 0 else read_output
+    archive = read(spark, archive_path, schema(ARCHIVED_MESSAGE, batch_id=LONG))
+    fact.restore(iot_fact(archive.where(F.col("batch_id") <= last_batch), F.lit(clock)), last_batch)
+    if warehouse:
+        warehouse.overwrite(fact.read())
 
 
 def land_readings(runner: StreamRunner, messages: DataFrame, path: str) -> None:
@@ -107,11 +121,15 @@ def keep_site_metrics(
     runner: StreamRunner, readings: DataFrame, registry: DataFrame, table: RunningTotals
 ) -> None:
     """Keep figures per minute, site and metric, correcting them when buffered readings arrive."""
-    sites = registry.select("sensor_id", "site")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = lookup(batch.select(*READING_IDENTITY), sites, "sensor_id")
-        table.add(window_figures(placed, MINUTE, ["site", "metric"]), batch_id)
+        # A sensor has one row a minute in the join, however often it reports.
+        per_site = (
+            window_figures(batch, MINUTE, SERIES)
+            .join(registry, "sensor_id", "left")
+            .groupBy("reading_date", *WINDOW.names, "site", "metric")
+        )
+        table.add(per_site.agg(*merged_figures()), batch_id)
 
     runner.for_each_batch(readings, "site-metrics", handle, [table.path])
 

@@ -6,12 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantdesk.dates import date_literal
+from plantdesk.dates import date_array
+from plantdesk.functions.tickets import has_id
 from plantdesk.functions.times import utc_date
 from plantdesk.operators.generic.copies import thin_out_copies
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.operators.tickets import reports, surges
-from plantdesk.operators.tickets.messages import IDENTITY, decode_tickets, with_identity
+from plantdesk.operators.tickets.messages import decode_tickets
 from plantdesk.operators.tickets.routing import route_messages, urgent
 from plantdesk.schemas import DATE, POSITION, ROUTED_MESSAGE, ROUTED_TICKET, STRING, TICKET, schema
 from plantdesk.sinks.batches import append_batch
@@ -68,20 +69,25 @@ def append_first_seen(
     """Append each ticket id once, however late it comes, and all messages without one.
 
     The state holds every id, and nothing else of a ticket. ``memory`` bounds it: an id is then
-    forgotten that long after it was processed, and a later copy passes again.
+    forgotten that long after it was processed, and a later copy passes again. Messages without an
+    id go round the state, on a branch of their own that reads each batch a second time.
     """
-    tickets = with_identity(decode_tickets(messages).select(*PLACED_TICKET.names))
-    tickets = thin_out_copies(tickets, IDENTITY)
+    key = ["ticket_id"]
+    identified = decode_tickets(messages).where(has_id()).select(*PLACED_TICKET.names)
+    identified = thin_out_copies(identified, key)
     if memory is None:
-        first_seen = tickets.dropDuplicates(IDENTITY)
+        first_seen = identified.dropDuplicates(key)
     else:
         # No message can be behind a watermark on the time of processing, so none is dropped.
         first_seen = (
-            tickets.withColumn("seen_at", F.current_timestamp())
+            identified.withColumn("seen_at", F.current_timestamp())
             .withWatermark("seen_at", f"{memory.total_seconds():f} seconds")
-            .dropDuplicatesWithinWatermark(IDENTITY)
+            .dropDuplicatesWithinWatermark(key)
+            .drop("seen_at")
         )
-    runner.append(first_seen.select(*PLACED_TICKET.names), "first-seen", path)
+    without_id = decode_tickets(messages, key).where(~has_id()).select(*messages.columns)
+    passed = first_seen.unionByName(decode_tickets(without_id).select(*PLACED_TICKET.names))
+    runner.append(passed, "first-seen", path)
 
 
 def forward_urgent(
@@ -89,8 +95,13 @@ def forward_urgent(
 ) -> None:
     """Append each urgent ticket, with its client's account details, to its team's folder."""
     details = accounts.select("client_id", "account_name", "segment")
-    feed = lookup(urgent(route_messages(messages)), details, "client_id")
-    runner.append(feed.select(*FEED_ENTRY.names), "feed", path, partition_by=["assigned_team"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            feed = lookup(batch, details, "client_id").select(*FEED_ENTRY.names)
+            append_batch(feed, path, batch_id, ["assigned_team"])
+
+    runner.for_each_batch(urgent(route_messages(messages)), "feed", handle, [path])
 
 
 def alert_table(spark: SparkSession, path: str) -> DailyTable:
@@ -116,7 +127,7 @@ def watch_for_surges(runner: StreamRunner, messages: DataFrame, alerts: DailyTab
         affected = _with_adjacent(slot_counts.add(surges.urgent_slot_counts(batch), batch_id))
         if affected:
             standing = surges.surge_alerts(slot_counts.read(_with_adjacent(affected)))
-            alert_date = F.greatest(utc_date("window_start"), date_literal(date.min))
+            alert_date = F.greatest(utc_date("window_start"), date_array([date.min])[0])
             alerts.replace_dates(affected, standing.withColumn("alert_date", alert_date))
 
     runner.for_each_batch(messages, "surges", handle, [slot_counts.path])

@@ -1,7 +1,11 @@
 """Aggregates that stay correct however late a row arrives.
 
 Without a limit on lateness no watermark could ever clear Spark's state store. The totals live in
-the result table instead, and a batch reads and rewrites only the dates that it touches.
+the result table instead, and a batch writes each date that it touches once.
+
+A crash while a date is being replaced can lose it. Each batch's own totals therefore go into a
+small journal first. When that is full, the dates in it are backed up and it is used again. A batch
+that is cut short rebuilds its dates from the backup and the journal.
 """
 
 from collections.abc import Sequence
@@ -10,18 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantdesk.dates import Dates, Day, distinct_dates
+from plantdesk import files
+from plantdesk.dates import Dates, Day, distinct_dates, on_dates
 from plantdesk.operators.generic.joins import join_groups
 from plantdesk.schemas import LONG, schema
 from plantdesk.sinks.daily_table import DailyTable
-from plantdesk.workspace import cached
+from plantdesk.sources.tables import read_files
+
+JOURNAL_BATCHES = 64
 
 
 class RunningTotals:
     """A table with one row per ``keys``, the first of which is the date that divides it.
 
     ``merge`` holds the aggregates that combine rows of one key. Each row also stores the last
-    batch added to it, so a replayed batch is added only to the rows that it had not reached.
+    batch added to it. Batches must come without gaps, and the last may come again.
     """
 
     def __init__(
@@ -33,10 +40,14 @@ class RunningTotals:
         merge: Sequence[Column],
     ):
         self.path = path
+        self._spark = spark
         self._columns = columns.names
         self._keys = keys
         self._merge = merge
-        self._table = DailyTable(spark, path, schema(columns, batch_id=LONG), keys[0])
+        self._stored = schema(columns, batch_id=LONG)
+        self._table = DailyTable(spark, path, self._stored, keys[0])
+        self._backup = DailyTable(spark, f"{path}/_recovery/backup", self._stored, keys[0])
+        self._journal = f"{path}/_recovery/journal"
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         return self._table.read(dates).select(*self._columns)
@@ -46,24 +57,45 @@ class RunningTotals:
         return self._table.read(dates).where(F.col("batch_id") == batch_id).select(*self._columns)
 
     def restore(self, totals: DataFrame, batch_id: int) -> None:
-        """Make the table hold ``totals``, which cover all batches up to ``batch_id``."""
+        """Start afresh from ``totals``, which cover all batches up to ``batch_id``."""
         self._table.overwrite(self._numbered(totals, batch_id))
+        self._backup.overwrite(self._table.read())
 
     def add(self, batch_totals: DataFrame, batch_id: int) -> set[Day]:
         """Add a batch's own totals to the table, and return the dates that they touch."""
-        numbered = self._numbered(batch_totals, batch_id)
-
-        def with_batch(stored: DataFrame) -> DataFrame:
-            reached = stored.where(F.col("batch_id") >= batch_id).select(*self._keys)
-            missing = join_groups(numbered, reached, self._keys, "left_anti")
-            merged = stored.unionByName(missing).groupBy(*self._keys)
-            return merged.agg(*self._merge, F.max("batch_id").alias("batch_id"))
-
-        with cached(numbered):
-            dates = distinct_dates(numbered, self._table.date_column)
-            if dates:
-                self._table.revise_dates(dates, with_batch)
+        place = batch_id % JOURNAL_BATCHES
+        entry, begun, done = f"{self._journal}/place={place}", f"_BEGUN_{batch_id}", "_DONE"
+        is_replay = files.exists(self._spark, f"{entry}/{begun}")
+        if not is_replay:
+            self._numbered(batch_totals, batch_id).write.mode("overwrite").parquet(entry)
+            files.mark(self._spark, entry, begun)
+        additions = read_files(self._spark, entry, self._stored)
+        dates = distinct_dates(additions, self._keys[0])
+
+        if dates and not files.exists(self._spark, f"{entry}/{done}"):
+            if is_replay:
+                additions = self._since_backup(batch_id).where(on_dates(self._keys[0], dates))
+            earlier = (self._backup if is_replay else self._table).read(dates)
+            self._table.replace_dates(dates, self._added(earlier, additions))
+            files.mark(self._spark, entry, done)
+        if place == JOURNAL_BATCHES - 1:
+            journalled = distinct_dates(self._since_backup(batch_id), self._keys[0])
+            if journalled:
+                self._backup.replace_dates(journalled, self._table.read(journalled))
         return dates
 
+    def _added(self, earlier: DataFrame, additions: DataFrame) -> DataFrame:
+        """Only the rows to which something is added are regrouped."""
+        touched, untouched = (
+            join_groups(earlier, additions.select(*self._keys), self._keys, how)
+            for how in ("left_semi", "left_anti")
+        )
+        merged = touched.unionByName(additions).groupBy(*self._keys)
+        return merged.agg(*self._merge, F.max("batch_id").alias("batch_id")).unionByName(untouched)
+
+    def _since_backup(self, batch_id: int) -> DataFrame:
+        journal = read_files(self._spark, self._journal, self._stored)
+        return journal.where(F.col("batch_id") >= batch_id - batch_id % JOURNAL_BATCHES)
+
     def _numbered(self, totals: DataFrame, batch_id: int) -> DataFrame:
         return totals.select(*self._columns, F.lit(batch_id).cast(LONG).alias("batch_id"))

@@ -14,7 +14,7 @@ from plantdesk.jobs.order_archive import ORDER_TABLES
 from plantdesk.jobs.sales_fact import SalesArchive, daily_fact_table
 from plantdesk.operators.sales.facts import SALES_FACT
 from plantdesk.plans.catalogue import expected_sql, named_queries
-from plantdesk.schemas import MESSAGE, SENSOR_READING, TICKET
+from plantdesk.schemas import MESSAGE, ORDER, SENSOR, SENSOR_READING, TICKET
 from plantdesk.sources.database import Database
 from plantdesk.sources.tables import read_table, table_path
 from plantdesk.streaming.sensors import status_table
@@ -185,12 +185,17 @@ def test_sensor_messages_travel_through_the_reading_archive_into_the_fact(spark,
     registry = f"--registry {table_path(odd_dir, 'sensor_registry')}"
 
     run(f"stream-sensors --messages {out}/topic --archive {out}/raw --output {out}/live {drain}")
-    run(f"recover-iot-fact --archive {out}/raw --output {out}/recovered")
-    run(f"land-readings --messages {out}/topic --output {out}/readings {drain}")
+    run(f"recover-iot-fact --archive {out}/raw --output {out}/recovered --progress {out}/progress")
+    run(f"compact-messages --archive {out}/raw --output {out}/few-files")
+    run(f"land-readings --messages {out}/few-files --output {out}/readings {drain}")
     run(f"stream-sensor-status {readings} {registry} --output {out}/status {drain}")
     run(f"compact-readings {readings} --output {out}/compact")
     run(f"rebuild-sensor-fact --readings {out}/compact --output {out}/fact")
+    facts = f"--sales {add_file(f'{out}/sales', SALES_FACT, [])} --sensors {out}/live"
+    run(f"audit-facts {facts} --archive {odd_dir} {readings} --output {out}/audit")
 
+    audit = rows_of(spark.read.parquet(f"{out}/audit"), "fact_name", "audit_status")
+    assert set(audit) == {("fact_iot_metrics", "same"), ("fact_sales", "missing")}
     status = status_table(spark, f"{out}/status").read()
     assert rows_of(status, "sensor_id", "limit_status") == [(99, "unregistered")]
     for name in ("live", "recovered", "fact"):
@@ -231,11 +236,13 @@ def test_saved_baselines_flag_later_readings(spark, out, run):
         "stream-sensors {topic} --archive {out}/archive {drain}",
         "stream-site-metrics {readings} --registry {odd}/sensor_registry.parquet {drain}",
         "stream-sensor-status {readings} --registry {odd}/sensor_registry.parquet {drain}",
+        "stream-alarms {readings} --registry {out}/registry {drain}",
         "stream-closed-windows {readings} --side {out}/side {drain}",
         "rebuild-sensor-fact {readings}",
         "rebuild-sensor-fact {readings} --since 2025-11-03T10:30",
         "rebuild-sensor-fact {readings} --dates 2025-11-03,2025-11-04",
         "compact-readings {readings}",
+        "capture-changes --old {out}/no-orders --new {odd}/erp_orders.parquet",
         "merge-orders {orders}",
         "merge-orders {orders} --fold",
         "stream-orders {orders} {drain}",
@@ -247,6 +254,8 @@ def test_a_command_fills_its_output_folder(spark, out, odd_dir, run, line):
     measurement = {"metric": "power", "ts": "2025-11-03T10:00:00", "value": 1}
     add_file(f"{out}/topic", MESSAGE, messages(*[ticket(priority="high")] * 5, measurement))
     add_file(f"{out}/readings", SENSOR_READING, [reading("10:00"), reading("11:00")])
+    add_file(f"{out}/registry", SENSOR, [{"sensor_id": 1, "high_limit": 0}])
+    add_file(f"{out}/no-orders", ORDER, [])
     filled_in = line.format(
         out=out,
         odd=odd_dir,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from plantdesk.operators.generic import ranking
+from plantdesk.operators.generic import joins, ranking
 from plantdesk.plans.catalogue import named_queries
 from plantdesk.sources.tables import table_path
 from plantdesk.sources.topics import FolderTopic
@@ -42,7 +42,7 @@ def nodes(plan: str, kind: str) -> int:
 
 def test_the_metrics_come_from_one_scan_of_three_columns(plan_of):
     plan = plan_of("ticket_metrics")
-    assert nodes(plan, "Scan") == 1 and nodes(plan, "Expand") == 0
+    assert [nodes(plan, kind) for kind in ("Scan", "Expand", "Exchange")] == [1, 0, 2]
     assert "ReadSchema: struct<client_id:string,request_type:string,priority:string>" in plan
 
 
@@ -85,6 +85,18 @@ def test_orders_and_lines_are_each_shuffled_once(plan_of):
     assert plan_of("same_date_fact_join").count("hashpartitioning(order_id") == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [("factory_kpis_daily", 2), ("denormalise_order_lines", 5), ("sales_dashboard_totals", 5)],
+)
+def test_hot_keys_are_counted_on_stored_tables_only(plan_of, monkeypatch, name, tables):
+    counted, count = [], joins.salts_per_hot_key
+    monkeypatch.setattr(joins, "salts_per_hot_key", lambda *on: counted.append(on[0]) or count(*on))
+    assert nodes(plan_of(name), "Scan parquet") == tables
+    assert all(nodes(plan_text(rows), "Exchange") == 0 for rows in counted)
+
+
 def test_the_top_clients_are_cut_before_the_shuffle(plan_of):
     assert nodes(plan_of("top_clients_per_team"), "WindowGroupLimit") == 2
 

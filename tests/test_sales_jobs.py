@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.jobs import order_archive, sales_fact
+from plantdesk.jobs.fact_audit import audit_facts
 from plantdesk.jobs.order_table import load_initial_orders, merge_deltas, order_table
-from plantdesk.operators.sales.orders import surviving
-from plantdesk.schemas import ACCOUNT, LONG, ORDER, ORDER_DELTA, ORDER_LINE, schema
+from plantdesk.operators.sales.facts import SALES_FACT
+from plantdesk.operators.sales.orders import current_orders, surviving
+from plantdesk.operators.sensors.readings import window_figures
+from plantdesk.schemas import ACCOUNT, LONG, ORDER, ORDER_DELTA, ORDER_LINE, SENSOR_READING, schema
 from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sources.database import Database
 from plantdesk.sources.tables import read_table
-from tests.building import add_file, at, data_files, delta, frame, november, order
+from tests.building import add_file, at, data_files, delta, frame, november, order, reading
 from tests.comparing import assert_same, rows_of
 from tests.failing import crashing
 
@@ -125,3 +128,57 @@ def test_an_update_rewrites_only_changed_dates_and_equals_a_full_rebuild(spark,
     changes = update(archive, since=at("2025-11-19T00:00"))
     assert changes == [(november(5), 0, "delete"), (november(6), 3, "insert")]
     assert data_files(f"{out}/fact/sale_date={november(3)}") == unchanged
+
+
+def test_an_update_sums_only_the_lines_of_the_touched_dates(spark, out, monkeypatch):
+    archive = sales_fact.SalesArchive(
+        frame(spark, ORDER, [order(n, n, november(1 + n % 10)) for n in range(30)]),
+        frame(spark, ORDER_DELTA, [delta("D", 4, 99)]),
+        frame(spark, ORDER_LINE, [(n, n, 1, 1, Decimal(1), None) for n in range(30)]),
+        frame(spark, ACCOUNT, []),
+    )
+    fact = sales_fact.daily_fact_table(spark, f"{out}/fact")
+    fact.overwrite(archive.initial_fact())
+    summed, build = [], sales_fact.sales_fact
+    monkeypatch.setattr(sales_fact, "sales_fact", lambda *of: summed.append(of[1]) or build(*of))
+
+    sales_fact.update_touched_dates(archive, fact, f"{out}/changes")
+    assert [rows_of(lines, "line_id") for lines in summed] == [[(4,), (14,), (24,)]]
+    assert_same(fact.read(), archive.current_fact())
+
+
+def test_captured_changes_turn_the_old_extract_into_the_new(spark, out):
+    old = [order(1, 1, None), order(2, 2), order(3, 3), order(4, 4)]
+    new = [order(1, 1, None), order(2, 2, status=None), order(3, 9), order(5, 5)]
+    paths = (add_file(f"{out}/{name}", ORDER, rows) for name, rows in (("old", old), ("new", new)))
+    changes = order_archive.capture_changes(spark, *paths, f"{out}/delta", at("23:00"))
+
+    assert rows_of(changes, "order_id", "change_type", "row_version", "modified_at") == [
+        (2, "U", 2, at("10:00")),
+        (3, "U", 9, at("10:00")),
+        (4, "D", 4, at("23:00")),
+        (5, "I", 5, at("10:00")),
+    ]
+    assert_same(current_orders(frame(spark, ORDER, old), changes), frame(spark, ORDER, new))
+
+
+def test_the_audit_tells_missing_surplus_and_different_dates(spark, out):
+    days = [None, november(1), november(2)]
+    archive = sales_fact.SalesArchive(
+        frame(spark, ORDER, [order(n, n, day) for n, day in enumerate(days)]),
+        frame(spark, ORDER_DELTA, []),
+        frame(spark, ORDER_LINE, [(n, n % 3, 1, 1, Decimal(2), None) for n in range(4)]),
+        frame(spark, ACCOUNT, []),
+    )
+    revenues = {None: 4, november(1): 3, november(3): 2}
+    stored = [{"sale_date": day, "order_count": 1, "revenue": n} for day, n in revenues.items()]
+    readings = frame(spark, SENSOR_READING, [reading("10:00")] * 2 + [reading("11:00", None)])
+
+    facts = frame(spark, SALES_FACT, stored), window_figures(readings)
+    assert rows_of(audit_facts(*facts, archive, readings, f"{out}/audit")) == [
+        ("fact_iot_metrics", november(3), 2, 2, 2, 2, "same"),
+        ("fact_sales", None, 1, 4, 1, 4, "same"),
+        ("fact_sales", november(1), 1, 3, 1, 2, "different"),
+        ("fact_sales", november(2), 0, 0, 1, 2, "missing"),
+        ("fact_sales", november(3), 1, 2, 0, 0, "surplus"),
+    ]

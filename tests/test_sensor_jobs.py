@@ -2,21 +2,29 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from plantdesk import files
+from plantdesk.functions.times import HOUR
 from plantdesk.jobs import sensor_compaction, sensor_fact
+from plantdesk.jobs.message_compaction import compact_messages
 from plantdesk.learning.baselines import anomalies, learn_baselines
 from plantdesk.operators.sensors.monitoring import outages
 from plantdesk.operators.sensors.readings import window_figures
-from plantdesk.schemas import SENSOR, SENSOR_READING
-from plantdesk.sources.tables import read_files
+from plantdesk.operators.sensors.resampling import resample
+from plantdesk.schemas import MESSAGE, SENSOR, SENSOR_READING
+from plantdesk.sinks.batches import append_batch
+from plantdesk.sinks.compact_copy import CompactCopy
+from plantdesk.sources.tables import read_divided, read_files
+from plantdesk.streaming.archive import archive_batch, with_archive_date
 from plantdesk.streaming.sensors import site_metrics_table
 from plantdesk.workspace import store
-from tests.building import add_file, at, data_files, frame, november, reading
+from tests.building import add_file, at, data_files, frame, message, november, reading
 from tests.comparing import assert_same, rows_of
+from tests.failing import crashing
 
 
 def test_a_late_reading_rebuilds_its_own_day_and_no_other(spark, out):
@@ -41,6 +49,23 @@ def test_a_late_reading_rebuilds_its_own_day_and_no_other(spark, out):
     assert data_files(f"{out}/reading_date={november(2)}") == untouched
 
 
+def test_a_rebuild_opens_no_folder_that_cannot_hold_what_it_needs(spark, out):
+    late = reading("2025-11-01T00:04", received="2025-11-05T00:00")
+    for column, day in (("arrival_date", november(5)), ("reading_date", november(1))):
+        add_file(f"{out}/{column}/{column}={day}", SENSOR_READING, [late])
+        unreadable = Path(add_file(f"{out}/{column}/{column}={november(4)}", SENSOR_READING, []))
+        next(unreadable.iterdir()).write_bytes(b"damaged for the test")
+
+    landed, compact = (
+        read_divided(spark, f"{out}/{column}", SENSOR_READING)
+        for column in ("arrival_date", "reading_date")
+    )
+    assert sensor_fact.received_from(landed, at("2025-11-05T00:00")).count() == 1
+    fact = sensor_fact.fact_table(spark, f"{out}/fact")
+    sensor_fact.rebuild_dates(compact, fact, [november(1)])
+    assert rows_of(fact.read(), "reading_count") == [(1,)]
+
+
 def test_dates_from_wildly_wrong_clocks_are_kept_like_any_other(spark, out):
     days = ["-0044-03-15", "0001-01-01", "1582-10-10", "+57810-06-01"]
     measured_at = F.explode(F.lit([f"{day}T12:00:00Z" for day in days]).cast("array<timestamp>"))
@@ -72,18 +97,23 @@ def small_files(out) -> str:
 
 
 def test_compaction_splits_only_a_date_that_exceeds_the_target(spark, out, small_files):
-    archived = data_files(small_files)
-    target_bytes = files.size(spark, small_files).bytes // 4
-    sensor_compaction.compact(spark, small_files, f"{out}/copy", target_bytes)
-
-    described = sensor_compaction.describe_copy(spark, f"{out}/copy")
-    assert rows_of(described, "reading_date", "row_count", "file_count") == [
-        (None, 5, 1),
-        (november(3), 490, 4),
-        (november(4), 5, 1),
-    ]
-    assert_same(*(read_files(spark, path, SENSOR_READING) for path in (f"{out}/copy", small_files)))
-    assert data_files(small_files) == archived
+    for sensor in range(40):
+        varied = (reading(f"10:00:00.{n:06}", str(n * 37 + sensor), sensor) for n in range(100))
+        add_file(small_files, SENSOR_READING, varied)
+    archived, copy = data_files(small_files), f"{out}/copy"
+
+    def file_counts(target_bytes: float) -> list[int]:
+        sensor_compaction.compact(spark, small_files, copy, int(target_bytes))
+        assert_same(*(read_files(spark, path, SENSOR_READING) for path in (copy, small_files)))
+        described = sensor_compaction.describe_copy(spark, copy)
+        return [count for _, count in rows_of(described, "reading_date", "file_count")]
+
+    assert file_counts(2**30) == [1, 1, 1]
+    largest = max(Path(copy, name).stat().st_size for name in data_files(copy))
+    assert files.size(spark, small_files).bytes > 3 * largest
+    assert file_counts(largest * 1.05) == [1, 1, 1]
+    undated, split, small = file_counts(largest / 3.2)
+    assert (undated, small) == (1, 1) and split >= 3 and data_files(small_files) == archived
 
 
 def test_a_later_compaction_copies_only_the_dates_that_gained_a_reading(spark, out, small_files):
@@ -107,15 +137,43 @@ def test_compaction_refuses_to_write_over_the_archive(spark, out, small_files):
 
 
 def test_compaction_fails_if_the_copy_is_short(spark, out, small_files, monkeypatch):
-    def lossy_read(spark, path, schema):
-        rows = read_files(spark, path, schema)
-        return rows if path == small_files else rows.dropna()
-
-    monkeypatch.setattr(sensor_compaction, "read_files", lossy_read)
+    monkeypatch.setattr(CompactCopy, "_one_task_per_file", lambda _, rows, counts: rows.dropna())
     with pytest.raises(RuntimeError, match="row counts"):
         sensor_compaction.compact(spark, small_files, f"{out}/copy")
 
 
+def test_messages_are_compacted_once_their_batch_is_complete(spark, out):
+    archive, copy = f"{out}/archive", f"{out}/copy"
+    first = [message(0, None), message(1, b"\xff"), message(2, b"", sent="2025-11-04T00:00")]
+    second = [message(3, {}), message(4, {}, sent="2025-11-05T00:00")]
+    archive_batch(frame(spark, MESSAGE, first), archive, 0)
+    append_batch(with_archive_date(frame(spark, MESSAGE, second[:1])), archive, 1, ["archive_date"])
+
+    assert compact_messages(spark, archive, copy) == {november(3), november(4)}
+    assert_same(read_files(spark, copy, MESSAGE), frame(spark, MESSAGE, first))
+    untouched = data_files(f"{copy}/archive_date={november(4)}")
+
+    archive_batch(frame(spark, MESSAGE, second), archive, 1)
+    with crashing(CompactCopy, "write"):
+        compact_messages(spark, archive, copy)
+    assert compact_messages(spark, archive, copy) == {november(3), november(5)}
+    assert compact_messages(spark, archive, copy) == set()
+    assert_same(read_files(spark, copy, MESSAGE), frame(spark, MESSAGE, first + second))
+    assert data_files(f"{copy}/archive_date={november(4)}") == untouched
+    assert len(data_files(f"{copy}/archive_date={november(3)}")) == 1
+
+
+def test_the_grid_bridges_a_gap_up_to_its_limit_and_no_longer(spark):
+    values = {"09:30": "0", "11:30": "8", "13:30:00.000001": "5", "16:00": "7"}
+    readings = [reading(*each) for each in values.items()] + [reading("11:30", "2")]
+    grid = resample(frame(spark, SENSOR_READING, readings), HOUR, 2 * HOUR)
+    assert rows_of(grid, "grid_time", "held_at", "held_value", "interpolated_value") == [
+        (at("10:00"), at("09:30"), 0, 2),
+        (at("11:00"), at("09:30"), 0, 6),
+        (at("16:00"), at("16:00"), 7, 7),
+    ]
+
+
 def test_an_outage_takes_a_microsecond_more_than_three_intervals(spark):
     times = ["10:00:00", "10:00:03", "10:00:06.000001", "10:00:06.000001", "2025-11-05T10:00:07"]
     readings = frame(spark, SENSOR_READING, [reading(time, None, metric=None) for time in times])

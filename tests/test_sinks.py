@@ -3,18 +3,22 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.schemas import DATE, LONG, REVENUE, STRING, schema
 from plantdesk.session import settings
 from plantdesk.sinks import keyed_table
+from plantdesk.sinks.batches import append_batch
 from plantdesk.sinks.daily_table import DailyTable
 from plantdesk.sinks.keyed_table import KeyedTable
 from plantdesk.sinks.warehouse import WarehouseTable
 from plantdesk.sources.database import Database
+from plantdesk.streaming import totals as running_totals
 from plantdesk.streaming.totals import RunningTotals
 from tests.building import data_files, frame, november
 from tests.comparing import assert_same, rows_of
@@ -49,25 +53,54 @@ def test_a_large_date_is_written_by_several_tasks_and_a_small_one_by_one(spark,
     assert table.read().count() == 100_000
 
 
-def test_totals_survive_a_crash_in_the_middle_of_replacing_their_dates(spark, out, monkeypatch):
-    totals = RunningTotals(spark, out, DAILY, ["day"], [F.sum("amount").alias("amount")])
-    totals.add(frame(spark, DAILY, [(FIRST, 1), (SECOND, 2)]), 0)
-    batch = [(FIRST, 10), (SECOND, 20), (THIRD, 30)]
+@pytest.fixture
+def totals(spark, out, monkeypatch) -> RunningTotals:
+    monkeypatch.setattr(running_totals, "JOURNAL_BATCHES", 3)
+    return RunningTotals(spark, out, DAILY, ["day"], [F.sum("amount").alias("amount")])
+
+
+@pytest.mark.parametrize(("crash_in", "part"), [(1, ""), (2, "/_recovery/backup"), (4, "")])
+def test_totals_survive_a_crash_in_the_middle_of_replacing_their_dates(
+    spark, out, totals, monkeypatch, crash_in, part
+):
+    write = DailyTable._write
 
-    def lose_one_date_and_crash(table, *_):
-        spark.range(0).toDF("amount").write.mode("overwrite").parquet(f"{out}/day={SECOND}")
+    def lose_one_date_and_crash(table, *arguments):
+        if table.path != out + part:
+            return write(table, *arguments)
+        spark.range(0).toDF("amount").write.mode("overwrite").parquet(f"{table.path}/day={SECOND}")
         raise Crash
 
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(DailyTable, "_write", lose_one_date_and_crash)
-        totals.add(frame(spark, DAILY, batch), 1)
+    for batch_id in range(5):
+        batch = frame(spark, DAILY, [(SECOND, 10**batch_id), ((FIRST, THIRD)[batch_id % 2], 1)])
+        if batch_id == crash_in:
+            with monkeypatch.context() as patch, pytest.raises(Crash):
+                patch.setattr(DailyTable, "_write", lose_one_date_and_crash)
+                totals.add(batch, batch_id)
+            totals.add(batch, batch_id)
+        totals.add(batch, batch_id)
+
+    assert rows_of(totals.read()) == [(FIRST, 3), (SECOND, 11111), (THIRD, 2)]
+    assert rows_of(totals.changed_by(4, [FIRST, THIRD])) == [(FIRST, 3)]
+
+
+def test_a_batch_writes_a_touched_date_once_and_no_other(spark, out, totals, monkeypatch):
+    totals.restore(frame(spark, DAILY, [(FIRST, 1), (SECOND, 2)]), 0)
+    untouched, written, write = data_files(f"{out}/day={SECOND}"), [], DataFrameWriter.parquet
+
+    def write_and_record(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        written.extend(rows_of(spark.read.parquet(path).where(F.col("day") == FIRST), "amount"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    totals.add(frame(spark, DAILY, [(FIRST, 10)]), 1)
+    assert written == [(10,), (11,)] and data_files(f"{out}/day={SECOND}") == untouched
+
 
-    totals.add(frame(spark, DAILY, batch), 1)
-    assert rows_of(totals.read()) == [(FIRST, 11), (SECOND, 22), (THIRD, 30)]
-    for batch_id in (2, 3):
-        totals.add(frame(spark, DAILY, [(FIRST, 100)]), batch_id)
-    assert rows_of(totals.read()) == [(FIRST, 211), (SECOND, 22), (THIRD, 30)]
-    assert rows_of(totals.changed_by(3, [FIRST, SECOND])) == [(FIRST, 211)]
+def test_an_appended_batch_leaves_one_file_for_a_small_date(spark, out):
+    rows = spark.range(100, numPartitions=8).withColumn("day", F.col("id") % 2)
+    append_batch(rows, out, 0, ["day"])
+    assert len(data_files(out)) == 2
 
 
 @pytest.fixture
@@ -90,25 +123,26 @@ def test_a_small_change_leaves_a_large_snapshot_alone_until_it_is_folded(spark,
     for _ in range(2):
         keyed.fold()
     _, newest = files.children(spark, out)
-    assert_same(spark.read.parquet(f"{out}/{newest}/snapshot"), keyed.read())
+    assert_same(spark.read.parquet(f"{out}/{newest}"), keyed.read())
     assert rows_of(keyed.read().where("key < 2")) == [(-1, 0), (0, 9), (1, 1)]
 
 
-def test_a_run_removes_only_its_own_outdated_snapshots(spark, out, keyed):
-    KeyedTable(spark, out, VERSIONED, lambda rows: rows).merge(frame(spark, VERSIONED, [(1, 0)]))
-    for version in (1, 2, 3):
-        keyed.merge(frame(spark, VERSIONED, [(1, version)]))
+def test_separate_runs_leave_two_snapshots_and_touch_nothing_else(spark, out, keyed):
+    Path(out, "notes.txt").write_text("not the table's")
+    for version in range(5):
+        run = KeyedTable(spark, out, VERSIONED, keyed._resolve)
+        run.merge(frame(spark, VERSIONED, [(1, version)] * 3))
 
-    assert [int(name.partition("-")[0]) for name in files.children(spark, out)] == [0, 2, 3]
-    assert rows_of(keyed.read()) == [(1, 3)]
+    assert files.children(spark, out) == ["notes.txt", "snapshot-0", "snapshot-1"]
+    assert rows_of(keyed.read()) == [(1, 4)]
+    assert sum(pq.read_metadata(f"{out}/{name}").num_rows for name in data_files(out)) == 3
 
 
 def test_an_unfinished_snapshot_is_never_read(spark, out, keyed):
     keyed.merge(frame(spark, VERSIONED, [(1, 0), (2, 0)]))
     with crashing(keyed_table.files, "mark"):
         keyed.merge(frame(spark, VERSIONED, [(1, 5)]))
-    for half_written in Path(out).glob("0000000001-*/snapshot/part-*"):
-        half_written.write_bytes(b"cut off")
+    next(Path(out).glob("snapshot-1/part-*")).write_bytes(b"cut off")
 
     assert rows_of(keyed.read()) == [(1, 5), (2, 0)]
     keyed.merge(frame(spark, VERSIONED, [(1, 5)]))
