@@ -7,7 +7,6 @@ disguise and nothing else. No row is shuffled.
 
 import re
 import string
-from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,65 +40,70 @@ class Span(NamedTuple):
     disguised: bool = False
 
 
-def personal_spans(text: Column | str) -> Column:
+def personal_spans(text: Column | str, *, crowded: bool = False) -> Column:
     """An array of ``(kind, start, end, disguised)``, ordered as ``KINDS`` and then by position.
 
     Spans of different kinds may overlap. Null and empty texts have none. Texts of any length are
     searched whole, in time that grows with their length alone.
+
+    Numbers that stand side by side run together into one match, which fails its test. With
+    ``crowded`` they are tried again one by one, and count as disguised.
     """
 
     def search(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)
         for row in _suspect_rows(texts):
-            found[row] = find_spans(texts[row].as_py())
+            found[row] = find_spans(texts[row].as_py(), crowded)
         return pa.array(found, pa.list_(_SPAN_TYPE))
 
     span_type = "struct<kind: string, start: long, end: long, disguised: boolean>"
     return per_text(text, search, f"array<{span_type}>")
 
 
-def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, *, crowded: bool = False, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """``(key, spans)`` for every row, repeated or without a key; see ``personal_spans``."""
-    return docs.select(key, personal_spans(text).alias("spans"))
+    return docs.select(key, personal_spans(text, crowded=crowded).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """Every row and column, with each identifier in ``text`` replaced by a tag such as ``[EMAIL]``.
 
-    Overlapping spans give one tag, that of the first. Other texts, and nulls, stay as they are.
+    Crowded numbers go too. Overlapping spans give one tag, that of the first. Other texts, and
+    nulls, stay as they are.
     """
 
     def rewrite(texts: pa.Array) -> pa.Array:
         changed = [None] * len(texts)
         for row in _suspect_rows(texts):
             original = texts[row].as_py()
-            if spans := find_spans(original):
+            if spans := find_spans(original, crowded=True):
                 changed[row] = _redact(original, spans)
         return pa.array(changed, pa.string())
 
     return docs.withColumn(text, F.coalesce(per_text(text, rewrite, "string"), text))
 
 
-def find_spans(text: str) -> list[Span]:
-    """The plain identifiers, and each disguised one that no plain one of its kind covers."""
-    plain = list(_detect(text))
+def find_spans(text: str, crowded: bool = False) -> list[Span]:
+    """The plain identifiers, and each disguised one that no other of its kind covers."""
     normalised = normalise(text)
-    if normalised.text == text:
-        return plain
-    revealed = [
+    detectors = [_detect, _detect_crowded] if crowded else [_detect]
+    revealed = (
         Span(span.kind, *normalised.source_span(span.start, span.end), disguised=True)
-        for span in _detect(normalised.text)
-    ]
-    return sorted(plain + [span for span in revealed if not _is_covered(span, plain)], key=_order)
-
-
-def _order(span: Span) -> tuple[int, int]:
-    return KINDS.index(span.kind), span.start
+        for detector in detectors
+        for span in detector(normalised.text)
+    )
+    spans, reach = [], dict.fromkeys(KINDS, 0)
+    for span in sorted([*_detect(text), *revealed], key=_order):
+        if not span.disguised or span.end > reach[span.kind]:
+            spans.append(span)
+            reach[span.kind] = max(reach[span.kind], span.end)
+    return spans
 
 
-def _is_covered(span: Span, plain: list[Span]) -> bool:
-    before = bisect_right(plain, _order(span), key=_order)
-    return before > 0 and plain[before - 1].kind == span.kind and plain[before - 1].end >= span.end
+def _order(span: Span) -> tuple:
+    return KINDS.index(span.kind), span.start, -span.end, span.disguised
 
 
 def _suspect_rows(texts: pa.Array) -> list[int]:
@@ -117,6 +121,16 @@ def _detect(text: str) -> Iterator[Span]:
         yield from (Span(kind, *hit.span()) for hit in pattern.finditer(text) if passes(hit[0]))
 
 
+def _detect_crowded(text: str) -> Iterator[Span]:
+    """Take the cards and addresses that have no space, and blank them before reading the rest."""
+    unbroken = [span for span in _detect(text.replace(" ", "\n")) if span.kind in ("ip", "card")]
+    if unbroken:
+        rest = list(text)
+        for span in unbroken:
+            rest[span.start : span.end] = "\n" * (span.end - span.start)
+        yield from (*unbroken, *_detect("".join(rest)))
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Look back from each domain. Searching forwards would take quadratic time on a long word."""
     free = 0

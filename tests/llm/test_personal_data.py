@@ -71,8 +71,8 @@ def test_addresses_that_touch_are_told_apart():
 @pytest.mark.parametrize(("kind", "disguise"), DISGUISED)
 def test_a_disguised_identifier_maps_back_to_its_own_characters(kind, disguise):
     text = f"\U0001f600 \ufb01rst\u200b two three words, then {disguise}, and more"
-    found = [(span.kind, text[span.start : span.end]) for span in find_spans(text) if span.disguised]
-    assert found == [(kind, disguise)]
+    (span,) = (span for span in find_spans(text) if span.disguised)
+    assert (span.kind, text[span.start : span.end]) == (kind, disguise)
 
 
 @pytest.mark.parametrize(
@@ -97,6 +97,7 @@ def test_redaction_changes_identifiers_and_nothing_else(spark):
         (f"{filler} ann@example.org", f"{filler} [EMAIL]"),
         (f"é {CARD}, +1 555 010 0199.", "é [CARD], [PHONE]."),
         ("ann@192.0.2.17!", "[EMAIL]!"),
+        (f"+1 (555) 010-0199 {CARD} 192.0.2.17", "[PHONE] [CARD] [IP]"),
         *((f"< {disguise} >", f"< [{kind.upper()}] >") for kind, disguise in DISGUISED),
     ]
     keys = [None, *range(len(cases) - 2), 3]
@@ -113,8 +114,8 @@ def test_every_row_gets_its_spans(spark):
 
 
 def test_the_report_agrees_with_the_plain_patterns(spark, sample_dir):
-    expected = []
-    for doc_id, text in rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"):
+    documents, expected = read_corpus_table(spark, sample_dir, "documents"), []
+    for doc_id, text in rows_of(documents, "doc_id", "text"):
         spans = plain_spans(text or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (listed.count(kind) for kind in ("email", "ip", "card", "phone"))
