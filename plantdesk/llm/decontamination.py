@@ -8,7 +8,6 @@ Documents are never shuffled for the search. The benchmark goes to them in shard
 and each shard costs one scan.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce

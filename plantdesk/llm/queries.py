@@ -1,5 +1,7 @@
 """Each operator, with its production parameters, over a whole table of a corpus folder."""
 
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,3 +100,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, sf_dir, "documents")
     found = identify_languages(documents, learn_profiles(documents.where(~held_out())))
     return found.select("doc_id", held_out(), "lang_pred", "score")
+
+
+def stated_sql(name: str) -> str:
+    """The DuckDB statement that lies beside the query of this name, and gives the same result."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")

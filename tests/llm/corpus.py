@@ -1,7 +1,6 @@
 """Small made-up corpora, and the odd rows that every operator must take."""
 
 import random
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -42,9 +41,7 @@ def plan_of(rows: DataFrame, capsys) -> str:
 
 
 def run_stated_sql(name: str, data_dir: str) -> pa.Table:
-    """The result of the DuckDB statement that lies beside the query of this name."""
-    statement = Path(queries.__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
     with duckdb.connect() as connection:
         for source in ("documents", "pages"):
             connection.read_parquet(f"{data_dir}/{source}.parquet").create_view(source)
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(queries.stated_sql(name)).to_arrow_table()

@@ -87,7 +87,8 @@ def test_large_groups_of_copies_are_not_paired_up(spark, as_if_large, monkeypatc
 
 def test_odd_rows(spark):
     long = prose(5, 400_000)
-    rows = [(1, None), (2, ""), (3, " \t"), (4, "Few  WORDS"), (5, "few\nwords"), (6, "É"), (7, "é")]
+    rows = [(1, None), (2, ""), (3, " \t"), (4, "Few  WORDS"), (5, "few\nwords")]
+    rows += [(6, "É"), (7, "é")]
     rows += [(8, long), (9, f"other start {long}"), (10, long[:9000]), (-1, "few words too")]
     docs = with_clashing_columns(table(spark, [*rows, rows[4], (None, "few words")]))
     assert rows_of(similar_groups(docs)) == sorted([*plain_groups(rows, 5, 80), (5, 1, 4)])

@@ -50,7 +50,8 @@ def test_a_text_with_more_trigrams_than_one_product_takes_is_whole():
 def test_odd_rows_each_get_their_result(spark, profiles):
     late_at_length = prose(1, 200, "abcdefg") + " " + prose(2, 400_000, "tuvwxyz")
     greek = (5, prose(3, 9, "ΑΒΓΔΕΖΗ"), "late")
-    rows = [(1, None), (2, ""), (3, "42 + 1!"), (4, late_at_length), greek, greek, (None, "bad cafe")]
+    rows = [(1, None), (2, ""), (3, "42 + 1!"), (4, late_at_length), greek, greek]
+    rows.append((None, "bad cafe"))
     found = rows_of(identify_languages(with_clashing_columns(table(spark, rows)), profiles))
     assert profiles.languages == ("early", "greek", "late")
     assert [row[1] for row in found] == ["early", "und", "und", "und", "late", "greek", "greek"]
@@ -83,5 +84,6 @@ def test_the_filter_reads_each_text_once_and_shuffles_nothing(spark, profiles, s
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
     documents = read_corpus_table(spark, sample_dir, "documents")
-    judged = queries.document_languages(spark, sample_dir).where("held_out").join(documents, "doc_id")
+    held_out = queries.document_languages(spark, sample_dir).where("held_out")
+    judged = held_out.join(documents, "doc_id")
     assert judged.agg(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] > 0.96

@@ -63,8 +63,9 @@ def test_headers_and_the_nearest_licence_file_decide(spark, as_if_large):
         ("r", None, "text", None, "none", None),
         ("s", "a/x", "text", None, "none", None),
         (None, "x", "Copyright 2020 Ann. All rights reserved.", PROPRIETARY, "header", "x"),
-        *(("t", name, commented(text), name, "header", name) for name, text in STANDARD_TEXTS.items()),
     ]
+    for name, text in STANDARD_TEXTS.items():
+        cases.append(("t", name, commented(text), name, "header", name))
     rows = [(None, *cases[4]), *((key, *case) for key, case in enumerate(cases))]
     rows.append(rows[-1])
     files = with_clashing_columns(table(spark, [row[:4] for row in rows], FILE))

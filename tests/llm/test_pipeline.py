@@ -1,6 +1,7 @@
 """The documents, the address and the benchmark item are made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -54,6 +55,24 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, out):
     assert np.frombuffer(b"".join(ids for *_, ids in pieces), "<u4").tolist() == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("near_duplicates", [None, 1, 2, 3, 3]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("personal_data", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, out, name, kept):
+    repeated = (3, words(3), "x", "x")
+    write_corpus(spark, out, [(None, words(1)), (1,), (2, ""), repeated, repeated, (4, words(3))])
+    docs = spark.read.parquet(f"{out}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, out)
+    assert [key for key, *_ in rows_of(result)] == kept
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, out):
     write_corpus(spark, out, [])
     assert corpus_pipeline.run(spark, out).isEmpty()

@@ -26,9 +26,8 @@ def network(spark) -> AttentionNetwork:
     docs = [(n, document(n, 3 + n % 7, None if n % 2 else n % 3)) for n in range(120)]
     docs += [(None, "no key"), (120, None), docs[0]]
     labels = [(n, n % 2) for n in range(125)] + [(0, 0), (1, 0), (2, None), (None, 1)]
-    return learn_quality(
-        with_clashing_columns(table(spark, docs)), with_clashing_columns(table(spark, labels, LABEL))
-    )
+    tables = table(spark, docs), table(spark, labels, LABEL)
+    return learn_quality(*map(with_clashing_columns, tables))
 
 
 def test_the_gradient_is_the_slope_of_the_loss():

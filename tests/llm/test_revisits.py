@@ -23,8 +23,8 @@ def at(second: int | None) -> datetime | None:
 
 
 def response(name, page, second, *headers, status=200, cut=False, digest=None, body=None):
-    body = (name or "").encode() if body is None else body
-    return name, "response", f"http://a/{page}", at(second), None, cut, digest, status, headers, body
+    url, body = f"http://a/{page}", (name or "").encode() if body is None else body
+    return name, "response", url, at(second), None, cut, digest, status, headers, body
 
 
 def revisit(name, page, second, *headers, digest=None, profile=PROFILE):

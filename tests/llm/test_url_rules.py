@@ -71,7 +71,7 @@ def test_odd_urls_and_rules(spark):
     rules += [("block", "SPAM.test", None), (None, "org", "/"), ("maybe", "org", "/")]
     keys = [None, *range(1, len(cases))]
     pages = table(spark, [(key, case[0]) for key, case in zip(keys, cases)] * 2, PAGE)
-    found = judge_urls(with_clashing_columns(pages), with_clashing_columns(table(spark, rules, RULE)))
+    found = judge_urls(*map(with_clashing_columns, [pages, table(spark, rules, RULE)]))
     assert rows_of(found) == [(key, *case[1:]) for key, case in zip(keys, cases)]
 
 
