@@ -5,6 +5,8 @@ columns, so odd rows are treated as the operators describe: the first stage drop
 texts, long texts are read whole, extra columns pass through, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from plantdesk.llm.personal_data import redact_personal_data
 from plantdesk.llm.queries import END_ID, TOKENIZER, piece_manifest
 from plantdesk.llm.tables import held_out, read_corpus_table
 from plantdesk.llm.tokens import tokenizer_file
+from plantdesk.session import build_session
 from plantdesk.workspace import materialise
 
 
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
