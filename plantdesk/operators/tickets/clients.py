@@ -69,14 +69,13 @@ def client_profiles(tickets: DataFrame) -> DataFrame:
 
 def top_clients(tickets: DataFrame, accounts: DataFrame, per_team: int = 10) -> DataFrame:
     """The clients that send each team the most tickets, and their share of all it gets."""
-    routed = route(tickets)
-    team_totals = routed.groupBy("assigned_team").agg(F.count("*").alias("team_tickets"))
+    per_client = route(tickets).groupBy("assigned_team", "client_id")
+    counts = materialise(per_client.agg(F.count("*").alias("ticket_count")), "client-counts")
+    team_totals = counts.groupBy("assigned_team").agg(F.sum("ticket_count").alias("team_tickets"))
     busiest_first = Window.partitionBy("assigned_team").orderBy(F.desc("ticket_count"), "client_id")
     # Spark applies a filter on the row number in every task, before the window's shuffle.
     leaders = (
-        routed.where(F.col("client_id").isNotNull())
-        .groupBy("assigned_team", "client_id")
-        .agg(F.count("*").alias("ticket_count"))
+        counts.where(F.col("client_id").isNotNull())
         .withColumn("client_rank", F.row_number().over(busiest_first))
         .where(F.col("client_rank") <= per_team)
     )

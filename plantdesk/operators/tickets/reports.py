@@ -10,6 +10,7 @@ from plantdesk.operators.generic.ranking import number_rows
 from plantdesk.operators.tickets.routing import route, urgent
 from plantdesk.schemas import LONG, ROUTED_TICKET, STRING, schema
 from plantdesk.vocabulary import REQUEST_TYPES
+from plantdesk.workspace import materialise
 
 ALL_TICKETS = "tickets_with_assignment"
 URGENT_TICKETS = "high_priority_tickets"
@@ -111,7 +112,8 @@ def volume_against_average(tickets: DataFrame) -> DataFrame:
 def type_priority_cube(tickets: DataFrame) -> DataFrame:
     """Tickets and distinct clients per type and priority, with subtotals named in ``grain``."""
     grains = F.lit(["type_priority", "type", "priority", "all"])
-    cube = tally(tickets).cube("request_type", "priority")
+    counts = materialise(tally(tickets), "tally")
+    cube = counts.cube("request_type", "priority")
     return cube.agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),
         F.sum("count").alias("ticket_count"),
@@ -122,5 +124,5 @@ def type_priority_cube(tickets: DataFrame) -> DataFrame:
         "priority",
         "ticket_count",
         "unique_clients",
-        (F.col("ticket_count") / tickets.agg(F.count("*")).scalar()).alias("ticket_share"),
+        (F.col("ticket_count") / counts.agg(F.sum("count")).scalar()).alias("ticket_share"),
     )
