@@ -30,12 +30,15 @@ def cut_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
 
 
 def per_text(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str
+    text: Column | str,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """One value for each text, computed a block at a time. Other columns stay in the JVM."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[block]) for block in cut_blocks(texts)])
+        return pa.concat_arrays([compute(texts[block]) for block in cut_blocks(texts, block_bytes)])
 
     return F.arrow_udf(per_batch, result_type)(text_or_empty(text))
 

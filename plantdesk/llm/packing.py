@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantdesk.llm.round_robin import RoundRobin
-from plantdesk.llm.tokens import ID_TYPE, token_ids
+from plantdesk.llm.tokens import BLOCK_BYTES, ID_TYPE, token_ids
 from plantdesk.operators.generic.joins import lookup
 from plantdesk.session import settings
 from plantdesk.workspace import materialise
@@ -21,6 +21,13 @@ from plantdesk.workspace import materialise
 # One task puts about this many documents of a queue in order.
 DOCUMENTS_PER_SLICE = 20_000
 
+# Python gets a block at a time, which keeps workers small. Half of an id's bytes are zero, which
+# this codec removes and the default one does not.
+_ENCODING_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 3 // 4),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def pack_documents(
     docs: DataFrame,
@@ -65,8 +72,7 @@ def pack_documents(
             "row": F.monotonically_increasing_id(),
         }
     )
-    # Half of an id's bytes are zero, which this codec removes and the default one does not.
-    with settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with settings(spark, _ENCODING_SETTINGS):
         encoded = materialise(encoded, "token-ids")
 
     names = _queue_names(encoded, proportions, max_queues)

@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a tokenizer file in the format of the ``tokenizers`` package."""
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -8,14 +9,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
+from plantdesk.llm.arrays import as_binaries, from_binaries
 from plantdesk.llm.blocks import per_text
 
 ID_TYPE = np.dtype("<u4")
-# Each Python worker remembers the ids of this many words. Others are encoded each time they occur.
-REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 40
-_TEXTS_PER_CALL = 4096
-_PROBE = "Two  words,\tthen\r\nmore: it's 42 é.  "
+# Each Python worker remembers the ids of about this many bytes of words. It encodes any others
+# once for each block in which they occur.
+REMEMBERED_BYTES = 64 << 20
+BLOCK_BYTES = 8 << 20
+
+_TEXTS_PER_CALL, _WORDS_PER_TEXT = 256, 100
+_PROBE = "Two  words,\tthen\r\nmore: it's 42 é. The end.\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,45 +31,75 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
     """The text's ids as bytes, four to an id and little-endian. Null and empty texts have none.
 
     No special tokens are added. The file is read where the job starts and sent to the executors. If
-    the tokenizer ignores white space, a worker encodes each distinct word only once.
+    the tokenizer marks word ends and ignores white space, a worker encodes each word only once.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encode(tokenizer, [_PROBE]) == [b"".join(_encode(tokenizer, _PROBE.split()))]
+    mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab().items()
+    word_ends = np.array([number for token, number in vocabulary if mark and token.endswith(mark)])
+    whole = _encode(tokenizer, [_PROBE])
+    by_word = mark and _encode_by_word(pa.array([_PROBE]), tokenizer, word_ends, []) == whole
     # A worker loads a broadcast once, so all its tasks share the one memory of words.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    shared = spark.sparkContext.broadcast((tokenizer, word_ends, []))
 
     def encode_block(texts: pa.Array) -> pa.Array:
         # Spark gives a task one core. Threads of the tokenizer's own would only compete for it.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, remembered = shared.value
         if by_word:
-            return _encode_by_word(tokenizer, texts, remembered)
-        return pa.array(_encode(tokenizer, texts.to_pylist()), pa.binary())
+            return _encode_by_word(texts, *shared.value)
+        return _encode(shared.value[0], texts.to_pylist())
 
-    return per_text(text, encode_block, "binary")
+    return per_text(text, encode_block, "binary", BLOCK_BYTES)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        np.array(encoding.ids, ID_TYPE).tobytes()
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    ids = [
+        encoding.ids
         for first in range(0, len(texts), _TEXTS_PER_CALL)
         for encoding in tokenizer.encode_batch_fast(
             texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False
         )
     ]
+    return as_binaries(np.fromiter(chain.from_iterable(ids), ID_TYPE), list(map(len, ids)))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, remembered: dict) -> pa.Array:
-    split = pc.ascii_split_whitespace(texts)
+def _encode_by_word(
+    texts: pa.Array, tokenizer: Tokenizer, word_ends: np.ndarray, memory: list[pa.Table]
+) -> pa.Array:
+    """Look words up in ``memory``, tables of ``(word, ids)``, and add those that are new."""
+    # A closing comma or full stop is a token of its own, and need not make a new word.
+    spaced = pc.replace_substring_regex(texts, r"([a-z])([.,]\s)", r"\1 \2")
+    split = pc.ascii_split_whitespace(spaced)
     words = split.values.dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    ids = list(map(remembered.get, distinct))
-    new = [place for place, known in enumerate(ids) if known is None]
-    for place, word, encoded in zip(new, distinct[new], _encode(tokenizer, distinct[new].tolist())):
-        ids[place] = encoded
-        if len(remembered) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            remembered[word] = encoded
-    per_word = pa.array(ids, pa.binary()).take(words.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"")
+    wanted = new = words.dictionary
+    known = []
+    if memory:
+        remembered = pa.concat_tables(memory)
+        known = [remembered.filter(pc.is_in(remembered["word"], wanted))]
+        new = wanted.filter(pc.invert(pc.is_in(wanted, known[0]["word"])))
+
+    is_plain = pc.utf8_is_alpha(new)
+    plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+    learned = [
+        pa.table({"word": plain, "ids": _encode_together(tokenizer, plain.to_pylist(), word_ends)}),
+        pa.table({"word": others, "ids": _encode(tokenizer, others.to_pylist())}),
+    ]
+    if sum(part.nbytes for part in memory) < REMEMBERED_BYTES:
+        memory += filter(len, learned)
+
+    found = pa.concat_tables(known + learned)
+    ids = found["ids"].take(pc.index_in(wanted, found["word"])).combine_chunks()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str], word_ends: np.ndarray) -> pa.Array:
+    """Many words to a text are faster than one. The ids are cut apart if each word has one end."""
+    starts = range(0, len(words), _WORDS_PER_TEXT)
+    texts = [" ".join(words[first : first + _WORDS_PER_TEXT]) for first in starts]
+    ids = from_binaries(_encode(tokenizer, texts), ID_TYPE)
+    ends = np.flatnonzero(np.isin(ids, word_ends)) + 1
+    if len(ends) != len(words):
+        return _encode(tokenizer, words)
+    return as_binaries(ids, np.diff(ends, prepend=0))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from plantdesk.llm import packing, queries
+from plantdesk.llm import packing, queries, tokens
 from plantdesk.llm.packing import assemble_sequences, pack_documents
 from plantdesk.llm.round_robin import PARTS, RoundRobin
 from plantdesk.llm.tables import read_corpus_table
@@ -60,14 +60,17 @@ def test_the_schedule_is_that_of_visiting_the_queues_in_turn(queues):
 def test_the_schedule_is_exact_for_a_hundred_trillion_tokens():
     schedule = RoundRobin.weighted([10**14, 10**13, 10**12], [3, 1, 0])
     positions = np.array([4 * 10**12, 111 * 10**12 - 5])
-    expected = [[3 * 10**12 - 2145766, 10**12 - 715255, 2861021], [10**14, 10**13, 10**12 - 5]]
+    expected = [[3e12, 1e12, 3e12 / PARTS], [1e14, 1e13, 1e12 - 5]]
     sent = schedule.sent_before(positions)
     assert sent.sum(axis=1).tolist() == positions.tolist() and np.allclose(sent, expected)
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_whole_text(spark, name):
-    texts, path = [*ODD_TEXTS, prose(1, 500)], tokenizer_file(name)
+def test_ids_are_those_of_the_whole_text(spark, monkeypatch, name):
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 9000)
+    mixed = (prose(seed, 200, "aasstTé.,'!_1\n"[: 3 + seed % 11]) for seed in range(40))
+    texts, path = [*ODD_TEXTS, *mixed], tokenizer_file(name)
     docs = table(spark, list(enumerate(texts))).select("doc_id", token_ids(spark, "text", path))
     assert [ids_of(ids) for _, ids in rows_of(docs)] == plain_ids(path, texts)
 
@@ -117,7 +120,8 @@ def test_every_window_has_the_target_mix_however_the_input_lies(spark, words_fil
             assert abs(mix[number][source] - 64 * share) < 3
             assert abs(so_far[source] - 64 * (number + 1) * share) < 2
     assert all(abs(mix[n]["code"] - 64 * 2 / 7) < 3 for n in range(with_books + 1, 140))
-    assert 40 < with_books < 140 < with_code and not any(mix[n]["unnamed"] for n in range(with_code))
+    assert 40 < with_books < 140 < with_code
+    assert not any(mix[n]["unnamed"] for n in range(with_code))
 
 
 def test_sources_beyond_the_number_of_queues_share_one(spark, words_file):
