@@ -19,7 +19,7 @@ from plantdesk.session import settings
 from plantdesk.workspace import materialise
 
 # One task puts about this many documents of a queue in order.
-DOCUMENTS_PER_SLICE = 20_000
+DOCUMENTS_PER_SLICE = 4_000
 
 # Python gets a block at a time, which keeps workers small. Half of an id's bytes are zero, which
 # this codec removes and the default one does not.
