@@ -1,9 +1,9 @@
 """Joins that tolerate hot keys and null keys."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ def lookup(
 
     The table is broadcast if it is within the session's broadcast threshold. Beyond that, one pass
     over the keys finds the hot ones, and only those are salted, each according to its share. The
-    table so grows by some ``SALTS_PER_TASK`` rows per shuffle partition at most.
+    table so grows by twice ``SALTS_PER_TASK`` rows per shuffle partition at most.
 
     That pass never repeats a join or an aggregate. It reads ``keys_from``, the stored table from
     which the facts have their keys. Without one, facts that are more than a scan are stored first.
@@ -68,21 +68,19 @@ def _salt(
     facts: DataFrame, table: DataFrame, key_hash: Column, salts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact one ``_salt`` of its key, and the table a row for every salt."""
-
-    def with_salt_count(rows: DataFrame) -> DataFrame:
-        listed = pa.table({"_hot": list(salts), "_salts": list(salts.values())})
-        hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
-        return rows.join(hot, key_hash == F.col("_hot"), "left").drop("_hot")
-
-    salt_count = F.coalesce("_salts", F.lit(1))
+    # Keys are tested in sets, one per power of two, so a row meets few tests however many are hot.
+    keys_by_count = defaultdict(list)
+    for key, count in salts.items():
+        keys_by_count[1 << count.bit_length()].append(key)
+    counts = (F.when(key_hash.isin(keys), count) for count, keys in keys_by_count.items())
+    salt_count = F.coalesce(*counts, F.lit(1))
     # Hot rows take the salts in turn. Ordering them first makes a retried task deal out the same.
     row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
-    in_fixed_order = with_salt_count(facts).sortWithinPartitions(F.when(salt_count > 1, row_hash))
+    in_fixed_order = facts.sortWithinPartitions(F.when(salt_count > 1, row_hash))
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
     return (
-        in_fixed_order.withColumn("_salt", F.pmod(turn, salt_count)).drop("_salts"),
-        with_salt_count(table).withColumn("_salt", every_salt).drop("_salts"),
+        in_fixed_order.withColumn("_salt", F.pmod(turn, salt_count)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))),
     )
 
 

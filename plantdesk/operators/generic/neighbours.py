@@ -1,6 +1,6 @@
 """``lag``, ``lead`` and running aggregates for groups too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,8 +45,7 @@ def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    combine: Callable[[str], Column],
-    values: Sequence[str],
+    values: Mapping[str, Callable[[str], Column]],
     *,
     block_bits: int,
 ) -> DataFrame:
@@ -57,13 +56,13 @@ def accumulate(
     """
 
     def running(window: Window) -> dict[str, Column]:
-        return {name: combine(name).over(window) for name in values}
+        return {name: combine(name).over(window) for name, combine in values.items()}
 
     blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(*(combine(name).alias(name) for name in values))
+        .agg(*(combine(name).alias(name) for name, combine in values.items()))
         .withColumns(running(earlier))
     )
     # A carried row has no position, and so comes first in its block.

@@ -29,9 +29,9 @@ def with_open_orders(
         *ticket, F.unix_micros("msg_timestamp").alias("time")
     )
     events = tickets.unionByName(_steps(orders, deltas, lines), allowMissingColumns=True)
-    events, amounts = materialise(events, "client-events"), ["orders", "revenue"]
+    events, amounts = materialise(events, "client-events"), {"orders": F.sum, "revenue": F.sum}
     return (
-        accumulate(events, ["client_id"], "time", F.sum, amounts, block_bits=_TIME_BITS)
+        accumulate(events, ["client_id"], "time", amounts, block_bits=_TIME_BITS)
         .where(F.col("msg_offset").isNotNull())
         .select(
             *ticket,
@@ -49,7 +49,7 @@ def _steps(orders: DataFrame, deltas: DataFrame, lines: DataFrame) -> DataFrame:
         F.max(F.struct("row_version", "from_delta", holder)).alias("state")
     )
     stored = materialise(per_instant, "order-states")
-    states = accumulate(stored, ["order_id"], "time", F.max, ["state"], block_bits=_TIME_BITS)
+    states = accumulate(stored, ["order_id"], "time", {"state": F.max}, block_bits=_TIME_BITS)
 
     gains, loses = F.col("state.holder"), F.col("neighbour.state.holder")
     changes_hands = ~gains.eqNullSafe(loses)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantdesk.functions.columns import total
 from plantdesk.functions.times import MINUTE, micros_between, utc_date
 from plantdesk.operators.generic.joins import lookup
-from plantdesk.operators.generic.neighbours import with_neighbour
+from plantdesk.operators.generic.neighbours import accumulate, with_neighbour
 from plantdesk.operators.generic.ranking import (
     by_group_size,
     cumulative_histogram,
@@ -132,36 +132,43 @@ def rewinds(commits: DataFrame) -> DataFrame:
 def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition, the unread messages and the oldest of them.
 
-    The groups' positions cut a partition into stretches. Messages are counted once per stretch,
-    and each group adds up the stretches ahead of it, so no message is handled once per group.
-    The two lists made on the way have at most one entry per consumer group.
+    Messages are counted by blocks of offsets, and singly only in a block where some group stands.
+    Each group then reads a running total from the partition's end, so no message is handled once
+    per group.
     """
+
+    def block(offset: str) -> Column:
+        return F.shiftleft(F.shiftright(offset, _BLOCK_BITS), _BLOCK_BITS).alias("block")
+
     positions = materialise(current_commits(commits), "positions")
-    cuts = positions.groupBy("msg_partition").agg(F.collect_set("next_offset").alias("cuts"))
-    stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
+    cut = positions.select("msg_partition", block("next_offset"), F.lit(True).alias("is_cut"))
+    start = F.when(F.col("is_cut"), F.col("msg_offset")).otherwise(F.col("block"))
+    in_blocks = messages.select(*SEND_ORDER, block("msg_offset"))
     stretches = materialise(
-        lookup(messages.select(*SEND_ORDER), cuts, "msg_partition")
-        .groupBy("msg_partition", stretch.alias("next_offset"))
+        lookup(in_blocks, cut.distinct(), ["msg_partition", "block"])
+        .groupBy("msg_partition", start.alias("next_offset"))
         .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest")),
         "stretches",
     )
     readers = (
-        stretches.select("msg_partition")
+        positions.select("consumer_group")
         .distinct()
-        .withColumn("groups", positions.agg(F.collect_set("consumer_group")).scalar())
-        .select("msg_partition", F.explode("groups").alias("consumer_group"))
+        .withColumn("partitions", stretches.agg(F.collect_set("msg_partition")).scalar())
+        .select("consumer_group", F.explode("partitions").alias("msg_partition"))
         .join(positions, ["consumer_group", "msg_partition"], "left")
     )
-    # Null sorts last, so that a group without a position has every stretch ahead of it.
-    ahead = Window.partitionBy("msg_partition").orderBy(F.desc_nulls_last("next_offset"))
+    # A group without a position comes last, and so has every stretch ahead of it.
+    from_the_end = F.coalesce(F.bitwise_not("next_offset"), F.lit(2**63 - 1))
+    places = materialise(readers, "readers").unionByName(stretches, allowMissingColumns=True)
+    places, ahead = places.withColumn("place", from_the_end), {"messages": F.sum, "oldest": F.min}
     return (
-        readers.unionByName(stretches, allowMissingColumns=True)
+        accumulate(places, ["msg_partition"], "place", ahead, block_bits=_BLOCK_BITS + 4)
+        .where(F.col("consumer_group").isNotNull())
         .select(
             "consumer_group",
             "msg_partition",
             "next_offset",
-            F.zeroifnull(F.sum("messages").over(ahead)).alias("unread_count"),
-            F.min("oldest").over(ahead).alias("oldest_unread_at"),
+            F.zeroifnull("messages").alias("unread_count"),
+            F.col("oldest").alias("oldest_unread_at"),
         )
-        .where(F.col("consumer_group").isNotNull())
     )

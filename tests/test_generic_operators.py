@@ -96,7 +96,7 @@ def test_sizes_and_scans_are_told_from_the_plan_and_leave_a_cache_alone(spark):
 
 def test_a_running_sum_is_carried_across_blocks(shuffled, groups):
     twice = shuffled.union(shuffled).withColumn("so_far", F.lit(1))
-    counted = accumulate(twice, ["key"], "value", F.sum, ["so_far"], block_bits=6)
+    counted = accumulate(twice, ["key"], "value", {"so_far": F.sum}, block_bits=6)
     assert Counter(rows_of(counted)) == {
         (key, value, 2 * place): 2
         for key, values in groups.items()
