@@ -1,8 +1,12 @@
 """Nearest neighbours by cosine, found through multiprobe hash tables and ranked exactly.
 
-On vectors of length 1, the nearest by distance are the nearest by cosine. Rows are dealt into
-shards by their id and each shard has its own tables, so a bucket that holds a third of all vectors
-is as evenly spread as any other. A task searches one shard for one block of queries.
+On vectors of length 1, the nearest by distance are the nearest by cosine. The index has two layers
+(Bahmani, Goel and Shinde, 2012). One coarse table places each row in a region, and a query is sent
+only to the regions that it probes there. Inside a region, many finer tables give the candidates.
+Rows are thus shuffled once, not once per table.
+
+A region with many rows is dealt into shards by id, and one with many queries into blocks. A task
+searches one shard for one block, even if a third of all vectors share a bucket.
 """
 
 import math
@@ -14,10 +18,15 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from plantdesk.llm.stable_hashing import HashFamily
+from plantdesk.operators.generic.joins import lookup
 from plantdesk.workspace import materialise
 
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4_096
+BLOCK_QUERIES = 16_384
+# The coarse table's hashes, and how many regions a query visits at most, however many there are.
+REGION_HASHES, REGION_PROBES = 16, 128
+# Slots twice as wide as any two vectors are apart no longer rule much out.
+_WIDEST_SLOT = 4
 
 
 def nearest_neighbours(
@@ -37,8 +46,9 @@ def nearest_neighbours(
     """``(query_id, rank, key, score)``: the ``k`` nearest rows found for each query, but itself.
 
     The score is the exact cosine in double precision, and a tie goes to the smaller key. The slot
-    width is fitted so that ``sample_queries`` of the queries reach ``recall`` against a brute-force
-    search of all rows. Every row is indexed, and no bucket is cut short.
+    widths are fitted so that ``sample_queries`` of the queries reach ``recall`` against a
+    brute-force search of all rows. Every row is indexed, and no bucket is cut short. A query that
+    finds fewer than ``k`` rows is repeated with wider slots, and in the end compared with all.
 
     Rows without a key take no part. Nor do vectors that are null, empty or zero, hold a null or
     non-finite number, or differ in length from most. A repeated key stands for its smallest
@@ -48,16 +58,19 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     vectors, queries, dimensions = _usable(vectors, queries, key, vector)
     family = HashFamily.draw(dimensions, tables, hashes, probes, seed)
+    coarse = HashFamily.draw(dimensions, 1, REGION_HASHES, REGION_PROBES, seed + 1)
 
     drawn = queries.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_queries)
     sample = materialise(drawn, "sample-queries")
-    truth = _search(vectors, sample, k, None).join(sample.toDF("query_id", "query"), "query_id")
+    truth = _scan_all(vectors, sample, k).join(sample.toDF("query_id", "query"), "query_id")
     # These are k rows for each query of the sample.
     pairs = vectors.join(F.broadcast(materialise(truth, "true-neighbours")), "id").toArrow()
     if len(pairs):
-        ends = (_unit_length(_matrix(pairs[name])) for name in ("query", "vector"))
-        family = family.widened_for(*ends, recall)
-    return _search(vectors, queries, k, family).withColumnRenamed("id", key)
+        ends = [_unit_length(_matrix(pairs[name])) for name in ("query", "vector")]
+        # Of the neighbours that may be missed, the coarse table gets a quarter.
+        coarse = coarse.widened_for(*ends, 1 - (1 - recall) / 4)
+        family = family.widened_for(*ends, 1 - (1 - recall) * 3 / 4)
+    return _probe(vectors, queries, k, coarse, family).withColumnRenamed("id", key)
 
 
 def exact_neighbours(
@@ -70,7 +83,7 @@ def exact_neighbours(
 ) -> DataFrame:
     """What ``nearest_neighbours`` gives at a recall of 1, by brute force: for measuring it."""
     vectors, queries, _ = _usable(vectors, queries, key, vector)
-    return _search(vectors, queries, k, None).withColumnRenamed("id", key)
+    return _scan_all(vectors, queries, k).withColumnRenamed("id", key)
 
 
 def _usable(
@@ -94,24 +107,69 @@ def _usable(
     return vectors.where(length == dimensions), queries.where(length == dimensions), dimensions
 
 
+def _probe(
+    vectors: DataFrame, queries: DataFrame, k: int, coarse: HashFamily, family: HashFamily
+) -> DataFrame:
+    """Search, and search again with wider slots for the queries that found fewer than ``k``."""
+    found = materialise(_search(*_routed(vectors, queries, coarse), k, family), "neighbours")
+    served = found.where(F.col("rank") == k).select("query_id")
+    short = queries.join(served.toDF("id"), "id", "left_anti")
+    if short.isEmpty():
+        return found
+    short = materialise(short, "short-queries")
+    if family.width < _WIDEST_SLOT:
+        again = _probe(vectors, short, k, coarse.widened(4), family.widened(4))
+    else:
+        again = _scan_all(vectors, short, k)
+    return found.join(served, "query_id", "left_semi").unionByName(again)
+
+
+def _routed(
+    vectors: DataFrame, queries: DataFrame, coarse: HashFamily
+) -> tuple[DataFrame, DataFrame]:
+    """Each vector with its ``region``, and each query once for every region that it visits."""
+    regions = math.ceil(2 * vectors.count() / SHARD_ROWS) or 1
+
+    @F.arrow_udf("long")
+    def home(rows: pa.Array) -> pa.Array:
+        return pa.array(coarse.keys(_unit_length(_matrix(rows)))[:, 0] % regions)
+
+    @F.arrow_udf("array<long>")
+    def visits(rows: pa.Array) -> pa.Array:
+        probed = map(coarse.probe_keys, _unit_length(_matrix(rows)))
+        return pa.array([np.unique(keys % regions) for keys in probed])
+
+    travelling = materialise(queries.withColumn("region", visits("vector")), "routed-queries")
+    return (
+        materialise(vectors.withColumn("region", home("vector")), "placed-vectors"),
+        travelling.withColumn("region", F.explode("region")),
+    )
+
+
+def _scan_all(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    return _search(*(rows.withColumn("region", F.lit(0)) for rows in (vectors, queries)), k, None)
+
+
 def _search(vectors: DataFrame, queries: DataFrame, k: int, family: HashFamily | None) -> DataFrame:
-    """The best of each query's candidates. Without a ``family``, every row is a candidate."""
+    """The best of each query's candidates. Without a ``family``, all rows of its regions are."""
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = _best_in_shard(shard, block, k, family) if len(shard) and len(block) else []
         schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
 
-    counts = {
-        "shard": math.ceil(vectors.count() / SHARD_ROWS) or 1,
-        "block": math.ceil(queries.count() / BLOCK_QUERIES) or 1,
-    }
+    def parts(rows: DataFrame, name: str, size: int) -> DataFrame:
+        return rows.groupBy("region").agg(F.ceil(F.count("*") / size).alias(name))
+
+    shards, blocks = parts(vectors, "shard", SHARD_ROWS), parts(queries, "block", BLOCK_QUERIES)
+    cuts = materialise(shards.join(blocks, "region"), "region-cuts")
 
     def tiled(rows: DataFrame, own: str, every: str) -> GroupedData:
         return (
-            rows.withColumn(own, F.pmod(F.hash("id"), F.lit(counts[own])))
-            .withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))))
-            .groupBy(*counts)
+            lookup(rows, cuts, "region", "inner")
+            .withColumn(own, F.pmod(F.hash("id"), own))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
+            .groupBy("region", "shard", "block")
         )
 
     tiles = tiled(vectors, "shard", "block").cogroup(tiled(queries, "block", "shard"))
@@ -144,7 +202,7 @@ def _best_in_shard(
     return found
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Each row is scaled by a power of two, which keeps its cosines and rules out overflow."""
     rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])

@@ -13,7 +13,7 @@ import numpy as np
 
 from plantdesk.llm.arrays import ranges
 
-_WIDENING = 1.08
+_NARROWEST, _WIDENING = 0.05, 1.08
 # Each table offers this many times its even share of the probes, of which the best are taken.
 _OFFERED_PROBES = 4
 
@@ -73,14 +73,17 @@ class HashFamily:
     def widened_for(self, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> Self:
         """The family with the narrowest slots in which ``recall`` of these pairs meet."""
         distances = np.linalg.norm(queries - neighbours, axis=1)
-        family = replace(self, width=max(float(np.quantile(distances, recall)), 1e-3))
+        family = replace(self, width=max(float(np.quantile(distances, recall)), _NARROWEST))
         distinct, query_of_pair = np.unique(queries, axis=0, return_inverse=True)
         while True:
             visited = [set(family.probe_keys(query).tolist()) for query in distinct]
             pairs = zip(query_of_pair, family.keys(neighbours).tolist())
             if np.mean([not visited[query].isdisjoint(keys) for query, keys in pairs]) >= recall:
                 return family
-            family = replace(family, width=family.width * _WIDENING)
+            family = family.widened(_WIDENING)
+
+    def widened(self, factor: float) -> Self:
+        return replace(self, width=self.width * factor)
 
     def _positions(self, vectors: np.ndarray) -> np.ndarray:
         return np.tensordot(vectors, self.directions, (-1, -1)) / self.width + self.shifts

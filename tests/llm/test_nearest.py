@@ -64,6 +64,25 @@ def test_recall_holds_beyond_the_sample_and_across_shards(spark, monkeypatch):
     assert recall_of(exact_neighbours(vectors, asked, 5), expected) == 1
 
 
+def test_clustered_vectors_are_found_without_visiting_most_regions(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 20)
+    monkeypatch.setattr(nearest, "REGION_PROBES", 16)
+    random, visits, route = np.random.default_rng(5), [], nearest._routed
+    points = random.standard_normal((200, 1, 16)) + random.standard_normal((200, 8, 16)) * 0.05
+    rows = list(enumerate(points.reshape(-1, 16).tolist()))
+
+    def route_and_count(*arguments):
+        placed, travelling = route(*arguments)
+        visits.extend([placed.select("region").distinct().count(), travelling.count() / 100])
+        return placed, travelling
+
+    monkeypatch.setattr(nearest, "_routed", route_and_count)
+    vectors, expected = table(spark, rows, VECTOR), plain_neighbours(rows, range(0, 1600, 16), 1)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 16 = 0"), 1)
+    assert recall_of(found, expected) > 0.9
+    assert visits[0] > 100 and visits[1] <= 16
+
+
 def test_odd_vectors_and_ties(spark):
     rows = [(0, [1, 0]), (9, [2, 2]), (8, [1e300, 1e300]), (7, [2, 2]), (7, [2, 2]), (6, [3, 0])]
     rows += [(1, None), (2, []), (3, [0, 0]), (4, [1, None]), (5, [math.nan, 1]), (None, [1, 0])]
