@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plantdesk.functions.columns import once
 
 _BLANK_LINE = "\r\n\r\n"
+_HEADERS = "array<struct<name: string, value: string>>"
 # Query parameters that only track a visitor.
 _TRACKING = r"\A(?:utm_[a-z]+|gclid|fbclid)(?:=|\z)"
 _URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)([^?#]*)\??([^#]*)"
@@ -20,16 +21,19 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
     """
 
     def field(name: str) -> Column:
-        return header(F.col("fields"), name)
+        return F.get("values", F.array_position("names", name).cast("int") - 1)
 
+    names, values = _header_lines(F.lower("head"))[0], _header_lines(F.col("head"))[1]
     declared = field("content-length").try_cast("int")
     status = F.regexp_extract(_head("block"), r"\AHTTP/[0-9.]+ ([0-9]{3})", 1)
     in_utc = F.regexp_extract(field("warc-date"), r"\A.+Z", 0)
     is_whole = F.length("block").eqNullSafe(declared)
     return (
         raw.select(once(F.col(record)).alias("record"))
-        .select("record", once(_header_lines("record")).alias("fields"))
-        .select("fields", once(_body("record").substr(F.lit(1), declared)).alias("block"))
+        .withColumn("head", _head("record"))
+        .withColumn("names", once(names))
+        .withColumn("values", once(values))
+        .withColumn("block", once(_body("record").substr(F.lit(1), declared)))
         .select(
             field("warc-record-id").alias("record_id"),
             field("warc-type").alias("record_type"),
@@ -39,7 +43,7 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
             (field("warc-truncated").isNotNull() | ~is_whole).alias("truncated"),
             field("warc-payload-digest").alias("payload_digest"),
             status.try_cast("int").alias("status"),
-            _header_lines("block").alias("headers"),
+            F.arrays_zip(*_header_lines(_head("block"))).cast(_HEADERS).alias("headers"),
             _body("block").alias("payload"),
         )
     )
@@ -72,11 +76,14 @@ def canonical_url(url: Column) -> Column:
     segments = F.split(F.regexp_replace(path, r"\A/", ""), "/")
     closed = F.when(path.rlike(r"/\.\.?\z"), F.array_append(segments, "")).otherwise(segments)
     kept = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike(_TRACKING))
+    parameters = F.concat(F.lit("?"), F.array_join(F.sort_array(kept), "&"))
+    # Most URLs have neither dot segments nor parameters, and are spared the work on them.
     return F.concat(
-        F.nullif(origin, F.lit("")),
-        F.aggregate(closed, F.lit(""), walk),
-        F.when(F.size(kept) > 0, "?").otherwise(""),
-        F.array_join(F.sort_array(kept), "&"),
+        F.when(bare.rlike(_URL), origin),
+        F.when(url.contains("/."), F.aggregate(closed, F.lit(""), walk)).otherwise(
+            F.regexp_replace(path, r"\A\z", "/")
+        ),
+        F.when(url.contains("?"), F.regexp_replace(parameters, r"\A\?\z", "")).otherwise(""),
     )
 
 
@@ -89,9 +96,9 @@ def _body(message: str) -> Column:
     return F.col(message).substr(start, F.length(message))
 
 
-def _header_lines(message: str) -> Column:
-    """The ``(name, value)`` of each line after the first, with folded lines joined."""
-    unfolded = F.regexp_replace(_head(message), r"\r\n[ \t]+", " ")
-    lines = F.lit(r"\r\n([^:\r\n]+):[ \t]*((?:[^\r\n]*[^\s])?)")
-    names, values = (F.regexp_extract_all(unfolded, lines, group) for group in (1, 2))
-    return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
+def _header_lines(head: Column) -> list[Column]:
+    """The names and the values of the lines after the first, with folded lines joined."""
+    is_folded = head.contains("\n ") | head.contains("\n\t")
+    unfolded = F.when(is_folded, F.regexp_replace(head, r"\r\n[ \t]+", " ")).otherwise(head)
+    patterns = r"\r\n([^:\r]++):", r"\r\n[^:\r]++:[ \t]*+([^\r]*[^\s]|)"
+    return [F.regexp_extract_all(unfolded, F.lit(pattern)) for pattern in patterns]
