@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plantdesk.llm import arrays
@@ -34,7 +34,8 @@ HOT_ENTRIES = 1 << 18
 # A shingle is hot from this many sets on, counted over the blocks where a few sets have it.
 _HOT_SETS, _HOT_SETS_IN_BLOCK = 512, 4
 
-_PARCEL = "bucket long, fingerprints binary, sizes binary, lengths binary, shingles binary"
+_PARCEL = "bucket int, fingerprints binary, sizes binary, lengths binary, shingles binary"
+_SHARED = "fingerprint long, size long, shared array<long>"
 
 
 class Sets(NamedTuple):
@@ -78,7 +79,7 @@ class Sets(NamedTuple):
         shingle_counts = np.diff(np.searchsorted(buckets, used), append=len(order))
         return pa.record_batch(
             {
-                "bucket": used,
+                "bucket": used.astype(np.int32),
                 "fingerprints": arrays.as_binaries(self.fingerprints[owners[parts]], part_counts),
                 "sizes": arrays.as_binaries(self.sizes[owners[parts]], part_counts),
                 "lengths": arrays.as_binaries(lengths, part_counts),
@@ -165,7 +166,8 @@ def shared_shingles(
         scatter = np.repeat(sets.fingerprints.view(np.uint64), sets.lengths) * (entry >= 0)
         return sets.to_parcels((sets.shingles + scatter) % buckets)
 
-    def count_and_send_back(parcels: pa.Table) -> pa.Table:
+    def send_back(parcels: pa.Table) -> pa.Table:
+        """Count each shingle's sets, and send those with several to their set's own bucket."""
         parts = Sets.of_parcels(parcels).without_copies()
         numbers, _ = pd.factorize(parts.shingles)
         is_hot = parts.shingles >> LEVEL_SHIFT > 0
@@ -195,13 +197,13 @@ def shared_shingles(
             }
         )
 
-    return (
-        map_blocks(texts, send_out, _PARCEL)
-        .groupBy("bucket")
-        .applyInArrow(count_and_send_back, _PARCEL)
-        .groupBy("bucket")
-        .applyInArrow(reunite, "fingerprint long, size long, shared array<long>")
-    )
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        """Tasks take the buckets in turn. Hashing so few would give some tasks several at once."""
+        return parcels.repartitionById(min(buckets, tasks), "bucket").groupBy("bucket")
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = by_bucket(map_blocks(texts, send_out, _PARCEL)).applyInArrow(send_back, _PARCEL)
+    return by_bucket(counted).applyInArrow(reunite, _SHARED)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
