@@ -33,6 +33,8 @@ SHINGLES_PER_BUCKET = 1_500_000
 HOT_ENTRIES = 1 << 18
 # A shingle is hot from this many sets on, counted over the blocks where a few sets have it.
 _HOT_SETS, _HOT_SETS_IN_BLOCK = 512, 4
+# From this many copies of a set on, only the first sends out its shingles.
+_HOT_COPIES = 8
 
 _PARCEL = "bucket int, fingerprints binary, sizes binary, lengths binary, shingles binary"
 _SHARED = "fingerprint long, size long, shared array<long>"
@@ -145,14 +147,8 @@ def shared_shingles(
     total = copies.agg(F.sum("size")).first()[0] or 0
     context = texts.sparkSession.sparkContext
     buckets = max(math.ceil(total / SHINGLES_PER_BUCKET), context.defaultParallelism)
-    copied = copies.where("copies > 1").orderBy(F.desc("copies"), "id").limit(HOT_ENTRIES)
-    common = census.common_shingles.where(F.col("sets") >= _HOT_SETS)
-    hot = context.broadcast(
-        (
-            copied.toArrow().to_pandas().set_index(["fingerprint", "size"])["id"],
-            common.orderBy(F.desc("sets"), "shingle").limit(HOT_ENTRIES).toArrow().to_pandas(),
-        )
-    )
+    copied = _hottest(copies, "copies", _HOT_COPIES).set_index(["fingerprint", "size"])["id"]
+    hot = context.broadcast((copied, _hottest(census.common_shingles, "sets", _HOT_SETS)))
 
     def send_out(block: pa.RecordBatch) -> pa.RecordBatch:
         """Equal shingles go to one bucket. A hot one has its level already, and goes anywhere."""
@@ -206,6 +202,11 @@ def shared_shingles(
     return by_bucket(counted).applyInArrow(reunite, _SHARED)
 
 
+def _hottest(rows: DataFrame, count: str, at_least: int) -> pd.DataFrame:
+    hot = rows.where(F.col(count) >= at_least).orderBy(F.desc(count), *rows.columns)
+    return hot.limit(HOT_ENTRIES).toArrow().to_pandas()
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
