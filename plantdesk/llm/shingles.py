@@ -4,8 +4,8 @@ A shingle is a 60-bit hash. Four bits above it hold its level, the rounded-down
 the number of sets that have it, so that sorting a set puts its rarest shingles first. A set is
 known by its size and a 64-bit fingerprint, which makes all copies of a text one set.
 
-Shingles travel between tasks in parcels, one row for each block and destination, at eight bytes a
-shingle. A row for each would double the bytes and take several times as long.
+Shingles travel between tasks in parcels, one row for each block and bucket. A shingle takes eight
+bytes there, and each set that has any in the parcel sixteen more.
 """
 
 import math
