@@ -10,7 +10,7 @@ import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantdesk.functions.columns import once
@@ -185,8 +185,14 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 
 
 def _normalised(vectors: DataFrame, *keys: str) -> DataFrame:
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
-    return vectors.withColumn("weight", F.col("weight") / length)
+    """Scale each text's ``weight`` to length 1. Its terms are no more than its words and pairs."""
+    terms = F.collect_list(F.struct(*vectors.drop(*keys).columns)).alias("terms")
+    return (
+        vectors.groupBy(*keys)
+        .agg(terms, F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+        .select(*keys, "length", F.inline("terms"))
+        .withColumn("weight", F.col("weight") / F.col("length"))
+    )
 
 
 def _inheritance(stated: DataFrame) -> DataFrame:
