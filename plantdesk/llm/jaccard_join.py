@@ -58,7 +58,9 @@ def similar_groups(
     texts = texts.dropna(subset="id")
     with settings(docs.sparkSession, _RELEASE_SHUFFLES):
         census = take_census(texts, shingle_words)
-        sets = _index(shared_shingles(texts, census, shingle_words, percent), percent)
+        # Two Python steps in one stage would double an executor's workers, for all later jobs too.
+        shared = materialise(shared_shingles(texts, census, shingle_words, percent), "shared")
+        sets = _index(shared, percent)
         classes = materialise(_classes(census.members, sets, _components(sets, percent)), "classes")
     return lookup(census.members, classes, ["fingerprint", "size"]).select(
         F.col("id").alias(key),
