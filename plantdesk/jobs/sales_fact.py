@@ -53,7 +53,8 @@ class SalesArchive:
         return sales_fact(self.orders, self.lines, self.accounts)
 
     def current_fact(self) -> DataFrame:
-        return sales_fact(current_orders(self.orders, self.deltas), self.lines, self.accounts)
+        current = current_orders(self.orders, self.deltas)
+        return sales_fact(current, self.lines, self.accounts, self.orders)
 
 
 def load_nightly(archive: SalesArchive, target: Target, clock: datetime) -> None:

@@ -38,7 +38,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    if keys_from is None:
+    if keys_from is None or not is_scan(keys_from):
         keys_from = facts = facts if is_scan(facts) else materialise(facts, "facts")
     # Equal keys must hash alike on both sides, even if one has a wider type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

@@ -17,9 +17,8 @@ def sales_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grain`` names the level of a row. An order that spans categories counts in each of them, but
     once in a subtotal.
     """
-    orders = current_orders(*read_tables(spark, data_dir, "erp_orders", "erp_order_deltas"))
-    others = read_tables(spark, data_dir, "erp_order_lines", "crm_accounts", "erp_products")
-    return facts.dashboard_totals(orders, *others)
+    names = ("erp_orders", "erp_order_deltas", "erp_order_lines", "crm_accounts", "erp_products")
+    return facts.dashboard_totals(*read_tables(spark, data_dir, *names))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
