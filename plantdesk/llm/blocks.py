@@ -38,7 +38,7 @@ def per_text(
     """One value for each text, computed a block at a time. Other columns stay in the JVM."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[block]) for block in cut_blocks(texts, block_bytes)])
+        return pa.concat_arrays([compute(texts[block]) for block in _in_turn(texts, block_bytes)])
 
     return F.arrow_udf(per_batch, result_type)(text_or_empty(text))
 
@@ -53,12 +53,19 @@ def map_blocks(
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in cut_blocks(batch["text"], block_bytes):
+            for block in _in_turn(batch["text"], block_bytes):
                 yield compute(batch[block])
 
     return rows.withColumn("text", text_or_empty("text")).mapInArrow(per_task, schema)
 
 
+def _in_turn(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+    """Workers outlive their tasks, so what a block has freed is handed back to the system."""
+    for block in cut_blocks(texts, block_bytes):
+        yield block
+        pa.default_memory_pool().release_unused()
+
+
 class Words(NamedTuple):
     """The words of a block: where they lie in its UTF-8 ``data``, and their 64-bit hashes."""
 

@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 # Prototypes go to every task. More labels than this are an error: there are not so many languages.
 MAX_LANGUAGES = 2000
 
+# Counting trigrams takes some forty bytes a character, so blocks are kept small.
+_BLOCK_BYTES = 1 << 20
 _LETTER_BITS = 21
 _TRIGRAMS_PER_PRODUCT = 512
 # Weights are whole eighths. Sums are thus exact, and do not depend on how texts are batched.
@@ -77,7 +79,7 @@ def learn_profiles(
 
     labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
     counts = map_blocks(
-        labelled.dropna(), _count_by_language, "lang string, trigram long, count long"
+        labelled.dropna(), _count_by_language, "lang string, trigram long, count long", _BLOCK_BYTES
     )
     components = (
         counts.groupBy("lang", "trigram")
@@ -113,7 +115,7 @@ def language_of(text: Column | str, profiles: LanguageProfiles) -> Column:
             score = cosines.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
-    return per_text(text, nearest, "lang_pred string, score double")
+    return per_text(text, nearest, "lang_pred string, score double", _BLOCK_BYTES)
 
 
 def identify_languages(
