@@ -4,11 +4,12 @@ A shingle is a 60-bit hash. Four bits above it hold its level, the rounded-down
 the number of sets that have it, so that sorting a set puts its rarest shingles first. A set is
 known by its size and a 64-bit fingerprint, which makes all copies of a text one set.
 
-Shingles travel between tasks in parcels, one row for each block and bucket. A shingle takes eight
+Shingles travel between tasks in parcels, one row for each sender and bucket. A shingle takes eight
 bytes there, and each set that has any in the parcel sixteen more.
 """
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -28,6 +29,8 @@ LEVEL_SHIFT = 60
 TOP_LEVEL = 15
 # One task counts about this many shingles at a time.
 SHINGLES_PER_BUCKET = 1_500_000
+# A sender addresses this many buckets at most, which leaves a block ten shingles for each parcel.
+MAX_FAN_OUT = 1 << 15
 # So many of the commonest shingles and most copied sets are known to every task, which keeps them
 # from meeting in one. All others take the ordinary way, to the same result.
 HOT_ENTRIES = 1 << 18
@@ -102,6 +105,48 @@ class Sets(NamedTuple):
         return self.where(~pd.Index(self.numbers()).duplicated())
 
 
+class Route(NamedTuple):
+    """Takes each shingle to the bucket of its ``address``, an unsigned 64-bit number.
+
+    Buckets grow in number with the corpus, while a block keeps its size. Sent straight to millions
+    of them, each shingle would be a parcel of its own. So a hop settles one digit of the bucket's
+    number, as in a butterfly network. One hop serves some 300 GB of text, and two serve petabytes.
+    """
+
+    buckets: int
+    fan_out: int
+    hops: int
+    address: Callable[[Sets], np.ndarray]
+
+    @classmethod
+    def shortest(cls, buckets: int, address: Callable[[Sets], np.ndarray]) -> Self:
+        hops = math.ceil(math.log(buckets, MAX_FAN_OUT)) or 1
+        return cls(buckets, math.ceil(buckets ** (1 / hops)), hops, address)
+
+    def send(self, sets: Sets, hop: int = 1) -> pa.RecordBatch:
+        """The parcels of a hop. The content draws the open digits, so a retry draws the same."""
+        span = self.fan_out ** (self.hops - hop)
+        settled = self.address(sets) % self.buckets // span * span
+        return sets.to_parcels(settled + sets.shingles.sum() % span)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Take the parcels of the first hop through the others, and group them where they end."""
+        for hop in range(2, self.hops + 1):
+            parcels = self._pass_on(parcels, hop)
+        return self._by_bucket(parcels)
+
+    def _pass_on(self, parcels: DataFrame, hop: int) -> DataFrame:
+        def repack(arrived: pa.Table) -> pa.Table:
+            return pa.table(self.send(Sets.of_parcels(arrived), hop))
+
+        return self._by_bucket(parcels).applyInArrow(repack, _PARCEL)
+
+    def _by_bucket(self, parcels: DataFrame) -> GroupedData:
+        """Tasks take the buckets in turn. Hashing so few would give some tasks several at once."""
+        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return parcels.repartitionById(min(self.buckets, tasks), "bucket").groupBy("bucket")
+
+
 class Census(NamedTuple):
     """What a first pass over all texts shows."""
 
@@ -149,9 +194,9 @@ def shared_shingles(
     buckets = max(math.ceil(total / SHINGLES_PER_BUCKET), context.defaultParallelism)
     copied = _hottest(copies, "copies", _HOT_COPIES).set_index(["fingerprint", "size"])["id"]
     hot = context.broadcast((copied, _hottest(census.common_shingles, "sets", _HOT_SETS)))
+    outward, homeward = Route.shortest(buckets, _by_shingle), Route.shortest(buckets, _by_set)
 
     def send_out(block: pa.RecordBatch) -> pa.RecordBatch:
-        """Equal shingles go to one bucket. A hot one has its level already, and goes anywhere."""
         first_ids, common = hot.value
         sets = Sets.of_texts(block["text"], shingle_words)
         copy = first_ids.index.get_indexer(pd.MultiIndex.from_arrays(sets[:2]))
@@ -159,8 +204,7 @@ def shared_shingles(
         sets = sets.where(is_first).without_copies()
         entry = pd.Index(common["shingle"]).get_indexer(sets.shingles.view(np.int64))
         sets = sets._replace(shingles=_levelled(sets.shingles, np.append(common["sets"], 1)[entry]))
-        scatter = np.repeat(sets.fingerprints.view(np.uint64), sets.lengths) * (entry >= 0)
-        return sets.to_parcels((sets.shingles + scatter) % buckets)
+        return outward.send(sets)
 
     def send_back(parcels: pa.Table) -> pa.Table:
         """Count each shingle's sets, and send those with several to their set's own bucket."""
@@ -174,7 +218,7 @@ def shared_shingles(
             lengths=np.bincount(owners, minlength=len(parts.lengths)),
             shingles=_levelled(parts.shingles[shared], counts[shared]),
         )
-        return pa.table(parts.to_parcels(parts.fingerprints[owners] % buckets))
+        return pa.table(homeward.send(parts))
 
     def reunite(parcels: pa.Table) -> pa.Table:
         parts = Sets.of_parcels(parcels)
@@ -193,13 +237,17 @@ def shared_shingles(
             }
         )
 
-    def by_bucket(parcels: DataFrame) -> GroupedData:
-        """Tasks take the buckets in turn. Hashing so few would give some tasks several at once."""
-        return parcels.repartitionById(min(buckets, tasks), "bucket").groupBy("bucket")
+    counted = outward.deliver(map_blocks(texts, send_out, _PARCEL)).applyInArrow(send_back, _PARCEL)
+    return homeward.deliver(counted).applyInArrow(reunite, _SHARED)
+
+
+def _by_shingle(sets: Sets) -> np.ndarray:
+    """Equal shingles go to one bucket. A hot one has its level already, and goes anywhere."""
+    return sets.shingles + _by_set(sets) * (sets.shingles >> LEVEL_SHIFT > 0)
+
 
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = by_bucket(map_blocks(texts, send_out, _PARCEL)).applyInArrow(send_back, _PARCEL)
-    return by_bucket(counted).applyInArrow(reunite, _SHARED)
+def _by_set(sets: Sets) -> np.ndarray:
+    return np.repeat(sets.fingerprints.view(np.uint64), sets.lengths)
 
 
 def _hottest(rows: DataFrame, count: str, at_least: int) -> pd.DataFrame:

@@ -3,11 +3,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from plantdesk.llm import jaccard_join, queries
+from plantdesk.llm import jaccard_join, queries, shingles
 from plantdesk.llm.jaccard_join import drop_near_duplicates, similar_groups
-from plantdesk.llm.shingles import LEVEL_SHIFT
+from plantdesk.llm.shingles import LEVEL_SHIFT, Route, Sets
 from plantdesk.llm.signatures import prefix_signatures
 from tests.comparing import assert_same, rows_of
 from tests.llm.corpus import prose, run_stated_sql, table, with_clashing_columns
@@ -72,6 +73,24 @@ def test_chains_and_borderline_pairs_match_a_comparison_of_all_pairs(spark, monk
     assert rows_of(similar_groups(table(spark, rows), shingle_words=2)) == expected
 
 
+def test_parcels_stay_full_on_the_way_to_ten_million_buckets():
+    block = Sets.of_texts(pa.array([prose(seed, 1000) for seed in range(100)]), 5)
+    route = Route.shortest(10**7, lambda sets: sets.shingles)
+    parcels = route.send(block)
+    assert route.hops == 2 and len(parcels) * 30 < len(block.shingles)
+    assert sorted(Sets.of_parcels(parcels).shingles) == sorted(block.shingles)
+
+
+def test_shingles_that_take_several_hops_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 100)
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(shingles, "_HOT_SETS", 20)
+    rows = [(n, f"{prose(99, 12)} {prose(n % 9, 30)} {prose(n % 72, n % 8)}") for n in range(160)]
+    expected = plain_groups(rows, 5, 85)
+    assert 9 < len({row[2] for row in expected}) < 72
+    assert rows_of(similar_groups(table(spark, rows).repartition(3), percent=85)) == expected
+
+
 def test_large_groups_of_copies_are_not_paired_up(spark, as_if_large, monkeypatch):
     verify, verified = jaccard_join._verify, []
 
