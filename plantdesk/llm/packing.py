@@ -87,7 +87,8 @@ def pack_documents(
     turns = _turns(spark, RoundRobin.weighted(tokens, weights), window)
     cuts = _overlaps(_place_in_queues(queued, documents), turns, window)
     first_byte, size = F.col("start") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize
-    return cuts.join(encoded, "row").select(
+    # A merge join reads a left row once, but would copy a right row's ids anew for every piece.
+    return encoded.join(cuts, "row").select(
         F.col("key").alias(key),
         F.col("source").alias(source),
         "start",
