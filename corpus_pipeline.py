@@ -33,7 +33,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that 80% of shared five-word shingles tie together.
 
-    Documents without words or without an id are in no group, and stay.
+    Documents without words or without an id are in no group, and stay. Of rows with the same id and
+    text, one stays.
     """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 

@@ -74,11 +74,32 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``similar_groups``, the document with the smallest key, with all its columns.
 
-    Rows that share a key are one document, and stay or go together. Rows without a key stay.
+    Rows that share a key are one document, and stay or go together. If they share their text too,
+    just one of them stays, the same in every run. Rows without a key stay.
     """
     groups = similar_groups(docs.select(key, text).toDF("doc_id", "text"), **similarity)
-    later = materialise(groups.where("doc_id != component_id").select("doc_id"), "duplicates")
-    return docs.join(later, docs[key] == later["doc_id"], "left_anti")
+    duplicates = materialise(
+        groups.groupBy("doc_id")
+        .agg(F.expr("every(doc_id = component_id) AS is_first"), F.count("*").alias("copies"))
+        .where("NOT is_first OR copies > 1"),
+        "duplicates",
+    )
+    is_listed = docs[key] == duplicates["doc_id"]
+    kept, repeated = docs.join(duplicates, is_listed, "left_anti"), duplicates.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(_once_each(docs.join(repeated, is_listed, "left_semi"), key, text))
+
+
+def _once_each(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per key and text. A digest chooses it, since columns such as maps have no order."""
+    row = F.col("row")
+    return (
+        docs.select(F.struct("*").alias("row"))
+        .groupBy(row[key], F.md5(row[text]))
+        .agg(F.min_by(row, F.md5(F.to_json(row))).alias("chosen"))
+        .select("chosen.*")
+    )
 
 
 def _index(sets: DataFrame, percent: int) -> DataFrame:

@@ -119,6 +119,15 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("NOT doc_id <=> 3"))
 
 
+def test_a_repeated_document_stays_once(spark):
+    rows = [(1, prose(1, 50), "en", source) for source in ("a", "a", "b", None)]
+    rows += [(2, prose(1, 50))] * 2 + [(3, None)] * 2 + [(4, "one text"), (4, "another")]
+    docs = with_clashing_columns(table(spark, rows)).selectExpr("*", "map(1, source) AS tags")
+    kept = drop_near_duplicates(docs)
+    expected = [(1, prose(1, 50)), (3, None), (4, "another"), (4, "one text")]
+    assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similar_groups(table(spark, [])).isEmpty()
 

@@ -59,7 +59,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, out):
     ("name", "kept"),
     [
         ("language_id", [None, 3, 3, 4]),
-        ("near_duplicates", [None, 1, 2, 3, 3]),
+        ("near_duplicates", [None, 1, 2, 3]),
         ("decontamination", [None, 1, 2, 3, 3, 4]),
         ("personal_data", [None, 1, 2, 3, 3, 4]),
         ("packing", [None, 1, 2, 3, 3, 4]),
