@@ -37,33 +37,39 @@ def daily_team_workload(tickets: DataFrame) -> DataFrame:
 
 
 def client_profiles(tickets: DataFrame) -> DataFrame:
-    """Per client: volume, urgency, the usual request type, and first and last contact."""
-    known = tickets.where(F.col("client_id").isNotNull()).withColumn("created", created_time())
-    activity = known.groupBy("client_id").agg(
-        F.count_distinct(F.when(has_id(), F.col("ticket_id"))).alias("distinct_tickets"),
-        F.min("created").alias("first_created_at"),
-        F.max("created").alias("last_created_at"),
-        F.count_distinct(utc_date("created")).alias("active_days"),
+    """Per client: volume, urgency, the usual request type, and first and last contact.
+
+    One scan sums up each client's types, tickets and days, which spreads a busy client over tasks.
+    """
+    known = tickets.where(F.col("client_id").isNotNull()).select(
+        "client_id",
+        "request_type",
+        F.when(has_id(), F.col("ticket_id")).alias("ticket"),
+        once(created_time()).alias("created"),
+        is_urgent().alias("is_urgent"),
     )
-    per_type = known.groupBy("client_id", "request_type").agg(
-        F.count("*").alias("tickets"), F.count_if(is_urgent()).alias("urgent")
+    facets = ["request_type", "ticket", "day"]
+    per_facet = (
+        known.withColumn("day", utc_date("created"))
+        .groupingSets([["client_id", facet] for facet in facets], "client_id", *facets)
+        .agg(
+            (F.grouping("request_type") == 0).alias("by_type"),
+            F.count("*").alias("tickets"),
+            F.count_if("is_urgent").alias("urgent"),
+            F.min("created").alias("first"),
+            F.max("created").alias("last"),
+        )
     )
-    kind = F.col("request_type")
+    kind, by_type = F.col("request_type"), F.col("by_type")
     commonest_first = F.struct(kind.isNull(), -F.col("tickets"), kind)
-    volume = per_type.groupBy("client_id").agg(
-        F.sum("tickets").alias("ticket_count"),
-        F.sum("urgent").alias("urgent_count"),
+    return per_facet.groupBy("client_id").agg(
+        F.sum(F.when(by_type, F.col("tickets"))).alias("ticket_count"),
+        F.count("ticket").alias("distinct_tickets"),
+        F.sum(F.when(by_type, F.col("urgent"))).alias("urgent_count"),
         F.min_by(kind, commonest_first).alias("usual_request_type"),
-    )
-    return volume.join(activity, "client_id").select(
-        "client_id",
-        "ticket_count",
-        "distinct_tickets",
-        "urgent_count",
-        "usual_request_type",
-        "first_created_at",
-        "last_created_at",
-        "active_days",
+        F.min("first").alias("first_created_at"),
+        F.max("last").alias("last_created_at"),
+        F.count("day").alias("active_days"),
     )
 
 

@@ -76,6 +76,11 @@ def test_start_offsets_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(msg_offset,1500)" in plan_text(unread)
 
 
+def test_client_profiles_come_from_one_scan_and_no_join(plan_of):
+    plan = plan_of("client_ticket_profile")
+    assert [nodes(plan, kind) for kind in ("Scan", "Exchange")] == [1, 2] and "Join" not in plan
+
+
 def test_the_partition_audit_reads_each_topic_once(plan_of):
     assert nodes(plan_of("topic_partition_audit"), "Scan") == 2
 
