@@ -57,7 +57,7 @@ def similar_groups(
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     texts = texts.dropna(subset="id")
     with settings(docs.sparkSession, _RELEASE_SHUFFLES):
-        census = take_census(texts, shingle_words)
+        census = take_census(texts, shingle_words, percent)
         # Two Python steps in one stage would double an executor's workers, for all later jobs too.
         shared = materialise(shared_shingles(texts, census, shingle_words, percent), "shared")
         sets = _index(shared, percent)

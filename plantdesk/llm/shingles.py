@@ -6,6 +6,10 @@ known by its size and a 64-bit fingerprint, which makes all copies of a text one
 
 Shingles travel between tasks in parcels, one row for each sender and bucket. A shingle takes eight
 bytes there, and each set that has any in the parcel sixteen more.
+
+Most shingles need never travel. A screen first counts only those whose hash is below a limit. A set
+that has more of its own among them than it can afford to lose is similar to no other, whatever its
+remaining shingles are. Only the sets that pass the screen are counted in full.
 """
 
 import math
@@ -27,6 +31,7 @@ from plantdesk.workspace import materialise
 
 LEVEL_SHIFT = 60
 TOP_LEVEL = 15
+_ALL_SHINGLES = 1 << LEVEL_SHIFT
 # One task counts about this many shingles at a time.
 SHINGLES_PER_BUCKET = 1_500_000
 # A sender addresses this many buckets at most, which leaves a block ten shingles for each parcel.
@@ -40,6 +45,7 @@ _HOT_SETS, _HOT_SETS_IN_BLOCK = 512, 4
 _HOT_COPIES = 8
 
 _PARCEL = "bucket int, fingerprints binary, sizes binary, lengths binary, shingles binary"
+_TALLY = "fingerprint long, size long, shared long"
 _SHARED = "fingerprint long, size long, shared array<long>"
 
 
@@ -101,6 +107,11 @@ class Sets(NamedTuple):
         shingles = self.shingles[np.repeat(kept, self.lengths)]
         return Sets(self.fingerprints[kept], self.sizes[kept], self.lengths[kept], shingles)
 
+    def only(self, kept: np.ndarray) -> Self:
+        """Every set, with just the ``kept`` of its shingles."""
+        lengths = np.bincount(arrays.owners(self.lengths)[kept], minlength=len(self.lengths))
+        return self._replace(lengths=lengths, shingles=self.shingles[kept])
+
     def without_copies(self) -> Self:
         return self.where(~pd.Index(self.numbers()).duplicated())
 
@@ -110,7 +121,7 @@ class Route(NamedTuple):
 
     Buckets grow in number with the corpus, while a block keeps its size. Sent straight to millions
     of them, each shingle would be a parcel of its own. So a hop settles one digit of the bucket's
-    number, as in a butterfly network. One hop serves some 300 GB of text, and two serve petabytes.
+    number, as in a butterfly network. One hop serves some 700 GB of text, and two serve petabytes.
     """
 
     buckets: int
@@ -154,26 +165,40 @@ class Census(NamedTuple):
     common_shingles: DataFrame
 
 
-def take_census(texts: DataFrame, shingle_words: int) -> Census:
-    """From ``(id, text)``: ``(id, fingerprint, size)``, and ``(shingle, sets)`` for the common."""
+def screen_limit(percent: int) -> int:
+    """The hash below which shingles are screened: a little over twice the share a set may lose.
+
+    A set then fails the screen if about half of its shingles are its own.
+    """
+    return min(2 * (101 - percent), 100) * _ALL_SHINGLES // 100
+
+
+def take_census(texts: DataFrame, shingle_words: int, percent: int) -> Census:
+    """From ``(id, text)``: ``(id, fingerprint, size, screened)``, and common ``(shingle, sets)``.
+
+    ``screened`` counts the set's shingles below the ``screen_limit``.
+    """
 
     def describe_block(block: pa.RecordBatch) -> pa.RecordBatch:
         sets = Sets.of_texts(block["text"], shingle_words)
+        screened = sets.only(sets.shingles < screen_limit(percent)).lengths
         shingles, counts = arrays.count_values(sets.without_copies().shingles)
         common = counts >= _HOT_SETS_IN_BLOCK
+        blanks = pa.nulls(common.sum(), pa.int64())
         return pa.record_batch(
             {
-                "id": pa.concat_arrays([block["id"], pa.nulls(common.sum(), pa.int64())]),
+                "id": pa.concat_arrays([block["id"], blanks]),
                 "hash": np.concatenate([sets.fingerprints, shingles[common].view(np.int64)]),
                 "count": np.concatenate([sets.sizes, counts[common]]),
+                "screened": pa.concat_arrays([pa.array(screened), blanks]),
             }
         )
 
     # Rows with an id describe a text, and the others a shingle.
-    described = map_blocks(texts, describe_block, "id long, hash long, count long")
+    described = map_blocks(texts, describe_block, "id long, hash long, count long, screened long")
     both = materialise(described, "census")
     return Census(
-        both.where("id IS NOT NULL").toDF("id", "fingerprint", "size"),
+        both.where("id IS NOT NULL").toDF("id", "fingerprint", "size", "screened"),
         both.where("id IS NULL").groupBy("hash").agg(F.sum("count")).toDF("shingle", "sets"),
     )
 
@@ -183,62 +208,91 @@ def shared_shingles(
 ) -> DataFrame:
     """``(fingerprint, size, shared)`` for each distinct set that could be similar to another.
 
-    ``shared`` holds the shingles that some other set has too, with their levels, rarest first. If
-    they are under ``percent`` of a set, nothing can overlap it enough, and it is left out.
+    ``shared`` holds the shingles that are hot, or that another set past the screen has too, with
+    their levels, rarest first. If they are under ``percent`` of a set, nothing can overlap it
+    enough, and it is left out.
     """
-    copies = census.members.groupBy("fingerprint", "size").agg(
+    distinct = census.members.groupBy("fingerprint", "size", "screened").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")
     )
-    total = copies.agg(F.sum("size")).first()[0] or 0
+    distinct = materialise(distinct, "first-copies")
     context = texts.sparkSession.sparkContext
-    buckets = max(math.ceil(total / SHINGLES_PER_BUCKET), context.defaultParallelism)
-    copied = _hottest(copies, "copies", _HOT_COPIES).set_index(["fingerprint", "size"])["id"]
+    copied = _hottest(distinct, "copies", _HOT_COPIES).set_index(["fingerprint", "size"])["id"]
     hot = context.broadcast((copied, _hottest(census.common_shingles, "sets", _HOT_SETS)))
-    outward, homeward = Route.shortest(buckets, _by_shingle), Route.shortest(buckets, _by_set)
 
-    def send_out(block: pa.RecordBatch) -> pa.RecordBatch:
-        first_ids, common = hot.value
-        sets = Sets.of_texts(block["text"], shingle_words)
-        copy = first_ids.index.get_indexer(pd.MultiIndex.from_arrays(sets[:2]))
-        is_first = (copy < 0) | (np.append(first_ids, 0)[copy] == block["id"].to_numpy())
-        sets = sets.where(is_first).without_copies()
-        entry = pd.Index(common["shingle"]).get_indexer(sets.shingles.view(np.int64))
-        sets = sets._replace(shingles=_levelled(sets.shingles, np.append(common["sets"], 1)[entry]))
-        return outward.send(sets)
-
-    def send_back(parcels: pa.Table) -> pa.Table:
-        """Count each shingle's sets, and send those with several to their set's own bucket."""
-        parts = Sets.of_parcels(parcels).without_copies()
-        numbers, _ = pd.factorize(parts.shingles)
-        is_hot = parts.shingles >> LEVEL_SHIFT > 0
-        counts = np.where(is_hot, 1, np.bincount(numbers)[numbers])
-        shared = is_hot | (counts > 1)
-        owners = arrays.owners(parts.lengths)[shared]
-        parts = parts._replace(
-            lengths=np.bincount(owners, minlength=len(parts.lengths)),
-            shingles=_levelled(parts.shingles[shared], counts[shared]),
-        )
-        return pa.table(homeward.send(parts))
+    def round_trip(senders: DataFrame, limit: int, total: int | None) -> GroupedData:
+        """Count the ``total`` shingles below ``limit``, and bring each set's shared ones home."""
+        buckets = max(math.ceil((total or 0) / SHINGLES_PER_BUCKET), context.defaultParallelism)
+        outward, homeward = Route.shortest(buckets, _by_shingle), Route.shortest(buckets, _by_set)
+
+        def send_out(block: pa.RecordBatch) -> pa.RecordBatch:
+            sets = Sets.of_texts(block["text"], shingle_words)
+            sets = sets.only(sets.shingles < limit)
+            return outward.send(_cooled(sets, block["id"].to_numpy(), *hot.value))
+
+        def send_back(parcels: pa.Table) -> pa.Table:
+            return pa.table(homeward.send(_shared_parts(Sets.of_parcels(parcels))))
+
+        arrived = outward.deliver(map_blocks(senders, send_out, _PARCEL))
+        return homeward.deliver(arrived.applyInArrow(send_back, _PARCEL))
+
+    screen = round_trip(texts, screen_limit(percent), distinct.agg(F.sum("screened")).first()[0])
+    own = F.col("screened") - F.zeroifnull("shared")
+    passed = materialise(
+        distinct.join(screen.applyInArrow(_tally, _TALLY), ["fingerprint", "size"], "left")
+        .where((F.col("size") > 0) & (own * 100 <= F.col("size") * (100 - percent)))
+        .select("id", "size"),
+        "past-screen",
+    )
+    remaining = texts.join(passed, "id", "left_semi")
+    counted = round_trip(remaining, _ALL_SHINGLES, passed.agg(F.sum("size")).first()[0])
 
     def reunite(parcels: pa.Table) -> pa.Table:
-        parts = Sets.of_parcels(parcels)
-        numbers = parts.numbers()
-        totals = np.bincount(numbers, parts.lengths)[numbers]
-        parts = parts.where(totals * 100 >= parts.sizes.astype(np.int64) * percent)
-        numbers = parts.numbers()
-        owners = np.repeat(numbers, parts.lengths)
-        shingles = parts.shingles[np.lexsort([parts.shingles, owners])]
-        _, first = np.unique(numbers, return_index=True)
-        return pa.table(
-            {
-                "fingerprint": parts.fingerprints[first],
-                "size": parts.sizes[first].astype(np.int64),
-                "shared": arrays.as_lists(shingles.view(np.int64), np.bincount(owners)),
-            }
-        )
+        return _reunited(Sets.of_parcels(parcels), percent)
+
+    return counted.applyInArrow(reunite, _SHARED)
+
+
+def _cooled(sets: Sets, ids: np.ndarray, first_ids: pd.Series, common: pd.DataFrame) -> Sets:
+    """Leave out the later copies of much copied sets, and give hot shingles their levels."""
+    copy = first_ids.index.get_indexer(pd.MultiIndex.from_arrays(sets[:2]))
+    sets = sets.where((copy < 0) | (np.append(first_ids, 0)[copy] == ids)).without_copies()
+    entry = pd.Index(common["shingle"]).get_indexer(sets.shingles.view(np.int64))
+    return sets._replace(shingles=_levelled(sets.shingles, np.append(common["sets"], 1)[entry]))
+
+
+def _shared_parts(parts: Sets) -> Sets:
+    """Count the sets of each shingle in a bucket, and keep those with several, levelled."""
+    parts = parts.without_copies()
+    numbers, _ = pd.factorize(parts.shingles)
+    is_hot = parts.shingles >> LEVEL_SHIFT > 0
+    counts = np.where(is_hot, 1, np.bincount(numbers)[numbers])
+    shared = is_hot | (counts > 1)
+    parts = parts.only(shared)
+    return parts._replace(shingles=_levelled(parts.shingles, counts[shared]))
+
+
+def _tally(parcels: pa.Table) -> pa.Table:
+    parts = Sets.of_parcels(parcels)
+    numbers = parts.numbers()
+    return _per_set(parts, numbers, np.bincount(numbers, parts.lengths).astype(np.int64))
+
+
+def _reunited(parts: Sets, percent: int) -> pa.Table:
+    """Join the parts of each set, if they make up ``percent`` of it."""
+    numbers = parts.numbers()
+    totals = np.bincount(numbers, parts.lengths)[numbers]
+    parts = parts.where(totals * 100 >= parts.sizes.astype(np.int64) * percent)
+    numbers = parts.numbers()
+    owners = np.repeat(numbers, parts.lengths)
+    shingles = parts.shingles[np.lexsort([parts.shingles, owners])]
+    return _per_set(parts, numbers, arrays.as_lists(shingles.view(np.int64), np.bincount(owners)))
+
 
-    counted = outward.deliver(map_blocks(texts, send_out, _PARCEL)).applyInArrow(send_back, _PARCEL)
-    return homeward.deliver(counted).applyInArrow(reunite, _SHARED)
+def _per_set(parts: Sets, numbers: np.ndarray, shared: np.ndarray | pa.Array) -> pa.Table:
+    _, first = np.unique(numbers, return_index=True)
+    sizes = parts.sizes[first].astype(np.int64)
+    return pa.table({"fingerprint": parts.fingerprints[first], "size": sizes, "shared": shared})
 
 
 def _by_shingle(sets: Sets) -> np.ndarray:

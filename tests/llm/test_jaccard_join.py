@@ -91,6 +91,31 @@ def test_shingles_that_take_several_hops_give_the_same_groups(spark, monkeypatch
     assert rows_of(similar_groups(table(spark, rows).repartition(3), percent=85)) == expected
 
 
+def test_a_set_that_loses_all_it_may_inside_the_screen_is_still_linked(spark):
+    words = [f"word{n}" for n in range(400)]
+    is_screened = Sets.of_texts(pa.array(words), 1).shingles < shingles.screen_limit(80)
+    low, high = np.array(words)[is_screened].tolist(), np.array(words)[~is_screened].tolist()
+    sets = [high[:16], high[:16] + low[:4], low[10:26], low[10:30]]
+    sets += [high[20:36], high[20:36] + low[4:9]]
+    rows = [(doc_id, " ".join(members)) for doc_id, members in enumerate(sets)]
+    groups = rows_of(similar_groups(table(spark, rows), shingle_words=1))
+    assert groups == plain_groups(rows, 1, 80) and [row[2] for row in groups] == [0, 0, 2, 2, 4, 5]
+
+
+def test_only_texts_that_pass_the_screen_are_counted_in_full(spark, monkeypatch):
+    map_blocks, read = shingles.map_blocks, []
+
+    def recorded(texts, *rest):
+        read.append(texts)
+        return map_blocks(texts, *rest)
+
+    monkeypatch.setattr(shingles, "map_blocks", recorded)
+    rows = [(n, f"{prose(n % 40, 200)} {prose(99, 20)}") for n in range(50)]
+    texts = table(spark, [*rows, (50, f"{rows[7][1]} more")], "id long, text string")
+    shared = shingles.shared_shingles(texts, shingles.take_census(texts, 5, 80), 5, 80)
+    assert rows_of(read[-1], "id") == [(7,), (50,)] and shared.count() == 2
+
+
 def test_large_groups_of_copies_are_not_paired_up(spark, as_if_large, monkeypatch):
     verify, verified = jaccard_join._verify, []
 
