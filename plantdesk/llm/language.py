@@ -33,6 +33,8 @@ _LETTER_BITS = 21
 _TRIGRAMS_PER_PRODUCT = 512
 # Weights are whole eighths. Sums are thus exact, and do not depend on how texts are batched.
 _WEIGHT_STEPS = 8
+# A text of about this many trigrams shows half of what is usual in its language.
+_HALF_COVERAGE = 1000
 
 
 @dataclass(frozen=True)
@@ -99,23 +101,28 @@ def learn_profiles(
 
 
 def language_of(text: Column | str, profiles: LanguageProfiles) -> Column:
-    """A struct of the nearest language, ``lang_pred``, and its cosine from 0 to 1, ``score``.
+    """A struct of the nearest language, ``lang_pred``, its cosine ``score``, and ``expected``.
+
+    The score is from 0 to 1. It grows with the root of the share of a language that a text shows,
+    and ``expected`` is roughly what ordinary prose of this length reaches.
 
     A tie goes to the name that sorts first. A text that is null or has no letter is ``und`` with
-    score 0, as is every text if no language was learned.
+    both numbers 0, as is every text if no language was learned.
     """
     names = pa.array([*profiles.languages, UNDETERMINED])
 
     def nearest(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(profiles.languages)), np.zeros(len(texts))
+        best = np.full(len(texts), len(profiles.languages))
+        score = expected = np.zeros(len(texts))
         if profiles.languages:
             vectors = text_profiles(texts, profiles.prototypes.shape[1])
             cosines = np.einsum("td,ld->tl", _unit_length(vectors), profiles.prototypes)
             best = np.where(vectors.any(axis=1), cosines.argmax(axis=1), best)
-            score = cosines.max(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
+            score, expected = cosines.max(axis=1).clip(0, 1), _expected_cosines(vectors)
+        fields = ["lang_pred", "score", "expected"]
+        return pa.StructArray.from_arrays([names.take(best), score, expected], fields)
 
-    return per_text(text, nearest, "lang_pred string, score double", _BLOCK_BYTES)
+    return per_text(text, nearest, "lang_pred string, score double, expected double", _BLOCK_BYTES)
 
 
 def identify_languages(
@@ -123,7 +130,7 @@ def identify_languages(
 ) -> DataFrame:
     """``(key, lang_pred, score)`` for every row, repeated or without a key; see ``language_of``."""
     found = language_of(text, profiles).alias("_language")
-    return docs.select(key, found).select(key, "_language.*")
+    return docs.select(key, found).select(key, "_language.lang_pred", "_language.score")
 
 
 def keep_languages(
@@ -132,16 +139,20 @@ def keep_languages(
     *,
     wanted: Collection[str] | None = None,
     min_score: float = 0.1,
+    min_share: float = 0.5,
     text: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, that are in a ``wanted`` language (default: any learned).
 
     Undetermined texts go, as do those below ``min_score``. The default is over four times the
-    cosine that unrelated profiles of 2,048 dimensions have by chance.
+    cosine that unrelated profiles of 2,048 dimensions have by chance. Any long run of the right
+    letters passes that, so a text must also reach ``min_share`` of the score expected at its
+    length.
     """
     found = language_of(text, profiles)
     accepted = sorted(set(profiles.languages if wanted is None else wanted) - {UNDETERMINED})
-    return docs.where(found["lang_pred"].isin(accepted) & (found["score"] >= min_score))
+    needed = F.greatest(F.lit(min_score), found["expected"] * min_share)
+    return docs.where(found["lang_pred"].isin(accepted) & (found["score"] >= needed))
 
 
 def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
@@ -221,5 +232,11 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return 1 - 2 * bits.view(np.int8)
 
 
+def _expected_cosines(profiles: np.ndarray) -> np.ndarray:
+    """Trigram vectors are nearly orthogonal, so a profile's mean square counts its trigrams."""
+    trigrams = np.einsum("td,td->t", profiles, profiles) / (profiles.shape[1] * _WEIGHT_STEPS**2)
+    return np.sqrt(trigrams / (trigrams + _HALF_COVERAGE))
+
+
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)

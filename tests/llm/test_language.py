@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -76,6 +77,20 @@ def test_the_filter_keeps_whole_rows_in_known_languages(spark, profiles):
     assert rows_of(keep_languages(docs, profiles, wanted=["greek"]), "doc_id") == [(4,)]
 
 
+def test_long_gibberish_in_a_known_alphabet_goes_while_short_prose_stays(spark):
+    vocabulary, draw = prose(1, 300).split(), random.Random(2)
+
+    def sentence(words: int) -> str:
+        return " ".join(draw.choices(vocabulary, k=words))
+
+    learned = learn_profiles(table(spark, [(n, sentence(2000), "known") for n in range(3)]))
+    # Made up for the test: random letters, and six words said over and over.
+    junk = [(4, prose(3, 5000)), (5, f"{sentence(6)} " * 500)]
+    docs = table(spark, [(1, sentence(8)), (2, sentence(100)), (3, sentence(5000)), *junk])
+    assert keep_languages(docs, learned, min_share=0).count() == 5
+    assert rows_of(keep_languages(docs, learned), "doc_id") == [(1,), (2,), (3,)]
+
+
 def test_the_filter_reads_each_text_once_and_shuffles_nothing(spark, profiles, sample_dir, capsys):
     documents = read_corpus_table(spark, sample_dir, "documents")
     plan = plan_of(keep_languages(documents, profiles), capsys)
