@@ -42,7 +42,9 @@ def upsert_messages(messages: DataFrame, table: KeyedTable, side_path: str) -> N
     payload = F.when(~has_id(), F.col("msg_value"))
     with cached(decode_tickets(messages).withColumn("msg_value", payload)) as decoded:
         messages_without_id(table.spark, side_path).merge(decoded.where(~has_id()))
-        table.merge(versions.sent_versions(decoded))
+        sent = versions.sent_versions(decoded)
+        (id_count,) = sent.agg(F.approx_count_distinct("ticket_id")).first()
+        table.merge(sent, id_count)
 
 
 def daily_metrics_table(spark: SparkSession, path: str) -> DailyTable:

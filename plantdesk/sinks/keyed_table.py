@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantdesk import files
-from plantdesk.sources.tables import no_rows, read_files
+from plantdesk.sources.tables import no_rows, read_files, read_output
 
 log = logging.getLogger(__name__)
 
@@ -47,18 +48,23 @@ class KeyedTable:
         current = self._current()
         if current is None:
             return no_rows(self.spark, self.schema)
-        snapshot, changes = self._snapshot(current), self._changes(current)
-        rows = read_files(self.spark, snapshot, self.schema)
-        if not files.exists(self.spark, changes):
-            return rows
-        return self._resolved(rows.unionByName(read_files(self.spark, changes, self.schema)))
+        rows = self._stored(current)
+        return self._resolved(rows) if files.exists(self.spark, self._changes(current)) else rows
+
+    def merge(self, rows: DataFrame, key_count: int | None = None) -> None:
+        """Merge ``rows`` into the table. The first merge creates it.
 
-    def merge(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table. The first merge creates it."""
+        ``key_count`` says roughly how many keys they have. If these are enough for a fold, the rows
+        go straight into the new snapshot, instead of being stored as changes and read back.
+        """
         current = self._current()
         if current is None:
             self._write_snapshot(self._resolved(rows), 0)
             return
+        if key_count and self._is_worth_a_fold(current, key_count):
+            merged = self._stored(current).unionByName(rows.select(*self.schema.names))
+            self._write_snapshot(self._resolved(merged), current + 1)
+            return
         snapshot, changes = self._snapshot(current), self._changes(current)
         self._resolved(rows).write.mode("append").parquet(changes)
         stored, pending = files.size(self.spark, snapshot), files.size(self.spark, changes)
@@ -77,6 +83,16 @@ class KeyedTable:
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return self._resolve(rows.select(*self.schema.names)).select(*self.schema.names)
 
+    def _stored(self, number: int) -> DataFrame:
+        """The rows of a snapshot and of its changes, not yet resolved."""
+        rows = read_files(self.spark, self._snapshot(number), self.schema)
+        return rows.unionByName(read_output(self.spark, self._changes(number), self.schema))
+
+    def _is_worth_a_fold(self, number: int, key_count: int) -> bool:
+        """False for a snapshot that has no record of its row count."""
+        row_count = files.highest_number(self.spark, f"{self._snapshot(number)}/_row_count")
+        return row_count >= 0 and key_count >= (row_count + key_count) * REWRITE_SHARE
+
     def _current(self) -> int | None:
         """The number of the latest snapshot that was written to its end."""
         marks = (f"{self._snapshot(turn)}/_complete" for turn in (0, 1))
@@ -90,6 +106,8 @@ class KeyedTable:
         return f"{self._snapshot(number)}/_since/changes"
 
     def _write_snapshot(self, rows: DataFrame, number: int) -> None:
-        rows.write.mode("overwrite").parquet(self._snapshot(number))
-        files.mark(self.spark, f"{self._snapshot(number)}/_complete", str(number))
-        log.info("The current snapshot is now %s", self._snapshot(number))
+        snapshot, written = self._snapshot(number), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(snapshot)
+        files.mark(self.spark, f"{snapshot}/_row_count", str(written.get["rows"]))
+        files.mark(self.spark, f"{snapshot}/_complete", str(number))
+        log.info("The current snapshot is now %s", snapshot)

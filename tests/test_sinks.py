@@ -149,6 +149,30 @@ def test_an_unfinished_snapshot_is_never_read(spark, out, keyed):
     assert rows_of(keyed.read()) == [(1, 5), (2, 0)]
 
 
+def test_a_large_merge_keeps_pending_changes_and_can_be_run_again_after_a_crash(spark, out, keyed):
+    keyed.merge(frame(spark, VERSIONED, [(key, 0) for key in range(20_000)]))
+    keyed.merge(frame(spark, VERSIONED, [(-1, 9), (0, 9)]), key_count=2)
+    assert files.children(spark, out) == ["snapshot-0"]
+
+    large = frame(spark, VERSIONED, [(key, 1) for key in (None, *range(10_000))])
+    with crashing(keyed_table.files, "mark"):
+        keyed.merge(large, key_count=10_000)
+    assert rows_of(keyed.read())[:3] == [(-1, 9), (0, 9), (1, 0)]
+
+    keyed.merge(large, key_count=10_000)
+    assert rows_of(keyed.read())[:4] == [(None, 1), (-1, 9), (0, 9), (1, 1)]
+    assert spark.read.parquet(f"{out}/snapshot-1").count() == 20_002
+
+
+def test_a_snapshot_without_a_row_count_still_takes_changes(spark, out, keyed):
+    spark.range(20_000).selectExpr("id AS key", "id AS version").write.parquet(f"{out}/snapshot-0")
+    files.mark(spark, f"{out}/snapshot-0/_complete", "0")
+    keyed.merge(frame(spark, VERSIONED, [(0, 9)]), key_count=1)
+
+    assert files.children(spark, out) == ["snapshot-0"]
+    assert rows_of(keyed.read().where("key < 2")) == [(0, 9), (1, 1)]
+
+
 @pytest.fixture
 def warehouse(spark) -> WarehouseTable:
     return WarehouseTable(Database.in_process(spark), "fact", FACT, text_length=20)

@@ -207,6 +207,44 @@ def test_an_upsert_reads_the_topic_once(spark, out, topic):
     assert reads.value == len(PAYLOADS)
 
 
+def test_a_large_upsert_writes_only_the_new_snapshot(spark, out):
+    table = ticket_tables.ticket_table(spark, f"{out}/tickets")
+    ticket_tables.load_records(frame(spark, TICKET, map(ticket, range(40))), table, f"{out}/side")
+    sent = frame(spark, MESSAGE, messages(*map(ticket, range(30, 60))))
+    ticket_tables.upsert_messages(sent, table, f"{out}/side")
+
+    folders = {name.rpartition("/")[0] for name in data_files(table.path)}
+    assert folders == {"snapshot-0", "snapshot-1"}
+    origins = table.read().groupBy("origin").count()
+    assert rows_of(origins) == [("inserted", 20), ("replaced", 10), ("stored", 30)]
+
+
+def test_many_messages_for_one_id_leave_the_snapshot_alone(spark, out):
+    table = ticket_tables.ticket_table(spark, f"{out}/tickets")
+    records = frame(spark, TICKET, map(ticket, range(10_000)))
+    ticket_tables.load_records(records, table, f"{out}/side")
+    sent = frame(spark, MESSAGE, messages(*[ticket(1)] * 10_000))
+    ticket_tables.upsert_messages(sent, table, f"{out}/side")
+
+    assert files.children(spark, table.path) == ["snapshot-0"]
+    assert rows_of(table.read().where("origin != 'stored'"), "ticket_id") == [(ticket_id(1),)]
+
+
+def test_a_large_upsert_sets_odd_messages_aside_and_takes_copies_once(spark, out):
+    table = ticket_tables.ticket_table(spark, f"{out}/tickets")
+    ticket_tables.load_records(frame(spark, TICKET, [{}]), table, f"{out}/side")
+    # The broken payloads are made up for the test.
+    odd = messages(None, b"", b"\xff", {}, ticket(ticket_id=""), ticket(1), {"ticket_id": " "})
+    for offered in ([], odd * 2, []):
+        ticket_tables.upsert_messages(frame(spark, MESSAGE, offered), table, f"{out}/side")
+
+    assert rows_of(table.read(), "ticket_id", "priority", "origin") == [
+        (" ", None, "inserted"),
+        (ticket_id(1), "low", "inserted"),
+    ]
+    assert ticket_tables.messages_without_id(spark, f"{out}/side").read().count() == 5
+
+
 def test_a_rebuild_replaces_only_the_requested_dates(spark, out):
     def archive(copies: int):
         midnights = {day: f"2025-11-0{day}T00:00" for day in (1, 2, 3)}
