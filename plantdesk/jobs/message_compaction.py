@@ -1,6 +1,6 @@
 """Keep a compact copy of a raw message archive while its stream goes on adding small files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantdesk.dates import Day, distinct_dates, on_dates
@@ -28,25 +28,20 @@ def compact_messages(
     copy.refuse_overlap(archive_path)
     archive, progress_path = scan_complete_batches(spark, archive_path), f"{copy_path}/_last/run"
     (seen_until,) = read_output(spark, progress_path, _PROGRESS).agg(F.max("newest_file")).first()
-    written_at = F.col("_metadata.file_modification_time")
-    recent = archive.where(written_at >= F.timestamp_micros(F.lit((seen_until or 0) - CLOCK_SKEW)))
 
-    touched = distinct_dates(recent, "archive_date")
-    sizes = measure_dates(archive.where(on_dates("archive_date", touched)), "archive_date")
-    copied = {day: size.rows for day, size in copy.sizes(touched).items()}
+    sizes = measure_dates(_touched_since(archive, seen_until), "archive_date")
+    copied = {day: size.rows for day, size in copy.sizes(sizes.keys()).items()}
     due = {day: size for day, size in sizes.items() if size.rows != copied.get(day)}
     copy.write(archive, due)
-    newest = recent.agg(F.unix_micros(F.max(written_at)).alias("newest_file"))
-    newest.write.mode("overwrite").parquet(progress_path)
+    newest = max((size.newest_file for size in sizes.values()), default=None)
+    progress = spark.range(1, numPartitions=1).select(F.lit(newest).cast(LONG).alias("newest_file"))
+    progress.write.mode("overwrite").parquet(progress_path)
     return set(due)
 
 
 def describe_copy(spark: SparkSession, copy_path: str) -> DataFrame:
     """Control totals per date and partition of the copy, and the number of the date's files."""
-    copy = read_divided(spark, copy_path, ARCHIVED_MESSAGE)
-    file_counts = copy.groupBy("archive_date").agg(
-        F.count_distinct("_metadata.file_name").alias("file_count")
-    )
+    copy = read_divided(spark, copy_path, ARCHIVED_MESSAGE).where(F.col("archive_date").isNotNull())
     totals = copy.groupBy("archive_date", "msg_partition").agg(
         F.count("*").alias("message_count"),
         F.min("msg_offset").alias("first_offset"),
@@ -54,5 +49,17 @@ def describe_copy(spark: SparkSession, copy_path: str) -> DataFrame:
         F.count("msg_value").alias("payload_count"),
         total(F.octet_length("msg_value")).alias("payload_bytes"),
         total(F.crc32("msg_value")).alias("payload_checksum"),
+        # A file is counted at its first row, and so once, however many partitions it holds.
+        F.count_if(F.col("_metadata.row_index") == 0).alias("file_count"),
     )
-    return totals.join(file_counts, "archive_date")
+    same_date = Window.partitionBy("archive_date")
+    return totals.withColumn("file_count", F.sum("file_count").over(same_date))
+
+
+def _touched_since(archive: DataFrame, seen_until: int | None) -> DataFrame:
+    """The rows of the dates with a file about as new as ``seen_until``. A first run takes all."""
+    if seen_until is None:
+        return archive
+    written_at = F.col("_metadata.file_modification_time")
+    recent = archive.where(written_at >= F.timestamp_micros(F.lit(seen_until - CLOCK_SKEW)))
+    return archive.where(on_dates("archive_date", distinct_dates(recent, "archive_date")))

@@ -23,14 +23,19 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 class DateSize:
     rows: int
     bytes: float
+    # When the date's newest file was written, in microseconds since the epoch.
+    newest_file: int
 
 
 def measure_dates(stored: DataFrame, day: str) -> dict[Day, DateSize]:
     """The size of each date in a scan of files. The dates of one file share its bytes by rows."""
-    per_file = stored.groupBy(day, "_metadata.file_path", "_metadata.file_size").count()
+    per_file = stored.groupBy(day, "_metadata.file_path", "_metadata.file_size").agg(
+        F.count("*").alias("count"),
+        F.unix_micros(F.max("_metadata.file_modification_time")).alias("written_at"),
+    )
     share = F.expr("file_size * count / sum(count) OVER (PARTITION BY file_path)")
     per_date = per_file.withColumn("bytes", share).groupBy(F.col(day).cast("string"))
-    totals = per_date.sum("count", "bytes").collect()
+    totals = per_date.agg(F.sum("count"), F.sum("bytes"), F.max("written_at")).collect()
     return {to_day(text): DateSize(*size) for text, *size in totals}
 
 

@@ -6,10 +6,13 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from plantdesk.jobs.message_compaction import describe_copy
 from plantdesk.operators.generic import joins, ranking
 from plantdesk.plans.catalogue import named_queries
+from plantdesk.schemas import MESSAGE
 from plantdesk.sources.tables import table_path
 from plantdesk.sources.topics import FolderTopic
+from tests.building import add_file, messages, november
 
 
 def plan_text(frame) -> str:
@@ -85,6 +88,12 @@ def test_the_partition_audit_reads_each_topic_once(plan_of):
     assert nodes(plan_of("topic_partition_audit"), "Scan") == 2
 
 
+def test_a_compact_copy_is_described_from_one_scan_and_no_join(spark, out):
+    add_file(f"{out}/archive_date={november(3)}", MESSAGE, messages({}))
+    plan = plan_text(describe_copy(spark, out))
+    assert nodes(plan, "Scan") == 1 and "Join" not in plan
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_orders_and_lines_are_each_shuffled_once(plan_of):
     assert plan_of("same_date_fact_join").count("hashpartitioning(order_id") == 2

@@ -1,28 +1,32 @@
 """Rebuilding the sensor fact, and compacting the archive."""
 
+import os
+import zlib
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from plantdesk import files
 from plantdesk.functions.times import HOUR
-from plantdesk.jobs import sensor_compaction, sensor_fact
+from plantdesk.jobs import message_compaction, sensor_compaction, sensor_fact
 from plantdesk.jobs.message_compaction import compact_messages
 from plantdesk.learning.baselines import anomalies, learn_baselines
 from plantdesk.operators.sensors.monitoring import outages
 from plantdesk.operators.sensors.readings import window_figures
 from plantdesk.operators.sensors.resampling import resample
 from plantdesk.schemas import MESSAGE, SENSOR, SENSOR_READING
+from plantdesk.session import settings
 from plantdesk.sinks.batches import append_batch
 from plantdesk.sinks.compact_copy import CompactCopy
 from plantdesk.sources.tables import read_divided, read_files
 from plantdesk.streaming.archive import archive_batch, with_archive_date
 from plantdesk.streaming.sensors import site_metrics_table
 from plantdesk.workspace import store
-from tests.building import add_file, at, data_files, frame, message, november, reading
+from tests.building import add_file, arrow_table, at, data_files, frame, message, november, reading
 from tests.comparing import assert_same, rows_of
 from tests.failing import crashing
 
@@ -163,6 +167,73 @@ def test_messages_are_compacted_once_their_batch_is_complete(spark, out):
     assert len(data_files(f"{copy}/archive_date={november(3)}")) == 1
 
 
+def test_a_first_compaction_reads_the_archive_to_count_it_and_to_copy_it(spark, out, monkeypatch):
+    add_file(f"{out}/archive/archive_date={november(3)}", MESSAGE, [message(0, {})])
+    reads, scan = spark.sparkContext.accumulator(0), message_compaction.scan_complete_batches
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    def watched(*arguments):
+        return scan(*arguments).where(counted("msg_offset"))
+
+    monkeypatch.setattr(message_compaction, "scan_complete_batches", watched)
+    assert compact_messages(spark, f"{out}/archive", f"{out}/copy") == {november(3)}
+    assert reads.value == 2
+
+
+def test_a_later_compaction_opens_only_the_dates_with_a_recent_file(spark, out):
+    archive, copy = f"{out}/archive", f"{out}/copy"
+
+    def add(day: int, offset: int, written: str) -> Path:
+        folder = add_file(f"{archive}/archive_date={november(day)}", MESSAGE, [message(offset, {})])
+        added = max(Path(folder).iterdir())
+        os.utime(added, (at(written).timestamp(),) * 2)
+        return added
+
+    settled = add(1, 0, "01:00")
+    add(2, 1, "02:00")
+    add(3, 2, "10:00")
+    assert compact_messages(spark, archive, copy) == {november(1), november(2), november(3)}
+
+    settled.write_bytes(b"damaged for the test")
+    os.utime(settled, (at("01:00").timestamp(),) * 2)
+    add(2, 3, "09:30")
+    assert compact_messages(spark, archive, copy) == {november(2)}
+    assert compact_messages(spark, archive, copy) == set()
+    assert rows_of(read_files(spark, copy, MESSAGE), "msg_offset") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_copy_is_described_with_all_the_files_of_each_date(spark, out):
+    third, fourth = (f"{out}/archive_date={november(day)}" for day in (3, 4))
+    add_file(third, MESSAGE, [message(0, b"ab"), message(7, None, 1)])
+    add_file(third, MESSAGE, [message(0, b"ab"), message(4, b"")])
+    add_file(third, MESSAGE, [{}])
+    add_file(third, MESSAGE, [])
+    add_file(fourth, MESSAGE, [message(5, None)])
+    add_file(f"{out}/archive_date=__HIVE_DEFAULT_PARTITION__", MESSAGE, [{}])
+
+    assert rows_of(message_compaction.describe_copy(spark, out)) == [
+        (november(3), None, 1, None, None, 0, 0, 0, 3),
+        (november(3), 0, 3, 0, 4, 3, 4, 2 * zlib.crc32(b"ab"), 3),
+        (november(3), 1, 1, 7, 7, 0, 0, 0, 3),
+        (november(4), 0, 1, 5, 5, 0, 0, 0, 1),
+    ]
+
+
+def test_a_file_that_several_tasks_read_counts_once(spark, out):
+    folder = Path(out, f"archive_date={november(3)}")
+    folder.mkdir()
+    sent = arrow_table(MESSAGE, [message(offset, {}, offset % 2) for offset in range(100)])
+    pq.write_table(sent, folder / "part-0.parquet", row_group_size=10)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        described = message_compaction.describe_copy(spark, out)
+        assert rows_of(described, "message_count", "file_count") == [(50, 1), (50, 1)]
+
+
 def test_the_grid_bridges_a_gap_up_to_its_limit_and_no_longer(spark):
     values = {"09:30": "0", "11:30": "8", "13:30:00.000001": "5", "16:00": "7"}
     readings = [reading(*each) for each in values.items()] + [reading("11:30", "2")]
