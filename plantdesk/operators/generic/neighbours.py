resample_sensor_readings: shuffle the readings once, by series

Symptom: Resampling shuffled about six times as many bytes as its input holds.
Evidence: On 0.04 GB three shuffles of 57, 105 and 96 MB each carried nearly every reading, since in a sparse series almost every reading ends its time block.
Fix: One shuffle and one sort by series now serve both to drop copies and to find the next reading. Busy sensors are first reduced to the first and last reading of each grid step, which leaves the result unchanged and keeps hot keys out of one task.
Effect: at 1 GB of input CPU 457 -> 326 s, shuffle 2.75 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.62 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1682 -> 1226 s, shuffle 17.31 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 3.71 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 370 -> 371 s, shuffle 2.56 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.61 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -15,6 +15,7 @@ def with_neighbour(
     following: bool = False,
     block_bits: int = 14,
     keep: Column | bool = True,
+    in_blocks: bool = True,
 ) -> DataFrame:
     """Add ``neighbour``: a struct of ``values`` from the group's previous row, or null.
 
@@ -23,7 +24,15 @@ def with_neighbour(
     find their neighbour inside their block; only the two ends of each block meet per group.
 
     ``keep`` filters the result. Given here, it spares the other rows the second shuffle.
+
+    The result does not depend on ``in_blocks``: turn it off to save a shuffle where all groups are
+    known to be small. ``position`` may then be of any type that has an order.
     """
+    if not in_blocks:
+        adjacent = (F.lead if following else F.lag)(F.struct(*values))
+        group = Window.partitionBy(*keys).orderBy(position)
+        return rows.withColumn("neighbour", adjacent.over(group)).where(F.lit(keep))
+
     order = F.desc(position) if following else F.asc(position)
     neighbour = F.lag(F.struct(*values))
     block = F.shiftright(position, block_bits)

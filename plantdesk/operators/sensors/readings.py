@@ -9,6 +9,7 @@ from pyspark.sql.types import VariantType
 from plantdesk.functions import payloads
 from plantdesk.functions.columns import all_present, first_label, mean, once
 from plantdesk.functions.times import MINUTE, parse_time, shifted, utc_date, window_start
+from plantdesk.operators.generic.ranking import last_per_key
 from plantdesk.schemas import (
     DOUBLE,
     LONG,
@@ -75,8 +76,15 @@ def attributed(readings: DataFrame) -> DataFrame:
     return readings.where(all_present(READING_IDENTITY))
 
 
-def series_points(readings: DataFrame) -> DataFrame:
-    """One ``READING_IDENTITY`` row per sensor, metric and time: the highest value measured then."""
+def series_points(readings: DataFrame, *, by_series: bool = False) -> DataFrame:
+    """One ``READING_IDENTITY`` row per sensor, metric and time: the highest value measured then.
+
+    ``by_series`` leaves each series in one task and in order of time, which spares a window over it
+    the shuffle and the sort. It is for series that are known to be small, copies included.
+    """
+    if by_series:
+        gathered = attributed(readings).select(*READING_IDENTITY).repartition(*SERIES)
+        return last_per_key(gathered, [*SERIES, "measured_at"], ["reading_value"])
     per_instant = attributed(readings).groupBy(*SERIES, "measured_at")
     return per_instant.agg(F.max("reading_value").alias("reading_value"))
 

@@ -4,31 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantdesk.functions.columns import floor_div
+from plantdesk.operators.generic import ranking
 from plantdesk.operators.generic.neighbours import with_neighbour
-from plantdesk.operators.sensors.readings import SERIES, series_points
+from plantdesk.operators.sensors.readings import READING_IDENTITY, SERIES, attributed, series_points
 
-# One task pairs the readings of 2 ** this many microseconds of a series, about five hours.
-_TIME_BITS = 34
+# This bounds the broadcast of busy sensors. Any further one has under 0.001% of the readings, and
+# gives the same rows without being thinned out.
+_MOST_BUSY_SENSORS = 100_000
 
 
 def resample(readings: DataFrame, step: int, max_gap: int) -> DataFrame:
     """Each series at the multiples of ``step``, both in microseconds, held and interpolated.
 
     A grid time has a row if it is that of a reading, or lies between two at most ``max_gap`` apart.
-    Each reading makes the rows up to the next, so no grid is ever joined to the readings.
+    Each reading makes the rows up to the next, so no grid is ever joined to the readings. A series
+    is paired in one task, which gets two readings a step at most from a busy sensor.
     """
     time, value = F.col("time"), F.col("reading_value")
     next_time, next_value = F.col("neighbour.time"), F.col("neighbour.reading_value")
     reach = F.when(next_time - time <= max_gap, next_time - 1).otherwise(time)
     first, last = -floor_div(-time, step), floor_div(reach, step)
+    points = series_points(_thin_out_busy_sensors(readings, step), by_series=True)
     spans = with_neighbour(
-        series_points(readings).withColumn("time", F.unix_micros("measured_at")),
+        points.withColumn("time", F.unix_micros("measured_at")),
         SERIES,
-        "time",
+        "measured_at",
         ["time", "reading_value"],
         following=True,
-        block_bits=_TIME_BITS,
         keep=first <= last,
+        in_blocks=False,
     )
     grid_time = F.col("tick") * step
     rise = (next_value - value).cast("double") * ((grid_time - time) / (next_time - time))
@@ -39,3 +43,38 @@ def resample(readings: DataFrame, step: int, max_gap: int) -> DataFrame:
         value.alias("held_value"),
         (value.cast("double") + F.zeroifnull(rise)).alias("interpolated_value"),
     )
+
+
+def _thin_out_busy_sensors(readings: DataFrame, step: int) -> DataFrame:
+    """The ``_step_ends`` of the busy sensors, and all readings of the others.
+
+    Thinning out takes a shuffle of its own, which the many small series are spared.
+    """
+    busy = F.broadcast(_busy_sensors(readings))
+    complete = attributed(readings).select(*READING_IDENTITY)
+    ends = _step_ends(complete.join(busy, "sensor_id", "left_semi"), step)
+    return complete.join(busy, "sensor_id", "left_anti").unionByName(ends)
+
+
+def _busy_sensors(readings: DataFrame) -> DataFrame:
+    """The ids with more readings than a small group, or than half those of an average task."""
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = readings.groupBy("sensor_id").count()
+    half_a_task = sizes.agg(F.sum("count") / (2 * tasks)).scalar()
+    busy = sizes.where(F.col("count") > F.least(half_a_task, F.lit(ranking.SMALL_GROUP_ROWS)))
+    return busy.orderBy(F.desc("count"), "sensor_id").limit(_MOST_BUSY_SENSORS).select("sensor_id")
+
+
+def _step_ends(readings: DataFrame, step: int) -> DataFrame:
+    """Of a series' readings after one grid time and up to the next, the first and the last.
+
+    Those in between are neither held at a grid time nor follow one that is, so no row needs them.
+    """
+    tick = -floor_div(-F.unix_micros("measured_at"), step)
+    # The highest value of an instant counts at both ends, so the minimum takes it negated.
+    ends = readings.groupBy(*SERIES, tick).agg(
+        F.min(F.struct("measured_at", F.negate("reading_value").alias("negated"))).alias("first"),
+        F.max(F.struct("measured_at", "reading_value")).alias("last"),
+    )
+    first = F.struct("first.measured_at", F.negate("first.negated").alias("reading_value"))
+    return ends.select(*SERIES, F.inline(F.array_distinct(F.array(first, "last"))))

@@ -159,6 +159,14 @@ def test_rows_that_are_not_kept_still_serve_as_neighbours(shuffled):
     )
 
 
+@pytest.mark.parametrize("following", [False, True])
+def test_neighbours_are_the_same_without_blocks(shuffled, following):
+    arguments = (shuffled, ["key"], "value", ["value"])
+    options = {"following": following, "keep": F.col("value") % 3 != 0}
+    whole, in_blocks = (with_neighbour(*arguments, **options, in_blocks=on) for on in (False, True))
+    assert Counter(whole.collect()) == Counter(in_blocks.collect())
+
+
 def test_paths_end_at_the_smallest_node_of_their_loop(spark):
     nodes = Random(3).sample(range(10, 500), 130)
     chain, loop, tail = nodes[:70], nodes[70:107], [1, *nodes[107:]]

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrameWriter
 from plantdesk.jobs.message_compaction import describe_copy
 from plantdesk.operators.generic import joins, ranking
 from plantdesk.plans.catalogue import named_queries
-from plantdesk.schemas import MESSAGE
+from plantdesk.schemas import MESSAGE, SENSOR_READING
 from plantdesk.sources.tables import table_path
 from plantdesk.sources.topics import FolderTopic
-from tests.building import add_file, messages, november
+from tests.building import add_file, messages, november, reading
 
 
 def plan_text(frame) -> str:
@@ -111,6 +111,16 @@ def test_hot_keys_are_counted_on_stored_tables_only(plan_of, monkeypatch, name,
     assert all(nodes(plan_text(rows), "Exchange") == 0 for rows in counted)
 
 
+def test_resampling_shuffles_and_sorts_the_readings_of_small_series_once(spark, out):
+    readings = [reading(time, sensor=n) for time in ("09:30", "10:30") for n in range(100)]
+    add_file(table_path(out, "sensor_readings"), SENSOR_READING, readings)
+    grid = named_queries()["resample_sensor_readings"](spark, out)
+    grid.toArrow()
+    executed = grid._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(sensor_id\S+ metric", executed)) == 1
+    assert executed.count("Sort [") == 1
+
+
 def test_the_top_clients_are_cut_before_the_shuffle(plan_of):
     assert nodes(plan_of("top_clients_per_team"), "WindowGroupLimit") == 2
 

@@ -5,16 +5,19 @@ import zlib
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from plantdesk import files
-from plantdesk.functions.times import HOUR
+from plantdesk.functions.times import DAY, HOUR, MINUTE
 from plantdesk.jobs import message_compaction, sensor_compaction, sensor_fact
 from plantdesk.jobs.message_compaction import compact_messages
 from plantdesk.learning.baselines import anomalies, learn_baselines
+from plantdesk.operators.generic import ranking
+from plantdesk.operators.sensors import resampling
 from plantdesk.operators.sensors.monitoring import outages
 from plantdesk.operators.sensors.readings import window_figures
 from plantdesk.operators.sensors.resampling import resample
@@ -245,6 +248,55 @@ def test_the_grid_bridges_a_gap_up_to_its_limit_and_no_longer(spark):
     ]
 
 
+@pytest.mark.parametrize("unnamed", [1, 1000], ids=["busy sensor", "quiet sensor"])
+def test_the_grid_skips_incomplete_readings_and_takes_the_highest_of_an_instant(spark, unnamed):
+    values = [("09:30", "-4"), ("09:30", "-2"), ("10:30", "6"), ("10:30", "1"), ("10:45", "99")]
+    values += [("11:00", "3"), ("11:00", "5"), ("11:00:00.000001", "9"), ("10:10", None)]
+    readings = [reading(*each) for each in values] * 2 + [reading("10:00", sensor=None)] * unnamed
+    readings += [reading("10:00", metric=None), {"sensor_id": 1}]
+    readings += [(1, "power", None, Decimal(7), at("10:00")), reading("10:00", metric="")]
+
+    assert rows_of(resample(frame(spark, SENSOR_READING, readings), HOUR, DAY)) == [
+        (1, "", at("10:00"), at("10:00"), 1, 1),
+        (1, "power", at("10:00"), at("09:30"), -2, 2),
+        (1, "power", at("11:00"), at("11:00"), 5, 5),
+    ]
+    assert resample(frame(spark, SENSOR_READING, []), HOUR, DAY).isEmpty()
+
+
+@pytest.mark.parametrize(("step", "max_gap"), [(HOUR, DAY), (HOUR, 5 * MINUTE), (7 * MINUTE, HOUR)])
+def test_the_grid_is_the_same_whichever_sensors_count_as_busy(spark, monkeypatch, step, max_gap):
+    draw, epoch = Random(6).randint, at("1970-01-01T00:00")
+    drawn = [
+        (draw(1, 3), "power", epoch + timedelta(minutes=draw(-400, 400)), Decimal(draw(-9, 9)))
+        for _ in range(1000)
+    ]
+    readings = frame(spark, SENSOR_READING, drawn)
+    all_busy = rows_of(resample(readings, step, max_gap))
+    assert all_busy and resampling._busy_sensors(readings).count() == 3
+
+    for busy_sensors in (0, 1):
+        monkeypatch.setattr(resampling, "_MOST_BUSY_SENSORS", busy_sensors)
+        assert rows_of(resample(readings, step, max_gap)) == all_busy
+
+
+def test_a_large_sensor_is_busy_even_if_its_share_is_small(spark, monkeypatch):
+    readings = spark.range(1001).select((F.col("id") % 100).alias("sensor_id"))
+    assert resampling._busy_sensors(readings).isEmpty()
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 10)
+    assert rows_of(resampling._busy_sensors(readings)) == [(0,)]
+
+
+def test_a_busy_sensor_is_thinned_out_to_two_readings_a_step(spark):
+    busy = [reading(f"10:{minute:02}") for minute in range(1, 60)] + [reading("12:30")] * 50
+    quiet = [reading(f"10:0{minute}", sensor=2) for minute in (1, 2, 3)]
+    thinned = resampling._thin_out_busy_sensors(frame(spark, SENSOR_READING, busy + quiet), HOUR)
+    assert rows_of(thinned, "sensor_id", "measured_at") == [
+        *((1, at(time)) for time in ("10:01", "10:59", "12:30")),
+        *((2, at(time)) for time in ("10:01", "10:02", "10:03")),
+    ]
+
+
 def test_an_outage_takes_a_microsecond_more_than_three_intervals(spark):
     times = ["10:00:00", "10:00:03", "10:00:06.000001", "10:00:06.000001", "2025-11-05T10:00:07"]
     readings = frame(spark, SENSOR_READING, [reading(time, None, metric=None) for time in times])
